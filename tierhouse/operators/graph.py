@@ -1,0 +1,252 @@
+"""Dependency graphs as tables of edges from ``src`` to ``dst``. Nodes may be of any sortable type.
+
+Every algorithm is a loop of joins and aggregates that runs until nothing changes, so paths of any
+length count. No step gathers a node's neighbours in one place, which keeps hubs harmless, and
+each pass is written to shared storage, so a lost executor costs one pass at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tierhouse.operators.joins import as_lookup, union_all
+from tierhouse.sources.scratch import pinned
+
+# Searches take several hops in one plan before they pay for storing and comparing the result.
+_HOPS_PER_PASS = 6
+# Sketches are exact up to 2^11 members and have a standard error of 2.2% beyond.
+_SKETCH_BITS = 11
+
+
+def levels(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``level``: the longest path to it, or null on or below a cycle.
+
+    A node's level is the greatest of a known floor and, for each node it waits for, that node's
+    level plus some hops. A pass settles the nodes that wait for nothing and lets the others skip
+    over any node that waits for just one, which halves every chain.
+    """
+    waits = _rows_from(edges, ("node", "upstream", "hops"), ("dst", "src", 1), ("src", None, 0))
+    settled = []
+    while True:
+        nodes, waits = _summarise_waits(waits)
+        ready = nodes.where(F.col("first_upstream").isNull())
+        if ready.isEmpty():
+            blocked = nodes.select("node", F.lit(None).cast("int").alias("level"))
+            return union_all([*settled, blocked])
+        settled.append(ready.select("node", F.col("floor").alias("level")))
+        waits = _skip_ahead(nodes, waits)
+
+
+def cycle_edges(edges: DataFrame) -> DataFrame:
+    """Give the distinct edges on a cycle, with their ``component`` and ``component_size``.
+
+    A component is a set of nodes that all reach each other, named by its smallest. Nodes that are
+    not both below and above a cycle are trimmed first. The rest are coloured by their first
+    ancestor and first descendant: no cycle crosses colours, and where the two are one node, the
+    colour is that node's component. Other colours are split again.
+    """
+    edges = pinned(edges.select("src", "dst").distinct())
+    blocked = levels(_both_directions(edges)).where(F.col("level").isNull())
+    inner = blocked.groupBy(F.col("node.name").alias("node")).count().where(F.col("count") == 2)
+    remaining = pinned(_within_colour(edges, inner.toDF("node", "colour")).drop("colour"))
+    found = [remaining.limit(0).withColumn("leader", F.col("src"))]
+    while not remaining.isEmpty():
+        firsts = _first_ancestors(_both_directions(remaining))
+        is_forward, first = F.col("node.is_forward"), F.col("first.name")
+        colour = F.struct(
+            F.max(F.when(is_forward, first)).alias("above"),
+            F.max(F.when(~is_forward, first)).alias("below"),
+        )
+        colours = firsts.groupBy(F.col("node.name").alias("node")).agg(colour.alias("colour"))
+        coloured = pinned(_within_colour(remaining, colours))
+        is_closed = F.col("colour.above") == F.col("colour.below")
+        closed = coloured.where(is_closed)
+        found.append(closed.select("src", "dst", F.col("colour.above").alias("leader")))
+        remaining = coloured.where(~is_closed).select("src", "dst")
+
+    on_cycles = union_all(found)
+    members = on_cycles.select(F.col("src").alias("node"), "leader").distinct()
+    return on_cycles.join(_component_names(members), "leader").drop("leader")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``component`` (the smallest node linked to it) and ``component_size``.
+
+    Direction is ignored. In each pass every node joins the first of its neighbours and itself,
+    and the graph is contracted to those leaders. The order is drawn anew each time, so the graph
+    shrinks by a steady share whatever its shape.
+    """
+    edges = pinned(edges.select("src", "dst"))
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        pairs = [(node, other) for node in ("src", "dst") for other in ("src", "dst")]
+        # The first pass goes by name, which folds up stars around a smallest node at once.
+        leader = _first_in_random_order("other", len(passes)) if passes else F.min("other")
+        neighbours = _rows_from(edges, ("node", "other"), *pairs)
+        leaders = as_lookup(neighbours.groupBy("node").agg(leader.alias("leader")))
+        passes.append(leaders)
+        contracted = _with_ends(edges, leaders).select("at_src", "at_dst").toDF("src", "dst")
+        edges = pinned(contracted.where(F.col("src") != F.col("dst")).distinct())
+
+    members = passes[0]
+    for later in passes[1:]:
+        members = members.join(later.toDF("leader", "next"), "leader", "left").select(
+            "node", F.coalesce("next", "leader").alias("leader")
+        )
+    members = pinned(members)
+    return members.join(_component_names(members), "leader").drop("leader")
+
+
+def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search outwards from all ``seeds`` (``origin``, ``node``) at once.
+
+    Gives each origin the nodes it reaches, with the fewest edges as ``distance``, 0 for a seed.
+    """
+    links = as_lookup(edges.select(F.col("src").alias("node"), "dst"))
+    frontier = pinned(seeds.select("origin", "node").distinct())
+    reached, distance = [frontier.withColumn("distance", F.lit(0))], 0
+    while not frontier.isEmpty():
+        waves = []
+        for _ in range(_HOPS_PER_PASS):
+            distance += 1
+            frontier = frontier.join(links, "node").select("origin", F.col("dst").alias("node"))
+            frontier = frontier.distinct()
+            waves.append(frontier.withColumn("distance", F.lit(distance)))
+        nearest = union_all(waves).groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+        reached.append(pinned(nearest.join(union_all(reached), ["origin", "node"], "anti")))
+        frontier = reached[-1].where(F.col("distance") == distance)
+    return union_all(reached)
+
+
+def reach_estimates(edges: DataFrame) -> DataFrame:
+    """Estimate how many other nodes each ``node`` with an outgoing edge reaches, as ``reach``.
+
+    The full closure can be quadratic. Instead each node keeps a sketch of fixed size of what it
+    reaches, and hands it upstream for as long as it keeps changing.
+    """
+    links = as_lookup(edges.select("src", F.col("dst").alias("node")))
+    members = _rows_from(links, ("node", "member"), ("src", "src"), ("src", "node"))
+    sketch = F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS).alias("sketch")
+    merged = F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
+    known = wave = pinned(members.groupBy("node").agg(sketch))
+    while not wave.isEmpty():
+        arrivals = [known.select("node", "sketch", F.lit(0).alias("hop"))]
+        for hop in range(1, _HOPS_PER_PASS + 1):
+            wave = wave.join(links, "node").groupBy(F.col("src").alias("node")).agg(merged)
+            arrivals.append(wave.withColumn("hop", F.lit(hop)))
+        before = F.max(F.when(F.col("hop") == 0, F.xxhash64("sketch"))).alias("before")
+        # Whatever arrived before the last hop has been handed on already.
+        has_news = (F.col("hop") == _HOPS_PER_PASS) & (F.xxhash64("sketch") != F.col("before"))
+        known = pinned(
+            union_all(arrivals)
+            .groupBy("node")
+            .agg(merged, before, F.max("hop").alias("hop"))
+            .select("node", "sketch", has_news.alias("has_news"))
+        )
+        wave = known.where("has_news")
+    return known.select("node", (F.theta_sketch_estimate("sketch") - 1).alias("reach"))
+
+
+def _rows_from(rows: DataFrame, names: tuple[str, ...], *outputs: tuple) -> DataFrame:
+    """Turn each row into several in one scan. Texts in ``outputs`` name columns."""
+
+    def value(item: object) -> Column:
+        return F.col(item) if isinstance(item, str) else F.lit(item)
+
+    return rows.select(
+        F.stack(F.lit(len(outputs)), *(value(item) for row in outputs for item in row)).alias(*names)
+    )
+
+
+def _summarise_waits(waits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give one row per node and one per distinct wait. A wait for nothing is a node's floor."""
+    is_floor = F.col("upstream").isNull()
+    state = pinned(
+        waits.groupingSets([["node"], ["node", "upstream"]], "node", "upstream").agg(
+            (F.grouping("upstream") == 1).alias("is_node"),
+            F.min("upstream").alias("first_upstream"),
+            F.max("upstream").alias("last_upstream"),
+            F.max(F.when(~is_floor, F.col("hops"))).alias("hops"),
+            F.max(F.when(is_floor, F.col("hops"))).alias("floor"),
+        )
+    )
+    return state.where("is_node"), state.where(~is_floor).select("node", "upstream", "hops")
+
+
+def _skip_ahead(nodes: DataFrame, waits: DataFrame) -> DataFrame:
+    """Replace each wait for a node that waits for one node at most by that node's own terms."""
+    skippable = nodes.where(F.col("first_upstream").eqNullSafe(F.col("last_upstream"))).select(
+        F.col("node").alias("upstream"), F.struct("first_upstream", "hops", "floor").alias("via")
+    )
+    stays = F.col("via").isNull()
+    # Hops double around a cycle without end, but a node that waits for a cycle needs none.
+    onward = (
+        "node",
+        F.when(stays, F.col("upstream")).otherwise(F.col("via.first_upstream")),
+        F.when(stays, F.col("hops")).otherwise(F.try_add("hops", "via.hops")),
+    )
+    floor = ("node", None, F.try_add("hops", "via.floor"))
+    unsettled = nodes.where(F.col("first_upstream").isNotNull())
+    columns = tuple(waits.columns)
+    return _rows_from(waits.join(skippable, "upstream", "left"), columns, onward, floor).union(
+        _rows_from(unsettled, columns, ("node", F.when(F.lit(False), F.col("node")), "floor"))
+    )
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    """Lay a graph and its reverse side by side, so that one loop works on both."""
+
+    def node(name: str, is_forward: bool) -> Column:
+        return F.struct(F.col(name).alias("name"), F.lit(is_forward).alias("is_forward"))
+
+    forward = (node("src", True), node("dst", True))
+    backward = (node("dst", False), node("src", False))
+    return _rows_from(edges, ("src", "dst"), forward, backward)
+
+
+def _first_ancestors(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of a two-way graph the ``first`` of itself and all that reach it.
+
+    A node learns from its parents and from its current first, so news travels in growing jumps.
+    """
+    first = _first_in_random_order("first", seed=0, by="first.name").alias("first")
+    starts = _rows_from(edges, ("node", "first"), ("src", "src"), ("dst", "dst"), ("dst", "src"))
+    known = pinned(starts.groupBy("node").agg(first))
+    while True:
+        heard = (
+            edges.union(known.select("first", "node"))
+            .join(known.select(F.col("node").alias("src"), "first"), "src")
+            .select(F.col("dst").alias("node"), "first")
+        )
+        own = known.select("node", "first", F.col("first").alias("before"))
+        known = pinned(
+            own.unionByName(heard, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(first, F.max("before").alias("before"))
+        )
+        if known.where(F.col("first") != F.col("before")).isEmpty():
+            return known
+
+
+def _first_in_random_order(column: str, seed: int, by: str | None = None) -> Column:
+    rank = F.xxhash64(by or column, F.lit(seed))
+    return F.min(F.struct(rank, F.col(column).alias("value")))["value"]
+
+
+def _with_ends(edges: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add a two-column lookup's value for both ends of each edge, as ``at_src`` and ``at_dst``."""
+    return edges.join(lookup.toDF("src", "at_src"), "src").join(lookup.toDF("dst", "at_dst"), "dst")
+
+
+def _within_colour(edges: DataFrame, colours: DataFrame) -> DataFrame:
+    alike = _with_ends(edges, as_lookup(colours)).where(F.col("at_src") == F.col("at_dst"))
+    return alike.select("src", "dst", F.col("at_src").alias("colour"))
+
+
+def _component_names(members: DataFrame) -> DataFrame:
+    return as_lookup(
+        members.groupBy("leader").agg(
+            F.min("node").alias("component"), F.count("*").alias("component_size")
+        )
+    )
