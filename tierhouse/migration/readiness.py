@@ -1,0 +1,86 @@
+"""The whole analysis, from definition files to a verdict per entity, in stages that can resume."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierhouse.migration.analysis import analyse_files
+from tierhouse.migration.estate import Estate
+from tierhouse.migration.lineage import table_links
+from tierhouse.migration.tables import bronze_tables, table_names
+from tierhouse.operators import graph
+from tierhouse.operators.joins import as_lookup, union_all
+from tierhouse.plans.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ReadinessRun:
+    """Each stage stores its result under the run's id, and the next one reads it from there.
+
+    Asking for a stage runs those before it that have not finished, so a run that was stopped
+    continues when it is started again under the same id.
+    """
+
+    estate: Estate
+    catalog: DataFrame
+    warehouse: Warehouse
+    run_id: str
+
+    def parsed(self) -> DataFrame:
+        """Give the steps of all active files."""
+        return self._stage("parsed", self.estate.steps)
+
+    def analysed(self) -> DataFrame:
+        """Give each file's variables, tables and complexity."""
+        files, registry = self.estate.active_files(), self.estate.registry
+        return self._stage("analysed", lambda: analyse_files(files, self.parsed(), registry))
+
+    def dependencies(self) -> DataFrame:
+        """Give each entity's tables their build level among that entity's own links."""
+        return self._stage("dependencies", lambda: _levels_per_entity(self.analysed()))
+
+    def validation(self) -> DataFrame:
+        """Give each entity what blocks its migration, and whether it is ``ready``."""
+        return self._stage(
+            "validation", lambda: _verdicts(self.analysed(), self.dependencies(), self.catalog)
+        )
+
+    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        result = self.warehouse.report(f"readiness/{self.run_id}/{name}", "parquet")
+        if result.exists():
+            log.info("stage %s of %s has finished already", name, self.run_id)
+        else:
+            result.replace(compute())
+        return result.read()
+
+
+def _levels_per_entity(files: DataFrame) -> DataFrame:
+    ends = (F.struct("entity", F.col(end).alias("table_name")).alias(end) for end in ("src", "dst"))
+    return graph.levels(table_links(files).select(*ends)).select("node.*", "level")
+
+
+def _verdicts(files: DataFrame, levels: DataFrame, catalog: DataFrame) -> DataFrame:
+    source_tables = F.explode(table_names("tables", access="read", origin="external"))
+    needed = files.select("entity", source_tables.alias("table_name")).distinct()
+    findings = {
+        "file_count": files,
+        "malformed_files": files.where("malformed"),
+        "unresolved_variables": files.select("entity", F.explode("unresolved_variables")).distinct(),
+        "missing_tables": needed.join(as_lookup(bronze_tables(catalog)), "table_name", "anti"),
+        "blocked_tables": levels.where(F.col("level").isNull()),
+    }
+    counts = (
+        union_all(rows.select("entity", F.lit(name).alias("kind")) for name, rows in findings.items())
+        .groupBy("entity")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in findings))
+    )
+    obstacles = sum(F.col(name) for name in findings if name != "file_count")
+    verdicts = {"has_cycle": F.col("blocked_tables") > 0, "ready": obstacles == 0}
+    return counts.withColumns(verdicts).drop("blocked_tables")
