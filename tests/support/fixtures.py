@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.made_up import awkward_estate, awkward_ledger, write_extracts
 from tierhouse.session import build_session
 
 
@@ -33,8 +34,12 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward", "empty"])
+def data_dir(request, spark, tmp_path_factory):
+    if request.param == "awkward":
+        return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_estate(), **awkward_ledger())
+    if request.param == "empty":
+        return write_extracts(tmp_path_factory.mktemp("empty"))
     return sample_dir(request.param)
 
 

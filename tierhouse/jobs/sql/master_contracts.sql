@@ -14,7 +14,8 @@ WITH postings AS (
         PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, row_id DESC) = 1
 )
 SELECT c.contract_id, c.customer_id, u.segment_id,
-    CASE WHEN year(try(c.start_date + to_months(c.term_months))) BETWEEN 1 AND 9999
+    CASE WHEN c.term_months BETWEEN date_diff('month', c.start_date, DATE '0001-01-01')
+            AND date_diff('month', c.start_date, DATE '9999-12-31')
         THEN (c.start_date + to_months(c.term_months))::DATE END AS end_date,
     count(p.posting_id) AS posting_count,
     coalesce(sum(p.amount) FILTER (p.status = 'BOOKED'), 0)::DECIMAL(28, 2) AS booked_amount,

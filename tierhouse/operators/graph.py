@@ -7,6 +7,8 @@ each pass is written to shared storage, so a lost executor costs one pass at mos
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def reach_estimates(edges: DataFrame) -> DataFrame:
     return known.select("node", (F.theta_sketch_estimate("sketch") - 1).alias("reach"))
 
 
-def _rows_from(rows: DataFrame, names: tuple[str, ...], *outputs: tuple) -> DataFrame:
+def _rows_from(rows: DataFrame, names: Sequence[str], *outputs: tuple) -> DataFrame:
     """Turn each row into several in one scan. Texts in ``outputs`` name columns."""
 
     def value(item: object) -> Column:
@@ -186,12 +188,14 @@ def _skip_ahead(nodes: DataFrame, waits: DataFrame) -> DataFrame:
         F.when(stays, F.col("upstream")).otherwise(F.col("via.first_upstream")),
         F.when(stays, F.col("hops")).otherwise(F.try_add("hops", "via.hops")),
     )
-    floor = ("node", None, F.try_add("hops", "via.floor"))
-    unsettled = nodes.where(F.col("first_upstream").isNotNull())
-    columns = tuple(waits.columns)
-    return _rows_from(waits.join(skippable, "upstream", "left"), columns, onward, floor).union(
-        _rows_from(unsettled, columns, ("node", F.when(F.lit(False), F.col("node")), "floor"))
-    )
+    raised_floor = ("node", None, F.try_add("hops", "via.floor"))
+    # Others may skip ahead to a settled node that is still waited for, so it stays one more pass.
+    is_settled = ~stays & F.col("via.first_upstream").isNull()
+    still_needed = (F.when(is_settled, F.col("upstream")), None, "via.floor")
+    joined = waits.join(skippable, "upstream", "left")
+    moved = _rows_from(joined, waits.columns, onward, raised_floor, still_needed)
+    floors = nodes.where(F.col("first_upstream").isNotNull()).select("node", F.lit(None), "floor")
+    return moved.where(F.col("node").isNotNull()).union(floors)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ _CDATA = r"<!\[CDATA\[(?>.*?\]\]>)"
 _FILLER = rf"(?:[ \t\r\n]++|{_XML_COMMENT}|<\?(?>.*?\?>))*+"
 _PROLOG = rf"{_FILLER}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>{_FILLER})?"
 _START = r"\A\x{FEFF}?"
-_OUTER_ELEMENT = rf"(?s){_START}{_PROLOG}(?=<([^\s/>]++)).*</?\1(?=[\s/>])[^<>]*+>{_FILLER}\z"
+_REST_OF_TAG = r"""(?=[\s/>])(?:[^<>'"]++|'[^']*+'|"[^"]*+")*+>"""
+_OUTER_ELEMENT = rf"(?s){_START}{_PROLOG}(?=<([^\s/>]++)).*</?\1{_REST_OF_TAG}{_FILLER}\z"
 _ENVELOPE = "whole-definition-file"
 _UNREADABLE = "_corrupt_record"
 
