@@ -35,7 +35,7 @@ def levels(edges: DataFrame) -> DataFrame:
         ready = nodes.where(F.col("first_upstream").isNull())
         if ready.isEmpty():
             blocked = nodes.select("node", F.lit(None).cast("int").alias("level"))
-            return union_all([*settled, blocked])
+            return union_all([*settled, blocked]).distinct()
         settled.append(ready.select("node", F.col("floor").alias("level")))
         waits = _skip_ahead(nodes, waits)
 
