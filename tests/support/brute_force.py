@@ -348,6 +348,18 @@ class BruteForce:
             )
             yield entity, len(files), *obstacles, not any(obstacles)
 
+    def migration_generation_plan(self):
+        folders = {"stg": "silver/silver_adq", "mas": "silver/silver_mas"}
+        created = set()
+        for path in sorted(file.file_path for file in self.sound):
+            stem = path.split("/")[-1].lower()[:-4]
+            if stem.startswith(("adq_", "mas_", "d_", "f_")):
+                name = re.sub("^adq_", "stg_", stem)
+                action = "skip_duplicate" if name in created else "create"
+                action = "skip_existing" if name in self.models else action
+                created.add(name)
+                yield path, name, f"{folders.get(name[:3], 'gold')}/{name}.sql", action
+
     def model_autofix(self):
         typo, fixes = r"(?ai)(?<![\w.])(FORM|SLECT)(?!\w)", {"FORM": "FROM", "SLECT": "SELECT"}
         for name, model in self.models.items():

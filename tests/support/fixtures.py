@@ -23,7 +23,8 @@ def sample_dir(name: str) -> str:
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+AlwaysPreTouch -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -46,3 +47,17 @@ def data_dir(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     return sample_dir("sf0.001")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

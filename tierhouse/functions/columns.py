@@ -43,6 +43,6 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once and hand it to ``body``, inside a single expression."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import let, mapped, names_where
-from tierhouse.functions.masking import ARGUMENT, GROUP
+from tierhouse.functions.masking import ARGUMENT, GROUP, SPACE
 from tierhouse.functions.sql_text import last_word
 from tierhouse.functions.text import find_all, null_if_empty, replace_all, stripped
 
@@ -40,6 +40,9 @@ DATE_FORMAT_ELEMENTS = {
     "PM": "a",
 }
 
+# Types whose length or precision looks like a call.
+SIZED_TYPES = ("CHAR", "DECIMAL", "NUMBER", "NVARCHAR2", "VARCHAR", "VARCHAR2")
+
 _ELEMENT = f"(?i)(?:{'|'.join(DATE_FORMAT_ELEMENTS)})"
 _DATE_FORMAT = rf"\A'(?:{_ELEMENT}|[-/.,:_ ])++'\z"
 _NUMBER_FORMAT = r"(?i)\A'S?\$?[09][09,.DG]*+(?:MI|PR|S)?'\z"
@@ -48,6 +51,10 @@ _START = r"(?<![\w.:])"
 _OUTER_MARK = r"\s*+\(\+\)"
 _OPERAND = rf"""(?!CASE\b)(?:[\w.:"]++(?:{GROUP})?+|'\w++'|{GROUP})"""
 _BEFORE_EXPRESSION = rf"[,(=<>]|{_START}(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
+_TEXT_CHAIN = (
+    rf"(?i)((?:{_BEFORE_EXPRESSION})\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)"
+    r"(?=\s*+(?:[\w,)=<>!]|/\*|\z))"
+)
 _NAMES_A_DATE = r"(?=[^,()]*?(?:_DT|_AT|_TS|DATE|TIMESTAMP|_MONTHS|LAST_DAY)\b)"
 
 
@@ -81,13 +88,6 @@ RULES = (
         rf"{_START}ADD_MONTHS\s*+\(({ARGUMENT}),{ARGUMENT}\)",
         "IF(DATE($1) = LAST_DAY($1), LAST_DAY($0), $0)",
     ),
-    # The legacy dialect reads null as empty text when it joins texts.
-    Rule(
-        "concatenation",
-        rf"((?:{_BEFORE_EXPRESSION})\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)"
-        r"(?=\s*+(?:[\w,)=<>!]|/\*|\z))",
-        "$1CONCAT_WS('', $2)",
-    ),
     Rule("code_lookup", rf"{_START}(?:\w++\.)*+ENUM_LABEL\s*+\(", "enum_label("),
 )
 
@@ -104,11 +104,11 @@ LEFTOVERS = {
 
 def rewritten(code: Column) -> Column:
     """Apply all rules to masked code."""
-    code = _with_outer_joins(code)
+    code = _with_null_safe_texts(_with_null_safe_texts(_with_outer_joins(code)))
     for rule in RULES:
         for _ in range(rule.passes):
             code = F.regexp_replace(code, f"(?i){rule.pattern}", rule.replacement)
-    return replace_all(code, rf"CONCAT_WS\('', {ARGUMENT}", _operands_as_arguments)
+    return code
 
 
 def converted(stand_in: Column, piece: Column) -> Column:
@@ -126,7 +126,8 @@ def converted(stand_in: Column, piece: Column) -> Column:
 def rules_applied(code: Column) -> Column:
     """Name the rules that find something to do in masked code."""
     matches = {rule.name: code.rlike(f"(?i){rule.pattern}") for rule in RULES}
-    return names_where({**matches, "outer_join": code.contains("(+)")})
+    matches |= {"concatenation": code.rlike(_TEXT_CHAIN), "outer_join": code.contains("(+)")}
+    return names_where(matches)
 
 
 def leftovers(code: Column, pieces: Column) -> Column:
@@ -139,17 +140,22 @@ def leftovers(code: Column, pieces: Column) -> Column:
     return names_where(found)
 
 
-def _operands_as_arguments(call: Column) -> Column:
-    chain = F.regexp_replace(call, r"\ACONCAT_WS\('', ", "")
-    operands = F.transform(find_all(chain, rf"(?:[^()|]++|{GROUP})++"), lambda o: stripped(o))
-    return F.concat(F.lit("CONCAT_WS('', "), F.array_join(operands, ", "))
+def _with_null_safe_texts(code: Column) -> Column:
+    """Write the outermost ``a || b`` as CONCAT_WS, since the legacy dialect reads null as empty."""
+
+    def rewrite(match: Column) -> Column:
+        before, chain = (F.regexp_extract(match, _TEXT_CHAIN, group) for group in (1, 2))
+        operands = F.transform(find_all(chain, rf"(?:[^()|]++|{GROUP})++"), stripped)
+        return F.format_string("%sCONCAT_WS('', %s)", before, F.array_join(operands, ", "))
+
+    return replace_all(code, _TEXT_CHAIN, rewrite)
 
 
 _TABLE = r"[\w.${}]++\s++(?!WHERE\b)\w++"
 _CLAUSE_END = r"\b(?:GROUP|ORDER|HAVING|UNION|MINUS|INTERSECT|CONNECT|START|FETCH)\b"
 _COMMA_JOIN = (
     rf"(?i)\bFROM\s++({_TABLE}(?:\s*+,\s*+{_TABLE})++)"
-    rf"\s++WHERE\b((?:(?!{_CLAUSE_END})[^();]|{GROUP})++)"
+    rf"({SPACE})WHERE\b((?:(?!{_CLAUSE_END})[^();]|{GROUP})++)"
 )
 _CONDITION = rf"(?i)(?:\A|\bAND\b)((?:(?!\bAND\b)[^()]|{GROUP})++)"
 
@@ -158,16 +164,17 @@ def _with_outer_joins(code: Column) -> Column:
     """Write ``FROM a, b WHERE a.x = b.x(+)`` as ``FROM a LEFT JOIN b ON a.x = b.x``."""
 
     def rewrite(clause: Column) -> Column:
-        where = F.regexp_extract(clause, _COMMA_JOIN, 2)
+        where = F.regexp_extract(clause, _COMMA_JOIN, 3)
         parts = F.struct(
             F.split(F.regexp_extract(clause, _COMMA_JOIN, 1), r"\s*,\s*").alias("tables"),
             F.transform(find_all(where, _CONDITION, 1), lambda c: stripped(c)).alias("conditions"),
         )
         splits_at_and = ~F.regexp_replace(where, GROUP, "").rlike(r"(?i)\b(?:OR|CASE)\b")
-        joins = let(parts, lambda p: _explicit_joins(p["tables"], p["conditions"]))
+        comments = F.regexp_replace(F.regexp_extract(clause, _COMMA_JOIN, 2), r"\s", "")
+        joins = F.concat(comments, let(parts, lambda p: _explicit_joins(p.tables, p.conditions)))
         return F.coalesce(F.when(clause.contains("(+)") & splits_at_and, joins), clause)
 
-    return F.when(code.contains("(+)"), replace_all(code, _COMMA_JOIN, rewrite)).otherwise(code)
+    return replace_all(code, _COMMA_JOIN, rewrite)
 
 
 def _explicit_joins(tables: Column, conditions: Column) -> Column:

@@ -1,7 +1,8 @@
 """Rewriting SQL without touching its comments, literals and quoted names.
 
-Each of those is swapped for a numbered stand-in of the same look (``/*0*/``, ``'1'``, ``"2"``).
-Plain regular expressions can then rewrite the rest, after which the stand-ins are swapped back.
+Each of those is swapped for a numbered stand-in of the same look (``/*0*/``, ``'1'``,
+``"2_name"``). Plain regular expressions can then rewrite the rest, and the stand-ins are swapped
+back afterwards.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ SPACE = rf"(?:\s++|{MASKED_COMMENT})*+"
 
 # A line comment takes its line break along, so that it can be moved without swallowing code.
 _HIDDEN = r"""--[^\n]*+\n|/\*(?s:.*?)(?:\*/|\z)|(?:'[^']*+'?)++|"[^"]*+"?"""
-_STAND_IN = rf"""{MASKED_COMMENT}|'[a-z]*+\d++'|"\d++\""""
+_STAND_IN = rf"""{MASKED_COMMENT}|'[a-z]*+\d++'|"\w++\""""
 _MAX_NESTING = 8
 
 
@@ -42,8 +43,12 @@ def masked(sql: Column | str) -> Column:
 
     def stand_in(piece: Column, index: Column) -> Column:
         quote, number = F.left(piece, F.lit(1)), index.cast("string")
-        comment = F.concat(F.lit("/*"), number, F.lit("*/"))
-        return F.when(quote.isin("'", '"'), F.concat(quote, number, quote)).otherwise(comment)
+        name = F.regexp_replace(piece, r"\W", "")
+        return (
+            F.when(quote == "'", F.concat(quote, number, quote))
+            .when(quote == '"', F.concat(quote, number, F.lit("_"), name, quote))
+            .otherwise(F.concat(F.lit("/*"), number, F.lit("*/")))
+        )
 
     return replace_all(F.concat(sql, F.lit("\n")), _HIDDEN, stand_in)
 

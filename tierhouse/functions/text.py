@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import let
+
 
 def null_if_empty(text: Column) -> Column:
     """Turn empty text into null."""
@@ -39,4 +41,4 @@ def replace_all(text: Column | str, pattern: str, replace: Callable[..., Column]
 
     Inserted text is taken literally and is not searched again. No match may be empty.
     """
-    return weave(text, pattern, F.transform(find_all(text, pattern), replace))
+    return let(text, lambda once: weave(once, pattern, F.transform(find_all(once, pattern), replace)))

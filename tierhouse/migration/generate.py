@@ -95,14 +95,14 @@ def as_nodes(models: DataFrame, tree: str) -> DataFrame:
 
 def _loading_queries(translated: DataFrame) -> DataFrame:
     """Give each file its first query, masked, out of a SELECT, an INSERT or a MERGE."""
-    code = F.col("code")
-    named_insert = rf"{_INSERT}\s*+(\([\w\s,]++\))({_QUERY})"
+    code, statement = F.col("code"), F.regexp_replace(masked("translated_sql"), rf";{SPACE}\z", "")
+    named_insert = rf"{_INSERT}\s*+\(([\w\s,]++)\)({_QUERY})"
     query = F.coalesce(
         F.when(code.rlike(rf"(?is)\A{_QUERY}"), code),
         null_if_empty(F.regexp_extract(code, f"{_INSERT}({_QUERY})", 1)),
         F.when(
             code.rlike(named_insert),
-            F.regexp_replace(code, named_insert, "SELECT * FROM ($2) AS renamed $1"),
+            F.regexp_replace(code, named_insert, "SELECT $1 FROM ($2) AS renamed ($1)"),
         ),
         null_if_empty(F.regexp_extract(F.regexp_extract(code, _MERGE, 1), r"(?s)\((.*)\)", 1)),
     )
@@ -115,8 +115,8 @@ def _loading_queries(translated: DataFrame) -> DataFrame:
         "functions_to_deploy",
     )
     return (
-        translated.withColumn("code", evaluated_once(masked("translated_sql")))
-        .withColumn("query", evaluated_once(F.regexp_replace(query, rf";{SPACE}\z", "")))
+        translated.withColumn("code", evaluated_once(statement))
+        .withColumn("query", evaluated_once(query))
         .where(F.col("query").isNotNull())
         .groupBy("file_path")
         .agg(F.min(first).alias("first"), F.count("*").alias("query_count"))

@@ -77,7 +77,7 @@ def _custom_functions(statements: DataFrame, registry: Registry) -> DataFrame:
     kind = F.col("kind")
     return (
         labelled(calls(statements, registry), registry)
-        .where(kind != "standard")
+        .where((kind != "standard") & ~F.col("function_name").isin(*dialect.SIZED_TYPES))
         .groupBy(*_STEP)
         .agg(
             names(kind == "preserved").alias("preserved_functions"),

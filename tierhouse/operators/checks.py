@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigurationError, MissingTableError
@@ -167,7 +167,8 @@ def run_suite(tables: Tables, suite: Suite) -> DataFrame:
     """Report one row per model and check, with the model's rows and the check's failures.
 
     ``status`` is ``pass`` or ``fail``; ``error`` for a check that cannot run, which does not stop
-    the others; and ``untested`` on the single row of a model without checks.
+    the others; and ``untested`` on the single row of a model without checks. Such a model may be
+    left out of ``tables``, and is then not counted.
     """
     counts = union_all(_counts(model, checks, tables) for model, checks in suite.items())
     status = (
@@ -219,6 +220,9 @@ def _counts(model: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
             F.lit(failures).cast("bigint").alias("failures"),
         )
 
+    if not checks and model not in tables:
+        return SparkSession.active().range(1).select(F.inline(F.array(line(None, None))))
+
     in_one_scan, apart = [line(None, None, F.count("*"))], []
     for check in checks:
         try:

@@ -1,4 +1,4 @@
-"""A naive Bayes classifier whose model is a table of counts.
+"""A Bernoulli naive Bayes classifier whose model is a table of counts.
 
 Training is one aggregate and predicting one join, so neither the examples nor the vocabulary have
 to fit on a machine, and a person can look up in the stored table why a prediction was made.
@@ -6,83 +6,118 @@ to fit on a machine, and a person can look up in the stored table why a predicti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigurationError
+from tierhouse.functions.columns import let
 from tierhouse.operators.joins import as_lookup
 from tierhouse.sources.stored import StoredTable
 
 MAX_LABELS = 1_000
 
-# Every example has this feature, so its counts are the labels' prior.
-_PRIOR = ""
+# Every example has this feature, so its counts are the sizes of the labels.
+_ALWAYS = ""
+# Starts the feature that stands for an example's whole set of features.
+_WHOLE_SET = "<all features> "
 # Weights are whole millionths, so a sum does not depend on the order of its terms.
 _SCALE = 1_000_000
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Learns a ``label`` from ``features``, an array of non-empty texts; repeats count once."""
+    """Learns a ``label`` from ``features``, an array of non-empty texts; repeats count once.
+
+    Naive Bayes alone is overconfident, and confuses a short message with a longer one that holds
+    it. So its verdict is one vote, and each training example with the very same features another.
+    """
 
     counts: StoredTable
-    smoothing: float = 0.5
 
     def fit(self, examples: DataFrame) -> None:
-        """Count the features of each label, and store the counts in place of earlier ones."""
-        self.counts.replace(examples.select("label", _feature()).groupBy("label", "feature").count())
+        """Count each label's features and whole feature sets, in place of earlier counts."""
+        sightings = examples.select("label", _each_feature())
+        self.counts.replace(sightings.groupBy("label", "feature").count())
 
     def predict(self, examples: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Give each ``key`` its likeliest ``label`` and that label's probability as ``confidence``.
+        """Give each ``key`` its likeliest ``label``, and that label's share as ``confidence``.
 
         Both are null if the classifier was trained on nothing. Unseen features are ignored.
         """
         counts = self.counts.read()
-        labels, vocabulary = _label_totals(counts)
-        if not labels:
+        sizes = _label_sizes(counts)
+        if not sizes:
             unknown = F.lit(None).cast("string").alias("label")
             return examples.select(*key, unknown, F.lit(None).cast("double").alias("confidence"))
 
-        weights = counts.groupBy("feature").agg(
-            F.array(*(self._weight(label, vocabulary) for label in labels)).alias("weights")
-        )
-        scores = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(labels))))
-        best = F.array_max("scores")
-        names = F.lit([label.label for label in labels])
-        odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp((s - best) / _SCALE))
+        def total(name: str) -> Column:
+            sums = (F.coalesce(F.sum(F.col(name)[n]), F.lit(0)) for n in range(len(sizes)))
+            return F.array(*sums).alias(name)
+
+        odds = F.transform("weights", lambda w: F.exp((w - F.array_max("weights")) / _SCALE))
+        votes = F.zip_with(_shares(odds), "twins", lambda share, twins: share + twins)
+        winner = F.array_position("shares", F.array_max("shares")).cast("int")
         return (
-            examples.select(*key, _feature())
-            .join(as_lookup(weights), "feature")
+            examples.select(*key, _each_feature())
+            .join(as_lookup(_evidence(counts, sizes)), "feature")
             .groupBy(*key)
-            .agg(scores.alias("scores"))
+            .agg(total("weights"), total("twins"))
+            .select(*key, _shares(votes).alias("shares"))
             .select(
                 *key,
-                F.element_at(names, F.array_position("scores", best).cast("int")).alias("label"),
-                (1 / odds).alias("confidence"),
+                F.element_at(F.lit(list(sizes)), winner).alias("label"),
+                F.array_max("shares").alias("confidence"),
             )
         )
 
-    def _weight(self, label: Row, vocabulary: int) -> Column:
-        seen = F.sum(F.when(F.col("label") == label.label, F.col("count")).otherwise(0))
-        likelihood = (seen + self.smoothing) / (label.total + self.smoothing * vocabulary)
-        weight = F.log(F.when(F.col("feature") == _PRIOR, seen).otherwise(likelihood))
-        return F.round(weight * _SCALE).cast("bigint")
 
+def _each_feature() -> Column:
+    distinct = F.array_union("features", F.array(F.lit(_ALWAYS)))
+    whole_set = F.concat(F.lit(_WHOLE_SET), F.xxhash64(F.sort_array(distinct)).cast("string"))
+    return F.explode(F.array_append(distinct, whole_set)).alias("feature")
 
-def _feature() -> Column:
-    return F.explode(F.array_union("features", F.array(F.lit(_PRIOR)))).alias("feature")
 
+def _shares(values: Column) -> Column:
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return let(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-def _label_totals(counts: DataFrame) -> tuple[list[Row], int]:
-    """Return each label with its number of feature sightings, and the vocabulary's size."""
-    totals = counts.rollup("label").agg(
-        F.sum("count").alias("total"), F.count_distinct("feature").alias("vocabulary")
-    )
-    rows = totals.take(MAX_LABELS + 2)
-    labels = sorted(row for row in rows if row.label is not None)
-    if len(labels) > MAX_LABELS:
+
+def _label_sizes(counts: DataFrame) -> dict[str, int]:
+    sizes = counts.where(F.col("feature") == _ALWAYS).select("label", "count").take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
         raise ConfigurationError(f"a classifier tells at most {MAX_LABELS} labels apart")
-    return labels, max((row.vocabulary for row in rows), default=0)
+    return dict(sorted(sizes))
+
+
+def _evidence(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Give a feature its ``weights`` and a whole set its ``twins``, each with a value per label.
+
+    A weight is what a feature's presence adds to a score, and that of ``_ALWAYS`` the score of an
+    example without features.
+    """
+    seen = (F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) for name in sizes)
+    table = counts.groupBy("feature").agg(F.array(*seen).alias("seen"), F.sum("count").alias("all"))
+    is_whole_set = F.col("feature").startswith(_WHOLE_SET)
+    twins = table.where(is_whole_set).select("feature", F.col("seen").alias("twins"))
+    features = table.where(~is_whole_set & (F.col("feature") != _ALWAYS))
+
+    # One imagined example at the feature's overall rate keeps every rate off 0 and 1.
+    overall = F.col("all") / (sum(sizes.values()) + 1)
+    rates = [(F.col("seen")[n] + overall) / (size + 1) for n, size in enumerate(sizes.values())]
+    if_present = [F.log(rate / (1 - rate)) for rate in rates]
+    if_all_absent = [
+        F.coalesce(F.sum(F.log1p(-rate)), F.lit(0)) + math.log(size)
+        for rate, size in zip(rates, sizes.values())
+    ]
+    weights = features.select("feature", _scaled(if_present)).union(
+        features.agg(F.lit(_ALWAYS), _scaled(if_all_absent))
+    )
+    return weights.unionByName(twins, allowMissingColumns=True)
+
+
+def _scaled(weights: Sequence[Column]) -> Column:
+    return F.array(*(F.round(weight * _SCALE).cast("bigint") for weight in weights)).alias("weights")

@@ -39,7 +39,7 @@ def new_ids(column: str) -> Condition:
 
 def new_extracts(column: str = "process_date") -> Condition:
     """Pass the days after the target's last, and all days if the target is empty."""
-    return above_mark(column, default=moment(date.min))
+    return lambda target: above_mark(column, default=moment(date.min))(target)
 
 
 def changed_since(column: str, bound: date | datetime) -> Condition:

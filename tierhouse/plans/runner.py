@@ -108,8 +108,9 @@ class Runner:
     def test(self, outcome: Outcome) -> DataFrame:
         """Run the published models' data tests, and store and return the validation report."""
         suite = {name: self.project.checks[name] for name in outcome.published}
-        tested = {name: checks for name, checks in suite.items() if checks} or suite
-        report = run_suite({**self._parent_sources(), **outcome.published}, tested)
+        needed = parent_tables(suite) | {name for name, checks in suite.items() if checks}
+        tables = {name: rows for name, rows in outcome.published.items() if name in needed}
+        report = run_suite({**self._parent_sources(), **tables}, suite)
         return write_validation(self.warehouse, report)
 
     def materialization(self, model: Model) -> str:

@@ -6,6 +6,7 @@ line and ``is_incremental`` blocks. Spark parses the SQL around them.
 
 from __future__ import annotations
 
+import ast
 import re
 from collections.abc import Mapping
 
@@ -16,7 +17,8 @@ from tierhouse.functions.templates import REF, SOURCE, TEMPLATE_COMMENT
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.model import Model
 
-_CONFIG = r"(?s)\{\{\s*config\s*\(.*?\)\s*\}\}"
+_CONFIG = r"(?s)\{\{\s*(config\s*\(.*?\))\s*\}\}"
+_SETTINGS = ("materialized", "unique_key", "partition_by", "tags")
 _THIS = r"\{\{\s*this\s*\}\}"
 _VAR = r"""\{\{\s*var\s*\(\s*(['"])(\w+)\1\s*\)\s*\}\}"""
 _IF_INCREMENTAL = (
@@ -26,8 +28,10 @@ _TAG = r"(?s)(\{\{.*?\}\}|\{%.*?%\}|\$\{[\w.]+\})"
 
 
 def sql_model(name: str, body: str, **settings: object) -> Model:
-    """Make a model of a templated query. ``settings`` are the other fields of ``Model``."""
-    body = re.sub(_CONFIG, "", re.sub(TEMPLATE_COMMENT, " ", body))
+    """Make a model of a templated query. ``settings`` win over those of its ``config`` line."""
+    body = re.sub(TEMPLATE_COMMENT, " ", body)
+    settings = {**_configured(body), **settings}
+    body = re.sub(_CONFIG, "", body)
     inputs = [found for pattern in (REF, SOURCE) for _, found in re.findall(pattern, body)]
 
     def build(tables: Mapping[str, DataFrame], run: RunContext, this: DataFrame | None):
@@ -40,6 +44,16 @@ def sql_model(name: str, body: str, **settings: object) -> Model:
     return Model(name, list(dict.fromkeys(inputs)), build, **settings)
 
 
+def _configured(body: str) -> dict[str, object]:
+    config = re.search(_CONFIG, body)
+    keywords = ast.parse(config[1], mode="eval").body.keywords if config else []
+    given = {keyword.arg: ast.literal_eval(keyword.value) for keyword in keywords}
+    for name in ("tags", "unique_key"):
+        if isinstance(given.get(name), str):
+            given[name] = [given[name]]
+    return {name: given[name] for name in _SETTINGS if name in given}
+
+
 def _bind(
     model: str, text: str, tables: Mapping[str, DataFrame | None], variables: Mapping[str, object]
 ) -> tuple[str, dict[str, DataFrame], dict[str, object]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,22 +62,28 @@ DEFAULT_LAYOUT = XmlLayout()
 
 
 def read_definition_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``<root>/<entity>/<file>`` as one row per whole file, empty files included.
+    """Read ``<root>/<entity>/<file>`` as one row per whole UTF-8 file.
 
-    The columns are those of the ``etl_files`` extract, so every job takes either.
+    The columns are those of the ``etl_files`` extract, so every job takes either. Spark lists
+    empty files but gives no row for them. They are broken definitions that must be reported, so
+    they are added from its listing, without a modification time.
     """
     system, location = files.locate(spark, root)
     prefix = system.makeQualified(location).toString().rstrip("/") + "/"
-    file_path = F.substr("path", F.lit(len(prefix) + 1))
+    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
+    filled = found.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string").alias("content"),
+    )
+    depth = system.makeQualified(location).depth()
+    names = [(unquote(urlparse(uri).path).split("/", depth + 1)[-1], "") for uri in found.inputFiles()]
+    listed = spark.createDataFrame(names, "file_path string, content string")
     return (
-        spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-        .where(file_path.contains("/"))
-        .select(
-            file_path.alias("file_path"),
-            F.substring_index(file_path, "/", 1).alias("entity"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").cast("string").alias("content"),
-        )
+        filled.unionByName(listed.join(filled, "file_path", "anti"), allowMissingColumns=True)
+        .where(F.col("file_path").contains("/"))
+        .withColumn("entity", F.substring_index("file_path", "/", 1))
+        .select("file_path", "entity", "modified_at", "content")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tierhouse.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
 from tierhouse.sources import files
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
+_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -98,7 +98,7 @@ class StoredTable:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+        reader = reader.options(basePath=self.path, **_OPTIONS[self.file_format])
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
@@ -110,9 +110,12 @@ class StoredTable:
         kept = list(filter(keep, last.folders)) if keep else []
         if kept:
             self._require_same_layout(rows.schema, last)
+        written = self._write_load(rows, last.number + 1)
+        if kept and kept == last.folders and self._read(written, rows.schema).isEmpty():
+            return self
         commit = Commit(
             number=last.number + 1,
-            folders=kept + self._write_load(rows, last.number + 1),
+            folders=kept + written,
             schema=last.schema if kept else rows.schema.jsonValue(),
             batch_id=last.batch_id if batch_id is None else batch_id,
         )
@@ -129,7 +132,7 @@ class StoredTable:
         if columns:
             # Gathers a small partition into one file and spreads a hot one over many tasks.
             rows = rows.hint("rebalance", *columns)
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.partitionBy(*columns).save(f"{self.path}/{load}")
         if not columns:
             return [load]
