@@ -249,6 +249,17 @@ class BruteForce:
                 *(len(files), len({f.file_path for f in files}), len({f.entity for f in files})),
             )
 
+    def function_prerequisites(self):
+        paths = defaultdict(set)
+        for file, step in self.steps:
+            for i in step.calls(self.prefixes):
+                paths[file.entity, step.text(i)].add(file.file_path)
+        for (entity, name), files in paths.items():
+            entry = self.functions.get(name, {})
+            by_kind = {"expanded": "expand", None: "classify"}.get(entry.get("kind"))
+            if action := "deploy" if entry.get("needs_deployment") else by_kind:
+                yield entity, name, len(files), min(files), action
+
     def enum_call_sites(self):
         simple = re.compile(r"\s*\(\s*(\w+|\w+\.\w+)\s*,\s*(\d{1,9})\s*\)", re.ASCII)
         for file, step in self.steps:
@@ -297,12 +308,11 @@ class BruteForce:
         return levels(row[:2] for row in self.lineage_edges()).items()
 
     def lineage_cycles(self):
-        def place(table):
-            ranks = [n for n, p in enumerate(("STG_", "MAS_", "D_", "F_"), 1) if table.startswith(p)]
-            return sum(ranks), table
+        return self._with_breaks([row[:2] for row in self.lineage_edges()])
 
-        edges = cycle_edges([row[:2] for row in self.lineage_edges()])
-        return [(*row, place(row[1]) < place(row[0])) for row in edges]
+    def model_cycles(self):
+        inputs = {name: self._inputs(model, "ref", "source") for name, model in self.models.items()}
+        return self._with_breaks([(src, dst) for dst, names in inputs.items() for src in names])
 
     def migration_execution_order(self):
         for entity, files in self._by_entity(self.sound).items():
@@ -378,6 +388,14 @@ class BruteForce:
         names = [*self.models, *self.declared]
         return [(name, direct[name], len(reachable(edges, [name])) - 1) for name in names]
 
+    @staticmethod
+    def _with_breaks(edges):
+        def place(name):
+            prefix = "".join(name.upper().partition("_")[:2])
+            return {"STG_": 1, "MAS_": 2, "D_": 3, "F_": 4}.get(prefix, 0), name
+
+        return [(*row, place(row[1]) <= place(row[0])) for row in cycle_edges(edges)]
+
     @staticmethod
     def _inputs(model, *kinds):
         live = re.sub(r"(?s)\{#.*?#\}", " ", model["body"] or "")

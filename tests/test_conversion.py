@@ -173,6 +173,36 @@ def test_a_legacy_entity_becomes_models_that_run(spark, tmp_path):
     )
 
 
+def test_a_whole_run_gives_each_entity_its_own_outcome(spark, tmp_path):
+    def reading(table, *more):
+        return transformation(step(f"SELECT t.id FROM {table} t"), *more)
+
+    files = {
+        "clean/adq_a.ktr": reading("${SRC_A_SCHEMA}.T"),
+        "manual/adq_b.ktr": reading("${SRC_A_SCHEMA}.T", step(kind="Calculator")),
+        "dangling/mas_c.ktr": reading("STG_NOWHERE"),
+        "broken/adq_d.ktr": "<transformation>",
+        "done/d_e.ktr": reading("STG_A"),
+    }
+    folder = write_extracts(
+        tmp_path,
+        etl_files=etl_files(files),
+        registry_entries=REGISTRY,
+        repo_nodes=[("SRC_A_T", "prod", "source"), ("d_e", "prod", "model")],
+        catalog_columns=[("SRC_A_T", "bronze", "ID", 1)],
+    )
+    assert_rows(
+        conversion.migration_run(spark, folder),
+        [
+            ("clean", 1, 0, 0, "ready_to_merge"),
+            ("manual", 1, 1, 0, "needs_review"),
+            ("dangling", 1, 0, 1, "failed_validation"),
+            ("broken", 0, 0, 0, "blocked"),
+            ("done", 0, 0, 0, "nothing_to_create"),
+        ],
+    )
+
+
 @pytest.mark.parametrize("tag", ["{{ var('unset') }}", "${OPEN}", "{{ this }}", "{% for %}"])
 def test_a_sql_model_refuses_what_it_cannot_fill_in(spark, tag):
     with pytest.raises(ConfigurationError, match="nothing to put"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tierhouse.operators import graph
+from tierhouse.operators.graph.edges import NumberedGraph
 from tierhouse.operators.ranking import numbered
 from tierhouse.operators.similarity import similar_pairs
 from tierhouse.sources.scratch import pinned
@@ -62,12 +63,18 @@ def test_distances_and_reach(shape):
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(graph, "pinned", lambda rows: passes.append(rows) or pinned(rows))
+    monkeypatch.setattr(graph.ordering, "pinned", lambda rows: passes.append(rows) or pinned(rows))
     chain = spark.range(2_000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert_rows(graph.levels(chain), [(n, n) for n in range(2_001)])
     assert len(passes) < 16
 
 
+def test_nodes_are_numbered_anew_when_two_collide(spark, monkeypatch):
+    monkeypatch.setattr(NumberedGraph, "number", lambda self, end: F.col(end) % (2 + self.seed))
+    edges = spark.createDataFrame([(0, 1), (1, 2)], "src long, dst long")
+    assert_rows(graph.levels(edges), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_reach_is_close_when_the_sketches_are_full(spark):
     fans = spark.range(10, 60_010).select((F.col("id") % 3).alias("src"), F.col("id").alias("dst"))
     edges = fans.union(spark.createDataFrame([(0, 1), (1, 0), (5, 0), (5, 2)], fans.schema))

@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_rows, bag
 from tests.support.failures import Stopped, stop_before_commit
 from tests.support.made_up import write_extracts
-from tierhouse.jobs import lineage, repository
+from tierhouse.jobs import conversion, repository
 from tierhouse.migration.repository import ModelTree
 from tierhouse.migration.validation import find_fixes
 from tierhouse.plans.warehouse import Warehouse
@@ -43,10 +43,10 @@ def test_each_tree_gets_its_own_verdict(spark, tmp_path, broken_tree):
 
 def test_a_stopped_readiness_run_continues_after_its_last_stage(spark, small_dir, tmp_path):
     with stop_before_commit("dependencies/_commits"), pytest.raises(Stopped):
-        lineage.migration_readiness(spark, small_dir, str(tmp_path), run_id="r")
+        conversion.migration_readiness(spark, small_dir, str(tmp_path), run_id="r")
     finished = sorted([*tmp_path.rglob("parsed/**/*"), *tmp_path.rglob("analysed/**/*")])
-    verdicts = lineage.migration_readiness(spark, small_dir, str(tmp_path), run_id="r")
+    verdicts = conversion.migration_readiness(spark, small_dir, str(tmp_path), run_id="r")
     assert finished == sorted([*tmp_path.rglob("parsed/**/*"), *tmp_path.rglob("analysed/**/*")])
 
     one = verdicts.where("has_cycle").first()
-    assert bag(lineage.migration_readiness(spark, small_dir, entity=one.entity)) == bag([one])
+    assert bag(conversion.migration_readiness(spark, small_dir, entity=one.entity)) == bag([one])

@@ -73,7 +73,7 @@ def test_a_project_refuses_cycles_twins_and_unknown_tags():
 
 def test_each_materialization_leaves_what_it_should(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "qa", {"silver": "cleaned"})
-    for rows in (spark.range(5), spark.range(2)):
+    for rows in (lambda: spark.range(5), lambda: spark.range(2)):
         for mode in ("view", "table", "ephemeral", "incremental"):
             warehouse.publish(f"stg_{mode}", rows, mode)
     counts = {mode: spark.table(f"qa_cleaned_stg_{mode}").count() for mode in ("view", "table", "incremental")}
@@ -83,6 +83,15 @@ def test_each_materialization_leaves_what_it_should(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("qa_cleaned/*")} == {"stg_table", "stg_incremental"}
 
 
+def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    source = warehouse.table("mas_source").replace(spark.range(2))
+    for mode in ("view", "table"):
+        warehouse.publish(f"d_{mode}", source.read, mode)
+    source.append(spark.range(3))
+    assert (warehouse.ref("d_view").count(), warehouse.ref("d_table").count()) == (5, 2)
+
+
 def test_a_paused_run_continues_without_rebuilding_finished_tables(new_runner, built):
     assert list(new_runner().run(stop_after="mas_a").published) == ["stg_a", "mas_a"]
     second = new_runner()

@@ -7,6 +7,7 @@ custom functions are never touched. What no rule can settle stays as written and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -60,54 +61,72 @@ _NAMES_A_DATE = r"(?=[^,()]*?(?:_DT|_AT|_TS|DATE|TIMESTAMP|_MONTHS|LAST_DAY)\b)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A case-blind replacement. ``passes`` above 1 also reaches calls nested in a match."""
+    """A case-blind search at a ``keyword``, which may be the start of a longer word.
+
+    ``passes`` above 1 lets a replacement also reach the calls that are nested in a match.
+    """
 
     name: str
-    pattern: str
-    replacement: str
+    keyword: str
+    rest: str
+    replacement: str = ""
     passes: int = 1
 
+    @property
+    def pattern(self) -> str:
+        """The keyword comes before its look-behind, since the JVM finds plain text much faster."""
+        return rf"(?i){self.keyword}(?<![\w.:]{self.keyword}){self.rest}"
+
+
+_OPEN = r"\s*+\("
+_ONE_ARGUMENT = rf"{_OPEN}({ARGUMENT})\)"
+_ANY_NUMBER = "DECIMAL(38, 10)"
 
 RULES = (
-    Rule("nvl", rf"{_START}NVL\s*+\(", "COALESCE("),
-    Rule("sysdate", rf"{_START}SYS(?:DATE|TIMESTAMP)\b", "CURRENT_TIMESTAMP()"),
-    Rule("minus", rf"{_START}MINUS\b", "EXCEPT"),
-    Rule("dual", rf"{_START}FROM\s++DUAL\b", ""),
-    Rule("text_type", rf"{_START}N?VARCHAR2\s*+\([\w ]++\)", "STRING"),
-    Rule("number_type", rf"{_START}AS\s++NUMBER(?=\s*+\()", "AS DECIMAL"),
-    Rule("open_number_type", rf"{_START}AS\s++NUMBER(?=\s*+\))", "AS DECIMAL(38, 10)"),
-    Rule("to_number", rf"{_START}TO_NUMBER\s*+\(({ARGUMENT})\)", "CAST($1 AS DECIMAL(38, 10))", 2),
-    Rule("to_char", rf"{_START}TO_CHAR\s*+\(({ARGUMENT})\)", "CAST($1 AS STRING)", 2),
-    Rule("format", rf"({_START}TO_(?:CHAR|DATE|TIMESTAMP)\s*+\({ARGUMENT},\s*+')(?=\d)", "$1format", 3),
+    Rule("nvl", "NVL", _OPEN, "COALESCE("),
+    Rule("sysdate", "SYS", r"(?:DATE|TIMESTAMP)\b", "CURRENT_TIMESTAMP()"),
+    Rule("minus", "MINUS", r"\b", "EXCEPT"),
+    Rule("dual", "FROM", r"\s++DUAL\b", ""),
+    Rule("text_type", "VARCHAR2", rf"{_OPEN}[\w ]++\)", "STRING"),
+    Rule("number_type", "NUMBER", rf"(?={_OPEN})", "DECIMAL"),
+    Rule("open_number_type", "AS", r"\s++NUMBER(?=\s*+\))", f"AS {_ANY_NUMBER}"),
+    Rule("to_number", "TO_NUMBER", _ONE_ARGUMENT, f"CAST($1 AS {_ANY_NUMBER})", passes=2),
+    Rule("to_char", "TO_CHAR", _ONE_ARGUMENT, "CAST($1 AS STRING)", passes=2),
+    Rule("format", "TO_", rf"(?:CHAR|DATE|TIMESTAMP){_OPEN}{ARGUMENT},\s*+'(?=\d)", "$0format", 2),
     # A legacy date carries a time of day.
-    Rule("to_date", rf"{_START}TO_DATE\s*+\(", "TO_TIMESTAMP("),
-    Rule("trunc_date", rf"{_START}TRUNC\s*+\({_NAMES_A_DATE}(?={ARGUMENT}\))", "DATE_TRUNC('DAY', "),
+    Rule("to_date", "TO_DATE", _OPEN, "TO_TIMESTAMP("),
+    Rule("trunc_date", "TRUNC", rf"{_OPEN}{_NAMES_A_DATE}(?={ARGUMENT}\))", "DATE_TRUNC('DAY', "),
     # In the legacy dialect the last day of a month moves to the last day of the new month.
     Rule(
         "add_months",
-        rf"{_START}ADD_MONTHS\s*+\(({ARGUMENT}),{ARGUMENT}\)",
+        "ADD_MONTHS",
+        rf"{_OPEN}({ARGUMENT}),{ARGUMENT}\)",
         "IF(DATE($1) = LAST_DAY($1), LAST_DAY($0), $0)",
     ),
-    Rule("code_lookup", rf"{_START}(?:\w++\.)*+ENUM_LABEL\s*+\(", "enum_label("),
+    Rule("code_lookup", "DWH", rf"\.SILVER\.ENUM_LABEL{_OPEN}", "ENUM_LABEL("),
 )
 
-LEFTOVERS = {
-    "outer_join_mark": r"\(\+\)",
-    "pseudo_column": r"\b(?:ROWNUM|ROWID|NEXTVAL|CURRVAL)\b",
-    "hierarchical_query": r"\bCONNECT\s++BY\b",
-    "null_in_concatenation": r"\|\|",
-    "trunc_of_unknown_type": rf"{_START}TRUNC\s*+\({ARGUMENT}(?!,\s*+')",
-    "conversion_without_format": rf"{_START}TO_(?:NUMBER|CHAR)\s*+\((?!{ARGUMENT},)",
-    "instr_with_position": rf"{_START}INSTR\s*+\({ARGUMENT},{ARGUMENT},",
-}
+LEFTOVERS = (
+    Rule("pseudo_column", "ROW", r"(?:NUM|ID)\b"),
+    Rule("hierarchical_query", "CONNECT", r"\s++BY\b"),
+    Rule("trunc_of_unknown_type", "TRUNC", rf"{_OPEN}{ARGUMENT}(?!,\s*+')"),
+    Rule("nested_conversion", "TO_", rf"(?:NUMBER|CHAR){_OPEN}(?!{ARGUMENT},)"),
+    Rule("nested_format", "TO_", rf"(?:CHAR|TIMESTAMP){_OPEN}{ARGUMENT},\s*+'\d"),
+    Rule("instr_with_position", "INSTR", rf"{_OPEN}{ARGUMENT},{ARGUMENT},"),
+)
+
+# Signs that are left over wherever they stand.
+_LEFTOVER_TEXTS = {"outer_join_mark": "(+)", "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
 
 
 def rewritten(code: Column) -> Column:
     """Apply all rules to masked code."""
-    code = _with_null_safe_texts(_with_null_safe_texts(_with_outer_joins(code)))
+    code = _where_found(code, "(+)", _with_outer_joins)
+    for _ in range(2):
+        code = _where_found(code, "||", _with_null_safe_texts)
     for rule in RULES:
         for _ in range(rule.passes):
-            code = F.regexp_replace(code, f"(?i){rule.pattern}", rule.replacement)
+            code = F.regexp_replace(code, rule.pattern, rule.replacement)
     return code
 
 
@@ -125,14 +144,15 @@ def converted(stand_in: Column, piece: Column) -> Column:
 
 def rules_applied(code: Column) -> Column:
     """Name the rules that find something to do in masked code."""
-    matches = {rule.name: code.rlike(f"(?i){rule.pattern}") for rule in RULES}
-    matches |= {"concatenation": code.rlike(_TEXT_CHAIN), "outer_join": code.contains("(+)")}
+    matches = {rule.name: code.rlike(rule.pattern) for rule in RULES}
+    matches |= {"concatenation": code.contains("||"), "outer_join": code.contains("(+)")}
     return names_where(matches)
 
 
 def leftovers(code: Column, pieces: Column) -> Column:
     """Name what rewritten code still holds that Spark would reject or read differently."""
-    found = {name: code.rlike(f"(?i){pattern}") for name, pattern in LEFTOVERS.items()}
+    found = {rule.name: code.rlike(rule.pattern) for rule in LEFTOVERS}
+    found |= {name: F.upper(code).contains(text) for name, text in _LEFTOVER_TEXTS.items()}
     found["unknown_format"] = F.exists(
         find_all(code, r"'format(\d++)'", 1),
         lambda n: ~F.get(pieces, n.cast("int")).rlike(f"{_DATE_FORMAT}|{_NUMBER_FORMAT}"),
@@ -140,6 +160,10 @@ def leftovers(code: Column, pieces: Column) -> Column:
     return names_where(found)
 
 
+def _where_found(code: Column, sign: str, rewrite: Callable[[Column], Column]) -> Column:
+    return let(code, lambda once: F.when(once.contains(sign), rewrite(once)).otherwise(once))
+
+
 def _with_null_safe_texts(code: Column) -> Column:
     """Write the outermost ``a || b`` as CONCAT_WS, since the legacy dialect reads null as empty."""
 

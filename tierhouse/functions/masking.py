@@ -12,14 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import find_all, replace_all
+from tierhouse.functions.sql_text import BLOCK_COMMENT, WHOLE_LITERAL
+from tierhouse.functions.text import any_of, find_all, replace_all
 
 MASKED_COMMENT = r"/\*\d++\*/"
 SPACE = rf"(?:\s++|{MASKED_COMMENT})*+"
 
 # A line comment takes its line break along, so that it can be moved without swallowing code.
-_HIDDEN = r"""--[^\n]*+\n|/\*(?s:.*?)(?:\*/|\z)|(?:'[^']*+'?)++|"[^"]*+"?"""
-_STAND_IN = rf"""{MASKED_COMMENT}|'[a-z]*+\d++'|"\w++\""""
+_HIDDEN = any_of(r"--[^\n]*+\n", BLOCK_COMMENT, WHOLE_LITERAL, r'"[^"]*+"?')
+_STAND_IN = any_of(MASKED_COMMENT, r"'[a-z]*+\d++'", r'"\w++"')
 _MAX_NESTING = 8
 
 

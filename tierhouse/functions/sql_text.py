@@ -14,11 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import let
-from tierhouse.functions.text import find_all, null_if_empty
+from tierhouse.functions.text import any_of, find_all, null_if_empty
 
 VARIABLE = r"\$\{([\w.]++)\}"
-COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+BLOCK_COMMENT = r"/\*(?s:.*?)(?:\*/|\z)"
+COMMENTS = (r"--[^\n]*+", BLOCK_COMMENT)
 LITERAL = r"'[^']*+'?"
+# A doubled quote reads as the end of one literal and the start of the next; this joins them.
+WHOLE_LITERAL = f"{LITERAL}(?:{LITERAL})*+"
 COLUMN = r"\w++(?:\.\w++)?"
 OPENS_CALL = r"(?=\s*+\((?!\+\)))"
 
@@ -33,7 +36,7 @@ BEFORE_TABLE = rf"(?<!\w)(?:{_WRITES}|FROM|JOIN)"
 
 def code_of(sql: Column | str) -> Column:
     """Read each comment and literal as one space. An unclosed one runs to the end."""
-    return F.regexp_replace(sql, f"{COMMENT}|{LITERAL}", " ")
+    return F.regexp_replace(sql, any_of(*COMMENTS, LITERAL), " ")
 
 
 def variables_in(text: Column | str) -> Column:
@@ -84,7 +87,7 @@ def tables_in(code: Column | str, table_prefixes: Sequence[str]) -> Column:
         )
 
     return F.filter(
-        F.transform(find_all(code, f"(?i){qualified}|{bare}"), describe),
+        F.transform(find_all(code, f"(?i)(?=[$DFIJTU])(?:{qualified}|{bare})"), describe),
         lambda table: table["variable"].isNotNull()
         | ~F.array_contains(subquery_names(code), table["name"]),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import mapped
-from tierhouse.functions.sql_text import COMMENT, LITERAL
+from tierhouse.functions.sql_text import COMMENTS, LITERAL
 from tierhouse.functions.text import find_all, replace_all
 
 TEMPLATE_COMMENT = r"(?s)\{#.*?#\}"
@@ -20,7 +20,7 @@ _NOT_SQL = "|".join(
     [
         LITERAL,
         r'"[^"]*+"?',
-        COMMENT,
+        *COMMENTS,
         r"\{#.*?(?:#\}|\z)",
         r"\{\{.*?(?:\}\}|\z)",
         r"\{%.*?(?:%\}|\z)",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -25,6 +26,17 @@ def stripped(text: Column | str) -> Column:
     return null_if_empty(F.btrim(text, F.lit(" \t\r\n")))
 
 
+def any_of(*patterns: str) -> str:
+    """Join regular expressions that each start with a fixed character, which may be escaped.
+
+    A plain alternation tries every branch at every position. This one tests one character class
+    first, and is several times faster on text in which matches are rare.
+    """
+    heads = [pattern[:2] if pattern[0] == "\\" else pattern[0] for pattern in patterns]
+    branches = (f"(?<={head}){pattern.removeprefix(head)}" for head, pattern in zip(heads, patterns))
+    return f"[{''.join(re.escape(head[-1]) for head in heads)}](?:{'|'.join(branches)})"
+
+
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
     """List one group of every match of a regular expression, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -194,7 +194,8 @@ def ci_validation_run(
     spark: SparkSession, data_dir: str, branch: str = "migrate/dim_contract"
 ) -> DataFrame:
     """Build a branch's entity in a throwaway schema, and return the results of its data tests."""
-    return validate_branch(spark, BRANCH_GATE, Extracts(spark, data_dir), branch).drop("row_count")
+    report = validate_branch(spark, BRANCH_GATE, Extracts(spark, data_dir), branch)
+    return report.where(F.col("status") != "untested").drop("row_count")
 
 
 def trial_build_compare(

@@ -1,4 +1,4 @@
-"""Jobs that convert legacy definitions into models."""
+"""Jobs that convert legacy definitions into models, stage by stage or from end to end."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.migration.estate import Estate
 from tierhouse.migration.generate import generate_models, generation_plan
 from tierhouse.migration.repository import ModelTree
+from tierhouse.migration.run import MigrationRun
 from tierhouse.migration.translate import translate_steps
+from tierhouse.plans.context import RunContext
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
+from tierhouse.sources.scratch import pinned
 
 
 def migration_translate_sql(
@@ -36,9 +39,57 @@ def migration_generate_models(
     """Generate and store the body, documentation and data tests of every model to be created."""
     estate = Estate.load(spark, data_dir)
     models = generate_models(
-        estate.steps(),
+        pinned(estate.steps()),
         estate.registry,
         ModelTree.load(spark, data_dir).names("model"),
         Extracts(spark, data_dir).read("catalog_columns"),
     )
     return Warehouse(spark, output_dir).write_report("generated_models", models)
+
+
+def migration_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    definitions_dir: str | None = None,
+    entity: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Say for one entity, or for each, whether anything blocks its migration.
+
+    Give the ``run_id`` and ``output_dir`` of a stopped run to continue after its last stage.
+    """
+    return _run(spark, data_dir, output_dir, definitions_dir, entity, run_id).validation()
+
+
+def migration_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    definitions_dir: str | None = None,
+    entity: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Migrate one entity, or all: parse, analyse, order, translate, generate and validate.
+
+    Returns what became of each entity. It continues a stopped run, or a readiness run, that had
+    the same ``run_id`` and ``output_dir``.
+    """
+    return _run(spark, data_dir, output_dir, definitions_dir, entity, run_id).summary()
+
+
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    definitions_dir: str | None,
+    entity: str | None,
+    run_id: str | None,
+) -> MigrationRun:
+    estate = Estate.load(spark, data_dir, definitions_dir)
+    return MigrationRun(
+        estate.of_entity(entity) if entity else estate,
+        Extracts(spark, data_dir),
+        Warehouse(spark, output_dir),
+        f"{run_id or RunContext().run_id}/{entity or 'all-entities'}",
+    )

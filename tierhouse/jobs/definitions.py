@@ -25,6 +25,11 @@ def etl_file_scan(
     return Estate.load(spark, data_dir, definitions_dir).listing()
 
 
+def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exclusions of files that don't exist, and active files that use a retired system."""
+    return Estate.load(spark, data_dir).exclusion_findings()
+
+
 def migration_parse(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +89,12 @@ def function_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.function_inventory(estate.steps(), estate.registry)
 
 
+def function_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the functions to deploy, expand or classify before each entity's models can run."""
+    estate = Estate.load(spark, data_dir)
+    return calls.function_prerequisites(estate.steps(), estate.registry)
+
+
 def enum_call_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every call of the code lookup, and flag those too complex to replace by a join."""
     return calls.lookup_call_sites(Estate.load(spark, data_dir).steps())

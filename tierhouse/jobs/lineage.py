@@ -1,4 +1,4 @@
-"""Jobs that work out what in the legacy estate depends on what, and what blocks a migration."""
+"""Jobs that work out what in the legacy estate depends on what."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.migration import lineage, tables
 from tierhouse.migration.estate import Estate
-from tierhouse.migration.readiness import ReadinessRun
 from tierhouse.migration.repository import ModelTree
 from tierhouse.operators import graph
-from tierhouse.plans.context import RunContext
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.scratch import pinned
@@ -60,27 +58,6 @@ def parallel_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.independent_groups(entities, _model_usage(spark, data_dir))
 
 
-def migration_readiness(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    definitions_dir: str | None = None,
-    entity: str | None = None,
-    run_id: str | None = None,
-) -> DataFrame:
-    """Say for one entity, or for each, whether anything blocks its migration.
-
-    Give the ``run_id`` and ``output_dir`` of a stopped run to continue after its last stage.
-    """
-    estate = Estate.load(spark, data_dir, definitions_dir)
-    return ReadinessRun(
-        estate.of_entity(entity) if entity else estate,
-        Extracts(spark, data_dir).read("catalog_columns"),
-        Warehouse(spark, output_dir),
-        run_id or RunContext().run_id,
-    ).validation()
-
-
 def _file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     estate = Estate.load(spark, data_dir)
     return lineage.file_tables(estate.steps(), estate.registry)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.naming import VIEW_ROW_LIMIT
-from tierhouse.migration.repository import TRIAL, ModelTree
+from tierhouse.migration.lineage import cycles_with_breaks
+from tierhouse.migration.repository import PRODUCTION, TRIAL, ModelTree
 from tierhouse.migration.validation import find_problems, repair, tree_verdicts
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
@@ -24,6 +25,16 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelTree.load(spark, data_dir).coverage()
 
 
+def model_test_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which tests the models of each role usually have, for new models to follow."""
+    return ModelTree.load(spark, data_dir).test_conventions()
+
+
+def model_cycles(spark: SparkSession, data_dir: str, tree: str = PRODUCTION) -> DataFrame:
+    """Find the models that read each other in a circle, and suggest where to break it."""
+    return cycles_with_breaks(ModelTree.load(spark, data_dir, tree).edges())
+
+
 def materialization_plan(
     spark: SparkSession, data_dir: str, view_row_limit: int = VIEW_ROW_LIMIT
 ) -> DataFrame:

@@ -39,14 +39,14 @@ def stage_exact_case_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the approvals' keys ``STATUS`` and ``status`` under names that can't be mixed up."""
-    lines = Extracts(spark, data_dir).read("landed_lines").where(F.col("feed") == "approvals")
+    lines = Extracts(spark, data_dir).read_for_parsing("landed_lines")
     keys = {"approval_id": LongType(), "STATUS": StringType(), "status": StringType()}
-    source = json_records(lines).select(
+    source = json_records(lines.where(F.col("feed") == "approvals")).select(
         *(json_value(json_member(F.col("record"), key), kind).alias(key) for key, kind in keys.items())
     )
     columns = [Staged("approval_id"), Staged("STATUS", "decision"), Staged("status", "workflow_state")]
     staged = stage(source, columns).dropna(subset="approval_id")
-    return Warehouse(spark, output_dir).publish("stg_approvals", staged, "view")
+    return Warehouse(spark, output_dir).publish("stg_approvals", lambda: staged, "view")
 
 
 def preserved_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def master_contracts(
         F.coalesce("booked", F.lit(0)).alias("booked_amount"),
         "last_value_date",
     )
-    return Warehouse(spark, output_dir).publish("mas_contract_ledger", master, "table")
+    return Warehouse(spark, output_dir).publish("mas_contract_ledger", lambda: master, "table")

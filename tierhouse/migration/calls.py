@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import evaluated_once
 from tierhouse.functions.sql_text import (
     COLUMN,
-    COMMENT,
+    COMMENTS,
     LITERAL,
     OPENS_CALL,
     VARIABLE,
     calls_in,
     code_of,
 )
-from tierhouse.functions.text import find_all, null_if_empty, weave
+from tierhouse.functions.text import any_of, find_all, null_if_empty, weave
 from tierhouse.sources.registry import Registry
 
 _ARGUMENTS = rf"\(\s*+({COLUMN})\s*+,\s*+([0-9]{{1,9}})\s*+\)"
 _LOOKUP_CALL_OR_TABLE = rf"(?i)(?:{VARIABLE}\.|(?<!\w))ENUM_LABEL{OPENS_CALL}(?:\s*+{_ARGUMENTS})?"
-_REWRITABLE = (
-    rf"(?i){COMMENT}|{LITERAL}|(?<![\w.])DWH\.SILVER\.ENUM_LABEL\(\s*+({COLUMN})\s*+,\s*+4\s*+\)"
+_REWRITABLE = "(?i)" + any_of(
+    *COMMENTS, LITERAL, rf"DWH(?<![\w.]DWH)\.SILVER\.ENUM_LABEL\(\s*+({COLUMN})\s*+,\s*+4\s*+\)"
 )
 
 
@@ -64,6 +64,20 @@ def function_inventory(steps: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+def function_prerequisites(steps: DataFrame, registry: Registry) -> DataFrame:
+    """List, per entity, the functions that someone must ``deploy``, ``expand`` or ``classify``."""
+    per_entity = calls(steps, registry).groupBy("entity", "function_name")
+    usage = per_entity.agg(
+        F.count_distinct("file_path").alias("file_count"), F.min("file_path").alias("first_file")
+    )
+    action = (
+        F.when(F.col("needs_deployment"), "deploy")
+        .when(F.col("kind") == "expanded", "expand")
+        .when(F.col("kind") == "unknown", "classify")
+    )
+    return labelled(usage, registry).select(*usage.columns, action.alias("action")).dropna()
+
+
 def lookup_call_sites(steps: DataFrame) -> DataFrame:
     """List every call of the code lookup. A simple one has a plain column and a fixed language."""
     found = find_all(code_of("sql_text"), _LOOKUP_CALL_OR_TABLE)

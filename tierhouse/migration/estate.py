@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import text_array
 from tierhouse.functions.naming import file_role, file_stem, model_name
+from tierhouse.functions.sql_text import variables_in
 from tierhouse.sources.definitions import (
     DEFAULT_LAYOUT,
     XmlLayout,
@@ -49,9 +51,8 @@ class Estate:
 
     def active_files(self) -> DataFrame:
         """Give the transformations and jobs that the registry does not exclude."""
-        excluded = self.registry.entries("exclusion").select(F.col("entry_name").alias("file_path"))
         is_definition = file_kind(F.col("file_path")).isNotNull()
-        return self.definitions.where(is_definition).join(excluded, "file_path", "anti")
+        return self.definitions.where(is_definition).join(self._excluded(), "file_path", "anti")
 
     def listing(self) -> DataFrame:
         """Give each active file its kind, its role and the name of the model it becomes."""
@@ -64,6 +65,24 @@ class Estate:
             model_name(stem).alias("model_name"),
         )
 
+    def exclusion_findings(self) -> DataFrame:
+        """List the exclusions that name no file, and the active files that may need one.
+
+        A file that uses a deprecated variable talks to a system that has been switched off.
+        """
+        deprecated = text_array(variable.name for variable in self.registry.of_kind("deprecated"))
+        stale = self._excluded().join(self.definitions, "file_path", "anti")
+        obsolete = self.active_files().select(
+            "file_path",
+            F.lit("uses_deprecated").alias("finding"),
+            F.explode(F.array_intersect(deprecated, variables_in("content"))).alias("variable"),
+        )
+        stale = stale.withColumn("finding", F.lit("no_such_file"))
+        return obsolete.unionByName(stale, allowMissingColumns=True)
+
     def steps(self) -> DataFrame:
         """Parse the active files into one row per step."""
         return parse_steps(self.active_files(), self.layout)
+
+    def _excluded(self) -> DataFrame:
+        return self.registry.entries("exclusion").select(F.col("entry_name").alias("file_path"))

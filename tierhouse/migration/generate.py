@@ -54,7 +54,11 @@ def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def generate_models(
-    steps: DataFrame, registry: Registry, existing: DataFrame, catalog: DataFrame
+    steps: DataFrame,
+    registry: Registry,
+    existing: DataFrame,
+    catalog: DataFrame,
+    translated: DataFrame | None = None,
 ) -> DataFrame:
     """Write a body, documentation and tests for every model that the plan creates.
 
@@ -62,17 +66,20 @@ def generate_models(
     tags and its load bounds behind ``is_incremental()``; deletes and merges around that query are
     the materialization's work. ``review_reasons`` says what a person still has to settle, and
     ``manual_steps`` which steps changed rows outside the SQL.
+
+    ``steps`` is read several times. Without ``translated``, the planned files are translated here.
     """
-    steps = pinned(steps)
     planned = generation_plan(steps, existing).where(F.col("action") == "create").drop("action")
     own_steps = steps.join(planned, "file_path", "semi")
+    if translated is None:
+        translated = translate_steps(own_steps, registry)
     is_manual = ~F.col("step_type").isin(NEUTRAL_STEP_TYPES)
     files = own_steps.groupBy("file_path", "entity").agg(
         F.sort_array(F.collect_set(F.when(is_manual, F.col("step_type")))).alias("manual_steps")
     )
     drafts = (
         planned.join(files, "file_path")
-        .join(_loading_queries(translate_steps(own_steps, registry)), "file_path", "left")
+        .join(_loading_queries(translated), "file_path", "left")
         .join(_column_types(catalog), "model_name", "left")
     )
     return _documented(_with_bodies(pinned(drafts), registry))

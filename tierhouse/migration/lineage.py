@@ -42,11 +42,11 @@ def cycles_with_breaks(links: DataFrame) -> DataFrame:
     """
 
     def place(table: str) -> Column:
-        starts = (F.col(table).startswith(role.model_prefix.upper()) for role in ROLES)
+        starts = (F.upper(table).startswith(role.model_prefix.upper()) for role in ROLES)
         rank = first_match(((fits, rank) for rank, fits in enumerate(starts, start=1)), 0)
         return F.struct(rank.alias("rank"), F.col(table).alias("name"))
 
-    return graph.cycle_edges(links).withColumn("is_break_candidate", place("dst") < place("src"))
+    return graph.cycle_edges(links).withColumn("is_break_candidate", place("dst") <= place("src"))
 
 
 def execution_order(files: DataFrame) -> DataFrame:

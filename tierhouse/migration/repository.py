@@ -21,6 +21,8 @@ from tierhouse.sources.scratch import pinned
 PRODUCTION, TRIAL = "prod", "trial"
 UNTAGGED = "(untagged)"
 
+_SIGNED_LINE = "struct<line: string, sign: int>"
+
 
 @dataclass(frozen=True)
 class ModelTree:
@@ -87,12 +89,11 @@ class ModelTree:
 
     def coverage(self) -> DataFrame:
         """Measure each entity against the target that all its models are documented and tested."""
-        tests = F.array_distinct(F.filter("tests", lambda test: test["test_type"].isNotNull()))
         counts = (
             self.models.select(
                 F.explode_outer(_entities()).alias("entity"),
                 stripped("description").isNotNull().alias("is_documented"),
-                F.coalesce(F.array_size(tests), F.lit(0)).alias("tests"),
+                F.coalesce(F.array_size(_tests()), F.lit(0)).alias("tests"),
             )
             .fillna({"entity": UNTAGGED})
             .groupBy("entity")
@@ -106,6 +107,23 @@ class ModelTree:
         is_complete = F.least("documented_count", "tested_count") == F.col("model_count")
         return counts.withColumn("meets_targets", is_complete)
 
+    def test_conventions(self) -> DataFrame:
+        """Show, for each role, which share of its models has each kind of test on each column.
+
+        These are the habits of the repository, which new models should follow.
+        """
+        role = by_model_role(F.col("node_name"), lambda role: role.name, "other").alias("role")
+        # At most five rows, one per role.
+        sizes = self.models.groupBy(role).count()
+        return (
+            self.models.select(role, F.inline(_tests()))
+            .groupBy("role", "test_type", "column_name")
+            .agg(F.count("*").alias("model_count"))
+            .join(F.broadcast(sizes), "role")
+            .withColumn("share", F.col("model_count") / F.col("count"))
+            .drop("count")
+        )
+
     def materialization_plan(
         self, row_counts: DataFrame, view_row_limit: int = VIEW_ROW_LIMIT
     ) -> DataFrame:
@@ -195,7 +213,8 @@ class ModelTree:
         )
 
 
-_SIGNED_LINE = "struct<line: string, sign: int>"
+def _tests() -> Column:
+    return F.array_distinct(F.filter("tests", lambda test: test["test_type"].isNotNull()))
 
 
 def _entities() -> Column:

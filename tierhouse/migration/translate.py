@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions import dialect
 from tierhouse.functions.columns import evaluated_once, first_match, mapped, text_array
 from tierhouse.functions.masking import hidden_pieces, masked, unmasked
-from tierhouse.functions.sql_text import COMMENT, LITERAL, VARIABLE, variables_in
-from tierhouse.functions.text import replace_all
+from tierhouse.functions.sql_text import COMMENTS, LITERAL, VARIABLE, WHOLE_LITERAL, variables_in
+from tierhouse.functions.text import any_of, find_all, replace_all
 from tierhouse.migration.calls import calls, labelled
 from tierhouse.migration.variables import substituted
 from tierhouse.sources.registry import Registry
@@ -31,7 +31,8 @@ def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
     """
     statements = pinned(steps.where(F.col("sql_text").isNotNull()).select(*_STEP, "entity", "sql_text"))
     bound = substituted(_with_parameters("sql_text", registry), registry)
-    outside_comments = F.regexp_replace("sql", f"({LITERAL})|{COMMENT}", "$1 ")
+    found = find_all("sql", any_of(*COMMENTS, LITERAL, VARIABLE))
+    outside_comments = F.array_join(F.filter(found, lambda text: text.rlike(r"\A['$]")), " ")
     translated = (
         statements.select(*_STEP, "entity", evaluated_once(bound).alias("sql"))
         .withColumn("code", evaluated_once(masked("sql")))
@@ -65,7 +66,7 @@ def _with_parameters(sql: str, registry: Registry) -> Column:
         markers[f"${{{variable.name}}}"] = markers[f"'${{{variable.name}}}'"] = marker
     return replace_all(
         sql,
-        f"{COMMENT}|(?:{LITERAL})++|{VARIABLE}",
+        any_of(*COMMENTS, WHOLE_LITERAL, VARIABLE),
         lambda found: F.coalesce(mapped(found, markers), found),
     )
 

@@ -11,8 +11,8 @@ from tierhouse.functions.text import find_all, replace_all
 from tierhouse.operators.joins import as_lookup
 from tierhouse.sources.registry import Registry
 
-# How many tokens on either side of a variable count as its context.
-CONTEXT_TOKENS = 3
+# A variable's context is this many tokens on either side, within this many characters.
+CONTEXT_TOKENS, CONTEXT_CHARACTERS = 3, 32
 
 _TOKEN = r"&[a-z]++;|[a-z]++|[0-9]++|[^\sa-z0-9]"
 
@@ -109,20 +109,26 @@ def usage_features(files: DataFrame) -> DataFrame:
 
     The text is cut at every variable, so no name is ever part of a feature.
     """
-    pieces = F.transform(F.split("content", VARIABLE, -1), lambda p: find_all(F.lower(p), _TOKEN))
 
     def context(name: Column, index: Column) -> Column:
-        before, after = F.col("pieces")[index], F.col("pieces")[index + 1]
-        features = [
-            F.concat_ws(" ", F.lit(str(side * n)), F.try_element_at(tokens, F.lit(side * n)))
-            for side, tokens in ((-1, before), (1, after))
-            for n in range(1, CONTEXT_TOKENS + 1)
-        ]
-        return F.struct(name.alias("variable"), F.array(*features).alias("features"))
+        before = F.right(F.col("pieces")[index], F.lit(CONTEXT_CHARACTERS))
+        after = F.left(F.col("pieces")[index + 1], F.lit(CONTEXT_CHARACTERS))
+        features = F.concat(_nearest("-", F.reverse(_tokens(before))), _nearest("+", _tokens(after)))
+        return F.struct(name.alias("variable"), features.alias("features"))
 
     return (
-        files.select("file_path", "content", evaluated_once(pieces).alias("pieces"))
+        files.withColumn("pieces", evaluated_once(F.split("content", VARIABLE, -1)))
         .select("file_path", F.inline(F.transform(variables_in("content"), context)))
         .groupBy("file_path", "variable")
         .agg(F.flatten(F.collect_set("features")).alias("features"))
     )
+
+
+def _tokens(text: Column) -> Column:
+    return find_all(F.lower(text), _TOKEN)
+
+
+def _nearest(side: str, tokens: Column) -> Column:
+    """Write the first tokens with their place, as in ``+0 .`` for a dot right after a variable."""
+    near = F.slice(tokens, 1, CONTEXT_TOKENS)
+    return F.transform(near, lambda token, place: F.concat(F.lit(side), place, F.lit(" "), token))

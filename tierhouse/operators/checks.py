@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigurationError, MissingTableError
@@ -81,8 +83,14 @@ class Unique(Check):
         return [name.strip() for name in self.column.split(",")]
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        """List each repeated key with its rows and its different rows: 1 means plain copies."""
-        copies = rows.dropna(subset=self.key).groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+        """List each repeated key with its rows and its different rows: 1 means plain copies.
+
+        Rows are told apart by a 128-bit fingerprint, so that their contents are not shuffled.
+        """
+        cells = [part for name in rows.columns for part in (rows[name].isNull(), rows[name])]
+        fingerprint = [F.xxhash64(F.lit(seed), *cells).alias(f"_hash_{seed}") for seed in (1, 2)]
+        keyed = rows.dropna(subset=self.key).select(*self.key, *fingerprint)
+        copies = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("_n"))
         return (
             copies.groupBy(*self.key)
             .agg(F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -150,10 +158,7 @@ def parent_tables(suite: Suite) -> set[str]:
 def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that lack a required value, and name those columns in ``missing_columns``."""
     nulls = {name: F.col(name).isNull() for name in required}
-    any_null = F.lit(False)
-    for is_null in nulls.values():
-        any_null |= is_null
-    return rows.where(any_null).withColumn("missing_columns", names_where(nulls))
+    return rows.where(reduce(or_, nulls.values())).withColumn("missing_columns", names_where(nulls))
 
 
 def resolve_suite(tables: Tables, suite: Suite) -> None:
@@ -170,21 +175,28 @@ def run_suite(tables: Tables, suite: Suite) -> DataFrame:
     the others; and ``untested`` on the single row of a model without checks. Such a model may be
     left out of ``tables``, and is then not counted.
     """
-    counts = union_all(_counts(model, checks, tables) for model, checks in suite.items())
+    counts = union_all(
+        frame for model, checks in suite.items() for frame in _counts(model, checks, tables)
+    )
+    by_name = counts.agg(F.map_from_entries(F.collect_list("count")).alias("counts"))
+
+    def line(model: str, check: Check | None) -> Column:
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.lit(check and check.test_type).cast("string").alias("test_type"),
+            F.lit(check and check.column).cast("string").alias("column_name"),
+            F.col("counts")[model].alias("row_count"),
+            F.col("counts")[f"{model} {check}"].alias("failures"),
+        )
+
+    lines = [line(model, check) for model, checks in suite.items() for check in checks or [None]]
     status = (
         F.when(F.col("test_type").isNull(), "untested")
         .when(F.col("failures").isNull(), "error")
         .when(F.col("failures") == 0, "pass")
         .otherwise("fail")
     )
-    return counts.select(
-        "model",
-        "test_type",
-        "column_name",
-        F.max("row_count").over(Window.partitionBy("model")).alias("row_count"),
-        "failures",
-        status.alias("status"),
-    ).where(F.col("test_type").isNotNull() | F.col("model").isin(_untested(suite)))
+    return by_name.select(F.inline(F.array(*lines))).withColumn("status", status)
 
 
 def verdict(report: DataFrame) -> DataFrame:
@@ -197,10 +209,6 @@ def verdict(report: DataFrame) -> DataFrame:
     return report.agg(*counts).withColumn("verdict", F.when(has_passed, "passed").otherwise("failed"))
 
 
-def _untested(suite: Suite) -> list[str]:
-    return [model for model, checks in suite.items() if not checks]
-
-
 def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFrame:
     failures = check.failures(rows, tables)
     if isinstance(failures, Column):
@@ -208,31 +216,25 @@ def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFra
     return failures
 
 
-def _counts(model: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Count a model's rows and its checks' failures; the rows stand on a line without a check."""
-
-    def line(check: Check | None, failures: Column | None, rows: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(model).alias("model"),
-            F.lit(check and check.test_type).cast("string").alias("test_type"),
-            F.lit(check and check.column).cast("string").alias("column_name"),
-            F.lit(rows).cast("bigint").alias("row_count"),
-            F.lit(failures).cast("bigint").alias("failures"),
-        )
+def _counts(model: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
+    """Count a model's rows and its checks' failures, as named values in the column ``count``."""
 
-    if not checks and model not in tables:
-        return SparkSession.active().range(1).select(F.inline(F.array(line(None, None))))
+    def named(name: str, count: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), count.cast("bigint").alias("value"))
 
-    in_one_scan, apart = [line(None, None, F.count("*"))], []
-    for check in checks:
+    if model not in tables:
+        yield SparkSession.active().range(0).select(named(model, F.col("id")).alias("count"))
+        return
+    in_one_scan = [named(model, F.count("*"))]
+    for check in {repr(check): check for check in checks}.values():
         try:
             failures = _resolved(check, tables[model], tables)
         except (AnalysisException, MissingTableError) as error:
             log.error("%s cannot run on %s: %s", check, model, error)
-            failures = None
+            continue
         if isinstance(failures, DataFrame):
-            apart.append(failures.toDF("n").select(F.inline(F.array(line(check, F.col("n"))))))
+            yield failures.toDF("n").select(named(f"{model} {check}", F.col("n")).alias("count"))
         else:
-            in_one_scan.append(line(check, failures))
-    scanned = tables[model].agg(F.array(*in_one_scan).alias("lines")).select(F.inline("lines"))
-    return union_all([scanned, *apart])
+            in_one_scan.append(named(f"{model} {check}", failures))
+    scanned = tables[model].agg(F.array(*in_one_scan).alias("counts"))
+    yield scanned.select(F.explode("counts").alias("count"))

@@ -92,11 +92,10 @@ class Runner:
         results: dict[str, Future[DataFrame]] = {}
 
         def build(model: Model) -> DataFrame:
-            inputs = {
-                name: results[name].result() if name in results else self.sources.read(name)
-                for name in model.inputs
-            }
-            return self._publish(model, inputs, is_kept=model.name in keep)
+            for name in model.inputs:
+                if name in results:
+                    results[name].result()
+            return self._publish(model, is_kept=model.name in keep)
 
         # Models start in dependency order, so one that waits only waits for one that is running.
         with ThreadPoolExecutor(self.threads) as pool:
@@ -125,7 +124,7 @@ class Runner:
     def _journal(self) -> str:
         return f"{self.warehouse.folder('runs')}/{self.context.run_id}"
 
-    def _publish(self, model: Model, inputs: Mapping[str, DataFrame], is_kept: bool) -> DataFrame:
+    def _publish(self, model: Model, is_kept: bool) -> DataFrame:
         materialization = self.materialization(model)
         if is_kept and materialization in ("table", "incremental"):
             log.info("keeping %s as stored", model.name)
@@ -134,15 +133,22 @@ class Runner:
         log.info("publishing %s as %s", model.name, materialization)
         is_incremental = materialization == "incremental"
         this = self.warehouse.table(model.name).read_if_exists() if is_incremental else None
-        rows = model.build(inputs, self.context, this)
+
+        def definition() -> DataFrame:
+            inputs = {name: self._read(name) for name in model.inputs}
+            return model.build(inputs, self.context, this)
+
         published = self.warehouse.publish(
-            model.name, rows, materialization, model.unique_key, model.partition_by
+            model.name, definition, materialization, model.unique_key, model.partition_by
         )
         entry = f"{self._journal}/{model.name}"
         if not files.exists(self.warehouse.spark, entry):
             files.create_text(self.warehouse.spark, entry, materialization)
         return published
 
+    def _read(self, name: str) -> DataFrame:
+        return self.sources.read(name) if name in self.project.sources else self.warehouse.ref(name)
+
     def _missing_sources(self, tolerate: bool) -> list[str]:
         missing = [name for name in self.project.sources if not self.sources.exists(name)]
         if missing and not tolerate:

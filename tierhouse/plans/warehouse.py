@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from tierhouse.operators.merge import merge_into
 from tierhouse.sources.scratch import new_folder
 from tierhouse.sources.stored import StoredTable
 
-MATERIALIZATIONS = ("view", "table", "incremental", "ephemeral")
+# Gives a model's rows as of the moment it is called.
+Definition = Callable[[], DataFrame]
 
 
 class Warehouse:
@@ -34,7 +35,7 @@ class Warehouse:
         self.root = root or new_folder(spark, "warehouse")
         self.environment = environment
         self.schemas = dict(schemas or {})
-        self._unstored: dict[str, DataFrame] = {}
+        self._definitions: dict[str, Definition] = {}
         self._sql_names: set[str] = set()
 
     def beside(self, environment: str) -> Warehouse:
@@ -69,42 +70,44 @@ class Warehouse:
 
     def ref(self, model: str) -> DataFrame:
         """Read a published model under its own name."""
-        return self._unstored[model] if model in self._unstored else self.table(model).read()
+        return self._definitions.get(model, self.table(model).read)()
 
     def publish(
         self,
         model: str,
-        rows: DataFrame,
+        definition: Definition,
         materialization: str,
         unique_key: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> DataFrame:
-        """Make ``rows`` readable as ``model``, and return it as its readers see it.
+        """Make a model readable, and return it as its readers see it.
 
-        A ``view`` stores no rows and follows its sources. An ``ephemeral`` model does the same
-        without a name in SQL. A ``table`` is replaced in full. An ``incremental`` one takes the
-        rows on top of its own: merged by ``unique_key``, or appended if it has none.
+        A ``view`` stores no rows: every ``ref`` works it out from its sources as they are then.
+        An ``ephemeral`` model does the same without a name in SQL. A ``table`` is replaced in
+        full. An ``incremental`` one takes the rows on top of its own: merged by ``unique_key``,
+        or appended if it has none.
         """
-        if materialization not in MATERIALIZATIONS:
-            raise ConfigurationError(f"{model}: {materialization} is not in {MATERIALIZATIONS}")
         table = self.table(model, partition_by)
-        self._unstored.pop(model, None)
-        if materialization in ("view", "ephemeral"):
-            self._unstored[model] = rows
-        elif materialization == "table":
-            table.replace(rows)
-        elif unique_key:
-            merge_into(table, rows, unique_key)
-        else:
-            table.append(rows)
-
-        if materialization == "ephemeral":
-            self.spark.catalog.dropTempView(self.sql_name(model))
-            return rows
+        self._definitions.pop(model, None)
+        match materialization:
+            case "view":
+                self._definitions[model] = definition
+            case "ephemeral":
+                self._definitions[model] = definition
+                self.spark.catalog.dropTempView(self.sql_name(model))
+                return definition()
+            case "table":
+                table.replace(definition())
+            case "incremental" if unique_key:
+                merge_into(table, definition(), unique_key)
+            case "incremental":
+                table.append(definition())
+            case _:
+                raise ConfigurationError(f"{model}: unknown materialization {materialization}")
         return self.expose(model)
 
     def expose(self, model: str) -> DataFrame:
-        """Give a model its name in SQL, also one that an earlier session stored, and return it."""
+        """Point a model's name in SQL at its current rows, whichever session stored them."""
         rows = self.ref(model)
         rows.createOrReplaceTempView(self.sql_name(model))
         self._sql_names.add(self.sql_name(model))

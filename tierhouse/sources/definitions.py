@@ -154,8 +154,9 @@ def _parsed(definitions: DataFrame, paths: Sequence[str], layout: XmlLayout) ->
     ``from_xml`` neither names the root nor reads past its end. Wrapping the file in one more
     element makes it do both.
     """
-    opened = F.regexp_replace("content", rf"(?s){_START}({_PROLOG})", f"$1<{_ENVELOPE}>")
-    wrapped = _without_lookalikes(F.concat(opened, F.lit(f"</{_ENVELOPE}>")), layout)
+    content = _without_lookalikes(F.col("content"), layout)
+    opened = F.regexp_replace(content, rf"(?s){_START}({_PROLOG})", f"$1<{_ENVELOPE}>")
+    wrapped = F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
     roots = _schema([path.split("/") for path in paths])
     schema = T.StructType([*roots, T.StructField(_UNREADABLE, T.StringType())])
     parsed = definitions.select(
@@ -177,7 +178,10 @@ def _without_lookalikes(xml: Column, layout: XmlLayout) -> Column:
     """Rename elements such as ``<Step>``: XML tells them from ``<step>``, but Spark does not."""
     names = "|".join(sorted({re.escape(n) for path in astuple(layout) for n in path.split("/")}))
     lookalike = rf"(?!(?:{names})[\s/>])(?=(?i:{names})[\s/>])"
-    return F.regexp_replace(xml, rf"(?s)({_CDATA})|(</?+){lookalike}(.)", "$1$2$3$3")
+    renamed = F.regexp_replace(xml, rf"(?s)({_CDATA})|(</?+){lookalike}(.)", "$1$2$3$3")
+    # Renaming is slow, so a quick search first rules out the files without capitals in a tag.
+    has_capitals = xml.rlike(r"<[a-z0-9_.-]*+[A-Z]") | F.lit(not names.islower())
+    return F.when(has_capitals, renamed).otherwise(xml)
 
 
 def _schema(paths: Sequence[Sequence[str]]) -> T.StructType:
