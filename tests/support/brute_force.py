@@ -148,7 +148,8 @@ class BruteForce:
         entries = defaultdict(dict)
         for entry in records(data_dir, "registry_entries"):
             entries[entry["entry_type"]][entry["entry_name"]] = entry
-        self.variables, self.functions = dict(sorted(entries["variable"].items())), entries["function"]
+        self.variables = dict(sorted(entries["variable"].items()))
+        self.functions = entries["function"]
         self.prefixes = tuple(p for v in self.variables.values() for p in self._prefixes(v))
         self.files = [
             File(**row)
@@ -181,7 +182,8 @@ class BruteForce:
                 fields = [value(field, "name") for field in step.element.findall("fields/field")]
                 hops = [hop for hop in file.root.findall("order/hop") if value(hop, "to") == step.name]
                 feeding = {value(hop, "from") for hop in hops if step.name} - {None}
-                yield file.file_path, step.number, step.name, list(filter(None, fields)), sorted(feeding)
+                names = [name for name in fields if name]
+                yield file.file_path, step.number, step.name, names, sorted(feeding)
 
     def etl_table_references(self):
         return [(file.file_path, *table) for file in self.files for table in file.tables]
@@ -335,12 +337,11 @@ class BruteForce:
         return [(*key, count) for key, count in counts.items()]
 
     def shared_models(self):
-        writers = self._users("write")
-        return [
-            (name, len(users), len(writers[name]), min(writers[name], default=None), name in self.models)
-            for name, users in self._users("read", "write").items()
-            if len(users) > 1
-        ]
+        all_writers = self._users("write")
+        for name, users in self._users("read", "write").items():
+            writers, exists = all_writers[name], name in self.models
+            if len(users) > 1:
+                yield name, len(users), len(writers), min(writers, default=None), exists
 
     def parallel_migration_groups(self):
         unbuilt = [e for name, e in self._users("read", "write").items() if name not in self.models]
@@ -353,7 +354,7 @@ class BruteForce:
             obstacles = (
                 sum(not file.is_sound for file in files),
                 len({name for file in files for name in file.variables} - self.variables.keys()),
-                len({t for file in files for t in self._reads(file, "external")} - self.bronze.keys()),
+                len({t for f in files for t in self._reads(f, "external")} - self.bronze.keys()),
                 None in levels(edge for file in files for edge in file.edges).values(),
             )
             yield entity, len(files), *obstacles, not any(obstacles)
@@ -375,8 +376,8 @@ class BruteForce:
         for name, model in self.models.items():
             fixed, count = "", 0
             for is_code, text in stretches(model["body"] or "", TEMPLATE_QUOTES):
-                text, found = re.subn(typo, lambda m: fixes[m[0].upper()], text) if is_code else (text, 0)
-                fixed, count = fixed + text, count + found
+                count += len(re.findall(typo, text)) if is_code else 0
+                fixed += re.sub(typo, lambda m: fixes[m[0].upper()], text) if is_code else text
             added = sorted(self._inputs(model, "source") - self.declared)
             if count or added:
                 yield name, fixed, count, added

@@ -44,7 +44,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
     return connection
 
 

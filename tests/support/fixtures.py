@@ -38,7 +38,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward", "empty"])
 def data_dir(request, spark, tmp_path_factory):
     if request.param == "awkward":
-        return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_estate(), **awkward_ledger())
+        return write_extracts(
+            tmp_path_factory.mktemp("awkward"), **awkward_estate(), **awkward_ledger()
+        )
     if request.param == "empty":
         return write_extracts(tmp_path_factory.mktemp("empty"))
     return sample_dir(request.param)

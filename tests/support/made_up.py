@@ -52,6 +52,8 @@ def etl_files(contents: dict[str, str | None]) -> list[tuple]:
     return [(path, path.split("/")[0], MODIFIED, content) for path, content in contents.items()]
 
 
+_STANDARD_FUNCTIONS = "ADD_MONTHS CAST DECODE INSTR MAX NVL TO_CHAR TO_DATE TO_NUMBER TRUNC UPPER"
+
 REGISTRY = [
     ("SRC_A_SCHEMA", "variable", "external", "SRC_A", "bronze"),
     ("9B_SCHEMA", "variable", "external", "B9", "bronze"),
@@ -66,24 +68,24 @@ REGISTRY = [
     ("LOAD_FROM_DATE", "variable", "incremental"),
     ("LOAD_UNTIL_DATE", "variable", "incremental"),
     ("DELTA_FILTER", "variable", "incremental"),
-    *(
-        (name, "function", "standard")
-        for name in "ADD_MONTHS CAST DECODE INSTR MAX NVL TO_CHAR TO_DATE TO_NUMBER TRUNC UPPER".split()
-    ),
+    *((name, "function", "standard") for name in _STANDARD_FUNCTIONS.split()),
     ("NO_KIND", "function"),
     ("ENUM_LABEL", "function", "expanded", None, None, None, False),
     ("MONTHLY_SHARE", "function", "preserved", None, None, None, True),
     ("gone/adq_old.ktr", "exclusion"),
 ]
 
+_SQL_WORDS = """
+    select FROM from JOIN join INTO UPDATE TABLE DELETE WITH AS as IN on OVER XFROM JOINED
+    stg_a STG_A mas_b D_C f_d dim_e d_both TMP_F other t0 T0 t1 4 10 1234567890 é
+    ( ( ) ) (+) , , . ' '' -- /* */ || " $ { }
+    t0.ID t0.amount T0."amount" t1."ID" t1.GONE a.t0.x NVL( no_kind( util.calc(
+    ${SRC_A_SCHEMA}.t ${9B_SCHEMA}.u ${BARE_SCHEMA}.stg_v ${src_a_schema}.t ${KINDLESS}.f_d
+    ${SILVER_SCHEMA}.stg_a ${GOLD_SCHEMA}.mas_b ${NOBODY}.d_c ${SRC_A_SCHEMA} ${JOB.DIR}.
+    ${LOAD_FROM_DATE} ${LOAD_UNTIL_DATE} ${DELTA_FILTER} ENUM_LABEL( x.enum_label
+"""
 _SQL_PARTS = [
-    *"select FROM from JOIN join INTO UPDATE TABLE DELETE WITH AS as IN on OVER XFROM JOINED".split(),
-    *"stg_a STG_A mas_b D_C f_d dim_e d_both TMP_F other t0 T0 t1 4 10 1234567890 é".split(),
-    *"( ( ) ) (+) , , . ' '' -- /* */ || \" $ { }".split(),
-    *'t0.ID t0.amount T0."amount" t1."ID" t1.GONE a.t0.x NVL( no_kind( util.calc('.split(),
-    *"${SRC_A_SCHEMA}.t ${9B_SCHEMA}.u ${BARE_SCHEMA}.stg_v ${src_a_schema}.t ${KINDLESS}.f_d".split(),
-    *"${SILVER_SCHEMA}.stg_a ${GOLD_SCHEMA}.mas_b ${NOBODY}.d_c ${SRC_A_SCHEMA} ${JOB.DIR}.".split(),
-    *"${LOAD_FROM_DATE} ${LOAD_UNTIL_DATE} ${DELTA_FILTER} ENUM_LABEL( x.enum_label".split(),
+    *_SQL_WORDS.split(),
     *["${SRC_A_SCHEMA}.t t0", "${9B_SCHEMA}.u t1", "DELETE FROM", "stg_a AS (", "FROM stg_a"],
     *["DWH.SILVER.ENUM_LABEL(t0.cd, 4)", "dwh.silver.enum_label( CD ,4 )", "ENUM_LABEL (cd, 007)"],
 ]
@@ -124,14 +126,18 @@ _XML_ODDITIES = [
 ]
 
 _BODY_PARTS = [
-    *"select FORM form Slect t.form FORMAL _form éform ' \" -- /* */ {# #} {{ }} {% %} \n".split(" "),
+    *"select FORM form Slect t.form FORMAL _form éform ' \" -- /* */ {# #} {{ }} {% %} \n".split(
+        " "
+    ),
     *(f"{{{{ ref('{name}') }}}}" for name in ("stg_0", "mas_1", "d_2", "f_3", "nobody", "SRC_A_T")),
     *['{{ref( "stg_4" )}}', "{{ source('bronze', 'SRC_A_T') }}", '{{source("b","GONE")}}'],
 ]
 
 
 def _text(chance: random.Random, parts: list[str], length: int) -> str:
-    return "".join(chance.choice(parts) + chance.choice(["", " ", " ", "\n"]) for _ in range(length))
+    return "".join(
+        chance.choice(parts) + chance.choice(["", " ", " ", "\n"]) for _ in range(length)
+    )
 
 
 def awkward_estate(seed: int = 7) -> dict[str, list]:
@@ -144,9 +150,13 @@ def awkward_estate(seed: int = 7) -> dict[str, list]:
         if number % 2:
             contents[f"{name}.KJB"] = job(*statements)
         else:
-            output = step(table=chance.choice(["stg_a", "d_c", f"mas_{number}"]), schema="${NOBODY}")
+            output = step(
+                table=chance.choice(["stg_a", "d_c", f"mas_{number}"]), schema="${NOBODY}"
+            )
             contents[f"{name}.ktr"] = transformation(*map(step, statements), output)
-    contents |= dict.fromkeys(["gone/adq_old.ktr", "e1/adq_old.ktr", "e1/d_x.ktr.bak"], job("a b c"))
+    contents |= dict.fromkeys(
+        ["gone/adq_old.ktr", "e1/adq_old.ktr", "e1/d_x.ktr.bak"], job("a b c")
+    )
 
     def node(number: int, tree: str) -> tuple:
         return (
@@ -160,7 +170,9 @@ def awkward_estate(seed: int = 7) -> dict[str, list]:
             chance.choice([None, " \n", *(_text(chance, _BODY_PARTS, 12) for _ in range(8))]),
         )
 
-    nodes = [node(n, tree) for n in range(120) for tree in ("prod", "trial") if chance.random() < 0.9]
+    nodes = [
+        node(n, tree) for n in range(120) for tree in ("prod", "trial") if chance.random() < 0.9
+    ]
     catalog = [("SRC_A_T", "bronze", name, 1) for name in ("ID", "amount", "Amount", "amount")]
     return {
         "registry_entries": REGISTRY,
@@ -177,7 +189,9 @@ def awkward_ledger(seed: int = 11) -> dict[str, list]:
     def maybe(*values):
         return chance.choice([None, *values])
 
-    days = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 9)]
+    days = [
+        date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 9)
+    ]
     times = [datetime(2024, 6, 29, 23, 59, 59), datetime(2024, 6, 30), datetime(2024, 3, 10, 2, 30)]
     amounts = [Decimal(text) for text in ("0", "-0.05", "0.25", "100", "9999999999999999.99")]
     dates = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29)]
@@ -189,31 +203,51 @@ def awkward_ledger(seed: int = 11) -> dict[str, list]:
         for day in chance.sample(days[key // 20 + 1 :] if key > 0 else days, chance.randint(1, 2))
     ]
     contracts = [
-        (key, maybe(*range(8)), *(maybe(*codes) for _ in range(25)), maybe(*dates, date(9999, 12, 1)))
+        (
+            key,
+            maybe(*range(8)),
+            *(maybe(*codes) for _ in range(25)),
+            maybe(*dates, date(9999, 12, 1)),
+        )
         + (maybe(0, -1, 1, 2, 12, 2**31 - 1), maybe(*amounts), maybe(*times), day)
         for key in range(10)
         for day in chance.sample(days, chance.randint(1, 3))
     ]
     customers = [
-        (row, maybe(*range(6)), maybe("", "  ", " Añ  B\t", " c "), maybe(*codes), maybe(1, 4, 10, 20, 99))
+        (
+            row,
+            maybe(*range(6)),
+            maybe("", "  ", " Añ  B\t", " c "),
+            maybe(*codes),
+            maybe(1, 4, 10, 20, 99),
+        )
         + (maybe(" 2024-02-29 ", "2023-02-29", "2024-2-1", "0000-01-01", "2024", ""),)
         + (maybe("+1.005", "-1.005", "1e3", ".5", "5.", "1" * 17, "٣", "7\n", ""), maybe(*times))
         + (chance.choice(days),)
         for row in range(60)
     ]
-    strings = [(chance.randrange(5), chance.choice([1, 4, 10, 20, 99]), maybe("", "a", "B", "é")) for _ in range(30)]
+    strings = [
+        (chance.randrange(5), chance.choice([1, 4, 10, 20, 99]), maybe("", "a", "B", "é"))
+        for _ in range(30)
+    ]
     stages = ["parse", "analyze", "validate"]
     events = [
         (key, f"e{chance.randrange(5)}", chance.randrange(3), chance.choice(stages))
         + (chance.choice(["completed", "failed", "failed", "paused"]), chance.choice(times))
-        + (maybe(1.5, 9.0, float("inf"), float("nan")), maybe("", " No  'x1' in 42\nmore", "it's 7"))
+        + (
+            maybe(1.5, 9.0, float("inf"), float("nan")),
+            maybe("", " No  'x1' in 42\nmore", "it's 7"),
+        )
         for key in range(90)
     ]
     return {
         "posting_extracts": postings + postings[::5],
         "contract_extracts": contracts + contracts[::3],
         "customer_extracts": customers,
-        "enum_codes": [(key, maybe("approval_level"), maybe("", f"d{key}"), maybe(*range(6))) for key in range(6)],
+        "enum_codes": [
+            (key, maybe("approval_level"), maybe("", f"d{key}"), maybe(*range(6)))
+            for key in range(6)
+        ],
         "enum_strings": strings + strings[:3],
         "enum_languages": [(1, None), (4, 1), (10, 4), (20, 20), (15, 99)],
         "migration_events": events + events[::4],

@@ -14,7 +14,9 @@ def test_options_follow_the_signature():
 
 def test_a_job_runs_and_saves_its_result(spark, small_dir, tmp_path, capsys):
     saved = str(tmp_path / "result")
-    assert main(["--save", saved, "language_filter", "--data-dir", small_dir, "--language", "4"]) == 0
+    assert (
+        main(["--save", saved, "language_filter", "--data-dir", small_dir, "--language", "4"]) == 0
+    )
     assert "translated_text" in capsys.readouterr().out
     assert spark.read.parquet(saved).select("language_id").distinct().collect() == [(4,)]
 

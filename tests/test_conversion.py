@@ -11,24 +11,34 @@ from tests.support.fixtures import sample_dir
 from tests.support.made_up import REGISTRY, etl_files, job, step, transformation, write_extracts
 from tierhouse.errors import ConfigurationError
 from tierhouse.jobs import conversion
-from tierhouse.lease.rules import PRESERVED_FUNCTIONS
+from tierhouse.jobs.builds import run_sql_project
+from tierhouse.lease.custom_functions import PRESERVED_FUNCTIONS
+from tierhouse.plans.bronze import LandedTables
 from tierhouse.plans.context import RunContext
-from tierhouse.plans.model import Project
-from tierhouse.plans.runner import Runner
 from tierhouse.plans.sql_model import sql_model
 from tierhouse.plans.warehouse import Warehouse
 
 EVENING = datetime(2023, 2, 28, 18, 30)
 MEANINGS = {
     "SELECT NVL(NULL, nvl(NULL, 2)) FROM DUAL": [(2,)],
-    "SELECT 'NVL(a, SYSDATE) it''s \\n' /* NVL( */ FROM DUAL -- it's": [("NVL(a, SYSDATE) it's \\n",)],
+    "SELECT 'NVL(a, SYSDATE) it''s \\n' /* NVL( */ FROM DUAL -- it's": [
+        ("NVL(a, SYSDATE) it's \\n",)
+    ],
     "SELECT 1 FROM DUAL WHERE SYSDATE > TO_DATE('2020', 'YYYY') MINUS SELECT 2 FROM DUAL": [(1,)],
-    "SELECT TO_NUMBER(TO_CHAR(TO_NUMBER('1.5'))), CAST(7 AS VARCHAR2(9)) FROM DUAL": [(Decimal("1.5"), "7")],
-    "SELECT TO_CHAR(TO_DATE('28.02.23 18:30', 'DD.MM.YY HH24:MI'), 'yyyy-mm mi') FROM DUAL": [("2023-02 30",)],
+    "SELECT TO_NUMBER(TO_CHAR(TO_NUMBER('1.5'))), CAST(7 AS VARCHAR2(9)) FROM DUAL": [
+        (Decimal("1.5"), "7")
+    ],
+    "SELECT TO_CHAR(TO_DATE('28.02.23 18:30', 'DD.MM.YY HH24:MI'), 'yyyy-mm mi') FROM DUAL": [
+        ("2023-02 30",)
+    ],
     'SELECT TRUNC(t.at_dt), TRUNC(t."at_dt") FROM times t': [(datetime(2023, 2, 28),) * 2],
-    "SELECT ADD_MONTHS(t.at_dt, 1), ADD_MONTHS(DATE '2023-02-27', 1) FROM times t": [(date(2023, 3, 31), date(2023, 3, 27))],
+    "SELECT ADD_MONTHS(t.at_dt, 1), ADD_MONTHS(DATE '2023-02-27', 1) FROM times t": [
+        (date(2023, 3, 31), date(2023, 3, 27))
+    ],
     "SELECT 'a' || NULL || UPPER('b,' || NULL) AS x, 1 || 2 FROM DUAL": [("aB,", "12")],
-    "SELECT ${FILTER_LANGUAGE}, '${RUN_ID}', MONTHLY_SHARE(1, 8) FROM DUAL": [(10, "run-7", Decimal("0.13"))],
+    "SELECT ${FILTER_LANGUAGE}, '${RUN_ID}', MONTHLY_SHARE(1, 8) FROM DUAL": [
+        (10, "run-7", Decimal("0.13"))
+    ],
     "SELECT a.id, b.id FROM three a, two b WHERE a.id = b.id(+)": [(0, 0), (1, 1), (2, None)],
     "select a.id, b.id from two b, three a, three c -- note\nwhere b.id (+) = a.id and b.id(+) > 0"
     " and a.id = c.id and (c.id = 0 or c.id between 1 and 1) order by 1": [(0, None), (1, 1)],
@@ -53,13 +63,18 @@ UNKNOWNS = "SELECT util.calc(MONTHLY_SHARE(a, 1)), ENUM_LABEL(b, 4) FROM ${NOBOD
 def translations(spark, tmp_path_factory):
     statements = [*MEANINGS, *DOUBTS, UNKNOWNS]
     files = etl_files({"e/all.kjb": job(*statements)})
-    folder = write_extracts(tmp_path_factory.mktemp("sql"), etl_files=files, registry_entries=REGISTRY)
+    folder = write_extracts(
+        tmp_path_factory.mktemp("sql"), etl_files=files, registry_entries=REGISTRY
+    )
     spark.range(2).createOrReplaceTempView("two")
     spark.range(3).createOrReplaceTempView("three")
     spark.createDataFrame([(EVENING,)], "at_dt timestamp_ntz").createOrReplaceTempView("times")
     for function in PRESERVED_FUNCTIONS:
         function.deploy(spark)
-    return {statements[row.step_no - 1]: row for row in conversion.migration_translate_sql(spark, folder).collect()}
+    return {
+        statements[row.step_no - 1]: row
+        for row in conversion.migration_translate_sql(spark, folder).collect()
+    }
 
 
 @pytest.mark.parametrize("legacy", MEANINGS)
@@ -108,7 +123,8 @@ LEGACY_ENTITY = {
     "sales/adq_sales.ktr": transformation(
         step(
             "SELECT s.sale_id, s.shop_id, NVL(s.amount, 0) AS amount, s.sold_dt\n"
-            "FROM ${SRC_A_SCHEMA}.sales s WHERE s.language = ${FILTER_LANGUAGE} -- ${GOLD_SCHEMA}.D_OLD"
+            "FROM ${SRC_A_SCHEMA}.sales s WHERE s.language = ${FILTER_LANGUAGE}"
+            " -- ${GOLD_SCHEMA}.D_OLD"
         ),
         step(kind="FilterRows"),
         step(table="STG_SALES", kind="TableOutput"),
@@ -136,40 +152,58 @@ LEGACY_ENTITY = {
 }
 
 
-class Tables(dict):
-    exists, read = dict.__contains__, dict.__getitem__
-
-
-def test_a_legacy_entity_becomes_models_that_run(spark, tmp_path):
-    folder = write_extracts(
-        tmp_path / "estate",
+@pytest.fixture(scope="module")
+def generated(spark, tmp_path_factory):
+    """The models of the legacy entity by name, and the folder that they were written to."""
+    folder = tmp_path_factory.mktemp("entity")
+    estate = write_extracts(
+        folder / "estate",
         etl_files=etl_files(LEGACY_ENTITY),
         registry_entries=REGISTRY,
         repo_nodes=[("d_existing", "prod", "model")],
         catalog_columns=[("D_SHOP", "gold", "TITLE", 1, "VARCHAR(20)")],
     )
-    models = {m.model_name: m for m in conversion.migration_generate_models(spark, folder).collect()}
-    assert models.pop("d_idle").review_reasons == ["no_key", "no_query"]
-    assert {name: (m.materialization, m.unique_key, m.review_reasons) for name, m in models.items()} == {
-        "stg_sales": ("view", "sale_id", []),
-        "mas_shops": ("table", "shop_key", []),
-        "d_shop": ("table", "shop_key", []),
-        "f_sales": ("incremental", "sale_id", []),
-    }
+    models = conversion.migration_generate_models(spark, estate, models_dir=str(folder / "models"))
+    return {model.model_name: model for model in models.collect()}, str(folder / "models")
+
+
+def test_generated_models_get_keys_types_and_tests(generated):
+    models, _ = generated
+    settings = [(name, m.materialization, m.unique_key) for name, m in models.items()]
+    assert sorted(settings) == [
+        ("d_idle", "table", None),
+        ("d_shop", "table", "shop_key"),
+        ("f_sales", "incremental", "sale_id"),
+        ("mas_shops", "table", "shop_key"),
+        ("stg_sales", "view", "sale_id"),
+    ]
+    doubts = {name: m.review_reasons for name, m in models.items() if m.review_reasons}
+    assert doubts == {"d_idle": ["no_key", "no_query"]}
     assert models["stg_sales"].manual_steps == ["FilterRows"]
     assert models["d_shop"].columns == [("title", "VARCHAR(20)"), ("shop_key", None)]
-    assert ("relationships", "shop_id", "d_shop", "shop_key") in models["f_sales"].tests
 
-    project = Project(sql_model(name, model.body) for name, model in models.items()).tagged("sales")
+
+def test_generated_models_load_in_full_and_then_incrementally(spark, tmp_path, generated):
+    warehouse, (_, models_dir) = Warehouse(spark, str(tmp_path)), generated
+    schema = "sale_id int, shop_id int, amount int, sold_dt date, language int"
     old, new = date(2024, 1, 1), date(2024, 2, 1)
     first = [(1, 5, None, old, 10), (2, 0, 3, new, 10), (3, 5, 9, new, 4)]
-    for run_id, rows in {"first": first, "second": [*first, (4, 5, 1, old, 10), (5, 5, 2, new, 10)]}.items():
-        sales = spark.createDataFrame(rows, "sale_id int, shop_id int, amount int, sold_dt date, language int")
-        run = RunContext(run_id, variables={"load_from_date": new})
-        outcome = Runner(project, Tables(SRC_A_SALES=sales), Warehouse(spark, str(tmp_path)), run).run()
+    second = [(4, 5, 1, old, 10), (5, 5, 2, new, 10)]
+    for run_id, rows in {"first": first, "second": second}.items():
+        LandedTables(warehouse).table("SRC_A_SALES").append(spark.createDataFrame(rows, schema))
+        variables = [f"run_id={run_id}", f"load_from_date={new}"]
+        report = run_sql_project(spark, models_dir, warehouse.root, "sales", variables=variables)
+    assert_rows(
+        warehouse.ref("f_sales"),
+        [
+            (1, 5, "shop: {5", 0, "first"),
+            (2, 0, None, 3, "first"),
+            (5, 5, "shop: {5", 2, "second"),
+        ],
+    )
+    assert report.where("status = 'pass'").count() == 8
     assert_rows(
-        outcome.published["f_sales"],
-        [(1, 5, "shop: {5", 0, "first"), (2, 0, None, 3, "first"), (5, 5, "shop: {5", 2, "second")],
+        report.where("status <> 'pass'"), [("f_sales", "relationships", "shop_id", 3, 1, "fail")]
     )
 
 

@@ -17,48 +17,63 @@ from tierhouse.sources.scratch import pinned
 chance = random.Random(3)
 SHAPES = {
     "empty": [],
-    "diamond above a cycle": [(0, 1), (0, 2), (1, 2), (1, 2), (2, 3), (3, 4), (4, 3), (4, 5), (6, 6)],
+    "diamond above a cycle": [
+        (0, 1), (0, 2), (1, 2), (1, 2), (2, 3), (3, 4), (4, 3), (4, 5), (6, 6)
+    ],
     "chain": list(pairwise(chance.sample(range(70), 70))),
     "ladder": [(n, n + step) for n in range(14) for step in (1, 2)],
     "ring": [((n + 1) % 40, n) for n in range(40)],
-    "linked cycles": [e for n in range(0, 30, 3) for e in [(n, n + 1), (n + 1, n), (n + 1, n + 2), (n + 2, n + 3)]],
+    "linked cycles": [
+        e for n in range(0, 30, 3) for e in [(n, n + 1), (n + 1, n), (n + 1, n + 2), (n + 2, n + 3)]
+    ],
     "hub": [(0, n) for n in range(1, 60)] + [(n, 0) for n in range(55, 90)],
     "random": [(chance.randrange(120), chance.randrange(120)) for _ in range(150)],
 }
 
 
-@pytest.fixture(scope="module", params=SHAPES)
-def shape(spark, request):
-    edges = SHAPES[request.param]
-    nodes = {node for edge in edges for node in edge}
-    return nodes, edges, pinned(spark.createDataFrame(edges, "src long, dst long").coalesce(1))
-
-
-def test_levels(shape):
-    _, edges, table = shape
+def check_levels(table, edges):
     assert_rows(graph.levels(table), brute_force.levels(edges).items())
 
 
-def test_cycle_edges(shape):
-    _, edges, table = shape
+def check_cycles(table, edges):
     assert_rows(graph.cycle_edges(table), brute_force.cycle_edges(edges))
 
 
-def test_connected_components(shape):
-    nodes, edges, table = shape
+def check_components(table, edges):
     both_ways = edges + [(dst, src) for src, dst in edges]
-    groups = {node: brute_force.reachable(both_ways, [node]) for node in nodes}
+    groups = {node: brute_force.reachable(both_ways, [node]) for node, _ in both_ways}
     assert_rows(graph.connected_components(table), [(n, min(g), len(g)) for n, g in groups.items()])
 
 
-def test_distances_and_reach(shape):
-    _, edges, table = shape
+def check_distances(table, edges):
     reached = {src: brute_force.reachable(edges, [src]) for src, _ in edges}
     assert_rows(
         graph.distances(table.select("src", "src").toDF("origin", "node"), table),
         [(origin, *found) for origin, nodes in reached.items() for found in nodes.items()],
     )
-    assert_rows(graph.reach_estimates(table), [(n, len(found) - 1) for n, found in reached.items()])
+
+
+def check_reach(table, edges):
+    reach = {src: len(brute_force.reachable(edges, [src])) - 1 for src, _ in edges}
+    assert_rows(graph.reach_estimates(table), reach.items())
+
+
+CHECKS = (check_levels, check_cycles, check_components, check_distances, check_reach)
+CASES = {f"{check.__name__}-{name}": (check, SHAPES[name]) for name in SHAPES for check in CHECKS}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def compare(case):
+        check, edges = CASES[case]
+        check(pinned(spark.createDataFrame(edges, "src long, dst long").coalesce(1)), edges)
+
+    yield from start_cases(request, compare)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_algorithm_matches_brute_force(comparisons, case):
+    comparisons[case].result()
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.support.compare import assert_rows, bag
 from tests.support.failures import Stopped, stop_before_commit
+from tierhouse.errors import AmbiguousMergeError
 from tierhouse.jobs import incremental
 from tierhouse.operators import deltas
 from tierhouse.operators.merge import append_delta, merge_delta, merge_into, merge_newer
@@ -37,7 +38,9 @@ def source(spark):
 
 @pytest.fixture(params=[None, "changed_on"])
 def target(spark, tmp_path, request):
-    return StoredTable(spark, str(tmp_path), request.param).replace(spark.createDataFrame(TARGET, SCHEMA))
+    return StoredTable(spark, str(tmp_path), request.param).replace(
+        spark.createDataFrame(TARGET, SCHEMA)
+    )
 
 
 @pytest.mark.parametrize(
@@ -83,6 +86,12 @@ def test_a_null_key_matches_itself(spark, target):
     assert_rows(target.read(), [*TARGET, (None, None, "second")])
 
 
+def test_two_changes_for_one_key_are_refused(source, target):
+    with pytest.raises(AmbiguousMergeError):
+        merge_into(target, source.union(source), ["id"])
+    assert_rows(target.read(), TARGET)
+
+
 def test_a_merge_rewrites_only_the_partitions_that_a_row_leaves_or_enters(spark, tmp_path, source):
     table = StoredTable(spark, str(tmp_path), "changed_on").replace(source)
     before = set(table.last_commit().folders)
@@ -121,5 +130,7 @@ def test_repeating_the_last_run_changes_nothing(spark, small_dir, tmp_path, job)
 
 
 def test_merging_the_same_customers_again_leaves_the_same_rows(spark, small_dir, tmp_path):
-    first, second = (incremental.incremental_merge_by_key(spark, small_dir, str(tmp_path)) for _ in "12")
+    first, second = (
+        incremental.incremental_merge_by_key(spark, small_dir, str(tmp_path)) for _ in "12"
+    )
     assert_rows(second.drop("action"), first.drop("action"))

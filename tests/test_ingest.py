@@ -22,7 +22,9 @@ from tierhouse.sources.row_counts import scan_row_counts
 
 NOON = datetime(2024, 2, 29, 12)
 GOOD_CALLS = {
-    '1,2,2024-02-29 12:00:00,3, Añb ,"said ""hi"", left"': (1, 2, NOON, 3, " Añb ", 'said "hi", left'),
+    '1,2,2024-02-29 12:00:00,3, Añb ,"said ""hi"", left"': (
+        1, 2, NOON, 3, " Añb ", 'said "hi", left'
+    ),
     '"-2",,,,"",a\\b\\': (-2, None, None, None, None, "a\\b\\"),
     '3,,,,#,""""': (3, None, None, None, "#", '"'),
     "4,,,,null," + "x" * 50_000: (4, None, None, None, "null", "x" * 50_000),
@@ -82,13 +84,23 @@ def land(folder, **texts):
 @pytest.mark.parametrize(
     ("job", "table", "header", "good", "bad"),
     [
-        (ingest.ingest_calls, "B9_CALLS", "call_id,customer_id,started_at,seconds,queue,note", GOOD_CALLS, BAD_CALLS),
+        (
+            ingest.ingest_calls,
+            "B9_CALLS",
+            "call_id,customer_id,started_at,seconds,queue,note",
+            GOOD_CALLS,
+            BAD_CALLS,
+        ),
         (ingest.ingest_approvals, "SRC_D_APPROVALS", "", GOOD_APPROVALS, BAD_APPROVALS),
     ],
     ids=["csv", "json"],
 )
-def test_each_line_is_landed_or_quarantined(spark, small_dir, tmp_path, bronze, job, table, header, good, bad):
-    landing = land(tmp_path / "in", a="\n".join([header, *good, "", *bad]), b="\r\n".join([header, *good]))
+def test_each_line_is_landed_or_quarantined(
+    spark, small_dir, tmp_path, bronze, job, table, header, good, bad
+):
+    landing = land(
+        tmp_path / "in", a="\n".join([header, *good, "", *bad]), b="\r\n".join([header, *good])
+    )
     name = table.split("_")[-1].lower()
     for _ in range(2):
         assert_rows(job(spark, small_dir, landing, bronze.warehouse.root), [*good.values()] * 2)
@@ -109,9 +121,14 @@ def test_an_undeclared_source_is_an_error(spark, small_dir, bronze):
 def test_a_database_copy_is_exact_for_any_number_of_slices(spark, tmp_path, keys):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "database.log"))
     texts = [None, "", " pad ", "señal\t", "x" * 40_000, "a", "a"]
-    rows = [(key, text, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 2, 29)) for key, text in zip(keys, texts)]
+    rows = [
+        (key, text, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 2, 29))
+        for key, text in zip(keys, texts)
+    ]
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    spark.createDataFrame(rows, "ID long, t string, at timestamp_ntz, d date").write.jdbc(url, "people")
+    spark.createDataFrame(
+        rows, "ID long, t string, at timestamp_ntz, d date"
+    ).write.jdbc(url, "people")
     for slices in (1, 5):
         assert_rows(Database(url).read_table(spark, "people", "ID", slices), rows)
 
@@ -119,7 +136,9 @@ def test_a_database_copy_is_exact_for_any_number_of_slices(spark, tmp_path, keys
 def test_row_count_files_are_optional_and_forgiving(spark, tmp_path):
     assert scan_row_counts(spark, str(tmp_path / "absent")).isEmpty()
     assert scan_row_counts(spark, str(tmp_path)).isEmpty()
-    lines = ["schema,table,row_count", "a , t , 7", "A,T,005", '"a",t,1', "a,t,1,000", ",t,9", "a,t,-1"]
+    lines = [
+        "schema,table,row_count", "a , t , 7", "A,T,005", '"a",t,1', "a,t,1,000", ",t,9", "a,t,-1"
+    ]
     counts = scan_row_counts(spark, land(tmp_path, counts="\n".join(lines)))
     assert_rows(counts, [("A", "T", "A_T", 7, 2), ('"A"', "T", '"A"_T', 1, 1)])
 

@@ -4,16 +4,22 @@ import pytest
 
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows
+from tests.support.parallel import start_cases
 from tierhouse.cli import all_jobs
 
 JOBS = [name for name in vars(BruteForce) if not name.startswith("_")]
 
 
-@pytest.fixture(scope="session")
-def brute_force(data_dir):
-    return BruteForce(data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    brute_force = BruteForce(data_dir)
 
+    def compare(job):
+        assert_rows(all_jobs()[job](spark, data_dir), getattr(brute_force, job)())
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_brute_force(spark, data_dir, brute_force, name):
-    assert_rows(all_jobs()[name](spark, data_dir), getattr(brute_force, name)())
+    yield from start_cases(request, compare)
+
+
+@pytest.mark.parametrize("case", JOBS)
+def test_job_matches_brute_force(comparisons, case):
+    comparisons[case].result()

@@ -48,7 +48,9 @@ def test_failure_causes_are_right_on_held_out_events(spark, sample, accuracy):
 
 def test_causes_ignore_case_and_later_labels_and_are_remembered(spark, tmp_path):
     # Made-up failure messages. The shorter one is contained in the longer.
-    known = [(EARLY, "cannot bind 'a'", "column"), (EARLY, "cannot bind 'b', a twin exists", "case")]
+    known = [
+        (EARLY, "cannot bind 'a'", "column"), (EARLY, "cannot bind 'b', a twin exists", "case")
+    ]
     new = [(LATE, "CANNOT BIND 'c'", "decoy"), (LATE, "cannot bind 'd', A TWIN exists", "decoy")]
     trained = write_extracts(tmp_path / "a", migration_events=failures(*new, *known * 3) * 2)
     untrained = write_extracts(tmp_path / "b", migration_events=failures(*new))
@@ -62,7 +64,9 @@ def test_causes_ignore_case_and_later_labels_and_are_remembered(spark, tmp_path)
 def test_variable_kinds_are_right_on_held_out_files(spark):
     folder = sample_dir("sf0.01")
     kinds = {entry["entry_name"]: entry["kind"] for entry in records(folder, "registry_entries")}
-    result = [row for row in variable_kind_from_usage(spark, folder).collect() if row.variable in kinds]
+    result = [
+        row for row in variable_kind_from_usage(spark, folder).collect() if row.variable in kinds
+    ]
     assert fmean(row.predicted_kind == kinds[row.variable] for row in result) >= 0.97
 
 

@@ -23,9 +23,13 @@ def tables(spark):
         *[(104, 4, None), (104, 1, "root4"), (105, 4, "")],
     ]
     return CodeTables(
-        spark.createDataFrame(codes, "enum_id long, enum_group string, description string, text_id long"),
+        spark.createDataFrame(
+            codes, "enum_id long, enum_group string, description string, text_id long"
+        ),
         spark.createDataFrame(strings, "text_id long, language_id long, translated_text string"),
-        spark.createDataFrame([(1, None), (4, 1), (10, 4)], "language_id long, parent_language_id long"),
+        spark.createDataFrame(
+            [(1, None), (4, 1), (10, 4)], "language_id long, parent_language_id long"
+        ),
     )
 
 

@@ -15,7 +15,11 @@ from tierhouse.sources.extracts import Extracts
 
 def test_decoding_does_not_shuffle_the_large_table(spark, small_dir):
     plan = plan_of(labels.enum_decode_postings(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "memo" not in plan
+    assert (
+        "BroadcastHashJoin" in plan
+        and "Exchange hashpartitioning" not in plan
+        and "memo" not in plan
+    )
 
 
 def test_the_sql_lookup_becomes_broadcast_joins(spark, small_dir):
@@ -36,7 +40,9 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = spark.range(100_000).withColumn("key", F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")))
+    facts = spark.range(100_000).withColumn(
+        "key", F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id"))
+    )
     dimension = facts.groupBy("key").agg(F.max("id").alias("last"))
     joined = attach(facts, dimension, "key", last="last").agg(F.count("last"), F.max("id"))
     assert_rows(joined.collect(), [(100_000, 99_999)])

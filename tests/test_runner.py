@@ -76,7 +76,10 @@ def test_each_materialization_leaves_what_it_should(spark, tmp_path):
     for rows in (lambda: spark.range(5), lambda: spark.range(2)):
         for mode in ("view", "table", "ephemeral", "incremental"):
             warehouse.publish(f"stg_{mode}", rows, mode)
-    counts = {mode: spark.table(f"qa_cleaned_stg_{mode}").count() for mode in ("view", "table", "incremental")}
+    counts = {
+        mode: spark.table(f"qa_cleaned_stg_{mode}").count()
+        for mode in ("view", "table", "incremental")
+    }
     assert counts == {"view": 2, "table": 2, "incremental": 7}
     assert warehouse.ref("stg_ephemeral").count() == 2
     assert not spark.catalog.tableExists("qa_cleaned_stg_ephemeral")
@@ -121,10 +124,16 @@ def test_a_missing_source_stops_the_run_or_skips_its_models(spark, small_dir, tm
 @pytest.mark.parametrize("job", [builds.warehouse_run_all, builds.refresh_posting_fact])
 def test_a_second_run_leaves_the_fact_alone(spark, small_dir, tmp_path, job):
     def run():
-        return bag(job(spark, small_dir, str(tmp_path))), sorted(tmp_path.glob("*/f_posting/_commits/*"))
+        return (
+            bag(job(spark, small_dir, str(tmp_path))),
+            sorted(tmp_path.glob("*/f_posting/_commits/*")),
+        )
 
     assert run() == run()
-    assert Warehouse(spark, str(tmp_path)).report("validation_verdict").read().first().verdict == "passed"
+    assert (
+        Warehouse(spark, str(tmp_path)).report("validation_verdict").read().first().verdict
+        == "passed"
+    )
 
 
 def test_staging_over_a_large_source_is_stored(spark, small_dir):
@@ -158,7 +167,9 @@ def test_a_branch_leaves_nothing_behind(spark, small_dir, value, tested, error):
         return inputs["enum_languages"].withColumn("value", value())
 
     def validate():
-        project = Project([Model("d_a", ["enum_languages"], build, ["a"])], {"d_a": [NotNull(tested)]})
+        project = Project(
+            [Model("d_a", ["enum_languages"], build, ["a"])], {"d_a": [NotNull(tested)]}
+        )
         return validate_branch(spark, project, Extracts(spark, small_dir), "migrate/a")
 
     if error:

@@ -58,13 +58,15 @@ def test_a_write_that_fails_or_stops_leaves_the_table_as_it_was(spark, tmp_path,
 def test_a_replayed_batch_is_skipped(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path))
     for batch_id in (0, 0, 1, 1):
-        table.append(rows, batch_id)
+        table.append(rows, batch_id).compact()
     assert_rows(table.read(), ROWS * 2)
 
 
 def test_partitions_with_odd_values_are_replaced_and_pruned(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), "part").replace(rows)
-    table.replace_partitions(rows.where("id = 2").withColumn("id", F.col("id") + 5), ["b=c/d %", None])
+    table.replace_partitions(
+        rows.where("id = 2").withColumn("id", F.col("id") + 5), ["b=c/d %", None]
+    )
     assert_rows(table.read(), [(1, "a"), (7, "b=c/d %")])
     assert "PartitionFilters: [isnotnull(part" in plan_of(table.read().where("part = 'a'"))
 
@@ -97,6 +99,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_short_lived_intermediates_end_with_their_block(spark, rows):
+    with scratch.short_lived_intermediates(spark):
+        folder = Path(scratch.write_intermediate(rows))
+        assert folder.exists()
+    assert not folder.exists() and Path(scratch.write_intermediate(rows)).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -20,7 +20,9 @@ JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 def posting(key, day, amount, value_date=JANUARY, contract=1, status="BOOKED"):
     changed_at, amount = datetime(2024, 3, day), amount and Decimal(amount)
-    return key, contract, 7, status, amount, value_date, None, changed_at, date(2024, 3, 2 * day - 1)
+    return key, contract, 7, status, amount, value_date, None, changed_at, date(
+        2024, 3, 2 * day - 1
+    )
 
 
 class Feed:
@@ -66,7 +68,9 @@ def test_each_file_is_appended_exactly_once(spark, tmp_path):
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "posting_extracts", lambda *ends: loads.merge_stream(*ends, POSTINGS))
+    feed = Feed(
+        spark, tmp_path, "posting_extracts", lambda *ends: loads.merge_stream(*ends, POSTINGS)
+    )
     feed.land(posting(1, 2, 20), posting(2, 1, 10)).run()
     expected = [posting(1, 2, 20), posting(2, 3, None)]
     assert_rows(feed.land(posting(1, 1, 99), posting(2, 3, None)).run(), expected)
@@ -78,8 +82,12 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
 
 @pytest.mark.parametrize("stop_at", ["target/_commits", "_versions/_commits"])
 def test_a_correction_takes_back_the_earlier_version_once(spark, tmp_path, stop_at):
-    codes = code_tables(Extracts(spark, write_extracts(tmp_path / "codes", enum_codes=[(7, None, "fee")])))
-    feed = Feed(spark, tmp_path, "posting_extracts", lambda *ends: monitors.posting_totals(*ends, codes))
+    codes = code_tables(
+        Extracts(spark, write_extracts(tmp_path / "codes", enum_codes=[(7, None, "fee")]))
+    )
+    feed = Feed(
+        spark, tmp_path, "posting_extracts", lambda *ends: monitors.posting_totals(*ends, codes)
+    )
     first = feed.land(posting(1, 1, 10), posting(2, 2, None, None)).run()
     assert_rows(first, [(JANUARY, 7, "fee", 1, 10), (None, 7, "fee", 1, 0)])
     feed.land(posting(1, 2, 12, FEBRUARY), posting(2, 1, 99)).run_until_stopped_at(stop_at)
@@ -90,7 +98,12 @@ def test_a_correction_takes_back_the_earlier_version_once(spark, tmp_path, stop_
 
 def test_quality_counts_survive_a_replay(spark, tmp_path):
     contracts = spark.createDataFrame([(1,), (1,)], "contract_id long")
-    feed = Feed(spark, tmp_path, "posting_extracts", lambda *ends: monitors.posting_quality(*ends, contracts))
+    feed = Feed(
+        spark,
+        tmp_path,
+        "posting_extracts",
+        lambda *ends: monitors.posting_quality(*ends, contracts),
+    )
     feed.land(posting(1, 2, None), posting(2, 1, 1, contract=None, status=None)).run()
     feed.land(posting(3, 2, 1, contract=9, status="booked")).run()
     feed.forget_last_batch()
@@ -103,6 +116,8 @@ def test_a_late_failure_moves_the_point_at_which_the_breaker_tripped(spark, tmp_
 
     feed = Feed(spark, tmp_path, "migration_events", monitors.retry_breaker)
     assert feed.land(event(2), event(3), event(3), event(4, "completed")).run().isEmpty()
-    assert_rows(feed.land(event(2), event(5)).run(), [(1, "parse", 3, 5, datetime(2024, 1, 5), False)])
+    assert_rows(
+        feed.land(event(2), event(5)).run(), [(1, "parse", 3, 5, datetime(2024, 1, 5), False)]
+    )
     feed.land(event(1)).run_until_stopped_at("target/_commits")
     assert_rows(feed.run(), [(1, "parse", 4, 3, datetime(2024, 1, 3), True)])

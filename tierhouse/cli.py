@@ -48,7 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
@@ -74,7 +75,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object
+) -> None:
     settings = {"default": argparse.SUPPRESS, "required": parameter.default is parameter.empty}
     if typing.get_origin(hint) is Sequence:
         settings["nargs"] = "*"

@@ -21,5 +21,9 @@ class MissingColumnError(TierhouseError):
     """A column was named that its table does not have in exactly that case."""
 
 
+class AmbiguousMergeError(TierhouseError):
+    """A merge was given several rows for one key."""
+
+
 class ConcurrentWriteError(TierhouseError):
     """Another writer committed to a table while this one was still writing."""

@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import let, mapped, names_where
-from tierhouse.functions.masking import ARGUMENT, GROUP, SPACE
-from tierhouse.functions.sql_text import last_word
-from tierhouse.functions.text import find_all, null_if_empty, replace_all, stripped
+from tierhouse.functions.masking import ARGUMENT, GROUP
+from tierhouse.functions.outer_joins import MARK, with_explicit_joins
+from tierhouse.functions.text import find_all, replace_all, stripped
 
 # Elements of a legacy date format with Spark's letters for them; of two alike, the longer first.
 DATE_FORMAT_ELEMENTS = {
@@ -48,10 +48,8 @@ _ELEMENT = f"(?i)(?:{'|'.join(DATE_FORMAT_ELEMENTS)})"
 _DATE_FORMAT = rf"\A'(?:{_ELEMENT}|[-/.,:_ ])++'\z"
 _NUMBER_FORMAT = r"(?i)\A'S?\$?[09][09,.DG]*+(?:MI|PR|S)?'\z"
 
-_START = r"(?<![\w.:])"
-_OUTER_MARK = r"\s*+\(\+\)"
 _OPERAND = rf"""(?!CASE\b)(?:[\w.:"]++(?:{GROUP})?+|'\w++'|{GROUP})"""
-_BEFORE_EXPRESSION = rf"[,(=<>]|{_START}(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
+_BEFORE_EXPRESSION = r"[,(=<>]|\b(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
 _TEXT_CHAIN = (
     rf"(?i)((?:{_BEFORE_EXPRESSION})\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)"
     r"(?=\s*+(?:[\w,)=<>!]|/\*|\z))"
@@ -116,12 +114,12 @@ LEFTOVERS = (
 )
 
 # Signs that are left over wherever they stand.
-_LEFTOVER_TEXTS = {"outer_join_mark": "(+)", "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
+_LEFTOVER_TEXTS = {"outer_join_mark": MARK, "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
 
 
 def rewritten(code: Column) -> Column:
     """Apply all rules to masked code."""
-    code = _where_found(code, "(+)", _with_outer_joins)
+    code = _where_found(code, MARK, with_explicit_joins)
     for _ in range(2):
         code = _where_found(code, "||", _with_null_safe_texts)
     for rule in RULES:
@@ -145,7 +143,7 @@ def converted(stand_in: Column, piece: Column) -> Column:
 def rules_applied(code: Column) -> Column:
     """Name the rules that find something to do in masked code."""
     matches = {rule.name: code.rlike(rule.pattern) for rule in RULES}
-    matches |= {"concatenation": code.contains("||"), "outer_join": code.contains("(+)")}
+    matches |= {"concatenation": code.contains("||"), "outer_join": code.contains(MARK)}
     return names_where(matches)
 
 
@@ -173,65 +171,3 @@ def _with_null_safe_texts(code: Column) -> Column:
         return F.format_string("%sCONCAT_WS('', %s)", before, F.array_join(operands, ", "))
 
     return replace_all(code, _TEXT_CHAIN, rewrite)
-
-
-_TABLE = r"[\w.${}]++\s++(?!WHERE\b)\w++"
-_CLAUSE_END = r"\b(?:GROUP|ORDER|HAVING|UNION|MINUS|INTERSECT|CONNECT|START|FETCH)\b"
-_COMMA_JOIN = (
-    rf"(?i)\bFROM\s++({_TABLE}(?:\s*+,\s*+{_TABLE})++)"
-    rf"({SPACE})WHERE\b((?:(?!{_CLAUSE_END})[^();]|{GROUP})++)"
-)
-_CONDITION = rf"(?i)(?:\A|\bAND\b)((?:(?!\bAND\b)[^()]|{GROUP})++)"
-
-
-def _with_outer_joins(code: Column) -> Column:
-    """Write ``FROM a, b WHERE a.x = b.x(+)`` as ``FROM a LEFT JOIN b ON a.x = b.x``."""
-
-    def rewrite(clause: Column) -> Column:
-        where = F.regexp_extract(clause, _COMMA_JOIN, 3)
-        parts = F.struct(
-            F.split(F.regexp_extract(clause, _COMMA_JOIN, 1), r"\s*,\s*").alias("tables"),
-            F.transform(find_all(where, _CONDITION, 1), lambda c: stripped(c)).alias("conditions"),
-        )
-        splits_at_and = ~F.regexp_replace(where, GROUP, "").rlike(r"(?i)\b(?:OR|CASE)\b")
-        comments = F.regexp_replace(F.regexp_extract(clause, _COMMA_JOIN, 2), r"\s", "")
-        joins = F.concat(comments, let(parts, lambda p: _explicit_joins(p.tables, p.conditions)))
-        return F.coalesce(F.when(clause.contains("(+)") & splits_at_and, joins), clause)
-
-    return replace_all(code, _COMMA_JOIN, rewrite)
-
-
-def _explicit_joins(tables: Column, conditions: Column) -> Column:
-    """Join the required tables, then the optional ones in their order; null if that won't do."""
-
-    def optional_alias(condition: Column) -> Column:
-        return F.upper(F.regexp_extract(condition, rf'(\w++)\.[\w"]++{_OUTER_MARK}', 1))
-
-    def joined(alias: Column) -> Column:
-        own = F.filter(conditions, lambda condition: optional_alias(condition) == alias)
-        return null_if_empty(F.array_join(own, "\n  AND "))
-
-    def left_join(table: Column) -> Column:
-        on = F.regexp_replace(joined(last_word(table)), _OUTER_MARK, "")
-        return F.concat(F.lit("\nLEFT JOIN "), table, F.lit(" ON "), on)
-
-    required = F.filter(tables, lambda table: joined(last_word(table)).isNull())
-    optional = F.array_except(tables, required)
-    order = F.transform(optional, last_word)
-
-    def can_move(condition: Column) -> Column:
-        place = F.array_position(order, optional_alias(condition))
-        aliases = find_all(F.upper(condition), r"(\w++)\.", 1)
-        comes_last = F.forall(aliases, lambda alias: F.array_position(order, alias) <= place)
-        is_whole = ~condition.rlike(r"(?i)\b(?:BETWEEN|SELECT)\b") & condition.rlike("[=<>]")
-        return ~condition.contains("(+)") | ((place > 0) & comes_last & is_whole)
-
-    clause = F.concat_ws(
-        "",
-        F.lit("FROM "),
-        F.array_join(required, "\nJOIN "),
-        F.transform(optional, left_join),
-        F.concat(F.lit("\nWHERE "), joined(F.lit(""))),
-        F.lit("\n"),
-    )
-    return F.when((F.size(required) > 0) & F.forall(conditions, can_move), clause)

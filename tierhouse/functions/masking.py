@@ -59,7 +59,7 @@ def unmasked(
     pieces: Column | str,
     convert: Callable[[Column, Column], Column] = lambda stand_in, piece: piece,
 ) -> Column:
-    """Swap the stand-ins back. A rewrite may tag a literal's, as in ``'date1'``, for ``convert``."""
+    """Swap the stand-ins back. ``convert`` sees any tag that a rewrite gave one: ``'date1'``."""
 
     def original(stand_in: Column) -> Column:
         return convert(stand_in, F.get(pieces, F.regexp_extract(stand_in, r"\d+", 0).cast("int")))

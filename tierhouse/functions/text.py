@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import let
+from tierhouse.functions.columns import let, mapped
 
 
 def null_if_empty(text: Column) -> Column:
@@ -33,7 +33,7 @@ def any_of(*patterns: str) -> str:
     first, and is several times faster on text in which matches are rare.
     """
     heads = [pattern[:2] if pattern[0] == "\\" else pattern[0] for pattern in patterns]
-    branches = (f"(?<={head}){pattern.removeprefix(head)}" for head, pattern in zip(heads, patterns))
+    branches = (f"(?<={head}){whole.removeprefix(head)}" for head, whole in zip(heads, patterns))
     return f"[{''.join(re.escape(head[-1]) for head in heads)}](?:{'|'.join(branches)})"
 
 
@@ -53,4 +53,13 @@ def replace_all(text: Column | str, pattern: str, replace: Callable[..., Column]
 
     Inserted text is taken literally and is not searched again. No match may be empty.
     """
-    return let(text, lambda once: weave(once, pattern, F.transform(find_all(once, pattern), replace)))
+
+    def replaced(once: Column) -> Column:
+        return weave(once, pattern, F.transform(find_all(once, pattern), replace))
+
+    return let(text, replaced)
+
+
+def replace_known(text: Column | str, pattern: str, replacements: Mapping[str, str]) -> Column:
+    """Replace the matches that are keys of ``replacements``, and leave the others."""
+    return replace_all(text, pattern, lambda found: F.coalesce(mapped(found, replacements), found))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.naming import VIEW_ROW_LIMIT, role_of
 from tierhouse.lease.audit_trail import AUDIT_TRAIL
+from tierhouse.lease.custom_functions import deploy_functions
 from tierhouse.lease.ledger import LEDGER, LEDGER_WITH_TOTALS
 from tierhouse.lease.reporting import REPORTING
 from tierhouse.lease.rules import CONTRACT_TERMS, CONTRACTS, PERIOD_CLOSE
@@ -19,9 +20,11 @@ from tierhouse.operators.deltas import processed_by
 from tierhouse.operators.diff import keyed_diff
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.plans.branch import validate_branch
+from tierhouse.plans.bronze import LandedTables
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.model import Model, Project
 from tierhouse.plans.runner import Runner
+from tierhouse.plans.sql_project import load_project
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 
@@ -40,7 +43,7 @@ def refresh_customer_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run: RunContext = FIRST_RUN
 ) -> DataFrame:
     """Rebuild and test the customer dimension, from the extracts through silver to gold."""
-    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_customer", context=run)
+    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_customer", run)
     return runner.build().published["d_customer"]
 
 
@@ -48,7 +51,7 @@ def refresh_contract_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run: RunContext = FIRST_RUN
 ) -> DataFrame:
     """Rebuild and test the contract dimension, with labels and customer names."""
-    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_contract", context=run)
+    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_contract", run)
     return runner.build().published["d_contract"]
 
 
@@ -56,7 +59,7 @@ def refresh_approval_level_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run: RunContext = FIRST_RUN
 ) -> DataFrame:
     """Rebuild and test the approval level dimension from the multilingual code tables."""
-    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_approval_level", context=run)
+    runner = _runner(spark, data_dir, output_dir, REPORTING, "dim_approval_level", run)
     return runner.build().published["d_approval_level"]
 
 
@@ -79,7 +82,7 @@ def refresh_posting_fact(
     The first run also builds the dimensions, and the others load against those.
     """
     first, *later = runs
-    runner = _runner(spark, data_dir, output_dir, AUDIT_TRAIL, "fact_posting", context=first)
+    runner = _runner(spark, data_dir, output_dir, AUDIT_TRAIL, "fact_posting", first)
     outcome = runner.run()
     dimensions = [name for name in outcome.published if name != "f_posting"]
     for run in later:
@@ -94,9 +97,13 @@ def warehouse_run_all(
     output_dir: str | None = None,
     tag: str | None = None,
     environment: str = "dev",
+    silver_schema: str = "silver",
+    gold_schema: str = "gold",
 ) -> DataFrame:
     """Build and test the ledger mart, or one tag of it, and measure what was published."""
-    runner = _runner(spark, data_dir, output_dir, LEDGER, tag, environment)
+    schemas = {"silver": silver_schema, "gold": gold_schema}
+    warehouse = Warehouse(spark, output_dir, environment, schemas)
+    runner = Runner(LEDGER.tagged(tag) if tag else LEDGER, Extracts(spark, data_dir), warehouse)
     published = runner.build().published
 
     def measured(model: Model) -> DataFrame:
@@ -126,12 +133,10 @@ def warehouse_run_resume(
 
     The attempts share nothing but the warehouse folder and the run id.
     """
-    output_dir = Warehouse(spark, output_dir).root
+    root = Warehouse(spark, output_dir).root
     run = RunContext(run_id) if run_id else RunContext()
     for stop_after in (pause_after, None):
-        attempt = _runner(
-            spark, data_dir, output_dir, LEDGER_WITH_TOTALS, "fact_contract_month", context=run
-        )
+        attempt = _runner(spark, data_dir, root, LEDGER_WITH_TOTALS, "fact_contract_month", run)
         outcome = attempt.run(keep=attempt.finished_models(), stop_after=stop_after)
     return outcome.published["f_contract_month"]
 
@@ -150,17 +155,39 @@ def warehouse_run_skip_missing(
     """
     sources = Extracts(spark, data_dir, withheld=not_landed)
     outcome = Runner(LEDGER_WITH_TOTALS, sources, Warehouse(spark, output_dir)).run(skip_missing)
-    built = (
-        rows.agg(F.lit(name), F.lit("built"), F.lit(None).cast("int"), F.count("*"))
+    nothing, one_row = F.lit(None).cast("int"), spark.range(1, numPartitions=1)
+    lines = [
+        rows.agg(F.lit(name), F.lit("built"), nothing, F.count("*"))
         for name, rows in outcome.published.items()
-    )
-    skipped = (
-        spark.range(1, numPartitions=1).select(
-            F.lit(name), F.lit("skipped"), F.lit(distance), F.lit(None).cast("bigint")
-        )
+    ] + [
+        one_row.select(F.lit(name), F.lit("skipped"), F.lit(distance), nothing)
         for name, distance in outcome.skipped.items()
+    ]
+    return union_all(line.toDF("model", "status", "distance", "row_count") for line in lines)
+
+
+def run_sql_project(
+    spark: SparkSession,
+    models_dir: str,
+    output_dir: str,
+    tag: str | None = None,
+    environment: str = "dev",
+    variables: Sequence[str] = (),
+    skip_missing: bool = False,
+) -> DataFrame:
+    """Build and test a folder of SQL models over a warehouse's bronze tables.
+
+    ``variables`` are written ``name=value``. Returns the results of the data tests.
+    """
+    project, warehouse = load_project(models_dir), Warehouse(spark, output_dir, environment)
+    runner = Runner(
+        project.tagged(tag) if tag else project,
+        LandedTables(warehouse),
+        warehouse,
+        RunContext(variables=dict(variable.split("=", 1) for variable in variables)),
     )
-    return union_all(row.toDF("model", "status", "distance", "row_count") for row in (*built, *skipped))
+    deploy_functions(runner.sources)
+    return runner.test(runner.run(skip_missing))
 
 
 def materialize_auto(
@@ -214,9 +241,11 @@ def trial_build_compare(
     warehouse = Warehouse(spark, output_dir, "prod")
     production, trial = warehouse.table(name), warehouse.beside("trial").table(name)
     if not production.exists():
-        production.replace(CONTRACTS.latest(processed_by(contracts, production_as_of), *CONTRACT_TERMS))
+        released = processed_by(contracts, production_as_of)
+        production.replace(CONTRACTS.latest(released, *CONTRACT_TERMS))
     customers = as_lookup(extracts.read("customer_extracts").select("customer_id").distinct())
-    trial.replace(CONTRACTS.latest(contracts, *CONTRACT_TERMS).join(customers, "customer_id", "semi"))
+    current = CONTRACTS.latest(contracts, *CONTRACT_TERMS)
+    trial.replace(current.join(customers, "customer_id", "semi"))
     return keyed_diff(production.read(), trial.read(), CONTRACTS.key).drop("before", "after")
 
 
@@ -225,14 +254,9 @@ def _runner(
     data_dir: str,
     output_dir: str | None,
     project: Project,
-    tag: str | None,
-    environment: str = "dev",
-    context: RunContext | None = None,
+    tag: str,
+    run: RunContext | None = None,
 ) -> Runner:
     schemas = {"gold": _GOLD_SCHEMAS.get(project, "gold")}
-    return Runner(
-        project.tagged(tag) if tag else project,
-        Extracts(spark, data_dir),
-        Warehouse(spark, output_dir, environment, schemas),
-        context or RunContext(),
-    )
+    warehouse = Warehouse(spark, output_dir, schemas=schemas)
+    return Runner(project.tagged(tag), Extracts(spark, data_dir), warehouse, run or RunContext())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.migration.estate import Estate
-from tierhouse.migration.generate import generate_models, generation_plan
+from tierhouse.migration.generate import as_files, generate_models, generation_plan
 from tierhouse.migration.repository import ModelTree
 from tierhouse.migration.run import MigrationRun
 from tierhouse.migration.translate import translate_steps
@@ -13,6 +13,7 @@ from tierhouse.plans.context import RunContext
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.scratch import pinned
+from tierhouse.sources.text_files import write_text_files
 
 
 def migration_translate_sql(
@@ -34,9 +35,12 @@ def migration_generation_plan(
 
 
 def migration_generate_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Generate and store the body, documentation and data tests of every model to be created."""
+    """Generate and store the body, documentation and data tests of every model to be created.
+
+    With ``models_dir`` they are also written there as files, ready for ``run_sql_project``.
+    """
     estate = Estate.load(spark, data_dir)
     models = generate_models(
         pinned(estate.steps()),
@@ -44,7 +48,10 @@ def migration_generate_models(
         ModelTree.load(spark, data_dir).names("model"),
         Extracts(spark, data_dir).read("catalog_columns"),
     )
-    return Warehouse(spark, output_dir).write_report("generated_models", models)
+    models = Warehouse(spark, output_dir).write_report("generated_models", models)
+    if models_dir:
+        write_text_files(as_files(models), models_dir)
+    return models
 
 
 def migration_readiness(

@@ -140,7 +140,8 @@ def variable_kind_from_usage(
     files, is_new = estate.active_files(), F.col("modified_at") >= moment(predict_from)
     kind = mapped(F.col("variable"), {v.name: v.kind for v in estate.registry.variables})
     classifier = NaiveBayes(Warehouse(spark, output_dir).report("variable_kind_model", "parquet"))
-    classifier.fit(variables.usage_features(files.where(~is_new)).withColumn("label", kind).dropna())
+    labelled = variables.usage_features(files.where(~is_new)).withColumn("label", kind)
+    classifier.fit(labelled.dropna(subset="label"))
     examples = variables.usage_features(files.where(is_new))
     predictions = classifier.predict(examples, ["file_path", "variable"])
     return predictions.withColumnRenamed("label", "predicted_kind")

@@ -17,7 +17,8 @@ from tierhouse.sources.extracts import Extracts
 
 def migration_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each entity's state, the stage to continue from, and its files changed since."""
-    return history.entity_status(_events(spark, data_dir), Estate.load(spark, data_dir).active_files())
+    files = Estate.load(spark, data_dir).active_files()
+    return history.entity_status(_events(spark, data_dir), files)
 
 
 def recurring_failures(spark: SparkSession, data_dir: str) -> DataFrame:

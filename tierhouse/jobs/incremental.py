@@ -94,7 +94,8 @@ def delta_combined(
     """Show the postings with a new id or a recent change, and which of the two lets each pass."""
     postings = Extracts(spark, data_dir).read("posting_extracts")
     target = deltas.processed_by(postings, loaded_until)
-    is_new, is_recent = deltas.new_ids("posting_id"), deltas.changed_since("changed_at", changed_from)
+    is_new = deltas.new_ids("posting_id")
+    is_recent = deltas.changed_since("changed_at", changed_from)
     return deltas.delta(postings, target, deltas.either(is_new, is_recent)).select(
         "posting_id",
         "process_date",
@@ -160,8 +161,8 @@ def incremental_merge_by_key(
     customers = Extracts(spark, data_dir).read("customer_extracts")
     for after, until in zip([None, *cutoffs], [*cutoffs, None]):
         period = deltas.processed_by(deltas.processed_after(customers, after), until)
-        merged = upsert_with_actions(target.read_if_exists(), CUSTOMERS.latest(period), CUSTOMERS.key)
-        target.replace(merged)
+        changes = CUSTOMERS.latest(period)
+        target.replace(upsert_with_actions(target.read_if_exists(), changes, CUSTOMERS.key))
     return target.read()
 
 
@@ -182,6 +183,7 @@ def incremental_drift_audit(
     )
     is_new = deltas.new_ids("posting_id")(deltas.processed_by(postings, rebuilt_on))
     loaded = F.coalesce("rebuilt", F.when(is_new, F.col("first")))
+    is_stale = F.col("loaded.process_date") != F.col("full.process_date")
     gap = F.coalesce("full.amount", F.lit(0)) - F.coalesce("loaded.amount", F.lit(0))
     return (
         states.withColumn("loaded", loaded)
@@ -189,7 +191,7 @@ def incremental_drift_audit(
         .agg(
             F.count("*").alias("posting_count"),
             F.count_if(F.col("loaded").isNull()).alias("missing_count"),
-            F.count_if(F.col("loaded.process_date") != F.col("full.process_date")).alias("stale_count"),
+            F.count_if(is_stale).alias("stale_count"),
             F.sum(gap).cast("decimal(28,2)").alias("amount_gap"),
         )
     )

@@ -11,11 +11,13 @@ from tierhouse.functions.dates import moment
 from tierhouse.lease.rules import CONTRACTS, CUSTOMERS, POSTINGS, code_tables
 from tierhouse.operators.lookups import FILTER_LANGUAGE, LABEL_LANGUAGE, decode, in_language
 from tierhouse.operators.modelling import attach
+from tierhouse.plans.context import RunContext
+from tierhouse.plans.sql_model import sql_model
 from tierhouse.sources.extracts import CONTRACT_CODE_COLUMNS, Extracts
 
 _SEGMENT_IN_OWN_LANGUAGE = """
     SELECT row_id, segment_id, language_id, enum_label(segment_id, language_id) AS segment
-    FROM {customers}
+    FROM {{ source('bronze', 'customer_extracts') }}
 """
 
 
@@ -60,7 +62,8 @@ def enum_decode_postings(
     postings = extracts.read("posting_extracts").select(
         "posting_id", "process_date", "type_id", "amount"
     )
-    return decode(postings, code_tables(extracts).translations(language), {"type_id": "posting_type"})
+    lookup = code_tables(extracts).translations(language)
+    return decode(postings, lookup, {"type_id": "posting_type"})
 
 
 def enum_decode_wide(
@@ -78,7 +81,8 @@ def enum_label_by_row_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each customer's segment in the customer's own language, by a call in SQL."""
     extracts = Extracts(spark, data_dir)
     code_tables(extracts).deploy_label_function()
-    return spark.sql(_SEGMENT_IN_OWN_LANGUAGE, customers=extracts.read("customer_extracts"))
+    model = sql_model("stg_customer_segments", _SEGMENT_IN_OWN_LANGUAGE)
+    return model.evaluate(extracts.read, RunContext())
 
 
 def amount_by_translated_label(

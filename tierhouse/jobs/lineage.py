@@ -49,13 +49,15 @@ def missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the models that several entities use, and whether each exists already."""
-    return lineage.shared_models(_model_usage(spark, data_dir))
+    existing = ModelTree.load(spark, data_dir).names("model")
+    return lineage.shared_models(_model_usage(spark, data_dir), existing)
 
 
 def parallel_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the entities into groups that share no unbuilt model and can move in parallel."""
     entities = Estate.load(spark, data_dir).active_files().select("entity").distinct()
-    return lineage.independent_groups(entities, _model_usage(spark, data_dir))
+    existing = ModelTree.load(spark, data_dir).names("model")
+    return lineage.independent_groups(entities, _model_usage(spark, data_dir), existing)
 
 
 def _file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +67,4 @@ def _file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     estate = Estate.load(spark, data_dir)
-    references = tables.table_references(estate.steps(), estate.registry)
-    return lineage.model_usage(references, ModelTree.load(spark, data_dir).names("model"))
+    return lineage.model_usage(tables.table_references(estate.steps(), estate.registry))

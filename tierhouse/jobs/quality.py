@@ -84,7 +84,7 @@ def table_row_counts(
         mapped(F.col("table_name"), SOURCE_SYSTEMS), F.upper("table_name"), "row_count"
     )
     report = Warehouse(spark, output_dir).report("table_counts", "csv")
-    stored = report.replace(counts.toDF(*row_counts.HEADER)).read()
+    stored = report.replace(counts.toDF(*row_counts.HEADER).hint("rebalance")).read()
     return stored.toDF("source_schema", "source_table", "row_count")
 
 
@@ -160,9 +160,10 @@ def table_diff_unkeyed(
     """Reconcile the postings as extracted by a past day with their corrected state, without ids."""
     postings = Extracts(spark, data_dir).read("posting_extracts")
     columns = ("contract_id", "type_id", "value_date", "amount")
-    baseline, candidate = processed_by(postings, baseline_as_of), POSTINGS.latest(postings, *columns)
-    return unkeyed_diff(baseline.select(*columns), candidate.select(*columns))
+    baseline = processed_by(postings, baseline_as_of).select(*columns)
+    return unkeyed_diff(baseline, POSTINGS.latest(postings, *columns).select(*columns))
 
 
 def _located(violations: DataFrame, table: str, column: str) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+    place = (F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
+    return violations.select(*place, "*")

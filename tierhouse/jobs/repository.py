@@ -12,12 +12,16 @@ from tierhouse.migration.validation import find_problems, repair, tree_verdicts
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.row_counts import parse_row_counts
+from tierhouse.sources.scratch import pinned
 
 
 def repo_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what exists, who reads it and what entities share, as a model and a source listing."""
-    report = Warehouse(spark, output_dir).report("inventory", partition_by="node_type")
-    return report.replace(ModelTree.load(spark, data_dir).inventory()).read()
+    inventory = pinned(ModelTree.load(spark, data_dir).inventory())
+    warehouse = Warehouse(spark, output_dir)
+    for kind in ("model", "source"):
+        warehouse.report(f"{kind}_inventory").replace(inventory.where(F.col("node_type") == kind))
+    return inventory
 
 
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,8 @@ def materialization_plan(
 ) -> DataFrame:
     """Choose view, table or incremental for every model, and say why."""
     lines = Extracts(spark, data_dir).read("landed_lines").where(F.col("feed") == "table_counts")
-    return ModelTree.load(spark, data_dir).materialization_plan(parse_row_counts(lines), view_row_limit)
+    tree = ModelTree.load(spark, data_dir)
+    return tree.materialization_plan(parse_row_counts(lines), view_row_limit)
 
 
 def migration_static_validation(

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tierhouse.functions.dates import months_later
-from tierhouse.lease.rules import CONTRACTS, CUSTOMERS, POSTINGS, PRESERVED_FUNCTIONS
+from tierhouse.lease.custom_functions import PRESERVED_FUNCTIONS
+from tierhouse.lease.rules import CONTRACTS, CUSTOMERS, POSTINGS
 from tierhouse.operators.modelling import attach
 from tierhouse.operators.staging import Staged, stage
+from tierhouse.plans.context import RunContext
+from tierhouse.plans.sql_model import sql_model
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.feeds import json_member, json_records, json_value
@@ -19,7 +22,7 @@ _INSTALMENTS = """
            process_date,
            MONTHLY_SHARE(financed_amount, term_months) AS monthly_share,
            FISCAL_PERIOD(start_date) AS fiscal_period
-    FROM {contracts}
+    FROM {{ source('bronze', 'contract_extracts') }}
 """
 
 
@@ -41,10 +44,11 @@ def stage_exact_case_columns(
     """Publish the approvals' keys ``STATUS`` and ``status`` under names that can't be mixed up."""
     lines = Extracts(spark, data_dir).read_for_parsing("landed_lines")
     keys = {"approval_id": LongType(), "STATUS": StringType(), "status": StringType()}
-    source = json_records(lines.where(F.col("feed") == "approvals")).select(
-        *(json_value(json_member(F.col("record"), key), kind).alias(key) for key, kind in keys.items())
-    )
-    columns = [Staged("approval_id"), Staged("STATUS", "decision"), Staged("status", "workflow_state")]
+    values = (json_value(json_member(F.col("record"), key), kind) for key, kind in keys.items())
+    source = json_records(lines.where(F.col("feed") == "approvals")).select(*values).toDF(*keys)
+    columns = [
+        Staged("approval_id"), Staged("STATUS", "decision"), Staged("status", "workflow_state")
+    ]
     staged = stage(source, columns).dropna(subset="approval_id")
     return Warehouse(spark, output_dir).publish("stg_approvals", lambda: staged, "view")
 
@@ -53,7 +57,8 @@ def preserved_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the custom functions that migrated SQL still calls, and apply them to contracts."""
     for function in PRESERVED_FUNCTIONS:
         function.deploy(spark)
-    return spark.sql(_INSTALMENTS, contracts=Extracts(spark, data_dir).read("contract_extracts"))
+    model = sql_model("stg_instalments", _INSTALMENTS)
+    return model.evaluate(Extracts(spark, data_dir).read, RunContext())
 
 
 def master_contracts(
@@ -76,9 +81,8 @@ def master_contracts(
         F.sum(F.when(F.col("status") == "BOOKED", F.col("amount"))).alias("booked"),
         F.max("value_date").alias("last_value_date"),
     )
-    master = attach(
-        contracts.join(totals, "contract_id", "left"), customers, "customer_id", segment_id="segment_id"
-    ).select(
+    with_totals = contracts.join(totals, "contract_id", "left")
+    master = attach(with_totals, customers, "customer_id", segment_id="segment_id").select(
         "contract_id",
         "customer_id",
         "segment_id",

@@ -1,4 +1,4 @@
-"""What the lease business says about its tables: systems, keys, domains and custom functions."""
+"""What the lease business says about its tables: systems, keys and domains."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.checks import AcceptedValues
 from tierhouse.operators.lookups import CodeTables
-from tierhouse.operators.sql_functions import SqlFunction
 from tierhouse.operators.versions import Versioning
 from tierhouse.plans.runner import Sources
 
@@ -27,6 +26,8 @@ SOURCE_SYSTEMS = {
     "customer_extracts": "SRC_C",
 }
 
+CODE_TABLES = ("enum_codes", "enum_strings", "enum_languages")
+
 # Every declared bronze table with its schema variable.
 BRONZE_SOURCES = {
     **{table: f"{system}_SCHEMA" for table, system in SOURCE_SYSTEMS.items()},
@@ -61,27 +62,13 @@ START_QUARTER = "start_quarter"
 KNOWN_STATUS = AcceptedValues("status", ("BOOKED", "PENDING", "REVERSED"))
 OFFERED_TERM = AcceptedValues("term_months", (12, 24, 36, 48, 60))
 
-PRESERVED_FUNCTIONS = (
-    SqlFunction(
-        name="MONTHLY_SHARE",
-        parameters="amount DECIMAL(18,2), months INT",
-        returns="DECIMAL(18,2)",
-        body="CASE WHEN months > 0 THEN round(amount / months, 2) END",
-    ),
-    SqlFunction(
-        name="FISCAL_PERIOD",
-        parameters="day DATE",
-        returns="STRING",
-        body="concat(lpad(year(day), 4, '0'), '-Q', quarter(day))",
-    ),
-)
-
 
 def by_start_quarter(contracts: DataFrame) -> DataFrame:
-    """Add the partition of merged contracts. Changes cluster in the young ones and spare the old."""
-    return contracts.select(*CONTRACT_COLUMNS, F.trunc("start_date", "quarter").alias(START_QUARTER))
+    """Add the partition of merged contracts. Changes cluster in young ones and spare the old."""
+    quarter = F.trunc("start_date", "quarter")
+    return contracts.select(*CONTRACT_COLUMNS, quarter.alias(START_QUARTER))
 
 
 def code_tables(sources: Sources) -> CodeTables:
     """Read the three tables behind every label."""
-    return CodeTables(*map(sources.read, ("enum_codes", "enum_strings", "enum_languages")))
+    return CodeTables(*map(sources.read, CODE_TABLES))

@@ -1,16 +1,14 @@
-"""Turning legacy files into models: which to create, and their bodies, documentation and tests."""
+"""Turning legacy files into models: which to create, and what a person still has to settle."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions import naming, sql_text, templates
-from tierhouse.functions.columns import evaluated_once, first_match, names_where, text_array
-from tierhouse.functions.masking import ARGUMENT, GROUP, SPACE, hidden_pieces, masked, unmasked
-from tierhouse.functions.text import find_all, null_if_empty, replace_all
+from tierhouse.functions import naming
+from tierhouse.functions.columns import first_match, names_where, text_array
+from tierhouse.migration.model_bodies import loading_queries, with_bodies
+from tierhouse.migration.model_docs import column_types, with_documentation
 from tierhouse.migration.translate import translate_steps
 from tierhouse.operators.joins import as_lookup
 from tierhouse.sources.registry import Registry
@@ -21,14 +19,6 @@ NEUTRAL_STEP_TYPES = (
     "TableInput TableOutput InsertUpdate SortRows SQL TRANS SPECIAL SUCCESS".split()
 )
 
-_TARGET = r"[\w.${}]++"
-_QUERY = rf"{SPACE}(?:SELECT|WITH)\b.*"
-_INSERT = rf"(?is)\A{SPACE}INSERT\s++INTO\s++{_TARGET}"
-_MERGE = rf"(?is)\A{SPACE}MERGE\s++INTO\s++{_TARGET}(?:\s++\w++)?\s++USING\s*+({GROUP})"
-_MERGE_KEY = rf"{_MERGE}\s*+\w++\s++ON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+\)"
-_SELECT_LIST = rf"(?i)\bSELECT\b((?:(?!\bFROM\b)[^()]|{GROUP})++)"
-_DIMENSION_JOIN = r"(?i)\{\{ ref\('(d_\w++)'\) \}\}\s++(\w++)\s++ON\s++\w++\.(\w++)\s*+=\s*+\2\.(\w++)"
-
 
 def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
     """Decide for each sound file with a role whether its model is to be created.
@@ -37,15 +27,14 @@ def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
     would become the same model, the one with the smallest path creates it.
     """
     name = naming.model_name(naming.file_stem(F.col("file_path")))
-    candidates = pinned(
-        steps.where(~F.col("malformed") & (F.col("step_no") <= 1))
-        .select("file_path", name.alias("model_name"))
-        .dropna()
-    )
+    is_first_row_of_file = F.col("step_no") <= 1
+    sound = steps.where(~F.col("malformed") & is_first_row_of_file)
+    candidates = pinned(sound.select("file_path", name.alias("model_name")).dropna())
     built = existing.toDF("model_name").withColumn("exists", F.lit(True))
     owners = candidates.groupBy("model_name").agg(F.min("file_path").alias("owner"))
+    claims = as_lookup(owners.join(built, "model_name", "left"))
     actions = [(F.col("exists"), "skip_existing"), (F.col("file_path") == F.col("owner"), "create")]
-    return candidates.join(as_lookup(owners.join(built, "model_name", "left")), "model_name").select(
+    return candidates.join(claims, "model_name").select(
         "file_path",
         "model_name",
         naming.model_path(F.col("model_name")).alias("model_path"),
@@ -73,162 +62,16 @@ def generate_models(
     own_steps = steps.join(planned, "file_path", "semi")
     if translated is None:
         translated = translate_steps(own_steps, registry)
-    is_manual = ~F.col("step_type").isin(NEUTRAL_STEP_TYPES)
+    manual_type = F.when(~F.col("step_type").isin(NEUTRAL_STEP_TYPES), F.col("step_type"))
     files = own_steps.groupBy("file_path", "entity").agg(
-        F.sort_array(F.collect_set(F.when(is_manual, F.col("step_type")))).alias("manual_steps")
+        F.sort_array(F.collect_set(manual_type)).alias("manual_steps")
     )
-    drafts = (
+    drafts = pinned(
         planned.join(files, "file_path")
-        .join(_loading_queries(translated), "file_path", "left")
-        .join(_column_types(catalog), "model_name", "left")
-    )
-    return _documented(_with_bodies(pinned(drafts), registry))
-
-
-def as_nodes(models: DataFrame, tree: str) -> DataFrame:
-    """Shape generated models like the nodes of a model repository, to validate or compare them."""
-    tests = F.transform("tests", lambda test: test.dropFields("parent", "parent_column"))
-    return models.select(
-        F.col("model_name").alias("node_name"),
-        F.lit(tree).alias("tree"),
-        F.lit("model").alias("node_type"),
-        F.array("entity").alias("tags"),
-        F.lit(None).cast("string").alias("materialized_as"),
-        "description",
-        tests.alias("tests"),
-        "body",
-    )
-
-
-def _loading_queries(translated: DataFrame) -> DataFrame:
-    """Give each file its first query, masked, out of a SELECT, an INSERT or a MERGE."""
-    code, statement = F.col("code"), F.regexp_replace(masked("translated_sql"), rf";{SPACE}\z", "")
-    named_insert = rf"{_INSERT}\s*+\(([\w\s,]++)\)({_QUERY})"
-    query = F.coalesce(
-        F.when(code.rlike(rf"(?is)\A{_QUERY}"), code),
-        null_if_empty(F.regexp_extract(code, f"{_INSERT}({_QUERY})", 1)),
-        F.when(
-            code.rlike(named_insert),
-            F.regexp_replace(code, named_insert, "SELECT $1 FROM ($2) AS renamed ($1)"),
-        ),
-        null_if_empty(F.regexp_extract(F.regexp_extract(code, _MERGE, 1), r"(?s)\((.*)\)", 1)),
-    )
-    first = F.struct(
-        "step_no",
-        "query",
-        hidden_pieces("translated_sql").alias("pieces"),
-        F.lower(null_if_empty(F.regexp_extract(code, _MERGE_KEY, 2))).alias("merge_key"),
-        "status",
-        "functions_to_deploy",
-    )
-    return (
-        translated.withColumn("code", evaluated_once(statement))
-        .withColumn("query", evaluated_once(query))
-        .where(F.col("query").isNotNull())
-        .groupBy("file_path")
-        .agg(F.min(first).alias("first"), F.count("*").alias("query_count"))
-        .select("file_path", "query_count", "first.*")
-    )
-
-
-def _column_types(catalog: DataFrame) -> DataFrame:
-    """Map the columns of each silver and gold table to their types."""
-    columns = (
-        catalog.where(F.col("layer") != "bronze")
-        .groupBy(F.lower("table_name").alias("model_name"), F.lower("column_name").alias("name"))
-        .agg(F.min("data_type").alias("data_type"))
-    )
-    types = F.map_from_entries(F.collect_list(F.struct("name", "data_type")))
-    return columns.groupBy("model_name").agg(types.alias("column_types"))
-
-
-def _with_bodies(drafts: DataFrame, registry: Registry) -> DataFrame:
-    first_column = F.get("column_names", 0)
-    key = F.coalesce("merge_key", F.when(first_column.rlike(r"(?:\A|_)(?:key|id)\z"), first_column))
-    settings = F.concat_ws(
-        ", ",
-        F.format_string("materialized='%s'", "materialization"),
-        F.when(
-            F.col("materialization") == "incremental",
-            F.concat(F.lit("unique_key='"), "unique_key", F.lit("'")),
-        ),
-        F.format_string("tags=%s", F.to_json(F.array("entity"))),
-    )
-    query = unmasked(_with_load_guards(_with_tags(F.col("query"), registry)), "pieces")
-    return (
-        drafts.withColumn("column_names", evaluated_once(_output_columns(F.col("query"))))
-        .withColumn("unique_key", key)
-        .withColumn(
-            "materialization", naming.by_model_role(F.col("model_name"), lambda r: r.materialization)
-        )
-        .withColumn(
-            "body", evaluated_once(F.concat(F.lit("{{ config("), settings, F.lit(") }}\n\n"), query))
-        )
-    )
-
-
-def _output_columns(query: Column) -> Column:
-    """Name the columns of the outermost select list; for ``SELECT *``, of the first one."""
-
-    def names(code: Column) -> Column:
-        items = find_all(F.regexp_extract(code, _SELECT_LIST, 1), ARGUMENT)
-        ends = F.transform(items, lambda item: F.regexp_extract(item, rf'([\w"]++){SPACE}\z', 1))
-        found = F.transform(ends, lambda end: F.lower(unmasked(end, "pieces")))
-        return F.filter(found, lambda name: name.rlike(r"\A[a-z_]\w*\z") & (name != "end"))
-
-    unquoted = F.translate(F.coalesce(query, F.lit("")), "`", "")
-    outermost = names(F.regexp_replace(unquoted, GROUP, "()"))
-    return F.when(F.size(outermost) > 0, outermost).otherwise(names(unquoted))
-
-
-def _with_tags(query: Column, registry: Registry) -> Column:
-    """Write tables as ``source``, ``ref`` or ``this``."""
-    schemas = [v.mapped_value for v in registry.of_kind("internal") if v.mapped_value]
-    qualified = rf"(?<![\w.])(?:{'|'.join(map(re.escape, ['BRONZE', *schemas]))})\."
-    bare = rf"{sql_text.BEFORE_TABLE}\s++{sql_text.starts_like_table(registry.table_prefixes)}"
-
-    def tag(mention: Column) -> Column:
-        table = sql_text.last_word(mention)
-        keyword = F.regexp_extract(mention, r"\A\w++\s++", 0)
-        is_subquery = (keyword != "") & F.array_contains(sql_text.subquery_names(query), table)
-        tags = [
-            (F.lower(table) == F.col("model_name"), F.lit("{{ this }}")),
-            (mention.ilike("BRONZE.%"), F.format_string("{{ source('bronze', '%s') }}", table)),
-        ]
-        ref = F.format_string("{{ ref('%s') }}", F.lower(table))
-        return F.when(is_subquery, mention).otherwise(F.concat(keyword, first_match(tags, ref)))
-
-    return replace_all(query, rf"(?i)(?:{qualified}|{bare})\w++(?![.(])", tag)
-
-
-def _with_load_guards(query: Column) -> Column:
-    """Let load bounds apply on incremental runs only, and write parameters as ``var``."""
-    new_ids = "%1$s > (SELECT COALESCE(MAX(%2$s), 0) FROM {{ this }})"
-    key = F.col("unique_key")
-    qualified_key = F.regexp_substr("query", F.concat(F.lit(r"(?i)(?:\w+\.)?\b"), key, F.lit(r"\b")))
-    delta = F.when(qualified_key.isNotNull(), F.format_string(new_ids, qualified_key, key))
-    query = F.replace(query, F.lit(":delta_filter"), F.coalesce(delta, F.lit("TRUE")))
-    own_mark = rf"(?=\(\s*+SELECT\b(?:[^(){{]++|{GROUP})*+\{{\{{ this \}}\}}){GROUP}"
-    bound = rf"(?i)[\w.`]++\s*+[<>]=?\s*+(?::load_(?:from|until)_date\b|{own_mark})"
-    guarded = F.regexp_replace(query, bound, "{% if is_incremental() %}$0{% else %}TRUE{% endif %}")
-    return F.regexp_replace(guarded, r"(?<![\w:]):([a-z_]\w*+)", "{{ var('$1') }}")
-
-
-def _documented(models: DataFrame) -> DataFrame:
-    inputs = null_if_empty(F.array_join(F.array_sort(templates.inputs_of("body")), ", "))
-    description = F.concat_ws(
-        " ",
-        naming.by_model_role(F.col("model_name"), lambda role: role.name.capitalize()),
-        F.format_string("model of %s, migrated from %s.", "entity", "file_path"),
-        F.concat(F.lit("Reads "), inputs, F.lit(".")),
-    )
-    columns = F.transform(
-        F.array_distinct("column_names"),
-        lambda name: F.struct(
-            name.alias("name"), F.try_element_at("column_types", name).alias("data_type")
-        ),
+        .join(loading_queries(translated), "file_path", "left")
+        .join(column_types(catalog), "model_name", "left")
     )
-    reasons = {
+    doubts = {
         "no_query": F.col("body").isNull(),
         "several_queries": F.col("query_count") > 1,
         "no_key": F.col("unique_key").isNull(),
@@ -236,9 +79,7 @@ def _documented(models: DataFrame) -> DataFrame:
         "translation_blocked": F.col("status") == "blocked",
         "translation_needs_review": F.col("status") == "needs_review",
     }
-    return models.withColumns(
-        {"description": description, "columns": columns, "tests": _tests()}
-    ).select(
+    return with_documentation(with_bodies(drafts, registry)).select(
         "model_name",
         "model_path",
         "file_path",
@@ -249,61 +90,30 @@ def _documented(models: DataFrame) -> DataFrame:
         "description",
         "columns",
         "tests",
-        _properties().alias("properties_yaml"),
+        "properties_yaml",
         F.coalesce("functions_to_deploy", text_array()).alias("functions_to_deploy"),
         "manual_steps",
-        names_where(reasons).alias("review_reasons"),
+        names_where(doubts).alias("review_reasons"),
     )
 
 
-def _tests() -> Column:
-    """Test the key, and each selected column by which the query joins a dimension."""
-    nothing = F.lit(None).cast("string")
-
-    def test(kind: str, column: Column, parent: Column = nothing, to: Column = nothing) -> Column:
-        return F.struct(
-            F.lit(kind).alias("test_type"),
-            column.alias("column_name"),
-            parent.alias("parent"),
-            to.alias("parent_column"),
-        )
-
-    def relationship(join: Column) -> Column:
-        parts = (F.lower(F.regexp_extract(join, _DIMENSION_JOIN, group)) for group in (3, 1, 4))
-        return test("relationships", *parts)
-
-    on_key = F.array(test("unique", F.col("unique_key")), test("not_null", F.col("unique_key")))
-    joins = find_all(F.coalesce("body", F.lit("")), _DIMENSION_JOIN)
-    tests = F.array_union(on_key, F.transform(joins, relationship))
-    return F.filter(tests, lambda one: F.array_contains("column_names", one["column_name"]))
-
-
-def _properties() -> Column:
-    """Lay documentation and tests out as the YAML file that goes beside the model."""
-
-    def test_line(test: Column) -> Column:
-        parent = F.format_string(": {to: \"ref('%s')\", field: %s}", test.parent, test.parent_column)
-        return F.concat_ws("", test["test_type"], F.when(test.parent.isNotNull(), parent))
-
-    def column_lines(column: Column) -> Column:
-        own = F.filter("tests", lambda test: test["column_name"] == column["name"])
-        listed = null_if_empty(F.array_join(F.transform(own, test_line), "\n          - "))
-        return F.concat_ws(
-            "\n",
-            F.concat(F.lit("      - name: "), _quoted(column["name"])),
-            F.concat(F.lit("        data_type: "), _quoted(column["data_type"])),
-            F.concat(F.lit("        tests:\n          - "), listed),
-        )
-
-    return F.concat_ws(
-        "\n",
-        F.lit("models:"),
-        F.concat(F.lit("  - name: "), _quoted(F.col("model_name"))),
-        F.concat(F.lit("    description: "), _quoted(F.col("description"))),
-        F.lit("    columns:"),
-        F.transform("columns", column_lines),
+def as_nodes(models: DataFrame, tree: str) -> DataFrame:
+    """Shape generated models like the nodes of a model repository, to validate or compare them."""
+    tests = F.transform("tests", lambda test: test.dropFields("parent", "parent_column"))
+    return models.select(
+        F.col("model_name").alias("node_name"),
+        F.lit(tree).alias("tree"),
+        F.lit("model").alias("node_type"),
+        F.array("entity").alias("tags"),
+        F.lit(None).cast("string").alias("materialized_as"),
+        "description",
+        tests.alias("tests"),
+        "body",
     )
 
 
-def _quoted(text: Column) -> Column:
-    return F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
+def as_files(models: DataFrame) -> DataFrame:
+    """Give the ``path`` and ``text`` of the SQL and YAML file of each model that has a body."""
+    yaml_path = F.regexp_replace("model_path", r"sql\z", "yml")
+    both = F.stack(F.lit(2), "model_path", "body", yaml_path, "properties_yaml")
+    return models.where(F.col("body").isNotNull()).select(both.alias("path", "text"))

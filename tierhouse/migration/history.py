@@ -26,9 +26,10 @@ def with_status(events: DataFrame, status: str, *columns: str | Column) -> DataF
 def entity_status(events: DataFrame, files: DataFrame) -> DataFrame:
     """Give each entity its state, the stage to continue from, and its files changed since."""
     is_completed = F.col("status") == "completed"
+    completions = (F.bool_or(is_completed & (F.col("stage") == s)).alias(s) for s in STAGES)
     runs = events.groupBy("entity", "run_id").agg(
         F.max(F.struct("logged_at", "event_id", "status", "stage")).alias("last"),
-        F.struct(*(F.bool_or(is_completed & (F.col("stage") == s)).alias(s) for s in STAGES)).alias("done"),
+        F.struct(*completions).alias("done"),
     )
     last_runs = pinned(
         runs.groupBy("entity")
@@ -115,7 +116,8 @@ def exhausted_retries(events: DataFrame, allowed_retries: int = ALLOWED_RETRIES)
     failures = with_status(events, "failed", *ATTEMPT_KEY, "logged_at")
     # With a filter on the row number, each task keeps only a group's first few rows.
     attempt = F.row_number().over(Window.partitionBy(*ATTEMPT_KEY).orderBy("logged_at", "event_id"))
-    tripping = failures.withColumn("attempt", attempt).where(F.col("attempt") == allowed_retries + 1)
+    attempts = failures.withColumn("attempt", attempt)
+    tripping = attempts.where(F.col("attempt") == allowed_retries + 1)
     counts = failures.groupBy(*ATTEMPT_KEY).agg(F.count("*").alias("failure_count"))
     return (
         tripping.join(counts, ATTEMPT_KEY)

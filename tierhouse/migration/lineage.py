@@ -17,8 +17,8 @@ from tierhouse.sources.scratch import pinned
 
 def file_tables(steps: DataFrame, registry: Registry) -> DataFrame:
     """Give each sound file the ``tables`` that it uses."""
-    sound = steps.groupBy("file_path", "entity", "malformed").agg(all_tables(registry).alias("tables"))
-    return sound.where(~F.col("malformed")).drop("malformed")
+    sound = steps.where(~F.col("malformed"))
+    return sound.groupBy("file_path", "entity").agg(all_tables(registry).alias("tables"))
 
 
 def table_links(files: DataFrame) -> DataFrame:
@@ -82,41 +82,40 @@ def execution_order(files: DataFrame) -> DataFrame:
     )
 
 
-def model_usage(references: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give one row per internal table, as ``model_name``, and entity that reads or writes it.
-
-    ``existing`` has one column, the names of the models that have been built already.
-    """
-    built = existing.toDF("model_name").withColumn("already_exists", F.lit(True))
+def model_usage(references: DataFrame) -> DataFrame:
+    """Give one row per internal table, as ``model_name``, and entity that reads or writes it."""
     return (
         references.where(F.col("origin") == "internal")
         .groupBy(F.lower("table_name").alias("model_name"), "entity")
         .agg(F.bool_or(F.col("access") == "write").alias("writes"))
-        .join(built, "model_name", "left")
-        .fillna({"already_exists": False})
     )
 
 
-def shared_models(usage: DataFrame) -> DataFrame:
-    """List the models that several entities use, which must be built once and not per entity."""
+def shared_models(usage: DataFrame, existing: DataFrame) -> DataFrame:
+    """List the models that several entities use, which must be built once and not per entity.
+
+    ``existing`` has one column, the names of the models that have been built already.
+    """
+    built = existing.toDF("model_name").withColumn("already_exists", F.lit(True))
     return (
         usage.groupBy("model_name")
         .agg(
             F.count("*").alias("entity_count"),
             F.count_if("writes").alias("writer_count"),
             F.min(F.when(F.col("writes"), F.col("entity"))).alias("first_writer"),
-            F.bool_or("already_exists").alias("already_exists"),
         )
         .where(F.col("entity_count") > 1)
+        .join(built, "model_name", "left")
+        .fillna({"already_exists": False})
     )
 
 
-def independent_groups(entities: DataFrame, usage: DataFrame) -> DataFrame:
-    """Group the entities that are tied together, directly or not, by models not yet built.
+def independent_groups(entities: DataFrame, usage: DataFrame, existing: DataFrame) -> DataFrame:
+    """Group the entities that are tied together, directly or not, by models not in ``existing``.
 
     The users of a model are each linked to the first of them, rather than all to all.
     """
-    unbuilt = pinned(usage.where(~F.col("already_exists")).select("model_name", "entity"))
+    unbuilt = pinned(usage.join(existing.toDF("model_name"), "model_name", "anti"))
     firsts = unbuilt.groupBy("model_name").agg(F.min("entity").alias("dst"))
     ties = unbuilt.join(as_lookup(firsts), "model_name").withColumnRenamed("entity", "src")
     groups = graph.connected_components(ties.where(F.col("src") != F.col("dst")))

@@ -65,9 +65,10 @@ class ModelTree:
             )
         )
         readers = nodes.select(F.explode("inputs").alias("node_name")).groupBy("node_name").count()
+        itself_and_inputs = F.array_append("inputs", F.col("node_name"))
         entities = (
             nodes.withColumn("entity", F.explode("entities"))
-            .select(F.explode(F.array_append("inputs", F.col("node_name"))).alias("node_name"), "entity")
+            .select(F.explode(itself_and_inputs).alias("node_name"), "entity")
             .groupBy("node_name")
             .agg(F.count_distinct("entity").alias("served"))
         )
@@ -133,9 +134,7 @@ class ModelTree:
         """
         sizes = row_counts.groupBy(F.col("bronze_table").alias("table_name")).max("row_count")
         models = (
-            self.models.select(
-                "node_name", "materialized_as", F.explode_outer(sources_of("body")).alias("table_name")
-            )
+            self.models.withColumn("table_name", F.explode_outer(sources_of("body")))
             .join(as_lookup(sizes.toDF("table_name", "rows")), "table_name", "left")
             .groupBy("node_name", "materialized_as")
             .agg(F.max("rows").alias("source_rows"))

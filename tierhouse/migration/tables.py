@@ -87,7 +87,7 @@ def missing_sources(references: DataFrame, declared: DataFrame, catalog: DataFra
     return (
         references.where(is_read)
         .join(as_lookup(known), "table_name", "left")
-        .select("entity", "table_name", "file_path", F.explode(names_where(problems)).alias("problem"))
+        .withColumn("problem", F.explode(names_where(problems)))
         .groupBy("entity", "table_name", "problem")
         .agg(F.count_distinct("file_path").alias("file_count"))
     )

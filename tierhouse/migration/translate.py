@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import dialect
-from tierhouse.functions.columns import evaluated_once, first_match, mapped, text_array
+from tierhouse.functions.columns import evaluated_once, first_match, text_array
 from tierhouse.functions.masking import hidden_pieces, masked, unmasked
 from tierhouse.functions.sql_text import COMMENTS, LITERAL, VARIABLE, WHOLE_LITERAL, variables_in
-from tierhouse.functions.text import any_of, find_all, replace_all
+from tierhouse.functions.text import any_of, find_all, replace_known
 from tierhouse.migration.calls import calls, labelled
 from tierhouse.migration.variables import substituted
 from tierhouse.sources.registry import Registry
@@ -29,7 +29,7 @@ def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
     is ``blocked`` while a variable is open, ``needs_review`` if there is an unknown function or
     one of the ``review_reasons``, and otherwise ``translated``.
     """
-    statements = pinned(steps.where(F.col("sql_text").isNotNull()).select(*_STEP, "entity", "sql_text"))
+    statements = pinned(steps.select(*_STEP, "entity", "sql_text").dropna(subset="sql_text"))
     bound = substituted(_with_parameters("sql_text", registry), registry)
     found = find_all("sql", any_of(*COMMENTS, LITERAL, VARIABLE))
     outside_comments = F.array_join(F.filter(found, lambda text: text.rlike(r"\A['$]")), " ")
@@ -64,11 +64,7 @@ def _with_parameters(sql: str, registry: Registry) -> Column:
     for variable in registry.of_kind(*RUN_TIME_KINDS):
         marker = ":" + variable.name.lower().replace(".", "_")
         markers[f"${{{variable.name}}}"] = markers[f"'${{{variable.name}}}'"] = marker
-    return replace_all(
-        sql,
-        any_of(*COMMENTS, WHOLE_LITERAL, VARIABLE),
-        lambda found: F.coalesce(mapped(found, markers), found),
-    )
+    return replace_known(sql, any_of(*COMMENTS, WHOLE_LITERAL, VARIABLE), markers)
 
 
 def _custom_functions(statements: DataFrame, registry: Registry) -> DataFrame:

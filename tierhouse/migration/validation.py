@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import text_array
+from tierhouse.functions.columns import mapped, text_array
 from tierhouse.functions.templates import refs_of, sources_of, typo_count, without_typos
 from tierhouse.functions.text import stripped
 from tierhouse.migration.repository import ModelTree
@@ -17,6 +17,8 @@ from tierhouse.sources.scratch import pinned
 
 MAX_FIX_ATTEMPTS = 2
 
+_SETTLED_BY_NODE = {"model": "invalid_ref", "source": "undeclared_source"}
+
 
 def find_problems(nodes: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Check each model against its own tree, and its sources against the catalog if given.
@@ -24,40 +26,39 @@ def find_problems(nodes: DataFrame, catalog: DataFrame | None = None) -> DataFra
     Problems are ``invalid_ref``, ``undeclared_source``, ``absent_table`` and ``empty_body``.
     Every use is first listed as the problem it might be; those that a node or table settles go.
     """
-
-    def suspect(problem: str, targets: Column) -> Column:
-        return F.transform(
-            targets, lambda name: F.struct(F.lit(problem).alias("problem"), name.alias("target_name"))
-        )
-
-    if_empty = F.when(stripped("body").isNull(), F.array("node_name")).otherwise(text_array())
-    suspects = [
-        suspect("invalid_ref", refs_of("body")),
-        suspect("undeclared_source", sources_of("body")),
-        suspect("empty_body", if_empty),
-    ]
+    if_empty = F.when(stripped("body").isNull(), F.array("node_name"))
+    suspects = {
+        "invalid_ref": refs_of("body"),
+        "undeclared_source": sources_of("body"),
+        "empty_body": if_empty,
+    }
     if catalog is not None:
-        suspects.append(suspect("absent_table", sources_of("body")))
-
-    node_type = F.col("node_type")
-    settles = F.when(node_type == "model", "invalid_ref").when(node_type == "source", "undeclared_source")
-    settled = nodes.select("tree", settles.alias("problem"), F.col("node_name").alias("target_name"))
+        suspects["absent_table"] = sources_of("body")
+    by_problem = F.map_from_arrays(text_array(suspects), F.array(*suspects.values()))
+    settled = nodes.select(
+        "tree",
+        mapped(F.col("node_type"), _SETTLED_BY_NODE).alias("problem"),
+        F.col("node_name").alias("target_name"),
+    )
     problems = (
-        nodes.where(node_type == "model")
-        .select("tree", F.col("node_name").alias("model"), F.inline(F.concat(*suspects)))
+        nodes.where(F.col("node_type") == "model")
+        .select("tree", "node_name", F.explode(by_problem).alias("problem", "targets"))
+        .withColumn("target_name", F.explode("targets"))
         .join(settled, settled.columns, "anti")
     )
     if catalog is not None:
-        landed = bronze_tables(catalog).toDF("target_name").withColumn("problem", F.lit("absent_table"))
-        problems = problems.join(as_lookup(landed), landed.columns, "anti")
-    return problems.select("tree", "model", "problem", "target_name")
+        landed = bronze_tables(catalog).select(F.lit("absent_table"), "table_name")
+        key = ["problem", "target_name"]
+        problems = problems.join(as_lookup(landed.toDF(*key)), key, "anti")
+    return problems.select("tree", F.col("node_name").alias("model"), "problem", "target_name")
 
 
 def tree_verdicts(nodes: DataFrame, problems: DataFrame) -> DataFrame:
     """Give each tree its number of problems, and ``passed`` if that is none."""
     rows = nodes.select("tree").unionByName(problems, allowMissingColumns=True)
-    verdict = F.when(F.count("problem") == 0, "passed").otherwise("failed")
-    return rows.groupBy("tree").agg(F.count("problem").alias("problem_count"), verdict.alias("verdict"))
+    count = F.count("problem")
+    verdict = F.when(count == 0, "passed").otherwise("failed")
+    return rows.groupBy("tree").agg(count.alias("problem_count"), verdict.alias("verdict"))
 
 
 @dataclass(frozen=True)

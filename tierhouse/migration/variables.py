@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import evaluated_once, mapped, text_array
 from tierhouse.functions.sql_text import VARIABLE, variables_in
-from tierhouse.functions.text import find_all, replace_all
+from tierhouse.functions.text import find_all, replace_known
 from tierhouse.operators.joins import as_lookup
 from tierhouse.sources.registry import Registry
 
@@ -88,9 +88,7 @@ def substituted(sql: Column | str, registry: Registry) -> Column:
     values = {f"${{{name}}}": value for name, value in registry.values.items()}
     dotted = {f"{variable}.": f"{value}." for variable, value in values.items()}
     bronze = {f"${{{name}}}.": f"BRONZE.{p}" for name, p in registry.source_prefixes.items()}
-    return replace_all(
-        sql, rf"{VARIABLE}\.?", lambda found: F.coalesce(mapped(found, values | dotted | bronze), found)
-    )
+    return replace_known(sql, rf"{VARIABLE}\.?", values | dotted | bronze)
 
 
 def substitute_in_steps(steps: DataFrame, registry: Registry) -> DataFrame:
@@ -113,8 +111,8 @@ def usage_features(files: DataFrame) -> DataFrame:
     def context(name: Column, index: Column) -> Column:
         before = F.right(F.col("pieces")[index], F.lit(CONTEXT_CHARACTERS))
         after = F.left(F.col("pieces")[index + 1], F.lit(CONTEXT_CHARACTERS))
-        features = F.concat(_nearest("-", F.reverse(_tokens(before))), _nearest("+", _tokens(after)))
-        return F.struct(name.alias("variable"), features.alias("features"))
+        sides = _nearest("-", F.reverse(_tokens(before))), _nearest("+", _tokens(after))
+        return F.struct(name.alias("variable"), F.concat(*sides).alias("features"))
 
     return (
         files.withColumn("pieces", evaluated_once(F.split("content", VARIABLE, -1)))

@@ -206,7 +206,8 @@ def verdict(report: DataFrame) -> DataFrame:
         for status in ("pass", "fail", "error", "untested")
     ]
     has_passed = F.col("fail_count") + F.col("error_count") == 0
-    return report.agg(*counts).withColumn("verdict", F.when(has_passed, "passed").otherwise("failed"))
+    outcome = F.when(has_passed, "passed").otherwise("failed")
+    return report.agg(*counts).withColumn("verdict", outcome)
 
 
 def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFrame:

@@ -120,4 +120,5 @@ def _evidence(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
 
 
 def _scaled(weights: Sequence[Column]) -> Column:
-    return F.array(*(F.round(weight * _SCALE).cast("bigint") for weight in weights)).alias("weights")
+    millionths = (F.round(weight * _SCALE).cast("bigint") for weight in weights)
+    return F.array(*millionths).alias("weights")

@@ -64,10 +64,10 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
         colours = as_lookup(_colours(remaining))
         members.append(colours.select("id", "colour.leader").dropna())
         unfinished = with_ends(remaining, colours.where(F.col("colour.leader").isNull()))
-        remaining = pinned(unfinished.where(F.col("at_src") == F.col("at_dst")).select("src", "dst"))
+        remaining = pinned(unfinished.where("at_src = at_dst").select("src", "dst"))
 
     leaders = as_lookup(graph.nodes.join(union_all(members), "id").select("node", "leader"))
-    inside = with_ends(graph.named_edges, leaders).where(F.col("at_src") == F.col("at_dst"))
+    inside = with_ends(graph.named_edges, leaders).where("at_src = at_dst")
     return _with_component(inside.selectExpr("src", "dst", "at_src AS leader").distinct(), "src")
 
 
@@ -89,7 +89,8 @@ def _colours(edges: DataFrame) -> DataFrame:
         F.when(above[first] == below[first], above[first].bitwiseXOR(salt))
         for first, salt in _ORDERS.items()
     )
-    colour = F.struct(above.alias("above"), below.alias("below"), F.coalesce(*leaders).alias("leader"))
+    leader = F.coalesce(*leaders).alias("leader")
+    colour = F.struct(above.alias("above"), below.alias("below"), leader)
     firsts = _first_ancestors(_both_ways(edges))
     return firsts.groupBy(_original(node).alias("id")).agg(colour.alias("colour"))
 

@@ -21,7 +21,8 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Gives each origin the nodes it reaches, with the fewest edges as ``distance``, 0 for a seed.
     """
     links = _links(edges).toDF("node", "dst")
-    frontier = pinned(seeds.select("origin", "node").distinct())
+    pair = ["origin", "node"]
+    frontier = pinned(seeds.select(*pair).distinct())
     reached, distance = [frontier.withColumn("distance", F.lit(0))], 0
     while not frontier.isEmpty():
         waves = []
@@ -30,8 +31,8 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             frontier = frontier.join(links, "node").select("origin", F.col("dst").alias("node"))
             frontier = frontier.distinct()
             waves.append(frontier.withColumn("distance", F.lit(distance)))
-        nearest = union_all(waves).groupBy("origin", "node").agg(F.min("distance").alias("distance"))
-        reached.append(pinned(nearest.join(union_all(reached), ["origin", "node"], "anti")))
+        nearest = union_all(waves).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        reached.append(pinned(nearest.join(union_all(reached), pair, "anti")))
         frontier = reached[-1].where(F.col("distance") == distance)
     return union_all(reached)
 

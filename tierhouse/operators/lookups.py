@@ -89,7 +89,8 @@ class CodeTables:
     def labels(self, language: int = LABEL_LANGUAGE) -> DataFrame:
         """Give each code one row with its ``label``; of repeated strings the smallest counts."""
         is_direct = F.col("language_id") == language
-        text = F.coalesce(F.min(F.when(is_direct, F.col("translated_text"))), F.min("translated_text"))
+        direct_text = F.min(F.when(is_direct, F.col("translated_text")))
+        text = F.coalesce(direct_text, F.min("translated_text"))
         texts = (
             self.strings.where(is_direct | (F.col("language_id") == self._parent_of(language)))
             .groupBy("text_id")

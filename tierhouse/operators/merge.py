@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.errors import AmbiguousMergeError
 from tierhouse.operators.deltas import Condition, delta
 from tierhouse.operators.joins import same_key, with_keys_in, without_keys_in
 from tierhouse.operators.versions import Versioning
@@ -27,7 +28,7 @@ def merge_delta(
 ) -> None:
     """Upsert each key's latest row among those that meet ``condition`` (all, the first time)."""
     changes = versioning.latest(delta(source, table.read_if_exists(), condition))
-    merge_into(table, changes, versioning.key)
+    _merge(table, changes, versioning.key, check_keys=False)
 
 
 def merge_newer(table: StoredTable, source: DataFrame, versioning: Versioning) -> None:
@@ -35,7 +36,7 @@ def merge_newer(table: StoredTable, source: DataFrame, versioning: Versioning) -
     changes, stored = versioning.latest(source), table.read_if_exists()
     if stored is not None:
         changes = versioning.newer_than(changes, stored)
-    merge_into(table, changes, versioning.key)
+    _merge(table, changes, versioning.key, check_keys=False)
 
 
 def merge_into(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> None:
@@ -43,23 +44,9 @@ def merge_into(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> No
 
     Of a partitioned table only the partitions that gain or lose a row are rewritten. That covers
     a row that moves: it leaves nothing behind, even if its old partition is then empty.
+    Several changes for one key are an error, since nothing says which of them should win.
     """
-    stored = table.read_if_exists()
-    if stored is None:
-        table.replace(changes)
-        return
-    changes = pinned(changes)
-    if table.partition_by is None:
-        if not changes.isEmpty():
-            table.replace(upsert(stored, changes, key))
-        return
-
-    partition = F.col(table.partition_by).cast("string")
-    replaced = with_keys_in(stored, changes, key).select(partition)
-    touched = [value for (value,) in replaced.union(changes.select(partition)).distinct().collect()]
-    if touched:
-        is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-        table.replace_partitions(upsert(stored.where(is_touched), changes, key), touched)
+    _merge(table, changes, key, check_keys=True)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,7 +54,9 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return without_keys_in(stored, changes, key).unionByName(changes)
 
 
-def upsert_with_actions(stored: DataFrame | None, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert_with_actions(
+    stored: DataFrame | None, changes: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Upsert, and say in ``action`` whether each row was inserted, updated or kept."""
     if stored is None:
         return changes.withColumn("action", F.lit("inserted"))
@@ -88,3 +77,24 @@ def add_to_totals(totals: DataFrame | None, changes: DataFrame, group: Sequence[
     return rows.groupBy(*group).agg(
         *(F.sum(column.name).cast(column.dataType).alias(column.name) for column in measures)
     )
+
+
+def _merge(table: StoredTable, changes: DataFrame, key: Sequence[str], check_keys: bool) -> None:
+    stored = table.read_if_exists()
+    if stored is None:
+        table.replace(changes)
+        return
+    changes = pinned(changes)
+    if check_keys and not changes.groupBy(*key).count().where("count > 1").isEmpty():
+        raise AmbiguousMergeError(f"several changes for {table.path} have the same {list(key)}")
+    if table.partition_by is None:
+        if not changes.isEmpty():
+            table.replace(upsert(stored, changes, key))
+        return
+
+    partition = F.col(table.partition_by).cast("string")
+    replaced = with_keys_in(stored, changes, key).select(partition)
+    touched = [value for (value,) in replaced.union(changes.select(partition)).distinct().collect()]
+    if touched:
+        is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
+        table.replace_partitions(upsert(stored.where(is_touched), changes, key), touched)

@@ -41,7 +41,8 @@ def exact_profile(rows: DataFrame) -> DataFrame:
             (rows[name] if kind == data_type else F.lit(None).cast(kind)).alias(slot)
             for kind, slot in slots.items()
         )
-        return F.struct(F.lit(ordinal).alias("ordinal"), rows[name].isNull().alias("is_null"), *values)
+        is_null = rows[name].isNull().alias("is_null")
+        return F.struct(F.lit(ordinal).alias("ordinal"), is_null, *values)
 
     columns = [(ordinal, *column) for ordinal, column in enumerate(rows.dtypes, start=1)]
     counts = (

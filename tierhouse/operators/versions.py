@@ -30,8 +30,7 @@ class Versioning:
             F.max(F.struct(*self.order_by, *others)).alias("_row"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
-        unpacked = [name if name in self.key else F.col("_row")[name].alias(name) for name in wanted]
-        return newest.select(*unpacked, *aggregates)
+        return newest.select("*", "_row.*").select(*wanted, *aggregates)
 
     def newer_than(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Keep the rows whose key is not stored, or is stored in an older version."""
@@ -51,14 +50,16 @@ class Versioning:
         """
 
         def signed(alias: str, sign: int) -> Column:
-            return F.struct(*(f"{alias}.{name}" for name in arrived.columns), F.lit(sign).alias("sign"))
+            values = (f"{alias}.{name}" for name in arrived.columns)
+            return F.struct(*values, F.lit(sign).alias("sign"))
 
         is_new_key = F.col("current._is_known").isNull()
         added, displaced = signed("arrived", 1), signed("current", -1)
+        entries = F.when(is_new_key, F.array(added)).otherwise(F.array(added, displaced))
         known = current.withColumn("_is_known", F.lit(True)).alias("current")
         return (
             arrived.alias("arrived")
             .join(known, same_key("arrived", "current", self.key), "left")
             .where(is_new_key | (self.version("arrived") > self.version("current")))
-            .select(F.inline(F.when(is_new_key, F.array(added)).otherwise(F.array(added, displaced))))
+            .select(F.inline(entries))
         )

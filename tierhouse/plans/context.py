@@ -32,4 +32,5 @@ class RunContext:
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         """Add ``run_id`` and ``loaded_at``, which tell which run wrote a row."""
-        return rows.withColumns({"run_id": F.lit(self.run_id), "loaded_at": moment(self.started_at)})
+        stamps = {"run_id": F.lit(self.run_id), "loaded_at": moment(self.started_at)}
+        return rows.withColumns(stamps)

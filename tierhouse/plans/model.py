@@ -33,6 +33,12 @@ class Model:
     unique_key: Sequence[str] = ()
     partition_by: str | None = None
 
+    def evaluate(
+        self, read: Callable[[str], DataFrame], run: RunContext, this: DataFrame | None = None
+    ) -> DataFrame:
+        """Give the model's rows over the inputs that ``read`` finds by name."""
+        return self.build({name: read(name) for name in self.inputs}, run, this)
+
     def materialization(
         self, row_counts: Mapping[str, int] | None = None, view_row_limit: int = VIEW_ROW_LIMIT
     ) -> str:
@@ -72,18 +78,16 @@ class Project:
         for one in models:
             if by_name.setdefault(one.name, one) is not one:
                 raise ConfigurationError(f"two models are named {one.name}")
+        inputs = {name: one.inputs for name, one in by_name.items()}
         try:
-            order = list(TopologicalSorter({n: m.inputs for n, m in by_name.items()}).static_order())
+            order = list(TopologicalSorter(inputs).static_order())
         except CycleError as error:
-            raise ConfigurationError(f"models form a cycle: {' -> '.join(error.args[1])}") from error
+            cycle = " -> ".join(error.args[1])
+            raise ConfigurationError(f"models form a cycle: {cycle}") from error
         self.models = [by_name[name] for name in order if name in by_name]
         self.sources = sorted(name for name in order if name not in by_name)
         self.checks = {one.name: (checks or {}).get(one.name, ()) for one in self.models}
 
-    def only(self, names: Collection[str]) -> Project:
-        """Keep the named models."""
-        return Project((one for one in self.models if one.name in names), self.checks)
-
     def tagged(self, tag: str) -> Project:
         """Keep the models of an entity and those that they need."""
         needed = {one.name for one in self.models if tag in one.tags}
@@ -92,7 +96,7 @@ class Project:
         for one in reversed(self.models):
             if one.name in needed:
                 needed.update(one.inputs)
-        return self.only(needed)
+        return Project((one for one in self.models if one.name in needed), self.checks)
 
     def downstream_of(self, sources: Collection[str]) -> dict[str, int]:
         """Give each model that needs one of ``sources`` its fewest links from them."""

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark import inheritable_thread_target
@@ -133,11 +134,7 @@ class Runner:
         log.info("publishing %s as %s", model.name, materialization)
         is_incremental = materialization == "incremental"
         this = self.warehouse.table(model.name).read_if_exists() if is_incremental else None
-
-        def definition() -> DataFrame:
-            inputs = {name: self._read(name) for name in model.inputs}
-            return model.build(inputs, self.context, this)
-
+        definition = partial(model.evaluate, self._read, self.context, this)
         published = self.warehouse.publish(
             model.name, definition, materialization, model.unique_key, model.partition_by
         )

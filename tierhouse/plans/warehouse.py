@@ -58,11 +58,9 @@ class Warehouse:
         """Return a model's table, in the layer that its name announces."""
         return StoredTable(self.spark, f"{self.folder(role_of(model).layer)}/{model}", partition_by)
 
-    def report(
-        self, name: str, file_format: str = "json", partition_by: str | None = None
-    ) -> StoredTable:
+    def report(self, name: str, file_format: str = "json") -> StoredTable:
         """Return a result that is kept for people and later stages rather than for queries."""
-        return StoredTable(self.spark, f"{self.folder('reports')}/{name}", partition_by, file_format)
+        return StoredTable(self.spark, f"{self.folder('reports')}/{name}", file_format=file_format)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a JSON report, and return them as stored."""

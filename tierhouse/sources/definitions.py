@@ -69,15 +69,16 @@ def read_definition_tree(spark: SparkSession, root: str) -> DataFrame:
     they are added from its listing, without a modification time.
     """
     system, location = files.locate(spark, root)
-    prefix = system.makeQualified(location).toString().rstrip("/") + "/"
+    folder = system.makeQualified(location)
+    prefix, depth = folder.toString().rstrip("/") + "/", folder.depth()
     found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
     filled = found.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
-    depth = system.makeQualified(location).depth()
-    names = [(unquote(urlparse(uri).path).split("/", depth + 1)[-1], "") for uri in found.inputFiles()]
+    paths = (unquote(urlparse(uri).path) for uri in found.inputFiles())
+    names = [(path.split("/", depth + 1)[-1], "") for path in paths]
     listed = spark.createDataFrame(names, "file_path string, content string")
     return (
         filled.unionByName(listed.join(filled, "file_path", "anti"), allowMissingColumns=True)

@@ -10,12 +10,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.errors import ConfigurationError
 from tierhouse.sources import files
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a one-machine session may go without."""
@@ -46,12 +49,27 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Let the intermediate results of a block end with it, so that a stream piles none up."""
+    with temporary_folder(spark, "intermediates") as folder:
+        token = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(token)
+
+
 def write_intermediate(rows: DataFrame, **options: str) -> str:
     """Write ``rows`` to a new folder that lasts as long as the application, and name it."""
-    folder = new_folder(rows.sparkSession, "intermediate")
+    if enclosing := _enclosing_folder.get():
+        folder = f"{enclosing}/{uuid.uuid4().hex}"
+    else:
+        folder = new_folder(rows.sparkSession, "intermediate")
     rows.write.options(**options).parquet(folder)
-    system, location = files.locate(rows.sparkSession, folder)
-    system.deleteOnExit(location)
+    if not enclosing:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.deleteOnExit(location)
     return folder
 
 

@@ -87,6 +87,10 @@ class StoredTable:
         replaced = {value or _NULL_PARTITION for value in values}
         return self._write(rows, lambda folder: unquote(folder.split("=")[-1]) not in replaced)
 
+    def compact(self) -> StoredTable:
+        """Rewrite a table that has taken many small appends as a single load."""
+        return self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """List the loads that the table no longer reads, for a retention job to expire."""
         live = {folder.split("/")[0] for folder in self.last_commit().folders}

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.sources.scratch import short_lived_intermediates
 from tierhouse.sources.stored import StoredTable
 
 
@@ -34,9 +35,14 @@ class Landing:
         rows = target.spark.readStream.load(
             self.folder, self.file_format, self.schema, maxBytesPerTrigger=self.max_batch_bytes
         )
+
+        def load_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_intermediates(target.spark):
+                load(batch, batch_id)
+
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(load)
+            rows.writeStream.foreachBatch(load_and_tidy)
             .option("checkpointLocation", f"{target.path}/_stream")
             .trigger(**trigger)
             .start()

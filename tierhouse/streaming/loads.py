@@ -71,10 +71,10 @@ def corrected_totals_stream(
     log = StoredTable(totals.spark, f"{totals.path}/_versions")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        arrived, logged = versioning.latest(batch, *versioning.order_by, *columns), log.read_if_exists()
+        arrived = versioning.latest(batch, *versioning.order_by, *columns)
         changes = arrived.withColumn("sign", F.lit(1))
-        if logged is not None:
-            counted = versioning.latest(with_keys_in(logged, batch, versioning.key))
+        if log.exists():
+            counted = versioning.latest(with_keys_in(log.read(), arrived, versioning.key))
             changes = versioning.changes(arrived, counted)
         changes = pinned(changes)
         totals.replace(update(totals.read_if_exists(), changes), batch_id)

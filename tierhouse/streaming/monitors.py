@@ -75,7 +75,8 @@ def retry_breaker(events: Landing, flags: StoredTable) -> StreamingQuery:
     def load(batch: DataFrame, batch_id: int) -> None:
         outcomes = batch.select("event_id", *ATTEMPT_KEY, "status", "logged_at")
         logged = log.append(outcomes, batch_id).read()
-        touched = with_keys_in(logged, as_lookup(batch.select(*ATTEMPT_KEY).distinct()), ATTEMPT_KEY)
-        merge_into(flags, exhausted_retries(touched), ATTEMPT_KEY)
+        touched = as_lookup(batch.select(*ATTEMPT_KEY).distinct())
+        attempts = with_keys_in(logged, touched, ATTEMPT_KEY)
+        merge_into(flags, exhausted_retries(attempts), ATTEMPT_KEY)
 
     return events.feed(flags, load)
