@@ -173,14 +173,17 @@ class BruteForce:
                 self.bronze.setdefault(column["table_name"], set()).add(column["column_name"])
 
     def migration_parse(self):
-        empty = [(f.file_path, f.entity, 0, *[None] * 5, not f.is_sound) for f in self.files if not f.steps]
-        return empty + [(f.file_path, f.entity, s.number, *s.values, False) for f, s in self.steps]
+        for file in self.files:
+            if not file.steps:
+                yield file.file_path, file.entity, 0, *[None] * 5, not file.is_sound
+            for step in file.steps:
+                yield file.file_path, file.entity, step.number, *step.values, False
 
     def etl_node_extract(self):
         for file, step in self.steps:
             if file.root.tag == "transformation":
                 fields = [value(field, "name") for field in step.element.findall("fields/field")]
-                hops = [hop for hop in file.root.findall("order/hop") if value(hop, "to") == step.name]
+                hops = [h for h in file.root.findall("order/hop") if value(h, "to") == step.name]
                 feeding = {value(hop, "from") for hop in hops if step.name} - {None}
                 names = [name for name in fields if name]
                 yield file.file_path, step.number, step.name, names, sorted(feeding)
@@ -281,7 +284,10 @@ class BruteForce:
                     pieces[i] = f"e{numbers.setdefault(pieces[i].upper(), len(numbers) + 1)}.label"
                     count += 1
                 rewritten += "".join(pieces)
-            joins = [f"LEFT JOIN enum_translations e{n} ON {c} = e{n}.enum_id" for c, n in numbers.items()]
+            joins = [
+                f"LEFT JOIN enum_translations e{n} ON {column} = e{n}.enum_id"
+                for column, n in numbers.items()
+            ]
             if count:
                 yield file.file_path, step.number, rewritten, joins, count
 
@@ -318,8 +324,11 @@ class BruteForce:
 
     def migration_execution_order(self):
         for entity, files in self._by_entity(self.sound).items():
-            pairs = product(files, files)
-            edges = [(a.file_path, b.file_path) for a, b in pairs if a.writes & (b.reads - b.writes)]
+            edges = [
+                (writer.file_path, reader.file_path)
+                for writer, reader in product(files, files)
+                if writer.writes & (reader.reads - reader.writes)
+            ]
             level = {file.file_path: 0 for file in files} | levels(edges)
             order = [] if None in level.values() else sorted(level, key=lambda p: (level[p], p))
             for path in level:

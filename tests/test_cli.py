@@ -23,3 +23,9 @@ def test_a_job_runs_and_saves_its_result(spark, small_dir, tmp_path, capsys):
 
 def test_a_missing_source_gives_a_failing_status(spark, small_dir):
     assert main(["warehouse_run_skip_missing", "--data-dir", small_dir, "--no-skip-missing"]) == 1
+
+
+def test_a_result_can_fail_the_command(spark, small_dir):
+    job = ["high_water_marks", "--data-dir", small_dir]
+    assert main(["--fail-if", "max_id > 0", *job]) == 1
+    assert main(["--fail-if", "max_id < 0", *job]) == 0

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.made_up import step, transformation
@@ -117,20 +118,30 @@ def test_an_undeclared_source_is_an_error(spark, small_dir, bronze):
         Extracts(spark, small_dir).read("invoices")
 
 
-@pytest.mark.parametrize("keys", [[None, -5, 0, 0, 0, 0, 2**62], [None, None], []])
-def test_a_database_copy_is_exact_for_any_number_of_slices(spark, tmp_path, keys):
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """An empty database inside this JVM; it needs no server."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "database.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize("keys", [[None, -5, 0, 0, 0, 0, 2**62], [None, None], []])
+def test_a_database_copy_is_exact_for_any_number_of_slices(spark, database_url, keys):
     texts = [None, "", " pad ", "señal\t", "x" * 40_000, "a", "a"]
-    rows = [
-        (key, text, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 2, 29))
-        for key, text in zip(keys, texts)
-    ]
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    spark.createDataFrame(
-        rows, "ID long, t string, at timestamp_ntz, d date"
-    ).write.jdbc(url, "people")
+    moment = datetime(2024, 3, 10, 2, 30, 0, 1)
+    rows = [(key, text, moment, date(2024, 2, 29)) for key, text in zip(keys, texts)]
+    people = spark.createDataFrame(rows, "ID long, t string, at timestamp_ntz, d date")
+    people.write.jdbc(database_url, "people")
     for slices in (1, 5):
-        assert_rows(Database(url).read_table(spark, "people", "ID", slices), rows)
+        assert_rows(Database(spark, database_url).read_table("people", "ID", slices, "ID"), rows)
+
+
+def test_database_slices_are_even_despite_a_hot_key_and_nulls(spark, database_url):
+    key = "CASE WHEN id < 1000 THEN 7 WHEN id < 2000 THEN id * id END AS K"
+    spark.range(3000).selectExpr("id AS N", key).write.jdbc(database_url, "skewed")
+    copy = Database(spark, database_url).read_table("skewed", "K", slices=10, split_by="N")
+    sizes = [size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == copy.distinct().count() == 3000 and max(sizes) < 450
 
 
 def test_row_count_files_are_optional_and_forgiving(spark, tmp_path):

@@ -45,6 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    parser.add_argument(
+        "--fail-if", metavar="CONDITION", help="exit with status 1 if any result row meets this SQL"
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
@@ -59,7 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
-    job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
+    general = ("job", "master", "show", "save", "fail_if")
+    job, master, show, save, fail_if = (options.pop(name) for name in general)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     spark = build_session(master)
@@ -72,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     result.show(show, truncate=60)
-    return 0
+    return 1 if fail_if and not result.where(fail_if).isEmpty() else 0
 
 
 def _add_option(

@@ -118,26 +118,39 @@ class CodeTables:
 
         ``repeated_count`` counts the codes that ``translations`` would give more than one row.
         """
-        languages = self.languages.agg(F.collect_list("language_id")).scalar()
-        wanted = self.codes.withColumn("language_ids", languages).select(
-            *self.codes.columns, F.explode("language_ids").alias("language_id")
-        )
-        ends_on = (
-            F.when(F.col("direct_text").isNotNull(), "direct")
-            .when(F.col("parent_text").isNotNull(), "parent")
-            .when(F.col("description").isNotNull(), "description")
-            .otherwise("unlabelled")
+        is_direct = F.col("direct_text").isNotNull()
+        is_inherited = ~is_direct & F.col("parent_text").isNotNull()
+        is_translated, is_described = is_direct | is_inherited, F.col("description").isNotNull()
+        # Every code starts out untranslated in every language, and its strings correct that.
+        untranslated = (
+            self.codes.groupBy("enum_group")
+            .agg(
+                F.count("*").alias("code_count"),
+                F.count_if(is_described).alias("description_count"),
+                F.count_if(~is_described).alias("unlabelled_count"),
+            )
+            .withColumn("language_ids", self.languages.agg(F.collect_list("language_id")).scalar())
+            .withColumn("language_id", F.explode("language_ids"))
         )
-        outcomes = ("direct", "parent", "description", "unlabelled")
-        return (
-            wanted.join(self._texts_by_language(), ["text_id", "language_id"], "left")
+        texts = self._texts_by_language().join(self.languages, "language_id", "semi")
+        corrections = (
+            self.codes.join(texts, "text_id")
             .groupBy("language_id", "enum_group")
             .agg(
-                F.count("*").alias("code_count"),
-                *(F.count_if(ends_on == name).alias(f"{name}_count") for name in outcomes),
+                F.count_if(is_direct).alias("direct_count"),
+                F.count_if(is_inherited).alias("parent_count"),
+                (-F.count_if(is_translated & is_described)).alias("description_count"),
+                (-F.count_if(is_translated & ~is_described)).alias("unlabelled_count"),
                 F.count_if("is_repeated").alias("repeated_count"),
             )
         )
+        counts = ("code", "direct", "parent", "description", "unlabelled", "repeated")
+        return (
+            untranslated.unionByName(corrections, allowMissingColumns=True)
+            .groupBy("language_id", "enum_group")
+            .agg(*(F.sum(f"{name}_count").alias(f"{name}_count") for name in counts))
+            .fillna(0)
+        )
 
     def _parent_of(self, language: int) -> Column:
         return in_language(self.languages, language).agg(F.max("parent_language_id")).scalar()

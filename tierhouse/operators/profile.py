@@ -34,20 +34,16 @@ def exact_profile(rows: DataFrame) -> DataFrame:
     Instead each cell becomes a narrow row, with one slot per data type, and equal cells are
     combined before the shuffle.
     """
-    slots = {kind: f"slot_{n}" for n, kind in enumerate(dict.fromkeys(t for _, t in rows.dtypes))}
-
-    def cell(ordinal: int, name: str, data_type: str) -> Column:
-        values = (
-            (rows[name] if kind == data_type else F.lit(None).cast(kind)).alias(slot)
-            for kind, slot in slots.items()
-        )
-        is_null = rows[name].isNull().alias("is_null")
-        return F.struct(F.lit(ordinal).alias("ordinal"), is_null, *values)
-
+    kinds = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
+    cell_columns = ["ordinal", "is_null", *(f"slot_{n}" for n in range(len(kinds)))]
     columns = [(ordinal, *column) for ordinal, column in enumerate(rows.dtypes, start=1)]
+    nothing, cells = F.lit(None), []
+    for ordinal, name, data_type in columns:
+        slots = (rows[name] if kind == data_type else nothing for kind in kinds)
+        cells += [F.lit(ordinal), rows[name].isNull(), *slots]
     counts = (
-        rows.select(F.inline(F.array(*(cell(*column) for column in columns))))
-        .groupBy("ordinal", "is_null", *slots.values())
+        rows.select(F.stack(F.lit(len(columns)), *cells).alias(*cell_columns))
+        .groupBy(*cell_columns)
         .count()
         .groupBy("ordinal")
         .agg(
