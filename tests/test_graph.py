@@ -77,6 +77,16 @@ def test_algorithm_matches_brute_force(comparisons, case):
     comparisons[case].result()
 
 
+@pytest.mark.parametrize("limit", [50, 500])
+def test_small_and_large_groups_are_levelled_alike(spark, limit):
+    rows = [(name, *edge) for name, edges in SHAPES.items() for edge in edges]
+    table = spark.createDataFrame(rows, "shape string, src long, dst long")
+    assert_rows(
+        graph.levels_by_group(table, "shape", limit),
+        [(name, *found) for name in SHAPES for found in brute_force.levels(SHAPES[name]).items()],
+    )
+
+
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(graph.ordering, "pinned", lambda rows: passes.append(rows) or pinned(rows))

@@ -57,14 +57,15 @@ def execution_order(files: DataFrame) -> DataFrame:
     files = pinned(
         files.select("file_path", "entity", _inputs().alias("inputs"), _outputs().alias("outputs"))
     )
-    reads = files.select(F.col("file_path").alias("dst"), "entity", F.explode("inputs"))
-    writes = files.select(F.col("file_path").alias("src"), "entity", F.explode("outputs"))
-    edges = pinned(reads.join(writes, ["entity", "col"]).select("src", "dst"))
-    levels = graph.levels(edges).toDF("file_path", "level")
+    shared = ["entity", "table_name"]
+    reads = files.select("file_path", "entity", F.explode("inputs")).toDF("dst", *shared)
+    writes = files.select("file_path", "entity", F.explode("outputs")).toDF("src", *shared)
+    edges = reads.join(writes, shared)
+    levels = graph.levels_by_group(edges, "entity").toDF("_entity", "file_path", "level")
     parents = edges.groupBy(F.col("dst").alias("file_path")).agg(
         F.sort_array(F.collect_set("src")).alias("parents")
     )
-    levelled = (
+    levelled = pinned(
         files.join(parents, "file_path", "left")
         .join(levels, "file_path", "left")
         .select(
@@ -74,7 +75,7 @@ def execution_order(files: DataFrame) -> DataFrame:
             F.when(F.col("parents").isNull(), 0).otherwise(F.col("level")).alias("run_level"),
         )
     )
-    ordered = numbered(pinned(levelled), "entity", ["run_level", "file_path"], "position")
+    ordered = numbered(levelled, "entity", ["run_level", "file_path"], "position")
     blocked = ordered.where(F.col("run_level").isNull()).groupBy("entity").count()
     run_order = F.when(F.col("count").isNull(), F.col("position").cast("int"))
     return ordered.join(as_lookup(blocked), "entity", "left").select(

@@ -109,8 +109,8 @@ class MigrationRun:
 
 
 def _levels_per_entity(files: DataFrame) -> DataFrame:
-    ends = (F.struct("entity", F.col(end).alias("table_name")).alias(end) for end in ("src", "dst"))
-    return graph.levels(table_links(files).select(*ends)).select("node.*", "level")
+    levels = graph.levels_by_group(table_links(files), "entity")
+    return levels.withColumnRenamed("node", "table_name")
 
 
 def _verdicts(files: DataFrame, levels: DataFrame, catalog: DataFrame) -> DataFrame:

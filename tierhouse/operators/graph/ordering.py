@@ -8,12 +8,17 @@ chain of a thousand tables takes a dozen passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import let
 from tierhouse.operators.graph.edges import NumberedGraph
-from tierhouse.operators.joins import union_all
+from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.sources.scratch import pinned
 
+# A group with at most this many edges is levelled within a single row.
+SMALL_GROUP_EDGES = 500
+
 # One row per node, and one per distinct wait. A wait for nothing gives the node a floor.
 _STATE = """
     SELECT node, upstream, grouping(upstream) = 1 AS is_node,
@@ -58,6 +63,27 @@ def levels(edges: DataFrame) -> DataFrame:
     return graph.nodes.join(known, "id", "left").select("node", "level")
 
 
+def levels_by_group(edges: DataFrame, group: str, limit: int = SMALL_GROUP_EDGES) -> DataFrame:
+    """Give ``group``, ``node`` and ``level``, where each group's edges are a graph of their own.
+
+    Most such graphs are tiny, and take one shuffle instead of a loop. The groups are counted
+    first, and those with more than ``limit`` edges go through ``levels``.
+    """
+    edges = pinned(edges.select(group, "src", "dst"))
+    large = as_lookup(edges.groupBy(group).count().where(F.col("count") > limit))
+    found = (
+        edges.join(large, group, "anti")
+        .groupBy(group)
+        .agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
+        .select(group, F.inline(_peeled(F.col("edges"))))
+    )
+    if large.isEmpty():
+        return found
+    ends = (F.struct(group, F.col(end).alias("node")).alias(end) for end in ("src", "dst"))
+    rest = levels(edges.join(large, group, "semi").select(*ends))
+    return found.unionByName(rest.select("node.*", "level"))
+
+
 def settle(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the ``id`` and ``level`` of the nodes that have one, and the ``id`` of the others."""
     state = pinned(edges.sparkSession.sql(_FIRST_WAITS + _STATE, edges=edges))
@@ -68,3 +94,31 @@ def settle(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
             known = union_all(settled).groupBy("node").max("floor").toDF("id", "level")
             return known, state.where("is_node").select("node").toDF("id")
         state = pinned(edges.sparkSession.sql(_NEXT_WAITS + _STATE, state=state))
+
+
+def _peeled(edges: Column) -> Column:
+    """List the nodes of an array of edges with their levels, by taking off the roots in turn."""
+
+    def at_level(nodes: Column, level: Column) -> Column:
+        return F.transform(nodes, lambda node: F.struct(node.alias("node"), level.alias("level")))
+
+    def starting_at(nodes: Column, edges: Column) -> Column:
+        return F.filter(edges, lambda edge: F.array_contains(nodes, edge["src"]))
+
+    def progress(nodes: Column, edges: Column, found: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), edges.alias("edges"), found.alias("found"))
+
+    def peel(left: Column, level: Column) -> Column:
+        waiting = F.array_distinct(left["edges"]["dst"])
+        roots = F.array_except(left["nodes"], waiting)
+        onward = let(waiting, lambda nodes: starting_at(nodes, left["edges"]))
+        found = F.concat(left["found"], at_level(roots, level))
+        return F.when(F.size(roots) > 0, progress(waiting, onward, found)).otherwise(left)
+
+    nodes, no_level = F.array_union(edges["src"], edges["dst"]), F.lit(None).cast("int")
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(edges)),
+        progress(nodes, edges, at_level(F.slice(nodes, 1, 0), no_level)),
+        peel,
+        lambda left: F.concat(left["found"], at_level(left["nodes"], no_level)),
+    )
