@@ -95,6 +95,19 @@ def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path):
     assert (warehouse.ref("d_view").count(), warehouse.ref("d_table").count()) == (5, 2)
 
 
+def test_other_sessions_read_registered_tables_through_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "shared")
+    rows = spark.createDataFrame([(1, "007"), (2, None)], "id long, part string")
+    warehouse.table("f_a", "part").append(rows).append(rows)
+    warehouse.table("mas_a", "part").replace(rows.limit(0))
+    warehouse.table("mas_b").replace(rows).replace(rows)
+    assert builds.register_tables(spark, str(tmp_path), "shared").count() == 3
+    other = spark.newSession()
+    assert_rows(other.table("shared_gold.f_a"), rows.union(rows))
+    assert_rows(other.table("shared_silver.mas_a"), [])
+    assert_rows(other.table("shared_silver.mas_b"), rows)
+
+
 def test_a_paused_run_continues_without_rebuilding_finished_tables(new_runner, built):
     assert list(new_runner().run(stop_after="mas_a").published) == ["stg_a", "mas_a"]
     second = new_runner()

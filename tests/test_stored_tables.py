@@ -88,9 +88,11 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path, rows, monkey
 
 def test_replaced_loads_are_listed_and_left_in_place(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path)).replace(rows).append(rows)
+    with stop_before_commit(), pytest.raises(Stopped):
+        table.append(rows)
     assert table.superseded_folders() == []
     superseded = table.replace(rows).superseded_folders()
-    assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
+    assert len(superseded) == 3 and all(Path(folder).exists() for folder in superseded)
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import text_array
 from tierhouse.functions.naming import VIEW_ROW_LIMIT, role_of
 from tierhouse.lease.audit_trail import AUDIT_TRAIL
 from tierhouse.lease.custom_functions import deploy_functions
@@ -190,6 +191,14 @@ def run_sql_project(
     return runner.test(runner.run(skip_missing))
 
 
+def register_tables(
+    spark: SparkSession, output_dir: str, environment: str = "dev", gold_schema: str = "gold"
+) -> DataFrame:
+    """Make a warehouse's stored tables, as they are now, readable through the Spark catalog."""
+    names = Warehouse(spark, output_dir, environment, {"gold": gold_schema}).register_in_catalog()
+    return spark.range(1).select(F.explode(text_array(names)).alias("view"))
+
+
 def materialize_auto(
     spark: SparkSession,
     data_dir: str,

@@ -37,10 +37,12 @@ def entity_status(events: DataFrame, files: DataFrame) -> DataFrame:
         .select("entity", "run.run_id", "run.done", "run.last.*")
     )
     is_changed = F.coalesce(F.col("modified_at") > F.col("logged_at"), F.lit(True))
+    # Spark splits a join's hot key only if the next aggregate does not reuse its partitioning.
     changes = (
         files.join(last_runs, "entity", "left")
-        .groupBy("entity")
+        .groupBy(F.struct("entity").alias("key"))
         .agg(F.count_if(is_changed).alias("changed_files"))
+        .select("key.entity", "changed_files")
     )
     states = [
         (F.col("status").isNull(), "not_started"),

@@ -57,30 +57,20 @@ def execution_order(files: DataFrame) -> DataFrame:
     files = pinned(
         files.select("file_path", "entity", _inputs().alias("inputs"), _outputs().alias("outputs"))
     )
-    shared = ["entity", "table_name"]
-    reads = files.select("file_path", "entity", F.explode("inputs")).toDF("dst", *shared)
-    writes = files.select("file_path", "entity", F.explode("outputs")).toDF("src", *shared)
-    edges = reads.join(writes, shared)
-    levels = graph.levels_by_group(edges, "entity").toDF("_entity", "file_path", "level")
-    parents = edges.groupBy(F.col("dst").alias("file_path")).agg(
-        F.sort_array(F.collect_set("src")).alias("parents")
-    )
-    levelled = pinned(
-        files.join(parents, "file_path", "left")
-        .join(levels, "file_path", "left")
+    levels = pinned(_run_levels(files))
+    blocked = as_lookup(levels.where(F.col("run_level").isNull()).groupBy("entity").count())
+    return (
+        numbered(levels, "entity", ["run_level", "file_path"], "position")
+        .join(blocked, "entity", "left")
+        .join(_dependencies(files), "file_path", "left")
         .select(
             "file_path",
             "entity",
-            F.coalesce("parents", text_array()).alias("depends_on"),
-            F.when(F.col("parents").isNull(), 0).otherwise(F.col("level")).alias("run_level"),
+            F.coalesce("depends_on", text_array()).alias("depends_on"),
+            "run_level",
+            F.when(F.col("count").isNull(), F.col("position").cast("int")).alias("run_order"),
         )
     )
-    ordered = numbered(levelled, "entity", ["run_level", "file_path"], "position")
-    blocked = ordered.where(F.col("run_level").isNull()).groupBy("entity").count()
-    run_order = F.when(F.col("count").isNull(), F.col("position").cast("int"))
-    return ordered.join(as_lookup(blocked), "entity", "left").select(
-        *levelled.columns, run_order.alias("run_order")
-    )
 
 
 def model_usage(references: DataFrame) -> DataFrame:
@@ -127,6 +117,41 @@ def independent_groups(entities: DataFrame, usage: DataFrame, existing: DataFram
     )
 
 
+def _run_levels(files: DataFrame) -> DataFrame:
+    """Level the files through the tables between them, so no writer is paired with a reader.
+
+    All files follow a common start node, which puts them on the odd levels of that graph.
+    """
+    file = F.concat(F.lit("file "), "file_path")
+
+    def link(src: Column, dst: Column) -> Column:
+        return F.struct(src.alias("src"), dst.alias("dst"))
+
+    links = F.concat(
+        F.array(link(F.lit("start"), file)),
+        F.transform("inputs", lambda name: link(F.concat(F.lit("table "), name), file)),
+        F.transform("outputs", lambda name: link(file, F.concat(F.lit("table "), name))),
+    )
+    levels = graph.levels_by_group(files.select("entity", F.inline(links)), "entity")
+    return levels.where(F.col("node").startswith("file ")).select(
+        F.regexp_replace("node", r"\Afile ", "").alias("file_path"),
+        "entity",
+        F.floor(F.col("level") / 2).cast("int").alias("run_level"),
+    )
+
+
+def _dependencies(files: DataFrame) -> DataFrame:
+    """List for each file the files of its entity that write what it reads."""
+    table = ["entity", "table_name"]
+    writers = files.select("entity", F.explode("outputs"), "file_path").toDF(*table, "writer")
+    return (
+        files.withColumn("table_name", F.explode("inputs"))
+        .join(as_lookup(writers), table)
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_set("writer")).alias("depends_on"))
+    )
+
+
 def _outputs() -> Column:
     return table_names("tables", access="write")
 

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.errors import ConfigurationError
 from tierhouse.functions.naming import role_of
 from tierhouse.operators.merge import merge_into
+from tierhouse.sources import files
+from tierhouse.sources.catalog import register_view
 from tierhouse.sources.scratch import new_folder
 from tierhouse.sources.stored import StoredTable
 
+LAYERS = ("bronze", "silver", "gold")
+
 # Gives a model's rows as of the moment it is called.
 Definition = Callable[[], DataFrame]
 
@@ -111,6 +115,21 @@ class Warehouse:
         self._sql_names.add(self.sql_name(model))
         return rows
 
+    def register_in_catalog(self) -> list[str]:
+        """Give every stored table a view ``<schema>.<table>`` in the catalog, and list them.
+
+        Other sessions and SQL tools can then query the tables as they are now. Each view switches
+        in one step, so registering after a run shows readers nothing that is half built.
+        """
+        names = []
+        for layer in LAYERS:
+            for name in files.list_names(self.spark, self.folder(layer)):
+                table = StoredTable(self.spark, f"{self.folder(layer)}/{name}")
+                if table.exists():
+                    register_view(table, self.schema(layer), name)
+                    names.append(f"{self.schema(layer)}.{name}")
+        return names
+
     def withdraw(self) -> None:
         """Take this warehouse's names out of the session. Stored tables stay."""
         while self._sql_names:

@@ -68,9 +68,8 @@ def read_definition_tree(spark: SparkSession, root: str) -> DataFrame:
     empty files but gives no row for them. They are broken definitions that must be reported, so
     they are added from its listing, without a modification time.
     """
-    system, location = files.locate(spark, root)
-    folder = system.makeQualified(location)
-    prefix, depth = folder.toString().rstrip("/") + "/", folder.depth()
+    prefix = files.qualified(spark, root).rstrip("/") + "/"
+    depth = urlparse(prefix).path.count("/")
     found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
     filled = found.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
@@ -78,7 +77,7 @@ def read_definition_tree(spark: SparkSession, root: str) -> DataFrame:
         F.col("content").cast("string").alias("content"),
     )
     paths = (unquote(urlparse(uri).path) for uri in found.inputFiles())
-    names = [(path.split("/", depth + 1)[-1], "") for path in paths]
+    names = [(path.split("/", depth)[-1], "") for path in paths]
     listed = spark.createDataFrame(names, "file_path string, content string")
     return (
         filled.unionByName(listed.join(filled, "file_path", "anti"), allowMissingColumns=True)

@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Make a path absolute, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder is there."""
     system, location = locate(spark, path)

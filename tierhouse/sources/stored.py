@@ -84,8 +84,8 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str | None]) -> StoredTable:
         """Put ``rows`` in place of the partitions with these values, given as text."""
-        replaced = {value or _NULL_PARTITION for value in values}
-        return self._write(rows, lambda folder: unquote(folder.split("=")[-1]) not in replaced)
+        replaced = {value or None for value in values}
+        return self._write(rows, lambda folder: partition_of(folder)[1] not in replaced)
 
     def compact(self) -> StoredTable:
         """Rewrite a table that has taken many small appends as a single load."""
@@ -93,9 +93,11 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """List the loads that the table no longer reads, for a retention job to expire."""
-        live = {folder.split("/")[0] for folder in self.last_commit().folders}
-        loads = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{load}" for load in loads if load not in live]
+        last = self.last_commit()
+        live = {folder.split("/")[0] for folder in last.folders}
+        loads = set(files.list_names(self.spark, self.path)) - live
+        being_written = _load_prefix(last.number + 1)
+        return [f"{self.path}/{load}" for load in sorted(loads) if load < being_written]
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -108,6 +110,7 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, keep: Callable[[str], bool] | None, batch_id: int | None = None
     ) -> StoredTable:
+        """Commit ``rows`` together with the current folders that ``keep`` accepts."""
         last = self.last_commit()
         if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
             return self
@@ -131,7 +134,7 @@ class StoredTable:
         return self
 
     def _write_load(self, rows: DataFrame, number: int) -> list[str]:
-        load = f"stored_load={number:06d}_{uuid.uuid4().hex[:8]}"
+        load = _load_prefix(number) + uuid.uuid4().hex[:8]
         columns = [self.partition_by] if self.partition_by else []
         if columns:
             # Gathers a small partition into one file and spreads a hot one over many tasks.
@@ -148,6 +151,16 @@ class StoredTable:
             raise ConfigurationError(
                 f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}"
             )
-        stored_by = last.folders[0].partition("/")[2].partition("=")[0] or None
+        stored_by, _ = partition_of(last.folders[0])
         if stored_by != self.partition_by:
             raise ConfigurationError(f"{self.path} is partitioned by {stored_by}")
+
+
+def partition_of(folder: str) -> tuple[str | None, str | None]:
+    """Give the partition column of one of a commit's folders, if any, and its value as text."""
+    column, _, value = folder.partition("/")[2].partition("=")
+    return column or None, None if value in ("", _NULL_PARTITION) else unquote(value)
+
+
+def _load_prefix(number: int) -> str:
+    return f"stored_load={number:010d}_"
