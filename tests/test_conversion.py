@@ -13,7 +13,6 @@ from tierhouse.errors import ConfigurationError
 from tierhouse.jobs import conversion
 from tierhouse.jobs.builds import run_sql_project
 from tierhouse.lease.custom_functions import PRESERVED_FUNCTIONS
-from tierhouse.plans.bronze import LandedTables
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.sql_model import sql_model
 from tierhouse.plans.warehouse import Warehouse
@@ -190,7 +189,7 @@ def test_generated_models_load_in_full_and_then_incrementally(spark, tmp_path, g
     first = [(1, 5, None, old, 10), (2, 0, 3, new, 10), (3, 5, 9, new, 4)]
     second = [(4, 5, 1, old, 10), (5, 5, 2, new, 10)]
     for run_id, rows in {"first": first, "second": second}.items():
-        LandedTables(warehouse).table("SRC_A_SALES").append(spark.createDataFrame(rows, schema))
+        warehouse.bronze_table("SRC_A_SALES").append(spark.createDataFrame(rows, schema))
         variables = [f"run_id={run_id}", f"load_from_date={new}"]
         report = run_sql_project(spark, models_dir, warehouse.root, "sales", variables=variables)
     assert_rows(

@@ -63,8 +63,11 @@ def test_materialization_follows_override_role_and_size(name, rows, override, ex
 
 
 def test_a_project_refuses_cycles_twins_and_unknown_tags():
+    circle = [copy_of("stg_a", "mas_a"), copy_of("mas_a", "stg_a", tags=["a"])]
+    project = Project([*circle, copy_of("stg_b", "t", tags=["b"])])
+    assert [model.name for model in project.tagged("b").models] == ["stg_b"]
     with pytest.raises(ConfigurationError, match="cycle"):
-        Project([copy_of("stg_a", "mas_a"), copy_of("mas_a", "stg_a")])
+        list(project.tagged("a").models)
     with pytest.raises(ConfigurationError, match="two models"):
         Project([copy_of("stg_a", "t"), copy_of("stg_a", "u")])
     with pytest.raises(ConfigurationError, match="tag"):
@@ -193,6 +196,30 @@ def test_a_branch_leaves_nothing_behind(spark, small_dir, value, tested, error):
     assert not spark.catalog.tableExists("ci_migrate_a_gold_d_a")
 
 
+def test_a_folder_of_sql_models_reads_bronze_and_earlier_models(spark, small_dir, tmp_path):
+    root, folder = str(tmp_path / "warehouse"), tmp_path / "models"
+    folder.mkdir()
+    (folder / "d_status.sql").write_text(
+        "SELECT DISTINCT status_id, enum_label(status_id, 4) AS label "
+        "FROM {{ source('bronze', 'SRC_A_CONTRACT_EXTRACTS') }} "
+        "JOIN {{ ref('mas_kept') }} ON status_id = id"
+    )
+    (folder / "tests.yml").write_text(
+        "models: [{name: d_status, columns: [{name: label, tests: [not_null]},"
+        " {name: status_id, tests: [{accepted_values: {values: [100]}}]}]}]"
+    )
+    with pytest.raises(MissingTableError):
+        builds.run_sql_project(spark, str(folder), root, skip_missing=True)
+    ingest.bronze_ingest_parquet(spark, small_dir, root)
+    Warehouse(spark, root).table("mas_kept").replace(spark.range(100, 102))
+    assert_rows(
+        builds.run_sql_project(spark, str(folder), root).select(
+            "test_type", "row_count", "failures"
+        ),
+        [("not_null", 2, 0), ("accepted_values", 2, 1)],
+    )
+
+
 def test_only_migration_branches_are_validated(spark, small_dir):
     with pytest.raises(ConfigurationError):
         builds.ci_validation_run(spark, small_dir, "main")

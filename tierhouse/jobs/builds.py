@@ -21,11 +21,10 @@ from tierhouse.operators.deltas import processed_by
 from tierhouse.operators.diff import keyed_diff
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.plans.branch import validate_branch
-from tierhouse.plans.bronze import LandedTables
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.model import Model, Project
 from tierhouse.plans.runner import Runner
-from tierhouse.plans.sql_project import load_project
+from tierhouse.plans.sql_project import StoredInputs, load_project
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 
@@ -183,11 +182,11 @@ def run_sql_project(
     project, warehouse = load_project(models_dir), Warehouse(spark, output_dir, environment)
     runner = Runner(
         project.tagged(tag) if tag else project,
-        LandedTables(warehouse),
+        StoredInputs(warehouse),
         warehouse,
         RunContext(variables=dict(variable.split("=", 1) for variable in variables)),
     )
-    deploy_functions(runner.sources)
+    deploy_functions(warehouse)
     return runner.test(runner.run(skip_missing))
 
 

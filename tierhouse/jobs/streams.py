@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.lease.rules import CONTRACTS, START_QUARTER, by_start_quarter, code_tables
-from tierhouse.plans.bronze import LandedTables
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import SCHEMAS, Extracts
 from tierhouse.streaming import loads, monitors
@@ -18,7 +17,7 @@ from tierhouse.streaming.landing import Landing
 
 def append_landed_postings(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Append each landed file of postings to bronze, exactly once."""
-    table = LandedTables(Warehouse(spark, output_dir)).table("SRC_A_POSTING_EXTRACTS")
+    table = Warehouse(spark, output_dir).bronze_table("SRC_A_POSTING_EXTRACTS")
     loads.append_stream(_postings(landing_dir), table).awaitTermination()
     return table.read()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tierhouse.lease.rules import CODE_TABLES, SOURCE_SYSTEMS
 from tierhouse.operators.lookups import CodeTables
 from tierhouse.operators.sql_functions import SqlFunction
-from tierhouse.plans.bronze import LandedTables
+from tierhouse.plans.warehouse import Warehouse
 
 PRESERVED_FUNCTIONS = (
     SqlFunction(
@@ -23,10 +23,11 @@ PRESERVED_FUNCTIONS = (
 )
 
 
-def deploy_functions(bronze: LandedTables) -> None:
+def deploy_functions(warehouse: Warehouse) -> None:
     """Deploy the preserved functions, and the code lookup if its tables have been landed."""
     for function in PRESERVED_FUNCTIONS:
-        function.deploy(bronze.warehouse.spark)
+        function.deploy(warehouse.spark)
     names = [f"{SOURCE_SYSTEMS[table]}_{table.upper()}" for table in CODE_TABLES]
-    if all(map(bronze.exists, names)):
-        CodeTables(*map(bronze.read, names)).deploy_label_function()
+    tables = [warehouse.bronze_table(name) for name in names]
+    if all(table.exists() for table in tables):
+        CodeTables(*(table.read() for table in tables)).deploy_label_function()

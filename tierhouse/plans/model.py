@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -71,32 +72,39 @@ def model(**settings: object) -> Callable[[Callable[..., DataFrame]], Model]:
 
 
 class Project:
-    """Models in dependency order, with their data tests. An input that is no model is a source."""
+    """Models with their data tests. An input that is none of the models is a source."""
 
     def __init__(self, models: Iterable[Model], checks: Suite | None = None) -> None:
-        by_name: dict[str, Model] = {}
+        self._by_name: dict[str, Model] = {}
         for one in models:
-            if by_name.setdefault(one.name, one) is not one:
+            if self._by_name.setdefault(one.name, one) is not one:
                 raise ConfigurationError(f"two models are named {one.name}")
-        inputs = {name: one.inputs for name, one in by_name.items()}
+        inputs = {name for one in self._by_name.values() for name in one.inputs}
+        self.sources = sorted(inputs - self._by_name.keys())
+        self.checks = {name: (checks or {}).get(name, ()) for name in self._by_name}
+
+    @cached_property
+    def models(self) -> list[Model]:
+        """The models, each after those that it reads."""
+        graph = TopologicalSorter({name: one.inputs for name, one in self._by_name.items()})
         try:
-            order = list(TopologicalSorter(inputs).static_order())
+            return [self._by_name[name] for name in graph.static_order() if name in self._by_name]
         except CycleError as error:
             cycle = " -> ".join(error.args[1])
             raise ConfigurationError(f"models form a cycle: {cycle}") from error
-        self.models = [by_name[name] for name in order if name in by_name]
-        self.sources = sorted(name for name in order if name not in by_name)
-        self.checks = {one.name: (checks or {}).get(one.name, ()) for one in self.models}
 
     def tagged(self, tag: str) -> Project:
-        """Keep the models of an entity and those that they need."""
-        needed = {one.name for one in self.models if tag in one.tags}
-        if not needed:
+        """Keep the models of an entity and those that they need. Faults elsewhere don't matter."""
+        pending = [name for name, one in self._by_name.items() if tag in one.tags]
+        if not pending:
             raise ConfigurationError(f"no model has the tag {tag}")
-        for one in reversed(self.models):
-            if one.name in needed:
-                needed.update(one.inputs)
-        return Project((one for one in self.models if one.name in needed), self.checks)
+        needed: dict[str, Model] = {}
+        while pending:
+            name = pending.pop()
+            if name in self._by_name and name not in needed:
+                needed[name] = self._by_name[name]
+                pending += needed[name].inputs
+        return Project(needed.values(), self.checks)
 
     def downstream_of(self, sources: Collection[str]) -> dict[str, int]:
         """Give each model that needs one of ``sources`` its fewest links from them."""

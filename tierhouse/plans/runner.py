@@ -84,6 +84,8 @@ class Runner:
         """
         skipped = self.project.downstream_of(self._missing_sources(tolerate=skip_missing))
         models = [model for model in self.project.models if model.name not in skipped]
+        if not models:
+            raise MissingTableError("every model needs a source that has not been landed")
         if stop_after is not None:
             names = [model.name for model in models]
             if stop_after not in names:

@@ -4,11 +4,36 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from tierhouse.functions.naming import ROLES
 from tierhouse.operators.checks import suite_from_config
 from tierhouse.plans.model import Project
 from tierhouse.plans.sql_model import sql_model
+from tierhouse.plans.warehouse import Warehouse
+from tierhouse.sources.stored import StoredTable
+
+
+@dataclass(frozen=True)
+class StoredInputs:
+    """What SQL models may read from outside their folder: bronze, and models built earlier."""
+
+    warehouse: Warehouse
+
+    def exists(self, name: str) -> bool:
+        """Say whether the table has been stored."""
+        return self._table(name).exists()
+
+    def read(self, name: str) -> DataFrame:
+        """Read the table."""
+        return self._table(name).read()
+
+    def _table(self, name: str) -> StoredTable:
+        is_model = name.startswith(tuple(role.model_prefix for role in ROLES))
+        return self.warehouse.table(name) if is_model else self.warehouse.bronze_table(name)
 
 
 def load_project(folder: str) -> Project:

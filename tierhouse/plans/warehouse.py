@@ -62,6 +62,10 @@ class Warehouse:
         """Return a model's table, in the layer that its name announces."""
         return StoredTable(self.spark, f"{self.folder(role_of(model).layer)}/{model}", partition_by)
 
+    def bronze_table(self, name: str) -> StoredTable:
+        """Return a source's table by its physical name, prefix included."""
+        return StoredTable(self.spark, f"{self.folder('bronze')}/{name}")
+
     def report(self, name: str, file_format: str = "json") -> StoredTable:
         """Return a result that is kept for people and later stages rather than for queries."""
         return StoredTable(self.spark, f"{self.folder('reports')}/{name}", file_format=file_format)
