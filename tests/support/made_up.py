@@ -154,6 +154,9 @@ def awkward_estate(seed: int = 7) -> dict[str, list]:
                 table=chance.choice(["stg_a", "d_c", f"mas_{number}"]), schema="${NOBODY}"
             )
             contents[f"{name}.ktr"] = transformation(*map(step, statements), output)
+    # A long file whose last words matter.
+    long_sql = "SELECT f('it''s') /* c */ FROM stg_a JOIN x ON 1 > 0\n" * 3_000
+    contents["long/f_long.kjb"] = job(long_sql + "INTO ${SILVER_SCHEMA}.last last_call(${LAST})")
     contents |= dict.fromkeys(
         ["gone/adq_old.ktr", "e1/adq_old.ktr", "e1/d_x.ktr.bak"], job("a b c")
     )

@@ -86,11 +86,15 @@ def tables_in(code: Column | str, table_prefixes: Sequence[str]) -> Column:
             last_word(mention).alias("name"),
         )
 
-    return F.filter(
-        F.transform(find_all(code, f"(?i)(?=[$DFIJTU])(?:{qualified}|{bare})"), describe),
-        lambda table: table["variable"].isNotNull()
-        | ~F.array_contains(subquery_names(code), table["name"]),
-    )
+    def without_subqueries(tables: Column) -> Column:
+        def keep_others(own: Column) -> Column:
+            return F.filter(tables, lambda t: ~_is_bare(t) | ~F.array_contains(own, t["name"]))
+
+        return let(F.when(F.exists(tables, _is_bare), subquery_names(code)), keep_others)
+
+    # The look-ahead rules out most positions before the slower alternatives are tried.
+    mentions = find_all(code, f"(?i)(?=[$DFIJTU])(?:{qualified}|{bare})")
+    return let(F.transform(mentions, describe), without_subqueries)
 
 
 def calls_in(code: Column | str, table_prefixes: Sequence[str]) -> Column:
@@ -139,3 +143,7 @@ def qualified_columns_in(code: Column | str) -> Column:
 
     matches = find_all(code, r'(?<!\w)(?=(\w++\.(?:\w++|"\w++")))\w++', 1)
     return F.transform(F.array_distinct(matches), describe)
+
+
+def _is_bare(table: Column) -> Column:
+    return table["variable"].isNull()

@@ -9,7 +9,8 @@ from tierhouse.functions.columns import mapped
 from tierhouse.functions.sql_text import COMMENTS, LITERAL
 from tierhouse.functions.text import find_all, replace_all
 
-TEMPLATE_COMMENT = r"(?s)\{#.*?#\}"
+# An opening that is never closed is no comment; the group holds the text after it.
+TEMPLATE_COMMENT = r"(?s)\{#(?:.*?#\}|(.*))"
 REF = r"""\{\{\s*ref\s*\(\s*(['"])(\w+)\1\s*\)\s*\}\}"""
 SOURCE = r"""\{\{\s*source\s*\(\s*(?:'\w+'|"\w+")\s*,\s*(['"])(\w+)\1\s*\)\s*\}\}"""
 
@@ -30,7 +31,7 @@ _TYPO_OR_NOT_SQL = rf"(?is){_NOT_SQL}|(?<![\w.])({'|'.join(KEYWORD_TYPOS)})(?!\w
 
 
 def _named_by(body: Column | str, pattern: str) -> Column:
-    live = F.regexp_replace(F.coalesce(body, F.lit("")), TEMPLATE_COMMENT, " ")
+    live = F.regexp_replace(F.coalesce(body, F.lit("")), TEMPLATE_COMMENT, " $1")
     return F.array_distinct(find_all(live, pattern, 2))
 
 

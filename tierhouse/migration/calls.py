@@ -104,10 +104,9 @@ def rewrite_lookup_calls(steps: DataFrame) -> DataFrame:
     # Comments and literals match too, with an empty column, so that calls in them are skipped.
     found = F.transform(find_all("sql_text", _REWRITABLE, 1), F.upper)
     replaced = F.array_remove("found", "")
-    columns = F.array_distinct(replaced)
 
     def replacement(match: Column, column: Column) -> Column:
-        label = F.format_string("e%d.label", F.array_position(columns, column))
+        label = F.format_string("e%d.label", F.array_position("columns", column))
         return F.when(column == "", match).otherwise(label)
 
     def join(column: Column, index: Column) -> Column:
@@ -118,11 +117,12 @@ def rewrite_lookup_calls(steps: DataFrame) -> DataFrame:
     return (
         steps.select("file_path", "step_no", "sql_text", evaluated_once(found).alias("found"))
         .where(F.size(replaced) > 0)
+        .withColumn("columns", F.array_distinct(replaced))
         .select(
             "file_path",
             "step_no",
             weave("sql_text", _REWRITABLE, replacements).alias("rewritten_sql"),
-            F.transform(columns, join).alias("joins_to_add"),
+            F.transform("columns", join).alias("joins_to_add"),
             F.size(replaced).alias("replaced_calls"),
         )
     )

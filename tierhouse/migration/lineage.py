@@ -23,9 +23,8 @@ def file_tables(steps: DataFrame, registry: Registry) -> DataFrame:
 
 def table_links(files: DataFrame) -> DataFrame:
     """Link each table that a file only reads (``src``) to each that it writes (``dst``)."""
-    return files.select("*", F.explode(_inputs()).alias("src")).select(
-        "file_path", "entity", "src", F.explode(_outputs()).alias("dst")
-    )
+    reads = files.withColumn("outputs", _outputs()).withColumn("src", F.explode(_inputs()))
+    return reads.select("file_path", "entity", "src", F.explode("outputs").alias("dst"))
 
 
 def table_edges(links: DataFrame) -> DataFrame:

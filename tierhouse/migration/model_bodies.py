@@ -77,6 +77,7 @@ def with_bodies(drafts: DataFrame, registry: Registry) -> DataFrame:
     return (
         drafts.withColumn("column_names", evaluated_once(_output_columns(F.col("query"))))
         .withColumns({"unique_key": key, "materialization": materialization})
+        .withColumn("subqueries", evaluated_once(sql_text.subquery_names("query")))
         .withColumn("body", evaluated_once(body))
     )
 
@@ -99,7 +100,7 @@ def _output_columns(query: Column) -> Column:
 
 
 def _with_tags(query: Column, registry: Registry) -> Column:
-    """Write tables as ``source``, ``ref`` or ``this``."""
+    """Write tables as ``source``, ``ref`` or ``this``, but not the query's ``subqueries``."""
     schemas = [v.mapped_value for v in registry.of_kind("internal") if v.mapped_value]
     qualified = rf"(?<![\w.])(?:{'|'.join(map(re.escape, ['BRONZE', *schemas]))})\."
     bare = rf"{sql_text.BEFORE_TABLE}\s++{sql_text.starts_like_table(registry.table_prefixes)}"
@@ -107,7 +108,7 @@ def _with_tags(query: Column, registry: Registry) -> Column:
     def tag(mention: Column) -> Column:
         table = sql_text.last_word(mention)
         keyword = F.regexp_extract(mention, r"\A\w++\s++", 0)
-        is_subquery = (keyword != "") & F.array_contains(sql_text.subquery_names(query), table)
+        is_subquery = (keyword != "") & F.array_contains("subqueries", table)
         tags = [
             (F.lower(table) == F.col("model_name"), F.lit("{{ this }}")),
             (mention.ilike("BRONZE.%"), F.format_string("{{ source('bronze', '%s') }}", table)),

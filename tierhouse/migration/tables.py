@@ -41,8 +41,8 @@ def step_tables(registry: Registry) -> Column:
 
 
 def all_tables(registry: Registry) -> Column:
-    """Aggregate one file's steps to its distinct ``step_tables``."""
-    return F.array_distinct(F.flatten(F.collect_list(step_tables(registry))))
+    """Aggregate one file's steps to all their ``step_tables``."""
+    return F.flatten(F.collect_list(step_tables(registry)))
 
 
 def table_names(tables: Column | str, **wanted: str) -> Column:
@@ -94,23 +94,29 @@ def missing_sources(references: DataFrame, declared: DataFrame, catalog: DataFra
 
 
 def required_columns(steps: DataFrame, registry: Registry) -> DataFrame:
-    """Give the distinct columns that each file takes from source tables through an alias."""
+    """Give the columns that each file takes from source tables through an alias, with repeats."""
     external = [variable.name for variable in registry.of_kind("external")]
     sources = F.filter(sql_text.table_aliases_in("code"), lambda t: t["variable"].isin(external))
-    own_columns = F.filter("columns", lambda column: column["alias"] == F.col("source.alias"))
+    nothing = F.lit(None).cast("string")
+
+    def use(alias: Column, table: Column = nothing, column: Column = nothing) -> Column:
+        return F.struct(alias.alias("alias"), table.alias("table"), column.alias("column"))
+
+    uses = F.concat(
+        F.transform("sources", lambda t: use(t["alias"], table=_physical_name(t, registry))),
+        F.transform(
+            sql_text.qualified_columns_in("code"), lambda c: use(c["alias"], column=c["column"])
+        ),
+    )
     return (
-        steps.select("file_path", evaluated_once(sql_text.code_of("sql_text")).alias("code"))
-        .select(
-            "file_path",
-            sql_text.qualified_columns_in("code").alias("columns"),
-            F.explode(sources).alias("source"),
-        )
-        .select(
-            "file_path",
-            _physical_name(F.col("source"), registry).alias("table_name"),
-            F.explode(own_columns["column"]).alias("column_name"),
-        )
-        .distinct()
+        steps.withColumn("code", evaluated_once(sql_text.code_of("sql_text")))
+        .withColumn("sources", evaluated_once(sources))
+        .where(F.size("sources") > 0)
+        .select("file_path", "step_no", F.inline(uses))
+        .groupBy("file_path", "step_no", "alias")
+        .agg(F.collect_set("table").alias("tables"), F.collect_set("column").alias("columns"))
+        .withColumn("table_name", F.explode("tables"))
+        .select("file_path", "table_name", F.explode("columns").alias("column_name"))
     )
 
 
@@ -132,6 +138,7 @@ def missing_columns(required: DataFrame, catalog: DataFrame) -> DataFrame:
             F.when(is_absent, "missing").otherwise("wrong_case").alias("problem"),
             F.array_min("spellings").alias("stored_as"),
         )
+        .distinct()
     )
 
 

@@ -29,7 +29,7 @@ _TAG = r"(?s)(\{\{.*?\}\}|\{%.*?%\}|\$\{[\w.]+\})"
 
 def sql_model(name: str, body: str, **settings: object) -> Model:
     """Make a model of a templated query. ``settings`` win over those of its ``config`` line."""
-    body = re.sub(TEMPLATE_COMMENT, " ", body)
+    body = re.sub(TEMPLATE_COMMENT, r" \1", body)
     settings = {**_configured(body), **settings}
     body = re.sub(_CONFIG, "", body)
     inputs = [found for pattern in (REF, SOURCE) for _, found in re.findall(pattern, body)]

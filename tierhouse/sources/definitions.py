@@ -128,22 +128,26 @@ def parse_step_links(definitions: DataFrame, layout: XmlLayout = DEFAULT_LAYOUT)
         f"{layout.hops}/{layout.hop_to}",
     ]
     sound = F.when(F.col("root").isNotNull(), F.col("document"))
-    name = _value(F.col("step"), layout.step_name)
-    incoming = F.filter("hops", lambda hop: _value(hop, layout.hop_to) == name)
     fields = _elements(F.col("step"), layout.step_fields)
+    hops = _elements(sound, layout.hops)
+    feeding = F.filter("hop_starts", lambda _, n: F.col("hop_ends")[n] == F.col("step_name"))
     return (
         _parsed(definitions, paths, layout)
         .select(
             "file_path",
-            _elements(sound, layout.hops).alias("hops"),
-            F.posexplode(_elements(sound, steps)).alias("index", "step"),
+            _values(hops, layout.hop_from).alias("hop_starts"),
+            _values(hops, layout.hop_to).alias("hop_ends"),
+            _elements(sound, steps).alias("steps"),
         )
+        .select("*", F.posexplode_outer("steps").alias("index", "step"))
+        .where(F.col("index").isNotNull())
+        .withColumn("step_name", _value(F.col("step"), layout.step_name))
         .select(
             "file_path",
             (F.col("index") + 1).alias("step_no"),
-            name.alias("step_name"),
-            _values(fields, layout.field_name).alias("field_names"),
-            F.array_sort(F.array_distinct(_values(incoming, layout.hop_from))).alias("fed_by"),
+            "step_name",
+            _present(_values(fields, layout.field_name)).alias("field_names"),
+            F.sort_array(F.array_distinct(_present(feeding))).alias("fed_by"),
         )
     )
 
@@ -214,5 +218,8 @@ def _value(element: Column, child: str) -> Column:
 
 
 def _values(elements: Column, child: str) -> Column:
-    found = F.transform(elements, lambda element: _value(element, child))
-    return F.coalesce(F.filter(found, lambda value: value.isNotNull()), text_array())
+    return F.transform(elements, lambda element: _value(element, child))
+
+
+def _present(values: Column) -> Column:
+    return F.coalesce(F.array_compact(values), text_array())
