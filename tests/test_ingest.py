@@ -3,10 +3,12 @@
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.brute_force import BruteForce, File
 from tests.support.compare import assert_rows
 from tests.support.made_up import step, transformation
 from tierhouse.errors import ConfigurationError, MissingColumnError, UndeclaredSourceError
@@ -179,6 +181,24 @@ def test_definitions_can_come_from_a_folder_tree(spark, small_dir, tmp_path):
     assert_rows(parsed.select("sql_text", "malformed"), [("SELECT 'é'", False), (None, True)])
 
 
+def test_damaged_xml_is_judged_as_the_standard_library_judges_it(spark):
+    whole = (
+        "<?xml version='1.0'?>\r\n<job><!-- c --><x><x/><name>no</name></x><entries>"
+        "<entry k='v'><name>a &amp; b</name><sql><![CDATA[1 < 2]]></sql><y><sql/></y></entry>"
+        "<entry><table>t</table></entry></entries></job>\n"
+    )
+    places = range(whole.index("<job>"), len(whole))
+    contents = [whole[:n] for n in range(len(whole) + 1)]
+    contents += [whole[:n] + whole[n + width :] for n in places for width in (1, 4, 7)]
+    contents += [whole[:n] + extra + whole[n:] for n in places for extra in "<>&/' \x01"]
+    files = [File(str(n), "e", None, content) for n, content in enumerate(contents)]
+    rows = [(file.file_path, file.entity, file.content) for file in files]
+    expected = BruteForce.migration_parse(SimpleNamespace(files=files))
+    assert_rows(
+        parse_steps(spark.createDataFrame(rows, ["file_path", "entity", "content"])), expected
+    )
+
+
 def test_the_xml_layout_is_a_parameter(spark):
     content = "<flow><nodes><node><query>SELECT 1</query></node></nodes></flow>"
     file = spark.createDataFrame([("e/a.ktr", "e", content)], ["file_path", "entity", "content"])

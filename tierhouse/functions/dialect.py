@@ -50,10 +50,12 @@ _NUMBER_FORMAT = r"(?i)\A'S?\$?[09][09,.DG]*+(?:MI|PR|S)?'\z"
 
 _OPERAND = rf"""(?!CASE\b)(?:[\w.:"]++(?:{GROUP})?+|'\w++'|{GROUP})"""
 _BEFORE_EXPRESSION = r"[,(=<>]|\b(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
+# Captures what stands before a chain of || and the chain, if no arithmetic touches either end.
 _TEXT_CHAIN = (
     rf"(?i)((?:{_BEFORE_EXPRESSION})\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)"
     r"(?=\s*+(?:[\w,)=<>!]|/\*|\z))"
 )
+# TRUNC takes numbers too. Without column types, only a name can show that it is given a date.
 _NAMES_A_DATE = r"(?=[^,()]*?(?:_DT|_AT|_TS|DATE|TIMESTAMP|_MONTHS|LAST_DAY)\b)"
 
 

@@ -11,6 +11,8 @@ from tierhouse.sources.scratch import pinned
 
 # A search takes several hops in one plan before it pays for storing and comparing the result.
 _HOPS_PER_PASS = 6
+# The results of earlier passes are folded into one table now and then, to keep the plan short.
+_MAX_PARTS = 8
 # Sketches are exact up to 2^11 members and have a standard error of 2.2% beyond.
 _SKETCH_BITS = 11
 
@@ -34,6 +36,8 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         nearest = union_all(waves).groupBy(*pair).agg(F.min("distance").alias("distance"))
         reached.append(pinned(nearest.join(union_all(reached), pair, "anti")))
         frontier = reached[-1].where(F.col("distance") == distance)
+        if len(reached) > _MAX_PARTS:
+            reached = [pinned(union_all(reached))]
     return union_all(reached)
 
 

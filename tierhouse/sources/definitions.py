@@ -20,10 +20,13 @@ FILE_KINDS = {".ktr": "transformation", ".kjb": "job"}
 
 _XML_COMMENT = r"<!--(?>.*?-->)"
 _CDATA = r"<!\[CDATA\[(?>.*?\]\]>)"
+# White space, comments and processing instructions: all that may stand around the root element.
 _FILLER = rf"(?:[ \t\r\n]++|{_XML_COMMENT}|<\?(?>.*?\?>))*+"
 _PROLOG = rf"{_FILLER}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>{_FILLER})?"
+# The start of a file, with its byte order mark if it has one.
 _START = r"\A\x{FEFF}?"
 _REST_OF_TAG = r"""(?=[\s/>])(?:[^<>'"]++|'[^']*+'|"[^"]*+")*+>"""
+# Captures the root's name if the file opens and ends with a tag of that name.
 _OUTER_ELEMENT = rf"(?s){_START}{_PROLOG}(?=<([^\s/>]++)).*</?\1{_REST_OF_TAG}{_FILLER}\z"
 _ENVELOPE = "whole-definition-file"
 _UNREADABLE = "_corrupt_record"
@@ -182,6 +185,7 @@ def _without_lookalikes(xml: Column, layout: XmlLayout) -> Column:
     """Rename elements such as ``<Step>``: XML tells them from ``<step>``, but Spark does not."""
     names = "|".join(sorted({re.escape(n) for path in astuple(layout) for n in path.split("/")}))
     lookalike = rf"(?!(?:{names})[\s/>])(?=(?i:{names})[\s/>])"
+    # CDATA is copied as it is; a lookalike gets its first letter doubled.
     renamed = F.regexp_replace(xml, rf"(?s)({_CDATA})|(</?+){lookalike}(.)", "$1$2$3$3")
     # Renaming is slow, so a quick search first rules out the files without capitals in a tag.
     has_capitals = xml.rlike(r"<[a-z0-9_.-]*+[A-Z]") | F.lit(not names.islower())
