@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, bag, plan_of
 from tierhouse.jobs import definitions, incremental, labels, lineage, quality
 from tierhouse.migration.history import exhausted_retries
-from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, with_keys_in
 from tierhouse.operators.modelling import attach
 from tierhouse.sources.extracts import Extracts
 
@@ -57,6 +57,12 @@ def test_delta_filters_reach_the_scan(spark, small_dir):
     assert any("LessThanOrEqual(process_date,2024-06-30)" in filters for filters in pushed)
 
 
+def test_a_merge_looks_for_its_keys_only_within_their_range(spark, small_dir):
+    postings = Extracts(spark, small_dir).read("posting_extracts")
+    matched = with_keys_in(postings, spark.range(500, 900).toDF("posting_id"), ["posting_id"])
+    assert "GreaterThanOrEqual(posting_id,500)" in plan_of(matched, "formatted")
+
+
 def test_the_approximate_profile_shuffles_only_sketches(spark, small_dir):
     assert "hashpartitioning" not in plan_of(quality.column_profile_approx(spark, small_dir))
 

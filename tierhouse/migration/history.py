@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import first_match, let
 from tierhouse.functions.text import find_all
-from tierhouse.operators.joins import as_lookup
+from tierhouse.operators.joins import as_lookup, fresh_key
 from tierhouse.sources.scratch import pinned
 
 STAGES = ("parse", "analyze", "dependencies", "translate", "write_models", "validate")
@@ -37,10 +37,9 @@ def entity_status(events: DataFrame, files: DataFrame) -> DataFrame:
         .select("entity", "run.run_id", "run.done", "run.last.*")
     )
     is_changed = F.coalesce(F.col("modified_at") > F.col("logged_at"), F.lit(True))
-    # Spark splits a join's hot key only if the next aggregate does not reuse its partitioning.
     changes = (
         files.join(last_runs, "entity", "left")
-        .groupBy(F.struct("entity").alias("key"))
+        .groupBy(fresh_key("entity"))
         .agg(F.count_if(is_changed).alias("changed_files"))
         .select("key.entity", "changed_files")
     )

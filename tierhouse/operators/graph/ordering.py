@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import let
 from tierhouse.operators.graph.edges import NumberedGraph
-from tierhouse.operators.joins import as_lookup, union_all
+from tierhouse.operators.joins import as_lookup, fresh_key, union_all
 from tierhouse.sources.scratch import pinned
 
 # A group with at most this many edges is levelled within a single row.
@@ -73,9 +73,9 @@ def levels_by_group(edges: DataFrame, group: str, limit: int = SMALL_GROUP_EDGES
     large = as_lookup(edges.groupBy(group).count().where(F.col("count") > limit))
     found = (
         edges.join(large, group, "anti")
-        .groupBy(group)
+        .groupBy(fresh_key(group))
         .agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
-        .select(group, F.inline(_peeled(F.col("edges"))))
+        .select("key.*", F.inline(_peeled(F.col("edges"))))
     )
     if large.isEmpty():
         return found

@@ -32,6 +32,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if files.size_in_bytes(spark, folder) <= limit else lookup
 
 
+def fresh_key(*columns: str) -> Column:
+    """Pack a join's columns into the struct ``key``, to group by right after that join.
+
+    Spark splits a join's hot key only if the next aggregate does not reuse its partitioning.
+    """
+    return F.struct(*columns).alias("key")
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """Match two aliased frames on ``key``, null being equal to null."""
     pairs = (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key)
@@ -39,7 +47,15 @@ def same_key(left: str, right: str, key: Sequence[str]) -> Column:
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``."""
+    """Keep the rows whose key occurs in ``other``.
+
+    Ids rise with time and changes mostly touch recent ones, so the scan is first narrowed to the
+    range that ``other`` spans.
+    """
+    leading = F.col(key[0])
+    low, high = other.agg(F.min(leading), F.max(leading)).first()
+    if isinstance(low, int):
+        rows = rows.where(leading.between(low, high) | leading.isNull())
     return rows.alias("a").join(other.select(*key).alias("b"), same_key("a", "b", key), "semi")
 
 
