@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierhouse.sources.extracts import SCHEMAS
+from tierhouse.sources.extracts import CONTRACT_CODE_COLUMNS, SCHEMAS
 
 MODIFIED = datetime(2024, 1, 1)
 
@@ -185,61 +185,69 @@ def awkward_estate(seed: int = 7) -> dict[str, list]:
     }
 
 
+_CODES = range(7)
+_LANGUAGES = [1, 4, 10, 20, 99]
+_DAYS = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 9)]
+_TIMES = [datetime(2024, 6, 29, 23, 59, 59), datetime(2024, 6, 30), datetime(2024, 3, 10, 2, 30)]
+_DATES = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29)]
+_AMOUNTS = [Decimal(text) for text in ("0", "-0.05", "0.25", "100", "9999999999999999.99")]
+
+# What each column may hold besides null.
+_CHOICES = {
+    **dict.fromkeys([*CONTRACT_CODE_COLUMNS, "type_id", "segment_id", "text_id"], _CODES),
+    "contract_id": range(12),
+    "customer_id": range(8),
+    "language_id": _LANGUAGES,
+    "status": ["BOOKED", "booked", "", "PENDING"],
+    "amount": _AMOUNTS,
+    "financed_amount": _AMOUNTS,
+    "value_date": _DATES,
+    "start_date": [*_DATES, date(9999, 12, 1)],
+    "changed_at": _TIMES,
+    "term_months": [0, -1, 1, 2, 12, 2**31 - 1],
+    "memo": ["", 'a,"b"\n'],
+    "full_name": ["", "  ", " Añ  B\t", "\u00a0c "],
+    "customer_since": [" 2024-02-29 ", "2023-02-29", "2024-2-1", "0000-01-01", "2024", ""],
+    "credit_limit": ["+1.005", "-1.005", "1e3", ".5", "5.", "1" * 17, "٣", "7\n", ""],
+    "enum_group": ["approval_level"],
+    "description": ["", "first", "second"],
+    "translated_text": ["", "a", "B", "é"],
+    "duration_s": [1.5, 9.0, float("inf"), float("nan")],
+    "message": ["", " No  'x1' in 42\nmore", "it's 7"],
+}
+
+
 def awkward_ledger(seed: int = 11) -> dict[str, list]:
     """Extracts in which nulls, ties, copies, extremes and boundary dates are the rule."""
     chance = random.Random(seed)
 
-    def maybe(*values):
-        return chance.choice([None, *values])
+    def row(**fixed: object) -> dict:
+        """Draw every column; a table takes those that it has."""
+        return {name: chance.choice([None, *values]) for name, values in _CHOICES.items()} | fixed
 
-    days = [
-        date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 9)
-    ]
-    times = [datetime(2024, 6, 29, 23, 59, 59), datetime(2024, 6, 30), datetime(2024, 3, 10, 2, 30)]
-    amounts = [Decimal(text) for text in ("0", "-0.05", "0.25", "100", "9999999999999999.99")]
-    dates = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29)]
-    codes = range(7)
     postings = [
-        (key, maybe(*range(12)), maybe(*codes), maybe("BOOKED", "booked", "", "PENDING"))
-        + (maybe(*amounts), maybe(*dates), maybe("", 'a,"b"\n'), maybe(*times), day)
+        row(posting_id=key, process_date=day)
         for key in range(-2, 60)
-        for day in chance.sample(days[key // 20 + 1 :] if key > 0 else days, chance.randint(1, 2))
+        for day in chance.sample(_DAYS[max(key, 0) // 15 :], chance.randint(1, 2))
     ]
     contracts = [
-        (
-            key,
-            maybe(*range(8)),
-            *(maybe(*codes) for _ in range(25)),
-            maybe(*dates, date(9999, 12, 1)),
-        )
-        + (maybe(0, -1, 1, 2, 12, 2**31 - 1), maybe(*amounts), maybe(*times), day)
+        row(contract_id=key, process_date=day)
         for key in range(10)
-        for day in chance.sample(days, chance.randint(1, 3))
+        for day in chance.sample(_DAYS, chance.randint(1, 3))
     ]
     customers = [
-        (
-            row,
-            maybe(*range(6)),
-            maybe("", "  ", " Añ  B\t", " c "),
-            maybe(*codes),
-            maybe(1, 4, 10, 20, 99),
-        )
-        + (maybe(" 2024-02-29 ", "2023-02-29", "2024-2-1", "0000-01-01", "2024", ""),)
-        + (maybe("+1.005", "-1.005", "1e3", ".5", "5.", "1" * 17, "٣", "7\n", ""), maybe(*times))
-        + (chance.choice(days),)
-        for row in range(60)
-    ]
-    strings = [
-        (chance.randrange(5), chance.choice([1, 4, 10, 20, 99]), maybe("", "a", "B", "é"))
-        for _ in range(30)
+        row(row_id=n, customer_id=n % 7 or None, process_date=chance.choice(_DAYS))
+        for n in range(60)
     ]
-    stages = ["parse", "analyze", "validate"]
+    strings = [row(text_id=n % 5, language_id=chance.choice(_LANGUAGES)) for n in range(30)]
     events = [
-        (key, f"e{chance.randrange(5)}", chance.randrange(3), chance.choice(stages))
-        + (chance.choice(["completed", "failed", "failed", "paused"]), chance.choice(times))
-        + (
-            maybe(1.5, 9.0, float("inf"), float("nan")),
-            maybe("", " No  'x1' in 42\nmore", "it's 7"),
+        row(
+            event_id=key,
+            entity=f"e{chance.randrange(5)}",
+            run_id=chance.randrange(3),
+            stage=chance.choice(["parse", "analyze", "validate"]),
+            status=chance.choice(["completed", "failed", "failed", "paused"]),
+            logged_at=chance.choice(_TIMES),
         )
         for key in range(90)
     ]
@@ -247,10 +255,7 @@ def awkward_ledger(seed: int = 11) -> dict[str, list]:
         "posting_extracts": postings + postings[::5],
         "contract_extracts": contracts + contracts[::3],
         "customer_extracts": customers,
-        "enum_codes": [
-            (key, maybe("approval_level"), maybe("", f"d{key}"), maybe(*range(6)))
-            for key in range(6)
-        ],
+        "enum_codes": [row(enum_id=key) for key in range(6)],
         "enum_strings": strings + strings[:3],
         "enum_languages": [(1, None), (4, 1), (10, 4), (20, 20), (15, 99)],
         "migration_events": events + events[::4],

@@ -96,6 +96,7 @@ def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path):
         warehouse.publish(f"d_{mode}", source.read, mode)
     source.append(spark.range(3))
     assert (warehouse.ref("d_view").count(), warehouse.ref("d_table").count()) == (5, 2)
+    assert warehouse.sql("SELECT * FROM dev_gold_d_view").count() == 5
 
 
 def test_other_sessions_read_registered_tables_through_the_catalog(spark, tmp_path):

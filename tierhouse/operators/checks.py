@@ -175,10 +175,10 @@ def run_suite(tables: Tables, suite: Suite) -> DataFrame:
     the others; and ``untested`` on the single row of a model without checks. Such a model may be
     left out of ``tables``, and is then not counted.
     """
-    counts = union_all(
-        frame for model, checks in suite.items() for frame in _counts(model, checks, tables)
-    )
-    by_name = counts.agg(F.map_from_entries(F.collect_list("count")).alias("counts"))
+    counts = [SparkSession.active().range(0).select(_named("", F.col("id")))]
+    for model in suite.keys() & tables.keys():
+        counts += _counts(model, suite[model], tables)
+    by_name = union_all(counts).agg(F.map_from_entries(F.collect_list("count")).alias("counts"))
 
     def line(model: str, check: Check | None) -> Column:
         return F.struct(
@@ -211,6 +211,7 @@ def verdict(report: DataFrame) -> DataFrame:
 
 
 def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFrame:
+    """Give a check's count after Spark has analysed it, which raises for an unknown column."""
     failures = check.failures(rows, tables)
     if isinstance(failures, Column):
         rows.agg(failures)
@@ -219,14 +220,7 @@ def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFra
 
 def _counts(model: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
     """Count a model's rows and its checks' failures, as named values in the column ``count``."""
-
-    def named(name: str, count: Column) -> Column:
-        return F.struct(F.lit(name).alias("name"), count.cast("bigint").alias("value"))
-
-    if model not in tables:
-        yield SparkSession.active().range(0).select(named(model, F.col("id")).alias("count"))
-        return
-    in_one_scan = [named(model, F.count("*"))]
+    in_one_scan = [_named(model, F.count("*"))]
     for check in {repr(check): check for check in checks}.values():
         try:
             failures = _resolved(check, tables[model], tables)
@@ -234,8 +228,12 @@ def _counts(model: str, checks: Sequence[Check], tables: Tables) -> Iterator[Dat
             log.error("%s cannot run on %s: %s", check, model, error)
             continue
         if isinstance(failures, DataFrame):
-            yield failures.toDF("n").select(named(f"{model} {check}", F.col("n")).alias("count"))
+            yield failures.toDF("n").select(_named(f"{model} {check}", F.col("n")))
         else:
-            in_one_scan.append(named(f"{model} {check}", failures))
+            in_one_scan.append(_named(f"{model} {check}", failures))
     scanned = tables[model].agg(F.array(*in_one_scan).alias("counts"))
     yield scanned.select(F.explode("counts").alias("count"))
+
+
+def _named(name: str, count: Column) -> Column:
+    return F.struct(F.lit(name).alias("name"), count.cast("bigint").alias("value")).alias("count")

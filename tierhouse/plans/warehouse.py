@@ -24,7 +24,7 @@ class Warehouse:
     """One environment (``dev``, ``prod``, a trial, a branch) under a root folder.
 
     Each layer is a schema named ``<environment>_<schema>``, and each stored model a folder in
-    it. SQL in this session reads a published model as ``<schema>_<model>``. Without a ``root``
+    it. Queries given to ``sql`` name a published model ``<schema>_<model>``. Without a ``root``
     the warehouse is a new folder in the cluster's shared storage.
     """
 
@@ -40,7 +40,7 @@ class Warehouse:
         self.environment = environment
         self.schemas = dict(schemas or {})
         self._definitions: dict[str, Definition] = {}
-        self._sql_names: set[str] = set()
+        self._exposed: set[str] = set()
 
     def beside(self, environment: str) -> Warehouse:
         """Return another environment under the same root."""
@@ -78,6 +78,13 @@ class Warehouse:
         """Read a published model under its own name."""
         return self._definitions.get(model, self.table(model).read)()
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query over published models, first bringing those that it names up to date."""
+        for model in sorted(self._exposed):
+            if self.sql_name(model).lower() in query.lower():
+                self.expose(model)
+        return self.spark.sql(query)
+
     def publish(
         self,
         model: str,
@@ -88,7 +95,7 @@ class Warehouse:
     ) -> DataFrame:
         """Make a model readable, and return it as its readers see it.
 
-        A ``view`` stores no rows: every ``ref`` works it out from its sources as they are then.
+        A ``view`` stores no rows: every read works it out from its sources as they are then.
         An ``ephemeral`` model does the same without a name in SQL. A ``table`` is replaced in
         full. An ``incremental`` one takes the rows on top of its own: merged by ``unique_key``,
         or appended if it has none.
@@ -100,6 +107,7 @@ class Warehouse:
                 self._definitions[model] = definition
             case "ephemeral":
                 self._definitions[model] = definition
+                self._exposed.discard(model)
                 self.spark.catalog.dropTempView(self.sql_name(model))
                 return definition()
             case "table":
@@ -116,7 +124,7 @@ class Warehouse:
         """Point a model's name in SQL at its current rows, whichever session stored them."""
         rows = self.ref(model)
         rows.createOrReplaceTempView(self.sql_name(model))
-        self._sql_names.add(self.sql_name(model))
+        self._exposed.add(model)
         return rows
 
     def register_in_catalog(self) -> list[str]:
@@ -136,5 +144,5 @@ class Warehouse:
 
     def withdraw(self) -> None:
         """Take this warehouse's names out of the session. Stored tables stay."""
-        while self._sql_names:
-            self.spark.catalog.dropTempView(self._sql_names.pop())
+        while self._exposed:
+            self.spark.catalog.dropTempView(self.sql_name(self._exposed.pop()))
