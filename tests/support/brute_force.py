@@ -229,17 +229,19 @@ class BruteForce:
         rows = set()
         for file, step in self.steps:
             for i, token in enumerate(step.tokens):
-                if self._kind(token[1]) != "external" or not WORD.fullmatch(step.text(i + 1)):
-                    continue
-                table = self._classified("read", token[1], token[2].upper())[1]
-                stored = self.bronze.get(table, ())
-                pattern = rf'(?ai)(?<!\w){step.text(i + 1)}\.(?=(\w+)|"(\w+)")'
-                for plain, quoted in re.findall(pattern, step.code):
-                    column = quoted or plain.upper()
-                    twin = min((c for c in stored if c.upper() == column.upper()), default=None)
-                    if stored and column not in stored:
-                        problem = "wrong_case" if twin else "missing"
-                        rows.add((file.file_path, table, column, problem, twin))
+                if self._kind(token[1]) == "external" and WORD.fullmatch(step.text(i + 1)):
+                    table = self._classified("read", token[1], token[2].upper())[1]
+                    rows.update(self._lacking(file.file_path, step.code, table, step.text(i + 1)))
+        return rows
+
+    def model_missing_columns(self):
+        tag = r"""(?a)\{\{\s*source\s*\(\s*['"]\w+['"]\s*,\s*['"](\w+)['"]\s*\)\s*\}\}"""
+        rows = set()
+        for name, model in self.models.items():
+            marked = re.sub(tag, r"§\1", re.sub(r"(?s)\{#.*?#\}", " ", model["body"] or ""))
+            code = "".join(t if is_code else " " for is_code, t in stretches(marked, SQL_QUOTES))
+            for table, alias in re.findall(r"(?a)§(\w+)\s+(\w+)", code):
+                rows.update(self._lacking(name, code, table, alias))
         return rows
 
     def function_inventory(self):
@@ -428,6 +430,14 @@ class BruteForce:
     def _reads(file, origin):
         return {table[1] for table in file.tables if (table[0], table[3]) == ("read", origin)}
 
+    def _lacking(self, owner, code, table, alias):
+        stored = self.bronze.get(table, ())
+        for plain, quoted in re.findall(rf'(?ai)(?<!\w){alias}\.(?=(\w+)|"(\w+)")', code):
+            column = quoted or plain.upper()
+            twin = min((c for c in stored if c.upper() == column.upper()), default=None)
+            if stored and column not in stored:
+                yield owner, table, column, "wrong_case" if twin else "missing", twin
+
     def _users(self, *accesses):
         users = defaultdict(set)
         for file in self.files:

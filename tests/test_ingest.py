@@ -12,15 +12,12 @@ from tests.support.brute_force import BruteForce, File
 from tests.support.compare import assert_rows
 from tests.support.made_up import step, transformation
 from tierhouse.errors import ConfigurationError, MissingColumnError, UndeclaredSourceError
-from tierhouse.jobs import definitions, ingest, quality
-from tierhouse.lease.rules import BRONZE_SOURCES
+from tierhouse.jobs import definitions, ingest, quality, streams
+from tierhouse.lease.landing import open_bronze
 from tierhouse.operators.staging import Staged, stage
-from tierhouse.plans.bronze import Bronze
-from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.database import Database
 from tierhouse.sources.definitions import XmlLayout, parse_steps
 from tierhouse.sources.extracts import Extracts
-from tierhouse.sources.registry import Registry
 from tierhouse.sources.row_counts import scan_row_counts
 
 NOON = datetime(2024, 2, 29, 12)
@@ -73,8 +70,7 @@ BAD_APPROVALS = {
 
 @pytest.fixture
 def bronze(spark, small_dir, tmp_path):
-    registry = Registry(Extracts(spark, small_dir).read("registry_entries"))
-    return Bronze(Warehouse(spark, str(tmp_path / "warehouse")), registry, BRONZE_SOURCES)
+    return open_bronze(spark, small_dir, str(tmp_path / "warehouse"))
 
 
 def land(folder, **texts):
@@ -84,31 +80,43 @@ def land(folder, **texts):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "header", "good", "bad"),
+FEEDS = pytest.mark.parametrize(
+    ("feed", "header", "good", "bad"),
     [
-        (
-            ingest.ingest_calls,
-            "B9_CALLS",
-            "call_id,customer_id,started_at,seconds,queue,note",
-            GOOD_CALLS,
-            BAD_CALLS,
-        ),
-        (ingest.ingest_approvals, "SRC_D_APPROVALS", "", GOOD_APPROVALS, BAD_APPROVALS),
+        ("calls", "call_id,customer_id,started_at,seconds,queue,note", GOOD_CALLS, BAD_CALLS),
+        ("approvals", "", GOOD_APPROVALS, BAD_APPROVALS),
     ],
     ids=["csv", "json"],
 )
+
+
+@FEEDS
 def test_each_line_is_landed_or_quarantined(
-    spark, small_dir, tmp_path, bronze, job, table, header, good, bad
+    spark, small_dir, tmp_path, bronze, feed, header, good, bad
 ):
-    landing = land(
-        tmp_path / "in", a="\n".join([header, *good, "", *bad]), b="\r\n".join([header, *good])
-    )
-    name = table.split("_")[-1].lower()
+    texts = {"a": "\n".join([header, *good, "", *bad]), "b": "\r\n".join([header, *good])}
+    landing = land(tmp_path / "in", **texts)
     for _ in range(2):
-        assert_rows(job(spark, small_dir, landing, bronze.warehouse.root), [*good.values()] * 2)
-        assert_rows(bronze.quarantine(name).read(), [("a", *rejected) for rejected in bad.items()])
-    assert bronze.table(name).path.endswith(f"dev_bronze/{table}")
+        landed = ingest.ingest_feed(spark, small_dir, feed, landing, bronze.warehouse.root)
+        assert_rows(landed, [*good.values()] * 2)
+        assert_rows(bronze.quarantine(feed).read(), [("a", *rejected) for rejected in bad.items()])
+
+
+@FEEDS
+def test_a_streamed_feed_takes_each_file_once(
+    spark, small_dir, tmp_path, bronze, feed, header, good, bad
+):
+    for new_files in ("a", "b", ""):
+        texts = dict.fromkeys(new_files, "\n".join([header, *good, *bad]))
+        landing = land(tmp_path / "in", **texts)
+        landed = streams.append_landed_feed(spark, landing, bronze.warehouse.root, small_dir, feed)
+    assert_rows(landed, [*good.values()] * 2)
+    assert_rows(bronze.quarantine(feed).read(), [(f, *line) for f in "ab" for line in bad.items()])
+
+
+def test_bronze_tables_bear_the_prefix_that_the_registry_gives(bronze):
+    assert bronze.table("calls").path.endswith("dev_bronze/B9_CALLS")
+    assert bronze.table("approvals").path.endswith("dev_bronze/SRC_D_APPROVALS")
 
 
 def test_an_undeclared_source_is_an_error(spark, small_dir, bronze):

@@ -30,19 +30,19 @@ _NOT_SQL = "|".join(
 _TYPO_OR_NOT_SQL = rf"(?is){_NOT_SQL}|(?<![\w.])({'|'.join(KEYWORD_TYPOS)})(?!\w)"
 
 
-def _named_by(body: Column | str, pattern: str) -> Column:
-    live = F.regexp_replace(F.coalesce(body, F.lit("")), TEMPLATE_COMMENT, " $1")
-    return F.array_distinct(find_all(live, pattern, 2))
+def without_comments(body: Column | str) -> Column:
+    """Read each template comment as a space, and a null body as empty."""
+    return F.regexp_replace(F.coalesce(body, F.lit("")), TEMPLATE_COMMENT, " $1")
 
 
 def refs_of(body: Column | str) -> Column:
     """List the models named by ``{{ ref('model') }}``, each once."""
-    return _named_by(body, REF)
+    return F.array_distinct(find_all(without_comments(body), REF, 2))
 
 
 def sources_of(body: Column | str) -> Column:
     """List the tables named by ``{{ source('layer', 'TABLE') }}``, each once."""
-    return _named_by(body, SOURCE)
+    return F.array_distinct(find_all(without_comments(body), SOURCE, 2))
 
 
 def inputs_of(body: Column | str) -> Column:

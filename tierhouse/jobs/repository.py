@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.naming import VIEW_ROW_LIMIT
 from tierhouse.migration.lineage import cycles_with_breaks
 from tierhouse.migration.repository import PRODUCTION, TRIAL, ModelTree
-from tierhouse.migration.validation import find_problems, repair, tree_verdicts
+from tierhouse.migration.validation import (
+    find_missing_columns,
+    find_problems,
+    repair,
+    tree_verdicts,
+)
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.row_counts import parse_row_counts
@@ -60,6 +65,12 @@ def migration_static_validation(
     return problems
 
 
+def model_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the source columns that models need but bronze lacks or stores in another case."""
+    catalog = Extracts(spark, data_dir).read("catalog_columns")
+    return find_missing_columns(ModelTree.load(spark, data_dir), catalog)
+
+
 def model_autofix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fix misspelt keywords and declare missing sources; store the new tree and what is left."""
     repaired, warehouse = repair(ModelTree.load(spark, data_dir)), Warehouse(spark, output_dir)

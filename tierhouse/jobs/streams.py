@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.lease.landing import feed_parser, open_bronze
 from tierhouse.lease.rules import CONTRACTS, START_QUARTER, by_start_quarter, code_tables
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import SCHEMAS, Extracts
@@ -22,6 +23,15 @@ def append_landed_postings(spark: SparkSession, landing_dir: str, output_dir: st
     return table.read()
 
 
+def append_landed_feed(
+    spark: SparkSession, landing_dir: str, output_dir: str, data_dir: str, feed: str
+) -> DataFrame:
+    """Append each landed file of ``calls`` or ``approvals`` to bronze, quarantining bad lines."""
+    bronze, landing = open_bronze(spark, data_dir, output_dir), Landing.of_lines(landing_dir)
+    loads.feed_stream(landing, bronze, feed, feed_parser(feed)).awaitTermination()
+    return bronze.read(feed)
+
+
 def merge_landed_contracts(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Keep each contract's latest row, in whatever order its versions land."""
     table = Warehouse(spark, output_dir).table("mas_current_contracts", START_QUARTER)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def step_tables(registry: Registry) -> Column:
         owners += [(name.startswith(prefix), v) for prefix, v in prefixes]
         return F.struct(
             table["access"].alias("access"),
-            _physical_name(table, registry).alias("table_name"),
+            F.concat_ws("", mapped(variable, registry.source_prefixes), name).alias("table_name"),
             first_match((fits, v.layer) for fits, v in owners).cast("string").alias("layer"),
             first_match((fits, v.kind) for fits, v in owners).cast("string").alias("origin"),
         )
@@ -95,28 +97,39 @@ def missing_sources(references: DataFrame, declared: DataFrame, catalog: DataFra
 
 def required_columns(steps: DataFrame, registry: Registry) -> DataFrame:
     """Give the columns that each file takes from source tables through an alias, with repeats."""
-    external = [variable.name for variable in registry.of_kind("external")]
-    sources = F.filter(sql_text.table_aliases_in("code"), lambda t: t["variable"].isin(external))
+    prefixes = {v.name: "" for v in registry.of_kind("external")} | registry.source_prefixes
+    statements = steps.select("file_path", "step_no", "sql_text")
+    return aliased_columns(statements, prefixes).drop("step_no")
+
+
+def aliased_columns(statements: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+    """Replace ``sql_text`` by each ``table_name`` and ``column_name`` that it reads by an alias.
+
+    The other columns identify a statement. Only tables of the variables in ``prefixes`` count.
+    """
+    key = statements.drop("sql_text").columns
     nothing = F.lit(None).cast("string")
 
     def use(alias: Column, table: Column = nothing, column: Column = nothing) -> Column:
         return F.struct(alias.alias("alias"), table.alias("table"), column.alias("column"))
 
-    uses = F.concat(
-        F.transform("sources", lambda t: use(t["alias"], table=_physical_name(t, registry))),
-        F.transform(
-            sql_text.qualified_columns_in("code"), lambda c: use(c["alias"], column=c["column"])
-        ),
-    )
+    def of_table(found: Column) -> Column:
+        return use(found["alias"], F.concat(mapped(found["variable"], prefixes), found["name"]))
+
+    def of_column(found: Column) -> Column:
+        return use(found["alias"], column=found["column"])
+
+    tables = F.transform(sql_text.table_aliases_in("code"), of_table)
+    columns = F.transform(sql_text.qualified_columns_in("code"), of_column)
     return (
-        steps.withColumn("code", evaluated_once(sql_text.code_of("sql_text")))
-        .withColumn("sources", evaluated_once(sources))
+        statements.withColumn("code", evaluated_once(sql_text.code_of("sql_text")))
+        .withColumn("sources", evaluated_once(F.filter(tables, lambda t: t["table"].isNotNull())))
         .where(F.size("sources") > 0)
-        .select("file_path", "step_no", F.inline(uses))
-        .groupBy("file_path", "step_no", "alias")
+        .select(*key, F.inline(F.concat("sources", columns)))
+        .groupBy(*key, "alias")
         .agg(F.collect_set("table").alias("tables"), F.collect_set("column").alias("columns"))
         .withColumn("table_name", F.explode("tables"))
-        .select("file_path", "table_name", F.explode("columns").alias("column_name"))
+        .select(*key, "table_name", F.explode("columns").alias("column_name"))
     )
 
 
@@ -142,9 +155,5 @@ def missing_columns(required: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _physical_name(table: Column, registry: Registry) -> Column:
-    return F.concat_ws("", mapped(table["variable"], registry.source_prefixes), table["name"])
-
-
 def _with_value(tables: Column | str, field: str, value: str) -> Column:
     return F.filter(tables, lambda table: table[field] == value)

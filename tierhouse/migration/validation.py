@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import mapped, text_array
-from tierhouse.functions.templates import refs_of, sources_of, typo_count, without_typos
+from tierhouse.functions.templates import (
+    SOURCE,
+    refs_of,
+    sources_of,
+    typo_count,
+    without_comments,
+    without_typos,
+)
 from tierhouse.functions.text import stripped
 from tierhouse.migration.repository import ModelTree
-from tierhouse.migration.tables import bronze_tables
+from tierhouse.migration.tables import aliased_columns, bronze_tables, missing_columns
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.sources.scratch import pinned
 
@@ -53,6 +60,14 @@ def find_problems(nodes: DataFrame, catalog: DataFrame | None = None) -> DataFra
     return problems.select("tree", F.col("node_name").alias("model"), "problem", "target_name")
 
 
+def find_missing_columns(tree: ModelTree, catalog: DataFrame) -> DataFrame:
+    """Find the source columns that a model names but bronze lacks or stores in another case."""
+    # Written as legacy SQL names a source, a source tag is found by the same search.
+    sql = F.regexp_replace(without_comments("body"), SOURCE, r"\${SOURCE}.$2")
+    statements = tree.models.select(F.col("node_name").alias("model"), sql.alias("sql_text"))
+    return missing_columns(aliased_columns(statements, {"SOURCE": ""}), catalog)
+
+
 def tree_verdicts(nodes: DataFrame, problems: DataFrame) -> DataFrame:
     """Give each tree its number of problems, and ``passed`` if that is none."""
     rows = nodes.select("tree").unionByName(problems, allowMissingColumns=True)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +51,16 @@ class StoredTable:
     file_format: str = "parquet"
 
     def last_commit(self) -> Commit:
-        """Return the table's current state."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        if not names:
+        """Return the table's current state. A stream leaves too many commits to list them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        free = next(2**power for power in count() if is_free(2**power))
+        taken = bisect_left(range(1, free), True, key=is_free)
+        if not taken:
             return Commit()
-        text = files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}")
-        return Commit(**json.loads(text))
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(taken))))
 
     def exists(self) -> bool:
         """Say whether any write has finished. A table may exist without rows."""
@@ -99,6 +105,9 @@ class StoredTable:
         being_written = _load_prefix(last.number + 1)
         return [f"{self.path}/{load}" for load in sorted(loads) if load < being_written]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -127,8 +136,8 @@ class StoredTable:
             batch_id=last.batch_id if batch_id is None else batch_id,
         )
         try:
-            commit_path = f"{self.path}/_commits/{commit.number:010d}.json"
-            files.create_text(self.spark, commit_path, json.dumps(asdict(commit)))
+            text = json.dumps(asdict(commit))
+            files.create_text(self.spark, self._commit_path(commit.number), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
         return self

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.sources.feeds import as_lines
 from tierhouse.sources.scratch import short_lived_intermediates
 from tierhouse.sources.stored import StoredTable
 
@@ -26,6 +27,11 @@ class Landing:
     max_batch_bytes: int = 256 * 1024**3
     poll_every: str | None = None
 
+    @classmethod
+    def of_lines(cls, folder: str) -> Landing:
+        """Describe a folder of text files, whose batches are lines with their file's name."""
+        return cls(folder, "value string", "text")
+
     def feed(self, target: StoredTable, load: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start handing each batch of new files to ``load``, which must tolerate a replay.
 
@@ -35,6 +41,8 @@ class Landing:
         rows = target.spark.readStream.load(
             self.folder, self.file_format, self.schema, maxBytesPerTrigger=self.max_batch_bytes
         )
+        if self.file_format == "text":
+            rows = as_lines(rows)
 
         def load_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with short_lived_intermediates(target.spark):

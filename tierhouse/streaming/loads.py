@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.operators.joins import with_keys_in
 from tierhouse.operators.merge import add_to_totals, merge_newer
 from tierhouse.operators.versions import Versioning
+from tierhouse.plans.bronze import Bronze
 from tierhouse.sources.scratch import pinned
 from tierhouse.sources.stored import StoredTable
 from tierhouse.streaming.landing import Landing
@@ -36,6 +37,15 @@ def append_stream(landing: Landing, table: StoredTable) -> StreamingQuery:
     return landing.feed(table, load)
 
 
+def feed_stream(landing: Landing, bronze: Bronze, name: str, parse: Transform) -> StreamingQuery:
+    """Parse every landed text file exactly once into a bronze table and its quarantine."""
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        bronze.land_lines(name, parse(lines), batch_id)
+
+    return landing.feed(bronze.table(name), load)
+
+
 def merge_stream(
     landing: Landing, table: StoredTable, versioning: Versioning, prepare: Transform = _unchanged
 ) -> StreamingQuery:
