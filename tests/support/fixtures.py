@@ -10,6 +10,9 @@ import pytest
 from tests.support.made_up import awkward_estate, awkward_ledger, write_extracts
 from tierhouse.session import build_session
 
+# Virtual machines hand out fresh memory slowly, so the heap is claimed at the start.
+JAVA_OPTIONS = "-XX:InitialRAMPercentage=10 -XX:+AlwaysPreTouch -XX:+UseParallelGC"
+
 
 def sample_dir(name: str) -> str:
     """Return a folder of sample extracts, or skip the test if this installation lacks it."""
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:+AlwaysPreTouch -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),

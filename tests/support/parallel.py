@@ -8,7 +8,7 @@ def start_cases(request, check: Callable[[str], None]) -> Iterator[dict[str, Fut
     """Start ``check`` for each selected value of the parameter ``case``, from within a fixture."""
     items = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params["case"] for item in items if "case" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {case: pool.submit(check, case) for case in dict.fromkeys(cases)}
     finally:

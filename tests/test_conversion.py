@@ -16,6 +16,7 @@ from tierhouse.lease.custom_functions import PRESERVED_FUNCTIONS
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.sql_model import sql_model
 from tierhouse.plans.warehouse import Warehouse
+from tierhouse.sources.text_files import write_text_files
 
 EVENING = datetime(2023, 2, 28, 18, 30)
 MEANINGS = {
@@ -123,7 +124,7 @@ LEGACY_ENTITY = {
         step(
             "SELECT s.sale_id, s.shop_id, NVL(s.amount, 0) AS amount, s.sold_dt\n"
             "FROM ${SRC_A_SCHEMA}.sales s WHERE s.language = ${FILTER_LANGUAGE}"
-            " -- ${GOLD_SCHEMA}.D_OLD"
+            " AND s.sold_dt <= ${LOAD_UNTIL_DATE} -- ${GOLD_SCHEMA}.D_OLD"
         ),
         step(kind="FilterRows"),
         step(table="STG_SALES", kind="TableOutput"),
@@ -240,3 +241,16 @@ def test_a_whole_run_gives_each_entity_its_own_outcome(spark, tmp_path):
 def test_a_sql_model_refuses_what_it_cannot_fill_in(spark, tag):
     with pytest.raises(ConfigurationError, match="nothing to put"):
         sql_model("d_a", f"SELECT {tag}").build({}, RunContext(), None)
+
+
+def test_variables_are_bound_as_values_and_fall_back_on_their_default(spark):
+    model = sql_model("d_a", "SELECT {{ var('a', 1) }} AS a, {{ var('b', 2) }} AS b, '{x}' AS c")
+    rows = model.build({}, RunContext(variables={"a": "' OR 1"}), None)
+    assert_rows(rows, [("' OR 1", 2, "{x}")])
+
+
+def test_exported_files_stay_inside_their_folder(spark, tmp_path):
+    files = spark.createDataFrame([("gold/../../outside.sql", "x")], ["path", "text"])
+    with pytest.raises(Exception, match="would leave"):
+        write_text_files(files, str(tmp_path / "models"))
+    assert not (tmp_path / "outside.sql").exists()

@@ -11,7 +11,7 @@ from tierhouse.functions import sql_text
 from tierhouse.functions.columns import evaluated_once, first_match
 from tierhouse.functions.masking import ARGUMENT, GROUP, SPACE, hidden_pieces, masked, unmasked
 from tierhouse.functions.naming import by_model_role
-from tierhouse.functions.text import find_all, null_if_empty, replace_all
+from tierhouse.functions.text import find_all, null_if_empty, replace_all, replace_known
 from tierhouse.sources.registry import Registry
 
 _TARGET = r"[\w.${}]++"
@@ -23,12 +23,19 @@ _MERGE_KEY = rf"{_MERGE}\s*+\w++\s++ON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+
 _SELECT_LIST = rf"(?i)\bSELECT\b((?:(?!\bFROM\b)[^()]|{GROUP})++)"
 _KEY_NAME = r"(?:\A|_)(?:key|id)\z"
 
-# A load bound compares a column with a date parameter or with a subquery on the model itself.
+# A load bound compares a column with the start date or with a subquery on the model itself.
 _OWN_MARK = rf"(?=\(\s*+SELECT\b(?:[^(){{]++|{GROUP})*+\{{\{{ this \}}\}}){GROUP}"
-_LOAD_BOUND = rf"(?i)[\w.`]++\s*+[<>]=?\s*+(?::load_(?:from|until)_date\b|{_OWN_MARK})"
+_LOAD_BOUND = rf"(?i)[\w.`]++\s*+[<>]=?\s*+(?::load_from_date\b|{_OWN_MARK})"
 _IF_INCREMENTAL = "{% if is_incremental() %}$0{% else %}TRUE{% endif %}"
+_PARAMETER = r"(?<![\w:]):([a-z_]\w*+)"
 _NEW_IDS = "%s > (SELECT COALESCE(MAX(%s), 0) FROM {{ this }})"
 
+# A run that sets no date bounds loads everything, and the merge by key does the rest.
+_WITH_DEFAULTS = {
+    ":load_from_date": "{{ var('load_from_date', '0001-01-01') }}",
+    ":load_until_date": "{{ var('load_until_date', '9999-12-31') }}",
+}
+
 
 def loading_queries(translated: DataFrame) -> DataFrame:
     """Give each file its first ``query``, masked, out of a SELECT, an INSERT or a MERGE."""
@@ -130,4 +137,5 @@ def _with_load_guards(query: Column) -> Column:
     delta_filter = F.when(key_in_query.isNotNull(), new_ids).otherwise("TRUE")
     query = F.replace(query, F.lit(":delta_filter"), delta_filter)
     query = F.regexp_replace(query, _LOAD_BOUND, _IF_INCREMENTAL)
-    return F.regexp_replace(query, r"(?<![\w:]):([a-z_]\w*+)", "{{ var('$1') }}")
+    query = replace_known(query, _PARAMETER, _WITH_DEFAULTS)
+    return F.regexp_replace(query, _PARAMETER, "{{ var('$1') }}")

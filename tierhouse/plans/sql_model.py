@@ -20,7 +20,7 @@ from tierhouse.plans.model import Model
 _CONFIG = r"(?s)\{\{\s*(config\s*\(.*?\))\s*\}\}"
 _SETTINGS = ("materialized", "unique_key", "partition_by", "tags")
 _THIS = r"\{\{\s*this\s*\}\}"
-_VAR = r"""\{\{\s*var\s*\(\s*(['"])(\w+)\1\s*\)\s*\}\}"""
+_VAR = r"""\{\{\s*var\s*\(\s*(['"])(\w+)\1\s*(?:,(.+))?\)\s*\}\}"""
 _IF_INCREMENTAL = (
     r"(?s)\{%\s*if\s+is_incremental\(\)\s*%\}(.*?)(?:\{%\s*else\s*%\}(.*?))?\{%\s*endif\s*%\}"
 )
@@ -62,15 +62,26 @@ def _bind(
     pieces[::2] = [sql.replace("{", "{{").replace("}", "}}") for sql in pieces[::2]]
     for position in range(1, len(pieces), 2):
         tag = pieces[position]
-        named = re.fullmatch(REF, tag) or re.fullmatch(SOURCE, tag)
-        table = "this" if re.fullmatch(_THIS, tag) else named and named[2]
-        variable = re.fullmatch(_VAR, tag)
+        table, (name, default) = _table_in(tag), _variable_in(tag)
         if tables.get(table) is not None:
             frames[f"table_{table}"] = tables[table]
             pieces[position] = f"{{table_{table}}}"
-        elif variable and variable[2] in variables:
-            arguments[variable[2]] = variables[variable[2]]
-            pieces[position] = f":{variable[2]}"
+        elif name in variables or default:
+            arguments[name] = variables[name] if name in variables else ast.literal_eval(default)
+            pieces[position] = f":{name}"
         else:
             raise ConfigurationError(f"{model}: nothing to put in place of {tag}")
     return "".join(pieces), frames, arguments
+
+
+def _table_in(tag: str) -> str | None:
+    if re.fullmatch(_THIS, tag):
+        return "this"
+    found = re.fullmatch(REF, tag) or re.fullmatch(SOURCE, tag)
+    return found[2] if found else None
+
+
+def _variable_in(tag: str) -> tuple[str | None, str | None]:
+    """Give the name in a ``var`` tag and the source text of its default."""
+    found = re.fullmatch(_VAR, tag)
+    return (found[2], found[3]) if found else (None, None)
