@@ -56,12 +56,13 @@ DOUBTS = {
     "SELECT TO_CHAR(x, 'IW') FROM a": "unknown_format",
     "SELECT INSTR(x, 'a', -1) FROM a": "instr_with_position",
 }
+COMMA_JOIN = "SELECT 1 FROM a a, b b, c c WHERE a.x = b.x(+) AND c.y = a.y AND b.z = c.z"
 UNKNOWNS = "SELECT util.calc(MONTHLY_SHARE(a, 1)), ENUM_LABEL(b, 4) FROM ${NOBODY}.t -- ${OLD}"
 
 
 @pytest.fixture(scope="module")
 def translations(spark, tmp_path_factory):
-    statements = [*MEANINGS, *DOUBTS, UNKNOWNS]
+    statements = [*MEANINGS, *DOUBTS, UNKNOWNS, COMMA_JOIN]
     files = etl_files({"e/all.kjb": job(*statements)})
     folder = write_extracts(
         tmp_path_factory.mktemp("sql"), etl_files=files, registry_entries=REGISTRY
@@ -90,6 +91,15 @@ def test_what_no_rule_settles_is_flagged(translations, legacy):
     assert (translation.status, translation.review_reasons) == ("needs_review", [DOUBTS[legacy]])
 
 
+def test_each_join_condition_moves_to_its_join(translations):
+    assert translations[COMMA_JOIN].translated_sql.splitlines() == [
+        "SELECT 1 FROM a a",
+        "JOIN c c ON c.y = a.y",
+        "LEFT JOIN b b ON a.x = b.x",
+        "WHERE b.z = c.z",
+    ]
+
+
 def test_custom_and_unknown_functions_are_kept_and_listed(translations):
     translation = translations[UNKNOWNS]
     assert "util.calc(MONTHLY_SHARE(a, 1))" in translation.translated_sql

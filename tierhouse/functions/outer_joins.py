@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import let
+from tierhouse.functions.columns import first_match, let
 from tierhouse.functions.masking import GROUP, SPACE
 from tierhouse.functions.sql_text import last_word
 from tierhouse.functions.text import find_all, null_if_empty, replace_all, stripped
@@ -24,6 +24,7 @@ _COMMA_JOIN = (
     rf"(?i)\bFROM\s++({_TABLE}(?:\s*+,\s*+{_TABLE})++)"
     rf"({SPACE})WHERE\b((?:(?!{_CLAUSE_END})[^();]|{GROUP})++)"
 )
+_EQUALITY = r'\A(\w++)\.[\w"]++\s*+=\s*+(\w++)\.[\w"]++\z'
 _CONDITION = rf"(?i)(?:\A|\bAND\b)((?:(?!\bAND\b)[^()]|{GROUP})++)"
 
 
@@ -46,28 +47,42 @@ def with_explicit_joins(code: Column) -> Column:
 
 def _joins(tables: Column, conditions: Column) -> Column:
     """Join the required tables, then the optional ones in their order; null if that won't do."""
+    marked = F.transform(conditions, _marked_alias)
+    optional = F.filter(tables, lambda table: F.array_contains(marked, last_word(table)))
 
-    def conditions_of(alias: Column) -> Column:
-        own = F.filter(conditions, lambda condition: _marked_alias(condition) == alias)
-        return null_if_empty(F.array_join(own, "\n  AND "))
-
-    def left_join(table: Column) -> Column:
-        on = F.regexp_replace(conditions_of(last_word(table)), _MARK, "")
-        return F.concat(F.lit("\nLEFT JOIN "), table, F.lit(" ON "), on)
-
-    required = F.filter(tables, lambda table: conditions_of(last_word(table)).isNull())
-    optional = F.array_except(tables, required)
-    clause = F.concat_ws(
-        "",
-        F.lit("FROM "),
-        F.array_join(required, "\nJOIN "),
-        F.transform(optional, left_join),
-        F.concat(F.lit("\nWHERE "), conditions_of(F.lit(""))),
-        F.lit("\n"),
-    )
-    order = F.transform(optional, last_word)
-    all_can_move = F.forall(conditions, lambda condition: _can_move(condition, order))
-    return F.when((F.size(required) > 0) & all_can_move, clause)
+    def with_optional(optional: Column) -> Column:
+        required, order = F.array_except(tables, optional), F.transform(optional, last_word)
+        all_can_move = F.forall(conditions, lambda condition: _can_move(condition, order))
+        clause = let(required, lambda required: _clause(required, optional, conditions))
+        return F.when((F.size(required) > 0) & all_can_move, clause)
+
+    return let(optional, with_optional)
+
+
+def _clause(required: Column, optional: Column, conditions: Column) -> Column:
+    aliases = F.transform(required, last_word)
+
+    def conditions_of(keyword: str, alias: Column) -> Column:
+        own = F.filter(conditions, lambda condition: _owner(condition, aliases) == alias)
+        text = F.regexp_replace(F.array_join(own, "\n  AND "), _MARK, "")
+        return F.concat(F.lit(keyword), null_if_empty(text))
+
+    def entry(table: Column, index: Column) -> Column:
+        keywords = [(index == 0, "FROM "), (index < F.size(required), "JOIN ")]
+        on = conditions_of(" ON ", last_word(table))
+        return F.concat_ws("", first_match(keywords, "LEFT JOIN "), table, on)
+
+    entries = F.transform(F.concat(required, optional), entry)
+    return F.concat_ws("\n", entries, conditions_of("WHERE ", F.lit("")), F.lit(""))
+
+
+def _owner(condition: Column, required_aliases: Column) -> Column:
+    """Give the alias whose ON clause takes a condition, or empty text if it stays in WHERE."""
+    ends = (F.upper(F.regexp_extract(condition, _EQUALITY, group)) for group in (1, 2))
+    left, right = (F.array_position(required_aliases, end).cast("int") for end in ends)
+    later = F.element_at(required_aliases, F.greatest(left, right))
+    links_required = (F.least(left, right) > 0) & (left != right)
+    return F.when(links_required, later).otherwise(_marked_alias(condition))
 
 
 def _marked_alias(condition: Column) -> Column:
