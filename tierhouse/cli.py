@@ -10,7 +10,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -28,20 +28,27 @@ _CONVERTERS = {
     RunContext: RunContext,
 }
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Find the public functions of the ``jobs`` package, by name."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """Find the public functions that a module defines, by name."""
+    functions = {name: f for name, f in vars(module).items() if inspect.isfunction(f)}
+    own = {name: f for name, f in functions.items() if f.__module__ == module.__name__}
+    return {name: function for name, function in own.items() if not name.startswith("_")}
+
+
+def all_jobs() -> Jobs:
+    """Find the jobs of the ``jobs`` package."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in vars(importlib.import_module(listed.name)).items():
-            if inspect.isfunction(function) and function.__module__ == listed.name:
-                found[name] = function
-    return {name: function for name, function in found.items() if not name.startswith("_")}
+        found |= jobs_of(importlib.import_module(listed.name))
+    return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """Describe every job from its signature and docstring."""
-    parser = argparse.ArgumentParser(prog="tierhouse", description="Run a warehouse job.")
+    parser = argparse.ArgumentParser(prog="tierhouse", description="Run a job.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
@@ -49,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--fail-if", metavar="CONDITION", help="exit with status 1 if any result row meets this SQL"
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,16 +66,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    offered = offered or all_jobs()
+    options = vars(build_parser(offered).parse_args(argv))
     general = ("job", "master", "show", "save", "fail_if")
     job, master, show, save, fail_if = (options.pop(name) for name in general)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     spark = build_session(master)
     try:
-        result = all_jobs()[job](spark, **options)
+        result = offered[job](spark, **options)
     except TierhouseError as error:
         logging.error("%s", error)
         return 1

@@ -63,6 +63,14 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows read from ``path`` over all cores, if Spark finds it too small to split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if files.size_in_bytes(rows.sparkSession, path) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 @dataclass(frozen=True)
 class Extracts:
     """A folder that holds ``<name>.parquet``, a file or a folder, for each extract.
@@ -89,10 +97,7 @@ class Extracts:
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """Read text that is costly to parse, dealing it out if it is too small to split."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self._path(name)) >= cores * _SMALLEST_SPLIT_BYTES:
-            return self.read(name)
-        return self.read(name).repartition(cores)
+        return dealt_out(self.read(name), self._path(name))
 
     def _path(self, name: str) -> str:
         if name not in SCHEMAS:
