@@ -27,11 +27,15 @@ _ROWS_AT_A_TIME = 256
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The leading singular values, and the right singular vectors with a row for each word."""
+    """The leading singular values, and the right singular vectors with a row for each word.
+
+    ``passage_length`` is the length that a passage of the benchmark typically has in that basis.
+    """
 
     idf: np.ndarray
     singular_values: np.ndarray
     basis: np.ndarray
+    passage_length: float
 
     @classmethod
     def fit(
@@ -62,12 +66,18 @@ class LatentSpace:
         gram = corpus_weight * _summed(texts, vocabulary, (span.shape[1],) * 2, add_gram)
         add_gram(gram, benchmark)
         turn, squares, _ = np.linalg.svd(gram, hermitian=True)
-        return cls(idf, np.sqrt(squares[:rank]), span @ turn[:, :rank])
+        length = np.median(np.linalg.norm(project(benchmark, word_vectors), axis=1))
+        return cls(idf, np.sqrt(squares[:rank]), span @ turn[:, :rank], length)
 
     @property
     def word_vectors(self) -> np.ndarray:
-        """What one occurrence of each word adds to a passage's place in the space."""
-        return (self.idf[:, None] * self.basis).astype(np.float32)
+        """What one occurrence of each word adds to a passage's place in the space.
+
+        The strongest directions only tell languages apart, and would make all passages of one look
+        alike. So each is divided by its singular value, but none that is weak is blown up.
+        """
+        strengths = np.maximum(self.singular_values, self.passage_length)
+        return (self.idf[:, None] * self.basis / strengths).astype(np.float32)
 
 
 def project(passages: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
