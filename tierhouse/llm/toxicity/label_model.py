@@ -42,12 +42,15 @@ class LabelModel:
         counts: np.ndarray,
         labels: np.ndarray,
         first_guess: np.ndarray,
+        trust: float = 0.0,
         min_correlation: float = 0.3,
     ) -> LabelModel:
         """Fit to rows of 0/1 ``votes`` that occur ``counts`` times; unknown ``labels`` are NaN.
 
         ``first_guess`` is each row's chance of being toxic before the fit, which tells the two
-        labels apart. Voters less correlated than ``min_correlation`` count as independent.
+        labels apart. It keeps the share ``trust`` throughout, since without labels nothing else
+        stops a group of correlated voters from being explained away as one common mistake. Voters
+        less correlated than ``min_correlation`` count as independent.
         """
         is_known = ~np.isnan(labels)
         known, unknown = counts[is_known].sum(), counts[~is_known].sum()
@@ -56,7 +59,8 @@ class LabelModel:
         belief = np.where(is_known, labels, first_guess)
         for _ in range(_MOST_ITERATIONS):
             model = cls._estimate(votes, weights * np.stack([1 - belief, belief]), min_correlation)
-            before, belief = belief, np.where(is_known, labels, model.posterior(votes))
+            guess = trust * first_guess + (1 - trust) * model.posterior(votes)
+            before, belief = belief, np.where(is_known, labels, guess)
             if np.abs(belief - before).max(initial=0) < _TOLERANCE:
                 break
         return model

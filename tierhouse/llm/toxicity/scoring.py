@@ -22,6 +22,8 @@ THRESHOLD = 0.5
 
 _EVIDENCE_TYPE = "struct<votes: int, terms: array<string>, hits: int, words: int>"
 _STRONG_VOTES = sum(1 << bit for bit, name in enumerate(VOTERS) if name not in WEAK_VOTERS)
+# Without labels the voters are mostly believed. This many labels halve that trust.
+_TRUST_IN_VOTERS, _HALVING_LABELS = 0.6, 100
 _RIDGE = 0.3
 _STEPS = 400
 # What the classifier believes before it has seen any document: most texts are clean.
@@ -105,7 +107,10 @@ def _fit_label_model(tally: Sequence[tuple[int, bool | None, int]]) -> LabelMode
     imagined = [(0, False, len(VOTERS)), *((v, bool(v & _STRONG_VOTES), 1) for v in alone)]
     votes, labels, counts = zip(*tally, *imagined)
     first_guess = np.where(np.array(votes) & _STRONG_VOTES, 0.9, 0.02)
-    return LabelModel.fit(_bits(votes), np.array(counts), np.array(labels, float), first_guess)
+    known = sum(count for _, label, count in tally if label is not None)
+    trust = _TRUST_IN_VOTERS / (1 + known / _HALVING_LABELS)
+    labels = np.array(labels, float)
+    return LabelModel.fit(_bits(votes), np.array(counts), labels, first_guess, trust)
 
 
 def _features(evidence: Evidence) -> dict[str, float]:
