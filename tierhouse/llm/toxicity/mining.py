@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tierhouse.llm.workers import decoded, map_slices, per_text
 from tierhouse.sources.scratch import pinned
 
 _FEWEST_DOCUMENTS = 3
+_WEIGHT_ONCE_EXPLAINED = 0.25
 _TERMS_HELD_BY_A_TASK = 400_000
 
 
@@ -41,16 +44,19 @@ def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> l
     def held(text: str) -> list[str]:
         return sorted({term for _, term in lexicon.found_in(spaced_words(text.lower()))})
 
-    toxic = labelled.where("toxic").sample(share, seed=0)
-    drawn = toxic.select(per_text(held, "array<string>", "text")).limit(max_training_rows)
-    holders = defaultdict(set)
-    for number, terms in enumerate(documents := drawn.toArrow().column(0)):
+    toxic = labelled.where(F.col("toxic") & (F.pmod(F.xxhash64("text"), F.lit(2**32)) < share * 2**32))
+    drawn = toxic.select(per_text(held, "array<string>", "text"), F.xxhash64("text")).distinct()
+    documents = drawn.limit(max_training_rows).toArrow().column(0)
+    holders = defaultdict(list)
+    for number, terms in enumerate(documents):
         for term in terms.as_py():
-            holders[term].add(number)
-    seeded = set().union(*(holders[term] for term in seeds))
-    unexplained = set(range(len(documents))) - seeded
+            holders[term].append(number)
+    weights = np.ones(len(documents))
+    for term in seeds:
+        weights[holders[term]] *= _WEIGHT_ONCE_EXPLAINED
+        clean_holders.pop(term, None)
     chance = math.log(counts.count()) + 1
-    return _cover(unexplained, holders, clean_holders, everything.clean * share, chance)
+    return _cover(weights, holders, clean_holders, everything.clean * share, chance)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,27 +82,35 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cover(
-    unexplained: set[int],
-    holders: dict[str, set[int]],
+    weights: np.ndarray,
+    holders: dict[str, list[int]],
     clean_holders: dict[str, float],
     all_clean: float,
     chance: float,
 ) -> list[str]:
-    """Take the term that best explains the remaining toxic documents, while that beats chance."""
-    chosen, open_terms = [], sorted(clean_holders)
-    while unexplained and open_terms:
-        rate = len(unexplained) / (len(unexplained) + all_clean)
-        gains = {term: len(holders[term] & unexplained) for term in open_terms}
-        open_terms = [term for term in open_terms if gains[term] >= _FEWEST_DOCUMENTS]
-        scores = {term: _surprise(gains[term], clean_holders[term], rate) for term in open_terms}
-        if not scores or scores[best := max(scores, key=scores.get)] < chance:
+    """Take the term that best explains the toxic documents, for as long as that beats chance.
+
+    A document weighs less with each term that explains it, but still counts, because abusive words
+    seldom come alone.
+    """
+    chosen, open_terms = [], sorted(term for term in clean_holders if holders[term])
+    while open_terms:
+        rate = weights.sum() / (weights.sum() + all_clean)
+        scores = {t: _surprise(weights[holders[t]].sum(), clean_holders[t], rate) for t in open_terms}
+        if scores[best := max(scores, key=lambda term: round(scores[term], 9))] < chance:
             break
         chosen.append(best)
-        unexplained = unexplained - holders[best]
+        weights[holders[best]] *= _WEIGHT_ONCE_EXPLAINED
+        # A longer or shorter form of the same word earns nothing from the same documents.
+        explained = set(holders[best])
+        for term in open_terms:
+            if fnmatchcase(term, best) or fnmatchcase(best, term):
+                holders[term] = [number for number in holders[term] if number not in explained]
+        open_terms = [term for term in open_terms if holders[term]]
     return chosen
 
 
-def _surprise(toxic: int, clean: float, rate: float) -> float:
+def _surprise(toxic: float, clean: float, rate: float) -> float:
     """Give the log-likelihood ratio of a term's own toxic rate against the general, lower one."""
     own = toxic / (toxic + clean)
     if own <= rate:

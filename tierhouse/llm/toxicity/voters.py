@@ -62,12 +62,13 @@ WEAK_VOTERS = frozenset({"shouting"})
 _MASKED_PROFANITY = ("f*ck", "f**k", "sh*t", "sh!t", "b*tch", "a**hole", "a$$hole", "1d10t", "id1ot")
 _COMPILED = {name: re.compile(pattern) for name, (_, pattern) in PATTERNS.items()}
 _WORDS_PER_TERM_WHEN_DENSE = 300
+_WORD = re.compile("[^ ]+")
 _ASCII_BLANKS = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256))
 _WIDE_PUNCTUATION = re.compile("[\x80-\xbf×÷ -⯿　-〿\U0001f000-\U0001faff]")
 
 
 class Evidence(NamedTuple):
-    """What a text shows: a bit per voter that fired, the lexicon terms in it, and its size."""
+    """What a text shows: a bit per voter that fired, its abusive terms and words, its size."""
 
     votes: int
     terms: list[str]
@@ -95,13 +96,13 @@ class Lexicon:
     terms: frozenset[str]
 
     def found_in(self, spaced: str) -> Iterator[tuple[int, str]]:
-        """Give the place and the term of each hit in a text that ``spaced_words`` has prepared."""
+        """Give the start and the term of each hit in a text that ``spaced_words`` has prepared."""
         padded = f" {spaced} "
         for last, term in self._automaton.iter(padded) if self.terms else ():
             if not term.endswith("*"):
-                yield last - len(term), term
+                yield last - 1 - len(term), term
             elif padded[last + 1] != " ":
-                yield last + 2 - len(term), term
+                yield last + 1 - len(term), term
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -129,7 +130,8 @@ class Panel:
         spaced = spaced_words(lowered)
         found, words = list(self._sought.found_in(spaced)), spaced.split()
         present = {term for _, term in found}
-        hits = len({place for place, term in found if term in self._abusive})
+        places = {place for place, term in found if term in self._abusive}
+        hits, forms = len(places), {_WORD.match(spaced, place)[0] for place in places}
 
         fired = {name: not terms.isdisjoint(present) for name, terms in self._lexicons.items()}
         for name, triggers in self._triggers.items():
@@ -139,4 +141,4 @@ class Panel:
         fired["dense_abuse"] = hits * _WORDS_PER_TERM_WHEN_DENSE > len(words)
         fired["shouting"] = "!!" in text or (len(words) > 3 and text.isupper())
         votes = sum(fired[name] << bit for bit, name in enumerate(VOTERS))
-        return Evidence(votes, sorted(present & self._abusive), hits, len(words))
+        return Evidence(votes, sorted(present & self._abusive | forms), hits, len(words))
