@@ -8,11 +8,14 @@ from hypothesis import strategies as st
 
 from tests.support.compare import assert_rows, bag
 from tests.support.failures import Stopped, stop_before_commit
+from tests.support.made_up import write_extracts
 from tierhouse.errors import AmbiguousMergeError
-from tierhouse.jobs import incremental
+from tierhouse.jobs import builds, incremental
 from tierhouse.operators import deltas
 from tierhouse.operators.merge import append_delta, merge_delta, merge_into, merge_newer
 from tierhouse.operators.versions import Versioning
+from tierhouse.plans.context import RunContext
+from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.scratch import new_folder
 from tierhouse.sources.stored import StoredTable
 
@@ -134,3 +137,48 @@ def test_merging_the_same_customers_again_leaves_the_same_rows(spark, small_dir,
         incremental.incremental_merge_by_key(spark, small_dir, str(tmp_path)) for _ in "12"
     )
     assert_rows(second.drop("action"), first.drop("action"))
+
+
+def test_two_changes_for_one_key_are_refused_on_a_first_load_too(spark, tmp_path, source):
+    table = StoredTable(spark, str(tmp_path))
+    with pytest.raises(AmbiguousMergeError):
+        merge_into(table, source.union(source), ["id"])
+    assert not table.exists()
+
+
+FAR_APART = [1, deltas.IDS_PER_BLOCK, 2 * deltas.IDS_PER_BLOCK]
+
+
+def postings(*versions):
+    return [{"posting_id": key, "process_date": date(2024, 7, day)} for key, day in versions]
+
+
+def test_a_corrected_posting_rewrites_only_its_own_block_of_the_fact(spark, tmp_path):
+    first = [(key, 1) for key in FAR_APART]
+    fact, files = Warehouse(spark, str(tmp_path / "out")).table("f_posting"), []
+    for run, versions in enumerate([first, [*first, (1, 2)]]):
+        folder = write_extracts(tmp_path / str(run), posting_extracts=postings(*versions))
+        builds.warehouse_run_all(spark, folder, str(tmp_path / "out"))
+        files.append(set(fact.read().inputFiles()))
+    assert (len(files[0] & files[1]), len(files[1])) == (2, 3)
+    assert_rows(fact.read().selectExpr("posting_id", "day(process_date)"), [(1, 2), *first[1:]])
+
+
+def test_a_changed_customer_rewrites_only_its_own_block(spark, tmp_path):
+    results = []
+    for run, keys in enumerate([[None, *FAR_APART], [1]]):
+        rows = [{"row_id": run, "customer_id": key, "process_date": BOUND} for key in keys]
+        folder = write_extracts(tmp_path / str(run), customer_extracts=rows)
+        results.append(incremental.incremental_merge_by_key(spark, folder, f"{tmp_path}/out", ()))
+    before, after = (set(result.inputFiles()) for result in results)
+    assert (len(before & after), len(after)) == (3, 4)
+    assert_rows(results[1].select("row_id", "action"), [(1, "updated"), *[(0, "kept")] * 3])
+
+
+def test_late_extracts_reach_the_audit_fact_once(spark, tmp_path):
+    late = [(1, 2), (1, 1), (2, 2)]
+    for run_id, versions in {"a": late[:1], "b": late, "c": late}.items():
+        folder = write_extracts(tmp_path / run_id, posting_extracts=postings(*versions))
+        fact = builds.refresh_posting_fact(spark, folder, f"{tmp_path}/out", [RunContext(run_id)])
+    loaded = fact.selectExpr("posting_id", "day(process_date)", "run_id")
+    assert_rows(loaded, [(1, 2, "a"), (1, 1, "b"), (2, 2, "b")])

@@ -10,8 +10,9 @@ from tests.support.compare import assert_rows
 from tests.support.failures import stop_before_commit
 from tests.support.made_up import write_extracts, write_rows
 from tierhouse.lease.rules import POSTINGS, code_tables
+from tierhouse.operators.deltas import ID_BLOCK, IDS_PER_BLOCK
 from tierhouse.sources.extracts import SCHEMAS, Extracts
-from tierhouse.sources.stored import StoredTable
+from tierhouse.sources.stored import StoredTable, partition_of
 from tierhouse.streaming import loads, monitors
 from tierhouse.streaming.landing import Landing
 
@@ -40,7 +41,7 @@ class Feed:
     def run(self, **settings):
         landing = Landing(str(self.folder / "landing"), SCHEMAS[self.extract], **settings)
         self.start(landing, self.table).awaitTermination()
-        return self.table.read()
+        return self.table.read().drop(ID_BLOCK)
 
     def run_until_stopped_at(self, path_part):
         with stop_before_commit(path_part), pytest.raises(StreamingQueryException):
@@ -121,3 +122,35 @@ def test_a_late_failure_moves_the_point_at_which_the_breaker_tripped(spark, tmp_
     )
     feed.land(event(1)).run_until_stopped_at("target/_commits")
     assert_rows(feed.run(), [(1, "parse", 4, 3, datetime(2024, 1, 3), True)])
+
+
+@pytest.mark.parametrize("extract", ["posting_extracts", "migration_events"])
+def test_a_batch_reads_only_the_blocks_of_state_that_it_touches(spark, tmp_path, monkeypatch, extract):
+    def row(block, day):
+        if extract == "posting_extracts":
+            return posting(block * IDS_PER_BLOCK, day, day)
+        return 100 * block + day, "e", block * IDS_PER_BLOCK, "parse", "failed", datetime(2024, 1, day)
+
+    codes = code_tables(Extracts(spark, write_extracts(tmp_path / "codes")))
+    streams = {
+        "posting_extracts": lambda *ends: monitors.posting_totals(*ends, codes),
+        "migration_events": monitors.retry_breaker,
+    }
+    feed = Feed(spark, tmp_path, extract, streams[extract])
+    for block in range(20):
+        feed.land(*(row(block, day) for day in (1, 2, 3)))
+    feed.run(max_batch_bytes=1)
+
+    blocks, read = set(), StoredTable._read
+
+    def noting(table, folders, schema):
+        blocks.update(partition_of(folder)[1] for folder in folders if table.partition_by)
+        return read(table, folders, schema)
+
+    monkeypatch.setattr(StoredTable, "_read", noting)
+    result = feed.land(row(0, 4), row(20, 4)).run()
+    assert len(blocks) <= 2 and "0" in blocks
+    if extract == "posting_extracts":
+        assert_rows(result, [(JANUARY, 7, None, 21, 19 * 3 + 2 * 4)])
+    else:
+        assert sorted(flag.failure_count for flag in result.collect()) == [3] * 19 + [4]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import text_array
 from tierhouse.functions.naming import VIEW_ROW_LIMIT, role_of
-from tierhouse.lease.audit_trail import AUDIT_TRAIL
+from tierhouse.lease.audit_trail import AUDIT_TRAIL, PROCESS_MONTH
 from tierhouse.lease.custom_functions import deploy_functions
 from tierhouse.lease.ledger import LEDGER, LEDGER_WITH_TOTALS
 from tierhouse.lease.reporting import REPORTING
@@ -21,15 +21,13 @@ from tierhouse.operators.deltas import processed_by
 from tierhouse.operators.diff import keyed_diff
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.plans.branch import validate_branch
-from tierhouse.plans.context import RunContext
+from tierhouse.plans.context import FIRST_RUN, RunContext
 from tierhouse.plans.model import Model, Project
 from tierhouse.plans.runner import Runner
 from tierhouse.plans.sql_project import StoredInputs, load_project
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 
-# Runs with a fixed id and start make a build reproducible. A scheduler passes its own.
-FIRST_RUN = RunContext("run-0001", datetime(2024, 2, 3, 4, 5, 6))
 FACT_RUNS = (
     RunContext("run-0001", datetime(2024, 7, 1, 4, 5, 6), process_until=PERIOD_CLOSE),
     RunContext("run-0002", datetime(2025, 1, 1, 16, 5, 6)),
@@ -88,7 +86,7 @@ def refresh_posting_fact(
     for run in later:
         outcome = replace(runner, context=run).run(keep=dimensions)
     runner.test(outcome)
-    return outcome.published["f_posting"]
+    return outcome.published["f_posting"].drop(PROCESS_MONTH)
 
 
 def warehouse_run_all(

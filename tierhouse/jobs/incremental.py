@@ -26,7 +26,8 @@ from tierhouse.lease.rules import (
 )
 from tierhouse.operators import deltas
 from tierhouse.operators.joins import union_all
-from tierhouse.operators.merge import append_delta, merge_delta, upsert_with_actions
+from tierhouse.operators.merge import append_delta, merge_delta, merge_into, with_actions
+from tierhouse.plans.context import RunContext
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 
@@ -156,14 +157,20 @@ def incremental_merge_by_key(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (PERIOD_CLOSE,),
 ) -> DataFrame:
-    """Merge each period's customers by key alone, and record what the last run did to each row."""
-    target = Warehouse(spark, output_dir).table("mas_customer_merges")
+    """Merge each period's customers by key alone, and say what the last run did to each row.
+
+    A changed row carries the id of its run, so the others need no rewriting to count as kept.
+    """
+    target = Warehouse(spark, output_dir).table("mas_customer_merges", deltas.ID_BLOCK)
     customers = Extracts(spark, data_dir).read("customer_extracts")
+    key = [*CUSTOMERS.key, deltas.ID_BLOCK]
     for after, until in zip([None, *cutoffs], [*cutoffs, None]):
         period = deltas.processed_by(deltas.processed_after(customers, after), until)
-        changes = CUSTOMERS.latest(period)
-        target.replace(upsert_with_actions(target.read_if_exists(), changes, CUSTOMERS.key))
-    return target.read()
+        run_id = F.lit(RunContext().run_id).alias("run_id")
+        changes = CUSTOMERS.latest(period).select("*", deltas.id_block("customer_id"), run_id)
+        merge_into(target, with_actions(target, changes, key), key)
+    action = F.when(F.col("run_id") == run_id, F.col("action")).otherwise("kept")
+    return target.read().select(*customers.columns, action.alias("action"))
 
 
 def incremental_drift_audit(

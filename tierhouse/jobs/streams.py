@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.lease.landing import feed_parser, open_bronze
 from tierhouse.lease.rules import CONTRACTS, START_QUARTER, by_start_quarter, code_tables
+from tierhouse.operators.deltas import ID_BLOCK
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import SCHEMAS, Extracts
 from tierhouse.streaming import loads, monitors
@@ -65,7 +66,7 @@ def update_retry_flags(spark: SparkSession, landing_dir: str, output_dir: str) -
     flags = Warehouse(spark, output_dir).table("f_exhausted_retries")
     landing = Landing(landing_dir, SCHEMAS["migration_events"])
     monitors.retry_breaker(landing, flags).awaitTermination()
-    return flags.read()
+    return flags.read().drop(ID_BLOCK)
 
 
 def _postings(landing_dir: str) -> Landing:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_key
+from tierhouse.functions.dates import date_key, month_start
 from tierhouse.lease.ledger import d_contract, d_customer
 from tierhouse.lease.silver import PARTY_MODELS
 from tierhouse.operators.checks import Relationship, primary_key
-from tierhouse.operators.deltas import delta, new_extracts, processed_by
+from tierhouse.operators.deltas import not_yet_stored, processed_by
 from tierhouse.operators.modelling import attach, calendar
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.model import Project, model
 
+PROCESS_MONTH = "process_month"
+
 
 @model()
 def stg_posting_amounts(posting_extracts: DataFrame) -> DataFrame:
@@ -28,12 +30,14 @@ def d_date(stg_posting_amounts: DataFrame) -> DataFrame:
     return calendar(stg_posting_amounts, "value_date")
 
 
-@model(tags=["fact_posting"])
+@model(tags=["fact_posting"], partition_by=PROCESS_MONTH)
 def f_posting(
     stg_posting_amounts: DataFrame, d_contract: DataFrame, run: RunContext, this: DataFrame | None
 ) -> DataFrame:
-    """The versions extracted since the last load, with dimension keys and the run's stamps."""
-    versions = delta(processed_by(stg_posting_amounts, run.process_until), this, new_extracts())
+    """The versions not loaded yet, late ones included, with dimension keys and the run's stamps."""
+    extracted = processed_by(stg_posting_amounts, run.process_until)
+    extracted = extracted.withColumn(PROCESS_MONTH, month_start("process_date"))
+    versions = not_yet_stored(extracted, this, ["posting_id", "process_date"], PROCESS_MONTH)
     keyed = attach(
         versions, d_contract, "contract_id", contract_key="contract_id", customer_key="customer_key"
     )
@@ -44,6 +48,7 @@ def f_posting(
         "contract_key",
         "customer_key",
         "amount",
+        PROCESS_MONTH,
     )
     return run.stamped(fact).withColumn("run_stamp", F.lit(run.stamp))
 

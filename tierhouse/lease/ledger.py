@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import month_start
 from tierhouse.lease.silver import PARTY_MODELS, mas_postings, stg_postings
 from tierhouse.operators.checks import primary_key
-from tierhouse.operators.joins import without_keys_in
+from tierhouse.operators.deltas import ID_BLOCK, id_block, not_yet_stored
 from tierhouse.operators.modelling import attach
 from tierhouse.plans.model import Project, model
 
@@ -25,16 +25,16 @@ def d_contract(mas_contracts: DataFrame, d_customer: DataFrame) -> DataFrame:
     return attach(mas_contracts, d_customer, "customer_id", customer_key="customer_id")
 
 
-@model(tags=["fact_posting"], unique_key=["posting_id"])
+@model(tags=["fact_posting"], unique_key=["posting_id", ID_BLOCK], partition_by=ID_BLOCK)
 def f_posting(mas_postings: DataFrame, d_contract: DataFrame, this: DataFrame | None) -> DataFrame:
     """The postings, with a ``contract_key`` if their contract is known.
 
-    Later runs merge only those that are new or corrected, or whose contract has turned up since.
+    Later runs merge only those that are new or corrected, or whose contract has turned up since,
+    and rewrite only the blocks of ids in which those lie.
     """
     postings = attach(mas_postings, d_contract, "contract_id", contract_key="contract_id")
-    if this is None:
-        return postings
-    return without_keys_in(postings, this, ["posting_id", "process_date", "contract_key"])
+    version = ["posting_id", "process_date", "contract_key"]
+    return not_yet_stored(postings.select("*", id_block("posting_id")), this, version, ID_BLOCK)
 
 
 @model(tags=["fact_contract_month"], materialized="table")

@@ -6,13 +6,16 @@ subqueries, which Spark evaluates first and then pushes into the source's scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import moment
+from tierhouse.operators.joins import as_lookup, same_key, without_keys_in
+
+ID_BLOCK, IDS_PER_BLOCK = "id_block", 10_000_000
 
 Condition = Callable[[DataFrame], Column]
 
@@ -42,6 +45,37 @@ def new_extracts(column: str = "process_date") -> Condition:
     return lambda target: above_mark(column, default=moment(date.min))(target)
 
 
+def id_block(column: str, size: int = IDS_PER_BLOCK) -> Column:
+    """Give the range of ids that a row lies in, as the column ``ID_BLOCK`` to partition by.
+
+    Ids rise with time and most changes touch recent ones, so they fall into few blocks.
+    """
+    return F.floor(F.col(column) / size).alias(ID_BLOCK)
+
+
+def not_yet_stored(
+    source: DataFrame, target: DataFrame | None, key: Sequence[str], partition: str
+) -> DataFrame:
+    """Keep the source rows whose ``key`` the target lacks, however late they arrive.
+
+    The two are first compared by a checksum of the keys in each ``partition``, which shuffles next
+    to nothing. Only the partitions that differ are joined row by row.
+    """
+    if target is None:
+        return source
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64(*key).cast("decimal(20,0)"))
+        return rows.groupBy(partition).agg(checksum, F.count("*"))
+
+    differing = as_lookup(checksums(source).subtract(checksums(target)).select(partition))
+
+    def suspect(rows: DataFrame) -> DataFrame:
+        return rows.alias("a").join(differing.alias("b"), same_key("a", "b", [partition]), "semi")
+
+    return without_keys_in(suspect(source), suspect(target), key)
+
+
 def changed_since(column: str, bound: date | datetime) -> Condition:
     """Pass rows from ``bound`` on. The bound is inclusive, so merge these rows; don't append."""
     return lambda target: F.col(column) >= moment(bound)

@@ -28,7 +28,7 @@ def merge_delta(
 ) -> None:
     """Upsert each key's latest row among those that meet ``condition`` (all, the first time)."""
     changes = versioning.latest(delta(source, table.read_if_exists(), condition))
-    _merge(table, changes, versioning.key, check_keys=False)
+    merge_distinct(table, pinned(changes) if table.exists() else changes, versioning.key)
 
 
 def merge_newer(table: StoredTable, source: DataFrame, versioning: Versioning) -> None:
@@ -36,7 +36,7 @@ def merge_newer(table: StoredTable, source: DataFrame, versioning: Versioning) -
     changes, stored = versioning.latest(source), table.read_if_exists()
     if stored is not None:
         changes = versioning.newer_than(changes, stored)
-    _merge(table, changes, versioning.key, check_keys=False)
+    merge_distinct(table, pinned(changes) if table.exists() else changes, versioning.key)
 
 
 def merge_into(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> None:
@@ -46,7 +46,25 @@ def merge_into(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> No
     a row that moves: it leaves nothing behind, even if its old partition is then empty.
     Several changes for one key are an error, since nothing says which of them should win.
     """
-    _merge(table, changes, key, check_keys=True)
+    changes = pinned(changes)
+    if not changes.groupBy(*key).count().where("count > 1").isEmpty():
+        raise AmbiguousMergeError(f"several changes for {table.path} have the same {list(key)}")
+    merge_distinct(table, changes, key)
+
+
+def merge_distinct(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> None:
+    """Merge changes that are known to have distinct keys, and that are cheap to read again."""
+    if not table.exists():
+        table.replace(changes)
+    elif table.partition_by is None:
+        if not changes.isEmpty():
+            table.replace(upsert(table.read(), changes, key))
+    else:
+        moving = changes.select(table.partition_by)
+        if table.partition_by not in key:
+            moving = moving.union(with_keys_in(table.read(), changes, key).select(table.partition_by))
+        if touched := _partitions_of(moving, table):
+            table.replace_partitions(upsert(table.read_partitions(touched), changes, key), touched)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,20 +72,24 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return without_keys_in(stored, changes, key).unionByName(changes)
 
 
-def upsert_with_actions(
-    stored: DataFrame | None, changes: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Upsert, and say in ``action`` whether each row was inserted, updated or kept."""
-    if stored is None:
+def with_actions(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Say in ``action`` whether merging each change will be an insert or an update."""
+    if not table.exists():
         return changes.withColumn("action", F.lit("inserted"))
-    known = stored.select(*key, F.lit("updated").alias("action")).alias("known")
-    arrived = (
+    changes = pinned(changes)
+    known = stored_beside(table, changes, key).select(*key, F.lit("updated").alias("action"))
+    return (
         changes.alias("arrived")
-        .join(known, same_key("arrived", "known", key), "left")
+        .join(known.alias("known"), same_key("arrived", "known", key), "left")
         .select("arrived.*", F.coalesce("known.action", F.lit("inserted")).alias("action"))
     )
-    kept = without_keys_in(stored, changes, key).withColumn("action", F.lit("kept"))
-    return arrived.unionByName(kept)
+
+
+def stored_beside(table: StoredTable, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Read where the keys of ``changes`` can be: their own partitions, if those are in the key."""
+    if table.partition_by not in key:
+        return table.read()
+    return table.read_partitions(_partitions_of(changes, table))
 
 
 def add_to_totals(totals: DataFrame | None, changes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -79,22 +101,7 @@ def add_to_totals(totals: DataFrame | None, changes: DataFrame, group: Sequence[
     )
 
 
-def _merge(table: StoredTable, changes: DataFrame, key: Sequence[str], check_keys: bool) -> None:
-    stored = table.read_if_exists()
-    if stored is None:
-        table.replace(changes)
-        return
-    changes = pinned(changes)
-    if check_keys and not changes.groupBy(*key).count().where("count > 1").isEmpty():
-        raise AmbiguousMergeError(f"several changes for {table.path} have the same {list(key)}")
-    if table.partition_by is None:
-        if not changes.isEmpty():
-            table.replace(upsert(stored, changes, key))
-        return
-
-    partition = F.col(table.partition_by).cast("string")
-    replaced = with_keys_in(stored, changes, key).select(partition)
-    touched = [value for (value,) in replaced.union(changes.select(partition)).distinct().collect()]
-    if touched:
-        is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-        table.replace_partitions(upsert(stored.where(is_touched), changes, key), touched)
+def _partitions_of(rows: DataFrame, table: StoredTable) -> list[str | None]:
+    """Name the partitions that rows belong to. There are no more than the table has folders."""
+    values = rows.select(F.col(table.partition_by).cast("string")).distinct()
+    return [value for (value,) in values.collect()]

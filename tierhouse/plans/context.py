@@ -30,7 +30,17 @@ class RunContext:
         """The start as compact text, such as ``20240203_160506``."""
         return self.started_at.strftime("%Y%m%d_%H%M%S")
 
+    @property
+    def parameters(self) -> dict[str, object]:
+        """The values of the named parameters in translated SQL and in SQL models."""
+        start = {"run_stamp": self.stamp, "run_started_at": str(self.started_at)}
+        return {"run_id": self.run_id, **start, **self.variables}
+
     def stamped(self, rows: DataFrame) -> DataFrame:
         """Add ``run_id`` and ``loaded_at``, which tell which run wrote a row."""
         stamps = {"run_id": F.lit(self.run_id), "loaded_at": moment(self.started_at)}
         return rows.withColumns(stamps)
+
+
+# A run with a fixed id and start makes a build reproducible. A scheduler passes its own.
+FIRST_RUN = RunContext("run-0001", datetime(2024, 2, 3, 4, 5, 6))

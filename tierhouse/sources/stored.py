@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
-from tierhouse.sources import files
+from tierhouse.sources import files, views
 
 _OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -80,6 +80,14 @@ class StoredTable:
             return None
         return self._read(commit.folders, StructType.fromJson(commit.schema))
 
+    def read_partitions(self, values: Collection[str | None]) -> DataFrame:
+        """Return the rows of the partitions with these values, without listing any other's files."""
+        commit, wanted = self.last_commit(), {value or None for value in values}
+        if commit.schema is None:
+            raise MissingTableError(f"no table has been stored at {self.path}")
+        folders = [folder for folder in commit.folders if partition_of(folder)[1] in wanted]
+        return self._read(folders, StructType.fromJson(commit.schema))
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Make ``rows`` the whole table."""
         return self._write(rows, None, batch_id)
@@ -109,6 +117,7 @@ class StoredTable:
         return f"{self.path}/_commits/{number:010d}.json"
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        views.note_read(self.path)
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls)
@@ -140,6 +149,7 @@ class StoredTable:
             files.create_text(self.spark, self._commit_path(commit.number), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
+        views.refresh_views_over(self.path)
         return self
 
     def _write_load(self, rows: DataFrame, number: int) -> list[str]:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.operators.joins import with_keys_in
-from tierhouse.operators.merge import add_to_totals, merge_newer
+from tierhouse.operators.deltas import ID_BLOCK, id_block
+from tierhouse.operators.merge import add_to_totals, merge_distinct, merge_newer, stored_beside
 from tierhouse.operators.versions import Versioning
 from tierhouse.plans.bronze import Bronze
 from tierhouse.sources.scratch import pinned
@@ -74,20 +74,22 @@ def corrected_totals_stream(
     """Keep totals over each key's latest row while corrections arrive.
 
     ``update`` gets the stored totals and a batch's changes: ``columns`` of every version that now
-    counts, with ``sign`` 1, and of every version that it displaces, with ``sign`` -1. The versions
-    that have counted are logged beside the totals. A batch writes only its own rows there, and
-    does so last, so that a replay after a stop in between finds the same changes.
+    counts, with ``sign`` 1, and of every version that it displaces, with ``sign`` -1.
+
+    Each key's current version is kept beside the totals, in blocks of the key's leading id, and a
+    batch reads and rewrites only the blocks that it touches. It does so last, so that a replay
+    after a stop in between finds the same changes.
     """
-    log = StoredTable(totals.spark, f"{totals.path}/_versions")
+    current = StoredTable(totals.spark, f"{totals.path}/_versions", ID_BLOCK)
+    key = [*versioning.key, ID_BLOCK]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         arrived = versioning.latest(batch, *versioning.order_by, *columns)
+        arrived = pinned(arrived.select("*", id_block(key[0])))
         changes = arrived.withColumn("sign", F.lit(1))
-        if log.exists():
-            counted = versioning.latest(with_keys_in(log.read(), arrived, versioning.key))
-            changes = versioning.changes(arrived, counted)
-        changes = pinned(changes)
+        if current.exists():
+            changes = pinned(versioning.changes(arrived, stored_beside(current, arrived, key)))
         totals.replace(update(totals.read_if_exists(), changes), batch_id)
-        log.append(changes.where(F.col("sign") == 1).drop("sign"), batch_id)
+        merge_distinct(current, changes.where(F.col("sign") == 1).drop("sign"), key)
 
     return landing.feed(totals, load)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.dates import month_start
 from tierhouse.lease.rules import KNOWN_STATUS, POSTINGS
 from tierhouse.migration.history import ATTEMPT_KEY, exhausted_retries
+from tierhouse.operators.deltas import ID_BLOCK, id_block
 from tierhouse.operators.joins import as_lookup, with_keys_in
 from tierhouse.operators.lookups import CodeTables
-from tierhouse.operators.merge import add_to_totals, merge_into
+from tierhouse.operators.merge import add_to_totals, merge_distinct, stored_beside
+from tierhouse.sources.scratch import pinned
 from tierhouse.sources.stored import StoredTable
 from tierhouse.streaming.landing import Landing
 from tierhouse.streaming.loads import corrected_totals_stream, count_stream
 
+_RUNS_PER_BLOCK = 100_000
+
 
 def posting_totals(postings: Landing, totals: StoredTable, codes: CodeTables) -> StreamingQuery:
     """Keep the count and amount of postings by month and labelled type.
@@ -67,16 +73,20 @@ def posting_quality(postings: Landing, counts: StoredTable, contracts: DataFrame
 def retry_breaker(events: Landing, flags: StoredTable) -> StreamingQuery:
     """Keep a flag for each migration stage that has used up its retries.
 
-    A late event can change which failure was the last allowed one, so the outcomes are logged,
-    and the stages that a batch touches are judged again from that log.
+    A late event can change which failure was the last allowed one, so the outcomes are kept, and
+    the stages that a batch touches are judged again. Outcomes and ``flags`` are stored in blocks of
+    run ids, of which a batch reads and rewrites only its own.
     """
-    log = StoredTable(flags.spark, f"{flags.path}/_outcomes")
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        outcomes = batch.select("event_id", *ATTEMPT_KEY, "status", "logged_at")
-        logged = log.append(outcomes, batch_id).read()
-        touched = as_lookup(batch.select(*ATTEMPT_KEY).distinct())
-        attempts = with_keys_in(logged, touched, ATTEMPT_KEY)
-        merge_into(flags, exhausted_retries(attempts), ATTEMPT_KEY)
+    outcomes = StoredTable(flags.spark, f"{flags.path}/_outcomes", ID_BLOCK)
+    flags, event_key = replace(flags, partition_by=ID_BLOCK), ["event_id", ID_BLOCK]
+    block = id_block("run_id", _RUNS_PER_BLOCK)
+
+    def load(batch: DataFrame, _: int) -> None:
+        arrived = batch.select("event_id", *ATTEMPT_KEY, "status", "logged_at", block)
+        arrived = pinned(arrived.dropDuplicates(event_key))
+        merge_distinct(outcomes, arrived, event_key)
+        attempts = with_keys_in(stored_beside(outcomes, arrived, event_key), arrived, ATTEMPT_KEY)
+        raised = pinned(exhausted_retries(attempts).select("*", block))
+        merge_distinct(flags, raised, [*ATTEMPT_KEY, ID_BLOCK])
 
     return events.feed(flags, load)
