@@ -96,7 +96,19 @@ def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path):
         warehouse.publish(f"d_{mode}", source.read, mode)
     source.append(spark.range(3))
     assert (warehouse.ref("d_view").count(), warehouse.ref("d_table").count()) == (5, 2)
-    assert warehouse.sql("SELECT * FROM dev_gold_d_view").count() == 5
+    assert (spark.table("dev_gold_d_view").count(), spark.table("dev_gold_d_table").count()) == (5, 2)
+
+
+def test_a_view_over_a_view_follows_the_source_until_it_is_withdrawn(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    source = warehouse.table("mas_source").replace(spark.range(2))
+    warehouse.publish("d_inner", source.read, "view")
+    warehouse.publish("d_outer", lambda: warehouse.ref("d_inner").where("id > 0"), "view")
+    warehouse.table("mas_source").replace(spark.range(9))
+    assert spark.table("dev_gold_d_outer").count() == 8
+    warehouse.withdraw()
+    source.append(spark.range(1))
+    assert not spark.catalog.tableExists("dev_gold_d_outer")
 
 
 def test_other_sessions_read_registered_tables_through_the_catalog(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +13,17 @@ from tierhouse.sources import files
 from tierhouse.sources.catalog import register_view
 from tierhouse.sources.scratch import new_folder
 from tierhouse.sources.stored import StoredTable
+from tierhouse.sources.views import Definition, define_view, drop_view
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Gives a model's rows as of the moment it is called.
-Definition = Callable[[], DataFrame]
-
 
 class Warehouse:
     """One environment (``dev``, ``prod``, a trial, a branch) under a root folder.
 
     Each layer is a schema named ``<environment>_<schema>``, and each stored model a folder in
-    it. Queries given to ``sql`` name a published model ``<schema>_<model>``. Without a ``root``
-    the warehouse is a new folder in the cluster's shared storage.
+    it. In the session's SQL a published model is ``<schema>_<model>``. Without a ``root`` the
+    warehouse is a new folder in the cluster's shared storage.
     """
 
     def __init__(
@@ -62,9 +60,9 @@ class Warehouse:
         """Return a model's table, in the layer that its name announces."""
         return StoredTable(self.spark, f"{self.folder(role_of(model).layer)}/{model}", partition_by)
 
-    def bronze_table(self, name: str) -> StoredTable:
+    def bronze_table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """Return a source's table by its physical name, prefix included."""
-        return StoredTable(self.spark, f"{self.folder('bronze')}/{name}")
+        return StoredTable(self.spark, f"{self.folder('bronze')}/{name}", partition_by)
 
     def report(self, name: str, file_format: str = "json") -> StoredTable:
         """Return a result that is kept for people and later stages rather than for queries."""
@@ -78,13 +76,6 @@ class Warehouse:
         """Read a published model under its own name."""
         return self._definitions.get(model, self.table(model).read)()
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a query over published models, first bringing those that it names up to date."""
-        for model in sorted(self._exposed):
-            if self.sql_name(model).lower() in query.lower():
-                self.expose(model)
-        return self.spark.sql(query)
-
     def publish(
         self,
         model: str,
@@ -108,7 +99,7 @@ class Warehouse:
             case "ephemeral":
                 self._definitions[model] = definition
                 self._exposed.discard(model)
-                self.spark.catalog.dropTempView(self.sql_name(model))
+                drop_view(self.spark, self.sql_name(model))
                 return definition()
             case "table":
                 table.replace(definition())
@@ -121,11 +112,9 @@ class Warehouse:
         return self.expose(model)
 
     def expose(self, model: str) -> DataFrame:
-        """Point a model's name in SQL at its current rows, whichever session stored them."""
-        rows = self.ref(model)
-        rows.createOrReplaceTempView(self.sql_name(model))
+        """Give a model its name in SQL, under which it follows later commits of this process."""
         self._exposed.add(model)
-        return rows
+        return define_view(self.spark, self.sql_name(model), lambda: self.ref(model))
 
     def register_in_catalog(self) -> list[str]:
         """Give every stored table a view ``<schema>.<table>`` in the catalog, and list them.
@@ -145,4 +134,4 @@ class Warehouse:
     def withdraw(self) -> None:
         """Take this warehouse's names out of the session. Stored tables stay."""
         while self._exposed:
-            self.spark.catalog.dropTempView(self.sql_name(self._exposed.pop()))
+            drop_view(self.spark, self.sql_name(self._exposed.pop()))
