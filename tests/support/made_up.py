@@ -52,7 +52,11 @@ def etl_files(contents: dict[str, str | None]) -> list[tuple]:
     return [(path, path.split("/")[0], MODIFIED, content) for path, content in contents.items()]
 
 
-_STANDARD_FUNCTIONS = "ADD_MONTHS CAST DECODE INSTR MAX NVL TO_CHAR TO_DATE TO_NUMBER TRUNC UPPER"
+_STANDARD_FUNCTIONS = """
+    ABS ADD_MONTHS AVG CAST COALESCE COUNT DECODE EXTRACT GREATEST INITCAP INSTR LAST_DAY LEAST
+    LENGTH LOWER LPAD MAX MIN MONTHS_BETWEEN NULLIF NVL NVL2 REPLACE ROUND ROW_NUMBER SUBSTR SUM
+    TO_CHAR TO_DATE TO_NUMBER TRIM TRUNC UPPER
+"""
 
 REGISTRY = [
     ("SRC_A_SCHEMA", "variable", "external", "SRC_A", "bronze"),
@@ -111,6 +115,11 @@ _XML_ODDITIES = [
     " <?xml version='1.0'?><transformation/>",
     "\ufeff<?xml version='1.0'?><transformation><step/></transformation>",
     "<?xml version='1.0'?>\n<!-- <job> -->\n<!DOCTYPE job>\n<job a='>'/>\n<!-- end --><?pi?>\n",
+    """<!DOCTYPE job [<!ENTITY a "&b;'s"><!ENTITY b 'x &amp; y'><!ENTITY b "later">]><job><entries>"""
+    "<entry k='&a;'><name>&a;</name><sql><![CDATA[&a;]]></sql></entry></entries></job>",
+    '<!DOCTYPE job [<!ENTITY e "<entry><name>n</name></entry>">]><job><entries>&e;&e;</entries></job>',
+    '<!DOCTYPE job [<!ENTITY a "&b;"><!ENTITY b "&a;">]><job>&a;</job>',
+    '<!DOCTYPE job [<!ENTITY a SYSTEM "file:///made/up">]><job>&a;</job>',
     "<job><step><name>no step</name></step><entries><entry/></entries><entries/>"
     "<entries><entry><name>2</name></entry></entries></job >",
     "<transformation><step/><step>text</step><Step><name>no step</name></Step>"

@@ -49,11 +49,14 @@ GOOD_APPROVALS = {
     ),
     ' {"approval_id":2,"LEVEL_ID":"x","terms":null,"conditions":[]} ': (2, *[None] * 5, []),
     '{"approval_id":3,"terms":{"amount":1e3}}': (3, None, None, None, Decimal(1000), None, None),
+    '{"approval_id":6,"meta":{"k":1,"k":2}}': (6, None, None, None, None, None, None),
 }
 BAD_APPROVALS = {
     '{"approval_id":4': "not one JSON object",
     '{"approval_id":4} x': "not one JSON object",
     '{"approval_id":4},{"approval_id":5}': "not one JSON object",
+    '{"approval_id":5},"end of line"': "not one JSON object",
+    '{"approval_id":5},"end of line"]': "not one JSON object",
     '[{"approval_id":4}]': "not one JSON object",
     "{'approval_id':4}": "not one JSON object",
     '{"APPROVAL_ID":4}': "no approval_id",
@@ -189,6 +192,13 @@ def test_definitions_can_come_from_a_folder_tree(spark, small_dir, tmp_path):
     assert_rows(parsed.select("sql_text", "malformed"), [("SELECT 'é'", False), (None, True)])
 
 
+def test_a_folder_scan_passes_over_no_name(spark, small_dir, tmp_path):
+    names = ["a b/_x.ktr", "a b/.y%20.ktr", "_c/deep/z.ktr", ".d/w.kjb"]
+    tree = land(tmp_path / "a tree", **dict.fromkeys([*names, "outside.ktr"], "<job/>"))
+    listed = definitions.etl_file_scan(spark, small_dir, definitions_dir=tree)
+    assert_rows(listed.select("file_path", "entity"), [(n, n.split("/")[0]) for n in names])
+
+
 def test_damaged_xml_is_judged_as_the_standard_library_judges_it(spark):
     whole = (
         "<?xml version='1.0'?>\r\n<job><!-- c --><x><x/><name>no</name></x><entries>"

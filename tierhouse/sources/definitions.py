@@ -5,15 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.functions.columns import evaluated_once, first_match, text_array
-from tierhouse.functions.text import stripped
-from tierhouse.sources import files
+from tierhouse.functions.columns import evaluated_once, first_match, let, text_array
+from tierhouse.functions.text import find_all, replace_all, stripped
+from tierhouse.sources.text_files import read_text_files
 
 # The kind of definition that each file extension stands for.
 FILE_KINDS = {".ktr": "transformation", ".kjb": "job"}
@@ -28,6 +27,10 @@ _START = r"\A\x{FEFF}?"
 _REST_OF_TAG = r"""(?=[\s/>])(?:[^<>'"]++|'[^']*+'|"[^"]*+")*+>"""
 # Captures the root's name if the file opens and ends with a tag of that name.
 _OUTER_ELEMENT = rf"(?s){_START}{_PROLOG}(?=<([^\s/>]++)).*</?\1{_REST_OF_TAG}{_FILLER}\z"
+_ENTITY = r"""<!ENTITY\s++([\w.:-]++)\s++(?:"([^"]*+)"|'([^']*+)')\s*+>"""
+_REFERENCE = rf"(?s){_CDATA}|{_XML_COMMENT}|&[\w.:-]++;"
+# Entities that make a file this much longer are an attack on the parser, and are not expanded.
+_MOST_ENTITY_GROWTH, _HARMLESS_LENGTH = 100, 8_000_000
 _ENVELOPE = "whole-definition-file"
 _UNREADABLE = "_corrupt_record"
 
@@ -67,27 +70,11 @@ DEFAULT_LAYOUT = XmlLayout()
 def read_definition_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read ``<root>/<entity>/<file>`` as one row per whole UTF-8 file.
 
-    The columns are those of the ``etl_files`` extract, so every job takes either. Spark lists
-    empty files but gives no row for them. They are broken definitions that must be reported, so
-    they are added from its listing, without a modification time.
+    The columns are those of the ``etl_files`` extract, so every job takes either.
     """
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    depth = urlparse(prefix).path.count("/")
-    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    filled = found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
-    paths = (unquote(urlparse(uri).path) for uri in found.inputFiles())
-    names = [(path.split("/", depth)[-1], "") for path in paths]
-    listed = spark.createDataFrame(names, "file_path string, content string")
-    return (
-        filled.unionByName(listed.join(filled, "file_path", "anti"), allowMissingColumns=True)
-        .where(F.col("file_path").contains("/"))
-        .withColumn("entity", F.substring_index("file_path", "/", 1))
-        .select("file_path", "entity", "modified_at", "content")
-    )
+    tree = read_text_files(spark, root).toDF("file_path", "modified_at", "content")
+    entity = F.substring_index("file_path", "/", 1).alias("entity")
+    return tree.select("file_path", entity, "modified_at", "content")
 
 
 def file_kind(file_path: Column) -> Column:
@@ -161,7 +148,7 @@ def _parsed(definitions: DataFrame, paths: Sequence[str], layout: XmlLayout) ->
     ``from_xml`` neither names the root nor reads past its end. Wrapping the file in one more
     element makes it do both.
     """
-    content = _without_lookalikes(F.col("content"), layout)
+    content = let(_with_own_entities(F.col("content")), lambda x: _without_lookalikes(x, layout))
     opened = F.regexp_replace(content, rf"(?s){_START}({_PROLOG})", f"$1<{_ENVELOPE}>")
     wrapped = F.concat(opened, F.lit(f"</{_ENVELOPE}>"))
     roots = _schema([path.split("/") for path in paths])
@@ -181,6 +168,38 @@ def _parsed(definitions: DataFrame, paths: Sequence[str], layout: XmlLayout) ->
     return parsed.select("file_path", "entity", "document", sound_root.alias("root"))
 
 
+def _with_own_entities(xml: Column) -> Column:
+    """Put in the entities whose text a file declares itself. External ones are never fetched.
+
+    A reference that stays, because it is undeclared or circular, makes the file malformed.
+    """
+    prolog = F.regexp_extract(xml, rf"(?s){_START}{_PROLOG}", 0)
+    limit = F.greatest(F.length(xml).cast("long") * _MOST_ENTITY_GROWTH, F.lit(_HARMLESS_LENGTH))
+
+    def declared(declaration: Column) -> Column:
+        name, *quoted = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 2, 3))
+        text = F.concat(*quoted)
+        for_attributes = F.replace(F.replace(text, F.lit('"'), F.lit("&#34;")), F.lit("'"), F.lit("&#39;"))
+        text = F.when(text.contains("<"), text).otherwise(for_attributes)
+        return F.struct(F.format_string("&%s;", name).alias("reference"), text.alias("text"))
+
+    def expand(entities: Column) -> Column:
+        def text_of(found: Column) -> Column:
+            place = F.array_position(entities["reference"], found).cast("int")
+            return F.coalesce(F.get(entities["text"], place - 1), found)
+
+        def one_level(body: Column, _: Column) -> Column:
+            references = find_all(body, _REFERENCE)
+            added = F.aggregate(references, F.lit(0.0), lambda n, one: n + F.length(text_of(one)))
+            fits = F.length(body) + added <= limit
+            return F.when(fits, replace_all(body, _REFERENCE, text_of)).otherwise(body)
+
+        return F.concat(prolog, F.aggregate(entities, F.substr(xml, F.length(prolog) + 1), one_level))
+
+    declarations = find_all(F.regexp_replace(prolog, f"(?s){_XML_COMMENT}", ""), _ENTITY)
+    return F.when(xml.contains("<!ENTITY"), let(F.transform(declarations, declared), expand)).otherwise(xml)
+
+
 def _without_lookalikes(xml: Column, layout: XmlLayout) -> Column:
     """Rename elements such as ``<Step>``: XML tells them from ``<step>``, but Spark does not."""
     names = "|".join(sorted({re.escape(n) for path in astuple(layout) for n in path.split("/")}))

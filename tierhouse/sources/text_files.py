@@ -1,11 +1,61 @@
-"""A sink that writes each row as a file of its own, which Spark's writers cannot do."""
+"""Trees of small text files, one row per file.
+
+Spark's writers cannot name their files, and its readers pass over empty files and those that start
+with ``_`` or ``.``. So the executors use Arrow's file systems here.
+"""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tierhouse.sources.files import qualified
+
+
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the ``path``, ``modified_at`` and ``text`` of every file in the subfolders of ``folder``.
+
+    Subfolders are listed in parallel, and their files are dealt out again to be read.
+    """
+    root = quote(qualified(spark, folder), safe="/:@")
+
+    def store():
+        from pyarrow import fs
+
+        system, base = fs.FileSystem.from_uri(root)
+        return fs.SubTreeFileSystem(base, system)
+
+    def listing(is_deep: bool):
+        def entries(batches: Iterator) -> Iterator:
+            from pyarrow import fs, record_batch
+
+            for path in (path for batch in batches for path in batch["path"].to_pylist()):
+                found = store().get_file_info(fs.FileSelector(path, recursive=is_deep))
+                if found := [entry for entry in found if entry.is_file == is_deep]:
+                    times = [entry.mtime_ns // 1000 for entry in found]
+                    yield record_batch({"path": [entry.path for entry in found], "micros": times})
+
+        return entries
+
+    def contents(batches: Iterator) -> Iterator:
+        system = store()
+        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+            with system.open_input_stream(row["path"][0].as_py(), compression=None) as stream:
+                yield row.append_column("content", [stream.read()])
 
-from pyspark.sql import DataFrame, Row
+    listed, tasks = "path string, micros long", spark.sparkContext.defaultParallelism
+    start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    subfolders = start.mapInArrow(listing(is_deep=False), listed).repartition(tasks)
+    found = subfolders.mapInArrow(listing(is_deep=True), listed).repartition(tasks)
+    return found.mapInArrow(contents, f"{listed}, content binary").select(
+        "path",
+        F.timestamp_micros("micros").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string").alias("text"),
+    )
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
