@@ -13,6 +13,8 @@ from tests.support.fixtures import sample_dir
 from tests.support.made_up import REGISTRY, write_extracts
 from tierhouse.jobs.definitions import variable_kind_from_usage
 from tierhouse.jobs.history import failure_cause_classifier, stage_duration_percentiles
+from tierhouse.operators.classifier import NaiveBayes
+from tierhouse.sources.stored import StoredTable
 
 EARLY, LATE = datetime(2024, 6, 30, 23, 59), datetime(2024, 7, 1)
 
@@ -80,3 +82,11 @@ def test_a_variable_is_judged_by_its_use_and_not_by_its_name(spark, tmp_path):
         variable_kind_from_usage(spark, folder).select("variable", "predicted_kind"),
         [("LOAD_FROM_DATE", "external"), ("SRC_A_SCHEMA", "incremental")],
     )
+
+
+def test_a_classifier_tells_any_number_of_labels_apart(spark, tmp_path):
+    examples = spark.range(1001).selectExpr("id", "string(id) AS label", "array('w' || id, 'a') AS features")
+    classifier = NaiveBayes(StoredTable(spark, str(tmp_path)))
+    classifier.fit(examples)
+    unseen_sets = examples.selectExpr("id", "array('w' || id, 'new') AS features")
+    assert_rows(classifier.predict(unseen_sets, ["id"]).drop("confidence"), examples.drop("features"))

@@ -6,20 +6,16 @@ to fit on a machine, and a person can look up in the stored table why a predicti
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.errors import ConfigurationError
-from tierhouse.functions.columns import let
 from tierhouse.operators.joins import as_lookup
 from tierhouse.sources.stored import StoredTable
 
-MAX_LABELS = 1_000
-
 # Every example has this feature, so its counts are the sizes of the labels.
 _ALWAYS = ""
 # Starts the feature that stands for an example's whole set of features.
@@ -48,30 +44,23 @@ class NaiveBayes:
 
         Both are null if the classifier was trained on nothing. Unseen features are ignored.
         """
-        counts = self.counts.read()
-        sizes = _label_sizes(counts)
-        if not sizes:
-            unknown = F.lit(None).cast("string").alias("label")
-            return examples.select(*key, unknown, F.lit(None).cast("double").alias("confidence"))
-
-        def total(name: str) -> Column:
-            sums = (F.coalesce(F.sum(F.col(name)[n]), F.lit(0)) for n in range(len(sizes)))
-            return F.array(*sums).alias(name)
-
-        odds = F.transform("weights", lambda w: F.exp((w - F.array_max("weights")) / _SCALE))
-        votes = F.zip_with(_shares(odds), "twins", lambda share, twins: share + twins)
-        winner = F.array_position("shares", F.array_max("shares")).cast("int")
+        evidence = as_lookup(_evidence(self.counts.read()))
+        sums = (F.sum(name).alias(name) for name in evidence.columns[2:])
+        scores = examples.select(*key, _each_feature()).join(evidence, "feature", "left")
+        scores = scores.groupBy(*key, "label").agg(*sums).fillna(0, evidence.columns[2:])
+
+        example = Window.partitionBy(*key)
+        known = F.sum("is_known").over(example)
+        score = F.when(F.col("label").isNotNull(), F.col("weight") + known * F.col("per_feature"))
+        odds = F.exp((F.col("score") - F.max("score").over(example)) / _SCALE)
+        votes = F.col("odds") / F.sum("odds").over(example) + F.col("twins")
+        best = F.min(F.when(F.col("votes").isNotNull(), F.struct(-F.col("votes"), "label")))
         return (
-            examples.select(*key, _each_feature())
-            .join(as_lookup(_evidence(counts, sizes)), "feature")
+            scores.withColumn("score", score)
+            .withColumn("odds", _scaled(odds))
+            .withColumn("votes", _scaled(votes))
             .groupBy(*key)
-            .agg(total("weights"), total("twins"))
-            .select(*key, _shares(votes).alias("shares"))
-            .select(
-                *key,
-                F.element_at(F.lit(list(sizes)), winner).alias("label"),
-                F.array_max("shares").alias("confidence"),
-            )
+            .agg(best["label"].alias("label"), (F.max("votes") / F.sum("votes")).alias("confidence"))
         )
 
 
@@ -81,44 +70,38 @@ def _each_feature() -> Column:
     return F.explode(F.array_append(distinct, whole_set)).alias("feature")
 
 
-def _shares(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return let(total, lambda whole: F.transform(values, lambda value: value / whole))
-
-
-def _label_sizes(counts: DataFrame) -> dict[str, int]:
-    sizes = counts.where(F.col("feature") == _ALWAYS).select("label", "count").take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ConfigurationError(f"a classifier tells at most {MAX_LABELS} labels apart")
-    return dict(sorted(sizes))
-
-
-def _evidence(counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Give a feature its ``weights`` and a whole set its ``twins``, each with a value per label.
+def _evidence(counts: DataFrame) -> DataFrame:
+    """Say what each ``feature`` adds to the score of each ``label`` that it was seen with.
 
-    A weight is what a feature's presence adds to a score, and that of ``_ALWAYS`` the score of an
-    example without features.
+    One imagined example at a feature's overall rate keeps its rates off 0 and 1. Where it was never
+    seen, its rate is thus the overall one over the label's size, and only that size tells labels
+    apart. So such pairs need no rows: a label pays ``per_feature`` for every feature that
+    ``is_known``, and the ``weight`` of a pair that was seen makes up for it.
     """
-    seen = (F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) for name in sizes)
-    table = counts.groupBy("feature").agg(F.array(*seen).alias("seen"), F.sum("count").alias("all"))
-    is_whole_set = F.col("feature").startswith(_WHOLE_SET)
-    twins = table.where(is_whole_set).select("feature", F.col("seen").alias("twins"))
-    features = table.where(~is_whole_set & (F.col("feature") != _ALWAYS))
-
-    # One imagined example at the feature's overall rate keeps every rate off 0 and 1.
-    overall = F.col("all") / (sum(sizes.values()) + 1)
-    rates = [(F.col("seen")[n] + overall) / (size + 1) for n, size in enumerate(sizes.values())]
-    if_present = [F.log(rate / (1 - rate)) for rate in rates]
-    if_all_absent = [
-        F.coalesce(F.sum(F.log1p(-rate)), F.lit(0)) + math.log(size)
-        for rate, size in zip(rates, sizes.values())
+    feature, count, size = F.col("feature"), F.col("count"), F.col("size")
+    sizes = counts.where(feature == _ALWAYS).select("label", count.alias("size"))
+    seen = counts.where((feature != _ALWAYS) & ~feature.startswith(_WHOLE_SET))
+    overall = (F.sum(count) / (sizes.agg(F.sum(size)).scalar() + 1)).alias("overall")
+    features = seen.groupBy("feature").agg(overall)
+    pairs = seen.join(features, "feature").join(sizes, "label")
+
+    unseen_rate = F.col("overall") / (size + 1)
+    rate = count / (size + 1) + unseen_rate
+    if_present = _scaled(F.log(rate / (1 - rate) / unseen_rate))
+    if_absent = _scaled(F.log1p(-rate) + unseen_rate)
+    if_all_unseen = _scaled(F.log(size) - F.nvl(features.agg(F.sum("overall")).scalar(), F.lit(0)) / (size + 1))
+    always = F.lit(_ALWAYS).alias("feature")
+    parts = [
+        pairs.select("feature", "label", if_present.alias("weight")),
+        pairs.groupBy(always, "label").agg(F.sum(if_absent).alias("weight")),
+        sizes.select(
+            always, "label", if_all_unseen.alias("weight"), _scaled(-F.log1p(size)).alias("per_feature")
+        ),
+        features.select("feature", F.lit(1).alias("is_known")),
+        counts.where(feature.startswith(_WHOLE_SET)).select("feature", "label", count.alias("twins")),
     ]
-    weights = features.select("feature", _scaled(if_present)).union(
-        features.agg(F.lit(_ALWAYS), _scaled(if_all_absent))
-    )
-    return weights.unionByName(twins, allowMissingColumns=True)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _scaled(weights: Sequence[Column]) -> Column:
-    millionths = (F.round(weight * _SCALE).cast("bigint") for weight in weights)
-    return F.array(*millionths).alias("weights")
+def _scaled(value: Column) -> Column:
+    return F.round(value * _SCALE).cast("bigint")
