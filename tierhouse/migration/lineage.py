@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import first_match, text_array
+from tierhouse.functions.columns import evaluated_once, first_match, text_array
 from tierhouse.functions.naming import ROLES
 from tierhouse.migration.tables import all_tables, table_names
 from tierhouse.operators import graph
-from tierhouse.operators.joins import as_lookup
+from tierhouse.operators.joins import as_lookup, fresh_key
 from tierhouse.operators.ranking import numbered
 from tierhouse.sources.registry import Registry
 from tierhouse.sources.scratch import pinned
 
+SMALL_ENTITY_FILES = 50
+
 
 def file_tables(steps: DataFrame, registry: Registry) -> DataFrame:
     """Give each sound file the ``tables`` that it uses."""
@@ -48,28 +50,20 @@ def cycles_with_breaks(links: DataFrame) -> DataFrame:
     return graph.cycle_edges(links).withColumn("is_break_candidate", place("dst") <= place("src"))
 
 
-def execution_order(files: DataFrame) -> DataFrame:
+def execution_order(files: DataFrame, limit: int = SMALL_ENTITY_FILES) -> DataFrame:
     """Order each entity's files so that a table is written before it is read.
 
-    An entity with a cycle gets no ``run_order`` at all, since no order would be safe for it.
+    An entity with a cycle gets no ``run_order`` at all, since no order would be safe for it. Those
+    of at most ``limit`` files, which is nearly all, are levelled and numbered in one shuffle.
     """
     files = pinned(
         files.select("file_path", "entity", _inputs().alias("inputs"), _outputs().alias("outputs"))
     )
-    levels = pinned(_run_levels(files))
-    blocked = as_lookup(levels.where(F.col("run_level").isNull()).groupBy("entity").count())
-    return (
-        numbered(levels, "entity", ["run_level", "file_path"], "position")
-        .join(blocked, "entity", "left")
-        .join(_dependencies(files), "file_path", "left")
-        .select(
-            "file_path",
-            "entity",
-            F.coalesce("depends_on", text_array()).alias("depends_on"),
-            "run_level",
-            F.when(F.col("count").isNull(), F.col("position").cast("int")).alias("run_order"),
-        )
-    )
+    large = as_lookup(files.groupBy("entity").count().where(F.col("count") > limit))
+    order = _order_within_a_row(files.join(large, "entity", "anti"))
+    if large.isEmpty():
+        return order
+    return order.unionByName(_order_across_tasks(files.join(large, "entity", "semi")))
 
 
 def model_usage(references: DataFrame) -> DataFrame:
@@ -116,6 +110,54 @@ def independent_groups(entities: DataFrame, usage: DataFrame, existing: DataFram
     )
 
 
+def _order_within_a_row(files: DataFrame) -> DataFrame:
+    def with_dependencies(file: Column) -> Column:
+        writers = F.filter("files", lambda other: F.arrays_overlap(other["outputs"], file["inputs"]))
+        return F.struct(file["file_path"].alias("path"), writers["file_path"].alias("depends_on"))
+
+    def links(file: Column) -> Column:
+        # All files follow a common start node, so that those without links are levelled too.
+        before = F.array_append(file["depends_on"], "")
+        return F.transform(before, lambda src: F.struct(src.alias("src"), file["path"].alias("dst")))
+
+    levels = graph.levels_within(F.col("links"))
+    ranked = F.sort_array(F.transform(levels, lambda one: F.struct(one["level"], one["node"])))
+    ranked = ranked.cast("array<struct<level: int, file_path: string>>")
+    has_cycle = F.col("ranked")[0]["level"].isNull()
+    return (
+        files.groupBy(fresh_key("entity"))
+        .agg(F.sort_array(F.collect_list(F.struct("file_path", "inputs", "outputs"))).alias("files"))
+        .withColumn("files", evaluated_once(F.transform("files", with_dependencies)))
+        .withColumn("links", evaluated_once(F.flatten(F.transform("files", links))))
+        .withColumn("ranked", evaluated_once(F.filter(ranked, lambda one: one["file_path"] != "")))
+        .select("*", F.posexplode("ranked").alias("place", "file"))
+        .select(
+            "file.file_path",
+            "key.entity",
+            F.element_at(F.map_from_entries("files"), F.col("file.file_path")).alias("depends_on"),
+            (F.col("file.level") - 1).alias("run_level"),
+            F.when(~has_cycle, F.col("place") + 1).alias("run_order"),
+        )
+    )
+
+
+def _order_across_tasks(files: DataFrame) -> DataFrame:
+    levels = pinned(_run_levels(files))
+    blocked = as_lookup(levels.where(F.col("run_level").isNull()).groupBy("entity").count())
+    return (
+        numbered(levels, "entity", ["run_level", "file_path"], "position")
+        .join(blocked, "entity", "left")
+        .join(_dependencies(files), "file_path", "left")
+        .select(
+            "file_path",
+            "entity",
+            F.coalesce("depends_on", text_array()).alias("depends_on"),
+            "run_level",
+            F.when(F.col("count").isNull(), F.col("position").cast("int")).alias("run_order"),
+        )
+    )
+
+
 def _run_levels(files: DataFrame) -> DataFrame:
     """Level the files through the tables between them, so no writer is paired with a reader.
 

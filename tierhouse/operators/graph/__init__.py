@@ -6,7 +6,7 @@ each pass is written to shared storage, so a lost executor costs one pass at mos
 """
 
 from tierhouse.operators.graph.components import connected_components, cycle_edges
-from tierhouse.operators.graph.ordering import levels, levels_by_group
+from tierhouse.operators.graph.ordering import levels, levels_by_group, levels_within
 from tierhouse.operators.graph.search import distances, reach_estimates
 
 __all__ = [
@@ -15,5 +15,6 @@ __all__ = [
     "distances",
     "levels",
     "levels_by_group",
+    "levels_within",
     "reach_estimates",
 ]

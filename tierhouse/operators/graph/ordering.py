@@ -75,7 +75,7 @@ def levels_by_group(edges: DataFrame, group: str, limit: int = SMALL_GROUP_EDGES
         edges.join(large, group, "anti")
         .groupBy(fresh_key(group))
         .agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
-        .select("key.*", F.inline(_peeled(F.col("edges"))))
+        .select("key.*", F.inline(levels_within(F.col("edges"))))
     )
     if large.isEmpty():
         return found
@@ -96,7 +96,7 @@ def settle(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         state = pinned(edges.sparkSession.sql(_NEXT_WAITS + _STATE, state=state))
 
 
-def _peeled(edges: Column) -> Column:
+def levels_within(edges: Column) -> Column:
     """List the nodes of an array of edges with their levels, by taking off the roots in turn."""
 
     def at_level(nodes: Column, level: Column) -> Column:

@@ -9,7 +9,7 @@ from tierhouse.operators.graph.edges import rows_from
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.sources.scratch import pinned
 
-# A search takes several hops in one plan before it pays for storing and comparing the result.
+# Sketches take several hops in one plan before they pay for being stored and compared.
 _HOPS_PER_PASS = 6
 # The results of earlier passes are folded into one table now and then, to keep the plan short.
 _MAX_PARTS = 8
@@ -21,21 +21,17 @@ def distances(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Search outwards from all ``seeds`` (``origin``, ``node``) at once.
 
     Gives each origin the nodes it reaches, with the fewest edges as ``distance``, 0 for a seed.
+    Pairs that were reached before are dropped at every hop, so no cycle or hub is expanded twice.
     """
     links = _links(edges).toDF("node", "dst")
     pair = ["origin", "node"]
     frontier = pinned(seeds.select(*pair).distinct())
     reached, distance = [frontier.withColumn("distance", F.lit(0))], 0
     while not frontier.isEmpty():
-        waves = []
-        for _ in range(_HOPS_PER_PASS):
-            distance += 1
-            frontier = frontier.join(links, "node").select("origin", F.col("dst").alias("node"))
-            frontier = frontier.distinct()
-            waves.append(frontier.withColumn("distance", F.lit(distance)))
-        nearest = union_all(waves).groupBy(*pair).agg(F.min("distance").alias("distance"))
-        reached.append(pinned(nearest.join(union_all(reached), pair, "anti")))
-        frontier = reached[-1].where(F.col("distance") == distance)
+        distance += 1
+        onward = frontier.join(links, "node").select("origin", F.col("dst").alias("node"))
+        frontier = pinned(onward.distinct().join(union_all(reached), pair, "anti"))
+        reached.append(frontier.withColumn("distance", F.lit(distance)))
         if len(reached) > _MAX_PARTS:
             reached = [pinned(union_all(reached))]
     return union_all(reached)
