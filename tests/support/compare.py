@@ -38,6 +38,17 @@ def assert_rows(actual, expected) -> None:
     )
 
 
+def declared_columns(folder: Path = Path(__file__).parent) -> dict[str, str]:
+    """Read the names and types that each job's result must have."""
+    lines = (folder / "result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ", 1) for line in lines)
+
+
+def columns_of(rows: DataFrame) -> str:
+    """Write a result's names and types as ``declared_columns`` gives them."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each extract in a folder."""
     connection = duckdb.connect()

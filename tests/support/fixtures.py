@@ -16,6 +16,8 @@ JAVA_OPTIONS = "-XX:InitialRAMPercentage=10 -XX:+AlwaysPreTouch -XX:+UseParallel
 
 def sample_dir(name: str) -> str:
     """Return a folder of sample extracts, or skip the test if this installation lacks it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     folder = Path(os.environ["TEST_DATA_DIR"], name)
     if name == "odd" and not folder.exists():
         pytest.skip("no copy of the extracts with odd rows")

@@ -10,9 +10,10 @@ from tests.support.compare import assert_rows
 from tests.support.fixtures import sample_dir
 from tests.support.made_up import REGISTRY, etl_files, job, step, transformation, write_extracts
 from tierhouse.errors import ConfigurationError
-from tierhouse.jobs import conversion
+from tierhouse.jobs import conversion, definitions
 from tierhouse.jobs.builds import run_sql_project
 from tierhouse.lease.custom_functions import PRESERVED_FUNCTIONS
+from tierhouse.migration.legacy_functions import deploy_built_ins
 from tierhouse.plans.context import RunContext
 from tierhouse.plans.sql_model import sql_model
 from tierhouse.plans.warehouse import Warehouse
@@ -33,7 +34,7 @@ MEANINGS = {
     ],
     'SELECT TRUNC(t.at_dt), TRUNC(t."at_dt") FROM times t': [(datetime(2023, 2, 28),) * 2],
     "SELECT ADD_MONTHS(t.at_dt, 1), ADD_MONTHS(DATE '2023-02-27', 1) FROM times t": [
-        (date(2023, 3, 31), date(2023, 3, 27))
+        (datetime(2023, 3, 31, 18, 30), datetime(2023, 3, 27))
     ],
     "SELECT 'a' || NULL || UPPER('b,' || NULL) AS x, 1 || 2 FROM DUAL": [("aB,", "12")],
     "SELECT ${FILTER_LANGUAGE}, '${RUN_ID}', MONTHLY_SHARE(1, 8) FROM DUAL": [
@@ -55,7 +56,85 @@ DOUBTS = {
     "SELECT TRUNC(amount) FROM a": "trunc_of_unknown_type",
     "SELECT TO_CHAR(x, 'IW') FROM a": "unknown_format",
     "SELECT INSTR(x, 'a', -1) FROM a": "instr_with_position",
+    "SELECT TO_CHAR(x, 'MONTH'), TO_CHAR(x, '999.9') FROM a": "unknown_format",
+    "SELECT TO_CHAR(a.sold_dt) FROM a": "unknown_format",
+    "SELECT TO_DATE(x) FROM a": "unknown_format",
+    "SELECT TRUNC(sold_dt, 'WW') FROM a": "trunc_of_unknown_type",
+    "SELECT ROUND(sold_dt) FROM a": "rounded_date",
+    "SELECT sold_dt + paid_dt FROM a": "date_arithmetic",
+    "SELECT sold_dt - CASE WHEN x THEN paid_dt END FROM a": "date_arithmetic",
+    "SELECT 1 FROM a ORDER BY SUBSTR(x, 2)": "function_in_order_by",
+    "SELECT UPPER(x FROM a": "unbalanced",
 }
+
+
+def nested(call, innermost, depth):
+    for _ in range(depth):
+        innermost = call.format(innermost)
+    return innermost
+
+
+# What the legacy dialect gives where at_dt is EVENING, worked out by hand.
+VALUES = {
+    "ABS(-1.5)": Decimal("1.5"),
+    "ADD_MONTHS(ADD_MONTHS(at_dt, 1), 1)": datetime(2023, 4, 30, 18, 30),
+    "ADD_MONTHS(DATE '2024-01-30', 1)": datetime(2024, 2, 29),
+    "ADD_MONTHS(at_dt, -1)": datetime(2023, 1, 31, 18, 30),
+    f"ADD_MONTHS({nested('NVL({}, NULL)', 'at_dt', 40)}, 1)": datetime(2023, 3, 31, 18, 30),
+    nested("ADD_MONTHS({}, 1)", "at_dt", 20): datetime(2024, 10, 31, 18, 30),
+    nested("GREATEST({}, 1)", "NULL", 20): None,
+    nested("('a' || {})", "NULL", 20): "a" * 20,
+    nested("TO_NUMBER({})", "'1.5'", 20): Decimal("1.5"),
+    "(SELECT ROUND(AVG(id * id), 6) FROM three)": Decimal("1.666667"),
+    "(SELECT COUNT(*) + MAX(id) + MIN(id) + SUM(NULLIF(id, 1)) FROM three)": 7,
+    "CAST(at_dt AS DATE)": EVENING,
+    "CAST(2.5 AS INTEGER)": 3,
+    "COALESCE('', 'b')": "b",
+    "DECODE(NULL, 1, 'one', NULL, 'none', 'other')": "none",
+    "DECODE(2, 1, 'one')": None,
+    "EXTRACT(YEAR FROM at_dt + 365)": 2024,
+    "GREATEST(NULLIF(1, 1), 0)": None,
+    "GREATEST(2.5, 10, -1)": 10,
+    "GREATEST((SELECT MAX(id) FROM three), 1)": 2,
+    "LEAST(100, NULLIF(1, 1))": None,
+    "LEAST(at_dt, SYSDATE) + 1": datetime(2023, 3, 1, 18, 30),
+    "INITCAP('o''neil-ÉTÉ 3rd_x')": "O'Neil-Été 3rd_X",
+    "INSTR('😀ab', 'b')": 3,
+    "INSTR('a', '')": None,
+    "LAST_DAY(at_dt - 30)": datetime(2023, 1, 31, 18, 30),
+    "LENGTH(TRIM('  '))": None,
+    "LENGTH(TRIM(' \ta '))": 2,
+    "LOWER(UPPER('É'))": "é",
+    "LPAD('7', 3, '0')": "007",
+    "LPAD('7', 0, '0')": None,
+    "MONTHS_BETWEEN(DATE '2023-03-31', at_dt)": 1,
+    "NVL(SUBSTR('abc', 4), 'none')": "none",
+    "SUBSTR('abc', -2, 1) || SUBSTR('abc', 0, 1) || SUBSTR('abc', -4)": "ba",
+    "NVL2('', 1, 0)": 0,
+    "REPLACE('aa', 'a', '')": None,
+    "REPLACE('ab', NULL, 'x') || REPLACE('ab', 'a')": "abb",
+    "ROUND(-2.5)": -3,
+    "(SELECT MAX(NVL2(n, 0, place)) FROM (SELECT NULLIF(id, 0) AS n,"
+    " ROW_NUMBER() OVER (ORDER BY NULLIF(id, 0)) AS place FROM three))": 3,
+    "TO_CHAR(at_dt, 'DD-MON-YYYY Q')": "28-FEB-2023 1",
+    "TO_CHAR(at_dt, 'Mon')": "Feb",
+    "TO_CHAR(TO_NUMBER('10.50')) || TO_CHAR('.50') || TO_CHAR(100.0)": "10.5.50100",
+    "TO_DATE('01-FEB-2023', 'DD-MON-YYYY') - TO_DATE('2023013012', 'YYYYMMDDHH24')": Decimal("1.5"),
+    "TRUNC(at_dt, 'DD')": datetime(2023, 2, 28),
+    "TRUNC(at_dt, 'mm')": datetime(2023, 2, 1),
+    "TRUNC(at_dt + 60, 'Q')": datetime(2023, 4, 1),
+    "TRUNC(NVL(NULL, at_dt), 'YYYY')": datetime(2023, 1, 1),
+    "TRUNC(SYSDATE) - TRUNC(at_dt) + 1": 341,
+    "SYSDATE - 1": datetime(2024, 2, 2, 4, 5, 6),
+    "1 / 24 + at_dt - -2": datetime(2023, 3, 2, 19, 30),
+    "(at_dt - TRUNC(at_dt)) * 48 BETWEEN 36.999999 AND 37.000001": True,
+    "at_dt + INTERVAL '1' DAY": datetime(2023, 3, 1, 18, 30),
+    "2 - -1 * 3 + 1e-1": 5.1,
+    "NULL || NULL": None,
+    "'by ${RUN_ID}/${FILTER_LANGUAGE}'": "by run-7/10",
+}
+MEANINGS |= {f"SELECT {value} AS v FROM times": [(result,)] for value, result in VALUES.items()}
+RUN = RunContext("run-7", datetime(2024, 2, 3, 4, 5, 6))
 COMMA_JOIN = "SELECT 1 FROM a a, b b, c c WHERE a.x = b.x(+) AND c.y = a.y AND b.z = c.z"
 UNKNOWNS = "SELECT util.calc(MONTHLY_SHARE(a, 1)), ENUM_LABEL(b, 4) FROM ${NOBODY}.t -- ${OLD}"
 
@@ -70,6 +149,7 @@ def translations(spark, tmp_path_factory):
     spark.range(2).createOrReplaceTempView("two")
     spark.range(3).createOrReplaceTempView("three")
     spark.createDataFrame([(EVENING,)], "at_dt timestamp_ntz").createOrReplaceTempView("times")
+    deploy_built_ins(spark)
     for function in PRESERVED_FUNCTIONS:
         function.deploy(spark)
     return {
@@ -78,10 +158,10 @@ def translations(spark, tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize("legacy", MEANINGS)
+@pytest.mark.parametrize("legacy", MEANINGS, ids=lambda sql: sql[:70])
 def test_a_translation_keeps_the_meaning(spark, translations, legacy):
     assert translations[legacy].status == "translated"
-    result = spark.sql(translations[legacy].translated_sql, {"run_id": "run-7"})
+    result = spark.sql(translations[legacy].translated_sql, RUN.parameters)
     assert_rows(result.collect(), MEANINGS[legacy])
 
 
@@ -227,13 +307,16 @@ def test_a_whole_run_gives_each_entity_its_own_outcome(spark, tmp_path):
         "dangling/mas_c.ktr": reading("STG_NOWHERE"),
         "broken/adq_d.ktr": "<transformation>",
         "done/d_e.ktr": reading("STG_A"),
+        "undeclared/adq_f.ktr": reading("${SRC_A_SCHEMA}.U"),
+        "column/adq_g.ktr": transformation(step("SELECT t.id, t.gone FROM ${SRC_A_SCHEMA}.T t")),
+        "function/adq_h.ktr": transformation(step("SELECT 1 AS id, MONTHLY_SHARE(1, 2) AS share")),
     }
     folder = write_extracts(
         tmp_path,
         etl_files=etl_files(files),
         registry_entries=REGISTRY,
         repo_nodes=[("SRC_A_T", "prod", "source"), ("d_e", "prod", "model")],
-        catalog_columns=[("SRC_A_T", "bronze", "ID", 1)],
+        catalog_columns=[("SRC_A_T", "bronze", "ID", 1), ("SRC_A_U", "bronze", "ID", 1)],
     )
     assert_rows(
         conversion.migration_run(spark, folder),
@@ -243,10 +326,29 @@ def test_a_whole_run_gives_each_entity_its_own_outcome(spark, tmp_path):
             ("dangling", 1, 0, 1, "failed_validation"),
             ("broken", 0, 0, 0, "blocked"),
             ("done", 0, 0, 0, "nothing_to_create"),
+            ("undeclared", 1, 0, 0, "ready_to_merge"),
+            ("column", 1, 0, 1, "failed_validation"),
+            ("function", 1, 0, 1, "failed_validation"),
         ],
     )
 
 
+def test_the_sample_run_declares_sources_and_holds_back_what_cannot_work(spark, tmp_path):
+    folder = sample_dir("sf0.1")
+    outcomes = conversion.migration_run(spark, folder, str(tmp_path), run_id="r")
+    warehouse = Warehouse(spark, str(tmp_path))
+    models, problems = (
+        warehouse.report(f"migrations/r/all-entities/{stage}", "parquet").read()
+        for stage in ("models", "model_problems")
+    )
+    kinds = {row.problem for row in problems.collect()}
+    assert {"missing_column", "undefined_function"} <= kinds and "undeclared_source" not in kinds
+    ready = outcomes.where("outcome = 'ready_to_merge'")
+    lacking = definitions.missing_columns(spark, folder).where("problem = 'missing'")
+    assert not ready.isEmpty()
+    assert models.join(lacking, "file_path", "semi").join(ready, "entity").isEmpty()
+
+
 @pytest.mark.parametrize("tag", ["{{ var('unset') }}", "${OPEN}", "{{ this }}", "{% for %}"])
 def test_a_sql_model_refuses_what_it_cannot_fill_in(spark, tag):
     with pytest.raises(ConfigurationError, match="nothing to put"):

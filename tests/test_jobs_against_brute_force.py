@@ -3,9 +3,11 @@
 import pytest
 
 from tests.support.brute_force import BruteForce
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, columns_of, declared_columns
 from tests.support.parallel import start_cases
 from tierhouse.cli import all_jobs
+from tierhouse.migration.estate import Estate
+from tierhouse.migration.lineage import execution_order, file_tables
 
 JOBS = [name for name in vars(BruteForce) if not name.startswith("_")]
 
@@ -15,7 +17,9 @@ def comparisons(request, spark, data_dir):
     brute_force = BruteForce(data_dir)
 
     def compare(job):
-        assert_rows(all_jobs()[job](spark, data_dir), getattr(brute_force, job)())
+        result = all_jobs()[job](spark, data_dir)
+        assert columns_of(result) == declared_columns()[job]
+        assert_rows(result, getattr(brute_force, job)())
 
     yield from start_cases(request, compare)
 
@@ -23,3 +27,9 @@ def comparisons(request, spark, data_dir):
 @pytest.mark.parametrize("case", JOBS)
 def test_job_matches_brute_force(comparisons, case):
     comparisons[case].result()
+
+
+def test_large_entities_are_ordered_like_small_ones(spark, small_dir):
+    estate = Estate.load(spark, small_dir)
+    order = execution_order(file_tables(estate.steps(), estate.registry), limit=6)
+    assert_rows(order, BruteForce(small_dir).migration_execution_order())

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, bag, plan_of
+from tests.support.made_up import write_rows
 from tierhouse.jobs import definitions, incremental, labels, lineage, quality
 from tierhouse.migration.history import exhausted_retries
 from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, with_keys_in
 from tierhouse.operators.modelling import attach
+from tierhouse.sources import scratch
 from tierhouse.sources.extracts import Extracts
 
 
@@ -23,8 +25,25 @@ def test_decoding_does_not_shuffle_the_large_table(spark, small_dir):
 
 
 def test_the_sql_lookup_becomes_broadcast_joins(spark, small_dir):
-    plan = plan_of(labels.enum_label_by_row_language(spark, small_dir))
-    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 2
+    by_pairs = plan_of(labels.enum_label_by_row_language(spark, small_dir))
+    by_call = plan_of(spark.sql("SELECT enum_label(id, id % 5) FROM range(100)"))
+    assert re.findall(r"\w+Join", by_pairs) == ["BroadcastHashJoin"]
+    assert re.findall(r"\w+Join", by_call) == ["BroadcastHashJoin"] * 2
+
+
+def test_a_hot_code_is_split_when_its_labels_are_too_many_to_broadcast(spark, tmp_path, configure):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    for name in ("enum_codes", "enum_strings", "enum_languages"):
+        write_rows(tmp_path / f"{name}.parquet", name, [(7, None, "hot")] * (name == "enum_codes"))
+    columns = ("id AS row_id", "if(id % 4 > 0, 7, id) AS segment_id", "4L AS language_id")
+    spark.range(100_000).selectExpr(*columns).write.parquet(f"{tmp_path}/customer_extracts.parquet")
+    labelled = labels.enum_label_by_row_language(spark, str(tmp_path))
+    totals = labelled.agg(F.count("segment"), F.max("row_id"))
+    assert_rows(totals.collect(), [(75_000, 99_999)])
+    assert "skew=true" in plan_of(totals)
 
 
 def test_a_lookup_over_the_limit_is_joined_without_a_broadcast(spark, small_dir, configure):
@@ -85,7 +104,14 @@ def test_the_retry_window_is_cut_short_before_its_shuffle(spark, small_dir):
         lineage.shared_models,
     ],
 )
-def test_each_file_is_parsed_once_and_inside_the_jvm(spark, small_dir, job):
-    plan = plan_of(job(spark, small_dir))
+def test_each_file_is_parsed_once_and_inside_the_jvm(spark, small_dir, monkeypatch, job):
+    plans, write = [], scratch.write_intermediate
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(scratch, "write_intermediate", noting)
+    plan = plan_of(job(spark, small_dir)) + "".join(plans)
     assert plan.count("from_xml(") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)

@@ -1,20 +1,35 @@
-"""Rules that turn the legacy SQL dialect into Spark SQL. They work on masked code.
+"""Rules that turn the legacy SQL dialect into Spark SQL. They work on masked code, at any depth.
 
-Functions that mean the same in both (NVL2, DECODE, SUBSTR, LAST_DAY and so on) need no rule, and
-custom functions are never touched. What no rule can settle stays as written and is listed in
-``LEFTOVERS``, so that a person sees it.
+The dialects differ in three ways that run through many functions: a legacy date has a time of day
+and counts in days, empty text is null, and GREATEST and LEAST do not skip nulls. A call is either
+rewritten to built-in functions or renamed to one of the ``LEGACY_`` functions, which are deployed
+beside the models. Custom functions are never touched.
+
+No column types are known here. A value is a date if a date function gives it or its name says so.
+What no rule can settle stays as written and is named by ``leftovers``, so that a person sees it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import let, mapped, names_where
-from tierhouse.functions.masking import ARGUMENT, GROUP
+from tierhouse.functions import lookup_joins
+from tierhouse.functions.columns import first_match, let, mapped, names_where
+from tierhouse.functions.masking import (
+    GROUP,
+    MASKED_COMMENT,
+    NOTES,
+    SPACE,
+    folded,
+    in_folded_form,
+    inside_out,
+    kept_call,
+    unfolded,
+    where_found,
+)
 from tierhouse.functions.outer_joins import MARK, with_explicit_joins
 from tierhouse.functions.text import find_all, replace_all, stripped
 
@@ -23,12 +38,10 @@ DATE_FORMAT_ELEMENTS = {
     "YYYY": "yyyy",
     "YY": "yy",
     "Q": "Q",
-    "MONTH": "MMMM",
     "MON": "MMM",
     "MM": "MM",
     "DDD": "DDD",
     "DD": "dd",
-    "DAY": "EEEE",
     "DY": "EEE",
     "HH24": "HH",
     "HH12": "hh",
@@ -44,33 +57,101 @@ DATE_FORMAT_ELEMENTS = {
 # Types whose length or precision looks like a call.
 SIZED_TYPES = ("CHAR", "DECIMAL", "NUMBER", "NVARCHAR2", "VARCHAR", "VARCHAR2")
 
+RUN_START = "run_started_at"
+
+_ANY_NUMBER = "DECIMAL(38, 10)"
+
+
+def _null_if_empty(text: str) -> str:
+    """NULLIF would do, but Spark copies its argument, which doubles the plan at each nesting."""
+    return f"GET(ARRAY_REMOVE(ARRAY({text}), ''), 0)"
+
+
+# What a call becomes, by its name and the kinds of its arguments: ``date``, ``literal`` or ``any``,
+# or ``subquery`` if they hold one. A plain name fits any arguments. %1$s stands for all of them, and
+# %2$s to %4$s for the first three.
+CALLS = {
+    "NVL": "COALESCE(%1$s)",
+    # One of these sorts puts nulls last and the other first.
+    "GREATEST": "GET(REVERSE(ARRAY_SORT(ARRAY(%1$s))), 0)",
+    "LEAST": "GET(SORT_ARRAY(ARRAY(%1$s)), 0)",
+    "GREATEST subquery": "NVL2(GET(SORT_ARRAY(ARRAY(%1$s)), 0), GREATEST(%1$s), NULL)",
+    "AVG": "AVG(%1$s + 0.000000)",
+    "TO_NUMBER any": f"CAST(%1$s AS {_ANY_NUMBER})",
+    "TRIM": _null_if_empty("TRIM(%1$s)"),
+    "LTRIM any": _null_if_empty("LTRIM(%1$s)"),
+    "RTRIM any": _null_if_empty("RTRIM(%1$s)"),
+    "LTRIM any any": _null_if_empty("TRIM(LEADING %3$s FROM %2$s)"),
+    "RTRIM any any": _null_if_empty("TRIM(TRAILING %3$s FROM %2$s)"),
+    "LPAD": _null_if_empty("LPAD(%1$s)"),
+    "RPAD": _null_if_empty("RPAD(%1$s)"),
+    "CONCAT": _null_if_empty("CONCAT_WS('', %1$s)"),
+    "REPLACE any any": _null_if_empty("REPLACE(%2$s, COALESCE(%3$s, ''))"),
+    "REPLACE any any any": _null_if_empty("REPLACE(%2$s, COALESCE(%3$s, ''), COALESCE(%4$s, ''))"),
+    "SUBSTR": "LEGACY_SUBSTR(%1$s)",
+    "INITCAP": "LEGACY_INITCAP(%1$s)",
+    "TO_CHAR any": "LEGACY_TO_CHAR(CAST(%1$s AS STRING), TYPEOF(%1$s))",
+    "TO_DATE any literal": "TO_TIMESTAMP_NTZ(%1$s)",
+    "TO_TIMESTAMP any literal": "TO_TIMESTAMP_NTZ(%1$s)",
+    "ADD_MONTHS": "LEGACY_ADD_MONTHS(%1$s)",
+    "LAST_DAY": "LEGACY_LAST_DAY(%1$s)",
+    "MONTHS_BETWEEN": "MONTHS_BETWEEN(%1$s, FALSE)",
+    "TRUNC date": "LEGACY_TRUNC(%1$s)",
+    "TRUNC any literal": "LEGACY_TRUNC(%1$s)",
+}
+
+# Calls that are left to a person unless one of the rules above fits them, with the reason.
+DOUBTFUL_CALLS = {
+    "TRUNC": "trunc_of_unknown_type",
+    "ROUND date": "rounded_date",
+    "ROUND any literal": "rounded_date",
+    "INSTR any any any": "instr_with_position",
+    "INSTR any any any any": "instr_with_position",
+    "TO_CHAR date": "unknown_format",
+    "TO_CHAR": "unknown_format",
+    "TO_DATE": "unknown_format",
+    "TO_NUMBER": "unknown_format",
+    "TO_TIMESTAMP": "unknown_format",
+}
+
+# Calls that give a date, and those that give one if an argument is one. "" is plain parentheses.
+_GIVE_DATES = ("ADD_MONTHS", "LAST_DAY", "TO_DATE", "TO_TIMESTAMP")
+_PASS_DATES_ON = ("", "COALESCE", "GREATEST", "LEAST", "MAX", "MIN", "NULLIF", "NVL", "TRUNC")
+
 _ELEMENT = f"(?i)(?:{'|'.join(DATE_FORMAT_ELEMENTS)})"
 _DATE_FORMAT = rf"\A'(?:{_ELEMENT}|[-/.,:_ ])++'\z"
-_NUMBER_FORMAT = r"(?i)\A'S?\$?[09][09,.DG]*+(?:MI|PR|S)?'\z"
-
-_OPERAND = rf"""(?!CASE\b)(?:[\w.:"]++(?:{GROUP})?+|'\w++'|{GROUP})"""
-_BEFORE_EXPRESSION = r"[,(=<>]|\b(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
+_DATE_UNIT = r"(?i)\A'(?:DD|MM|MON|MONTH|Q|YY|YYYY|YEAR|IW|HH|HH24|MI)'\z"
+_LITERAL = rf"\A{SPACE}'(\d++)'{SPACE}\z"
+
+_DATE_NOTE = NOTES[0]
+_OPERAND = (
+    r"(?!(?:CASE|END|INTERVAL|SELECT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE)\b)"
+    rf"""(?:(?:(?:DATE|TIMESTAMP)\s*+)?'\w++'|[\w.:"]++(?:\s*+{GROUP})?+|{GROUP})"""
+    rf"(?:\s*+OVER\s*+{GROUP})?+"
+)
+_DATE_NAME = r"(?:_DT|_AT|_TS|(?<![A-Z])DATE|(?<![A-Z])TIMESTAMP)"
+_IS_DATE = rf"""(?i)(?:{_DATE_NOTE}|{_DATE_NAME}(?:"|\s*+'\d++')?){SPACE}\z"""
+_SUM = rf"(?i)(?<![^\s,=<>|/]){_OPERAND}(?:\s*+[-+*/]\s*+-?{_OPERAND})++"
+_TERM = r"(?:[-+]\s*+-?)?(?:[*/]\s*+-|[^-+])++"
+_BEFORE_EXPRESSION = r"\A|[,=<>]|\b(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
 # Captures what stands before a chain of || and the chain, if no arithmetic touches either end.
 _TEXT_CHAIN = (
-    rf"(?i)((?:{_BEFORE_EXPRESSION})\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)"
-    r"(?=\s*+(?:[\w,)=<>!]|/\*|\z))"
+    rf"(?i)((?:{_BEFORE_EXPRESSION}){SPACE})({_OPERAND}(?:{SPACE}\|\|{SPACE}{_OPERAND})++)"
+    r"(?=\s*+(?:[\w,;=<>!]|/\*|\z))"
 )
-# TRUNC takes numbers too. Without column types, only a name can show that it is given a date.
-_NAMES_A_DATE = r"(?=[^,()]*?(?:_DT|_AT|_TS|DATE|TIMESTAMP|_MONTHS|LAST_DAY)\b)"
+# Spark takes deployed functions everywhere but in a query's own ORDER BY.
+_SORTS_BY_FUNCTION = rf"(?is)\A(?>.*?\bSELECT\b).*?\bORDER\s++BY\b(?=.*{in_folded_form('LEGACY_')})"
+_DOUBT = r"<\?(\w++)\?>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A case-blind search at a ``keyword``, which may be the start of a longer word.
-
-    ``passes`` above 1 lets a replacement also reach the calls that are nested in a match.
-    """
+    """A case-blind search at a ``keyword``, which may be the start of a longer word."""
 
     name: str
     keyword: str
     rest: str
     replacement: str = ""
-    passes: int = 1
 
     @property
     def pattern(self) -> str:
@@ -78,98 +159,194 @@ class Rule:
         return rf"(?i){self.keyword}(?<![\w.:]{self.keyword}){self.rest}"
 
 
-_OPEN = r"\s*+\("
-_ONE_ARGUMENT = rf"{_OPEN}({ARGUMENT})\)"
-_ANY_NUMBER = "DECIMAL(38, 10)"
+_ENDS_CAST = r"(?=\s*+\))"
 
 RULES = (
-    Rule("nvl", "NVL", _OPEN, "COALESCE("),
-    Rule("sysdate", "SYS", r"(?:DATE|TIMESTAMP)\b", "CURRENT_TIMESTAMP()"),
+    Rule("sysdate", "SYS", r"(?:DATE|TIMESTAMP)\b", f"CAST(:{RUN_START} AS TIMESTAMP_NTZ)"),
     Rule("minus", "MINUS", r"\b", "EXCEPT"),
     Rule("dual", "FROM", r"\s++DUAL\b", ""),
-    Rule("text_type", "VARCHAR2", rf"{_OPEN}[\w ]++\)", "STRING"),
-    Rule("number_type", "NUMBER", rf"(?={_OPEN})", "DECIMAL"),
-    Rule("open_number_type", "AS", r"\s++NUMBER(?=\s*+\))", f"AS {_ANY_NUMBER}"),
-    Rule("to_number", "TO_NUMBER", _ONE_ARGUMENT, f"CAST($1 AS {_ANY_NUMBER})", passes=2),
-    Rule("to_char", "TO_CHAR", _ONE_ARGUMENT, "CAST($1 AS STRING)", passes=2),
-    Rule("format", "TO_", rf"(?:CHAR|DATE|TIMESTAMP){_OPEN}{ARGUMENT},\s*+'(?=\d)", "$0format", 2),
-    # A legacy date carries a time of day.
-    Rule("to_date", "TO_DATE", _OPEN, "TO_TIMESTAMP("),
-    Rule("trunc_date", "TRUNC", rf"{_OPEN}{_NAMES_A_DATE}(?={ARGUMENT}\))", "DATE_TRUNC('DAY', "),
-    # In the legacy dialect the last day of a month moves to the last day of the new month.
-    Rule(
-        "add_months",
-        "ADD_MONTHS",
-        rf"{_OPEN}({ARGUMENT}),{ARGUMENT}\)",
-        "IF(DATE($1) = LAST_DAY($1), LAST_DAY($0), $0)",
-    ),
-    Rule("code_lookup", "DWH", rf"\.SILVER\.ENUM_LABEL{_OPEN}", "ENUM_LABEL("),
+    Rule("text_type", "VARCHAR2", r"\s*+\([\w ]++\)", "STRING"),
+    Rule("number_type", "NUMBER", r"(?=\s*+\()", "DECIMAL"),
+    Rule("open_number_type", "AS", rf"\s++NUMBER{_ENDS_CAST}", f"AS {_ANY_NUMBER}"),
+    Rule("rounding_integer_type", "AS", rf"\s++INT(?:EGER)?{_ENDS_CAST}", "AS DECIMAL(38, 0)"),
+    Rule("date_type", "AS", rf"\s++DATE{_ENDS_CAST}", "AS TIMESTAMP_NTZ"),
 )
 
 LEFTOVERS = (
     Rule("pseudo_column", "ROW", r"(?:NUM|ID)\b"),
     Rule("hierarchical_query", "CONNECT", r"\s++BY\b"),
-    Rule("trunc_of_unknown_type", "TRUNC", rf"{_OPEN}{ARGUMENT}(?!,\s*+')"),
-    Rule("nested_conversion", "TO_", rf"(?:NUMBER|CHAR){_OPEN}(?!{ARGUMENT},)"),
-    Rule("nested_format", "TO_", rf"(?:CHAR|TIMESTAMP){_OPEN}{ARGUMENT},\s*+'\d"),
-    Rule("instr_with_position", "INSTR", rf"{_OPEN}{ARGUMENT},{ARGUMENT},"),
 )
 
 # Signs that are left over wherever they stand.
-_LEFTOVER_TEXTS = {"outer_join_mark": MARK, "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
+_LEFTOVER_TEXTS = {"outer_join_mark": "(+)", "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
 
 
-def rewritten(code: Column) -> Column:
-    """Apply all rules to masked code."""
-    code = _where_found(code, MARK, with_explicit_joins)
-    for _ in range(2):
-        code = _where_found(code, "||", _with_null_safe_texts)
+def rewritten(code: Column, pieces: Column) -> Column:
+    """Apply all rules to masked code. Doubts stand in it as ``<?reason?>`` until ``settled``."""
     for rule in RULES:
-        for _ in range(rule.passes):
-            code = F.regexp_replace(code, rule.pattern, rule.replacement)
-    return code
+        code = F.regexp_replace(code, rule.pattern, rule.replacement)
+
+    def null_if_empty(literal: Column) -> Column:
+        return F.when(_literal_in(literal, pieces) == "''", "NULL").otherwise(literal)
+
+    code = replace_all(code, r"'\d++'", null_if_empty)
+    done = inside_out(code, _rewritten_flat, lambda head, inside: _call(head, inside, pieces))
+    doubted = F.regexp_replace(done, "[()]", "<?unbalanced?>$0")
+    return unfolded(lookup_joins.with_plain_calls(doubted))
+
+
+def settled(code: Column) -> Column:
+    """Take the doubts out of rewritten code."""
+    return F.regexp_replace(code, _DOUBT, "")
 
 
 def converted(stand_in: Column, piece: Column) -> Column:
     """Write a hidden literal or quoted name as Spark SQL expects it."""
-    is_date_format = stand_in.startswith("'format") & piece.rlike(_DATE_FORMAT)
     date_format = replace_all(piece, _ELEMENT, lambda e: mapped(F.upper(e), DATE_FORMAT_ELEMENTS))
     return (
-        F.when(is_date_format, date_format)
+        F.when(stand_in.startswith("'format"), date_format)
         .when(stand_in.startswith("'"), F.replace(piece, F.lit("\\"), F.lit("\\\\")))
         .when(stand_in.startswith('"'), F.translate(piece, '"', "`"))
         .otherwise(piece)
     )
 
 
-def rules_applied(code: Column) -> Column:
-    """Name the rules that find something to do in masked code."""
+def rules_applied(code: Column, calls: Column) -> Column:
+    """Name the rules that find something to do in masked code that makes these ``calls``."""
     matches = {rule.name: code.rlike(rule.pattern) for rule in RULES}
-    matches |= {"concatenation": code.contains("||"), "outer_join": code.contains(MARK)}
-    return names_where(matches)
+    matches |= {"concatenation": code.contains("||"), "outer_join": code.contains("(+)")}
+    ruled = {signature.split()[0] for signature in (*CALLS, lookup_joins.LOOKUP_FUNCTION)}
+    called = F.transform(F.filter(calls, lambda name: name.isin(*sorted(ruled))), F.lower)
+    return F.sort_array(F.array_union(names_where(matches), called))
 
 
-def leftovers(code: Column, pieces: Column) -> Column:
+def leftovers(code: Column) -> Column:
     """Name what rewritten code still holds that Spark would reject or read differently."""
     found = {rule.name: code.rlike(rule.pattern) for rule in LEFTOVERS}
     found |= {name: F.upper(code).contains(text) for name, text in _LEFTOVER_TEXTS.items()}
-    found["unknown_format"] = F.exists(
-        find_all(code, r"'format(\d++)'", 1),
-        lambda n: ~F.get(pieces, n.cast("int")).rlike(f"{_DATE_FORMAT}|{_NUMBER_FORMAT}"),
+    return F.sort_array(F.array_union(names_where(found), find_all(code, _DOUBT, 1)))
+
+
+def _rewritten_flat(flat: Column) -> Column:
+    """Apply the rules for operators and clauses to what one pair of parentheses holds."""
+    flat = where_found(flat, MARK, with_explicit_joins)
+    flat = where_found(flat, "[-+]", _with_day_arithmetic)
+    flat = where_found(flat, r"\|\|", _with_null_safe_texts)
+    flat = where_found(flat, "(?i)ORDER", _with_doubtful_sorts)
+    return where_found(flat, lookup_joins.CALL_NOTE, lookup_joins.with_lookup_joins)
+
+
+def _with_doubtful_sorts(flat: Column) -> Column:
+    return F.regexp_replace(flat, _SORTS_BY_FUNCTION, "$0<?function_in_order_by?>")
+
+
+def _literal_in(argument: Column, pieces: Column) -> Column:
+    """Give the literal that an argument consists of, quotes included, or null."""
+    return F.get(pieces, F.regexp_extract(argument, _LITERAL, 1).try_cast("int"))
+
+
+def _call(head: Column, inside: Column, pieces: Column) -> Column:
+    """Rewrite and fold one call, noting whether it gives a date."""
+    name = F.upper(F.regexp_replace(head, r"(?i)\A(?:SELECT|WHERE|AND|OR|WHEN|THEN|ELSE)\b|\s", ""))
+    arguments = F.transform(F.split(inside, ","), stripped)
+
+    def rewrite(call: Column) -> Column:
+        name, arguments = call["name"], call["arguments"]
+        is_lookup = F.substring_index(name, ".", -1) == lookup_joins.LOOKUP_FUNCTION
+        special = [
+            (is_lookup & (F.size(arguments) == 2), lookup_joins.noted_call(*_first(arguments, 2))),
+            (name == "OVER", kept_call(head, _with_nulls_highest(inside))),
+        ]
+        ruled = F.coalesce(_by_rule(name, arguments, pieces), kept_call(head, inside))
+        gives_date = (
+            name.isin(*_GIVE_DATES)
+            | (name.isin(*_PASS_DATES_ON) & F.exists(arguments, lambda a: a.rlike(_IS_DATE)))
+            | inside.rlike(r"TIMESTAMP_NTZ\s*+\z")
+        )
+        return F.concat_ws("", first_match(special, ruled), F.when(gives_date, _DATE_NOTE))
+
+    return let(F.struct(name.alias("name"), arguments.alias("arguments")), rewrite)
+
+
+def _first(arguments: Column, count: int) -> list[Column]:
+    return [F.get(arguments, place) for place in range(count)]
+
+
+def _by_rule(name: Column, arguments: Column, pieces: Column) -> Column:
+    """Write a call by the most specific entry of ``CALLS`` or ``DOUBTFUL_CALLS``, or give null."""
+    first, second, third = _first(arguments, 3)
+    literal, count = _literal_in(second, pieces), F.size(arguments)
+    is_format = name.startswith("TO_") & literal.rlike(_DATE_FORMAT)
+    is_unit = ~name.startswith("TO_") & literal.rlike(_DATE_UNIT)
+    kinds = [
+        F.when((count == 1) & first.rlike(_IS_DATE), " date"),
+        F.when((count == 2) & (is_format | is_unit), " any literal"),
+        F.when(unfolded(F.array_join(arguments, "")).rlike(r"(?i)\bSELECT\b"), " subquery"),
+        F.repeat(F.lit(" any"), count),
+        F.lit(""),
+    ]
+    doubts = {key: f"{key.split()[0]}(<?{why}?>%1$s)" for key, why in DOUBTFUL_CALLS.items()}
+    templates = doubts | CALLS | {"TO_CHAR any literal": "DATE_FORMAT(%1$s)"}
+    fitting = F.transform(F.array(*kinds), lambda kind: mapped(F.concat(name, kind), templates))
+
+    def write(template: Column) -> Column:
+        tagged = F.array(first, F.regexp_replace(second, r"'(?=\d)", "'format"))
+        listed = F.array_join(F.when(is_format & (count == 2), tagged).otherwise(arguments), ", ")
+        # Names of months and days take the case in which the format spells them.
+        case = first_match([(literal.rlike("MON|DY"), "UPPER(%s)"), (literal.rlike("mon|dy"), "LOWER(%s)")])
+        cased = F.coalesce(F.when(is_format & (name == "TO_CHAR"), case), F.lit("%s"))
+        text = F.printf(cased, F.printf(template, listed, first, second, third))
+        return F.when(template.isNotNull(), folded(text))
+
+    names = sorted({signature.split()[0] for signature in templates})
+    return F.when(name.isin(names), let(F.get(F.filter(fitting, F.isnotnull), 0), write))
+
+
+def _with_day_arithmetic(flat: Column) -> Column:
+    """Work out sums that hold dates in days. One date too many on the plus side gives a date."""
+
+    def is_date(term: Column) -> Column:
+        return term.rlike(_IS_DATE) & ~term.rlike("[*/]")
+
+    def rewrite(terms: Column) -> Column:
+        dates = F.filter(terms, is_date)
+        surplus = F.size(dates) - 2 * F.size(F.filter(dates, lambda term: term.startswith("-")))
+
+        def in_days(term: Column) -> Column:
+            days = F.regexp_replace(term, r"(?s)\A([-+]?\s*+)(.*\S)", "$1LEGACY_DAYS($2)")
+            return F.when(is_date(term), days).otherwise(term)
+
+        total = F.array_join(F.transform(terms, in_days), "")
+        as_date = F.concat(folded(F.format_string("LEGACY_DATE(%s)", total)), F.lit(_DATE_NOTE))
+        forms = [(F.size(dates) == 0, total), (surplus == 0, folded(total)), (surplus == 1, as_date)]
+        return first_match(forms, folded(F.concat(F.lit("<?date_arithmetic?>"), total)))
+
+    sums = replace_all(flat, _SUM, lambda found: let(find_all(found, _TERM), rewrite))
+    beside_case = (
+        rf"""(?i)(?:{_DATE_NOTE}|{_DATE_NAME}"?)(?=\s*+[-+]\s*+CASE\b|\s++END\s*+[-+])"""
+        rf"|\bEND(?=\s*+-\s*+[^\s,]*(?:{_DATE_NOTE}|{_DATE_NAME}\b))"
     )
-    return names_where(found)
+    return F.regexp_replace(sums, beside_case, "$0<?date_arithmetic?>")
 
 
-def _where_found(code: Column, sign: str, rewrite: Callable[[Column], Column]) -> Column:
-    return let(code, lambda once: F.when(once.contains(sign), rewrite(once)).otherwise(once))
-
-
-def _with_null_safe_texts(code: Column) -> Column:
-    """Write the outermost ``a || b`` as CONCAT_WS, since the legacy dialect reads null as empty."""
+def _with_null_safe_texts(flat: Column) -> Column:
+    """Write ``a || b`` so that null counts as empty text, and empty text as null."""
 
     def rewrite(match: Column) -> Column:
         before, chain = (F.regexp_extract(match, _TEXT_CHAIN, group) for group in (1, 2))
-        operands = F.transform(find_all(chain, rf"(?:[^()|]++|{GROUP})++"), stripped)
-        return F.format_string("%sCONCAT_WS('', %s)", before, F.array_join(operands, ", "))
+        operands = F.regexp_replace(chain, r"\s*\|\|\s*", ", ")
+        return F.concat(before, folded(F.format_string(CALLS["CONCAT"], operands)))
+
+    return replace_all(flat, _TEXT_CHAIN, rewrite)
+
+
+def _with_nulls_highest(window: Column) -> Column:
+    """Spell out where a window's order puts nulls: the legacy dialect sorts them last."""
+
+    def spelt_out(key: Column) -> Column:
+        bare = F.regexp_replace(key, MASKED_COMMENT, " ")
+        places = [(bare.rlike(r"(?i)\bNULLS\b"), ""), (bare.rlike(r"(?i)\bDESC\b"), " NULLS FIRST ")]
+        return F.concat(key, first_match(places, " NULLS LAST "))
 
-    return replace_all(code, _TEXT_CHAIN, rewrite)
+    order = r"(?is)\bORDER\s++BY\b(?:(?!\b(?:ROWS|RANGE)\b).)++"
+    return replace_all(window, order, lambda keys: replace_all(keys, "[^,]++", spelt_out))

@@ -3,6 +3,10 @@
 Each of those is swapped for a numbered stand-in of the same look (``/*0*/``, ``'1'``,
 ``"2_name"``). Plain regular expressions can then rewrite the rest, and the stand-ins are swapped
 back afterwards.
+
+Nesting is hidden in a similar way. The innermost parentheses are *folded*: their characters move
+into a private block of Unicode, where a pattern sees them as one operand. That is repeated until no
+parentheses are left, so every rule works on flat text, however deep the code is nested.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import let
 from tierhouse.functions.sql_text import BLOCK_COMMENT, WHOLE_LITERAL
 from tierhouse.functions.text import any_of, find_all, replace_all
 
@@ -21,17 +26,76 @@ SPACE = rf"(?:\s++|{MASKED_COMMENT})*+"
 # A line comment takes its line break along, so that it can be moved without swallowing code.
 _HIDDEN = any_of(r"--[^\n]*+\n", BLOCK_COMMENT, WHOLE_LITERAL, r'"[^"]*+"?')
 _STAND_IN = any_of(MASKED_COMMENT, r"'[a-z]*+\d++'", r'"\w++"')
-_MAX_NESTING = 8
 
+_FOLDED_BLOCK = 0xE000
+_PLAIN = "".join(map(chr, range(ord("\t"), 127)))
+_FOLDED = "".join(chr(_FOLDED_BLOCK + ord(sign)) for sign in _PLAIN)
+# Signs that no character folds to. A rule can leave them in folded text as notes to outer levels.
+NOTES = "".join(chr(_FOLDED_BLOCK + number) for number in range(ord("\t")))
+
+# Folded parentheses with all that they hold.
+GROUP = "[\ue000-\ue07f][^\\x00-\\x7f]*+"
+# The whole code is handled as the last call, to a function of this name.
+_WHOLE = ":whole:"
+_INNERMOST = r"(?:(?<![\w.:])[\w.:]++\s*+)?\([^()]*+\)"
+
+
+def in_folded_form(text: str) -> str:
+    """Write a constant as it looks once folded."""
+    return text.translate(str.maketrans(_PLAIN, _FOLDED))
+
+
+def folded(code: Column) -> Column:
+    """Hide code from all patterns but ``GROUP``."""
+    return F.translate(code, _PLAIN, _FOLDED)
+
+
+def unfolded(code: Column) -> Column:
+    """Bring all folded code back, and drop the notes."""
+    return F.translate(code, _FOLDED + NOTES, _PLAIN)
+
+
+def kept_call(head: Column, inside: Column) -> Column:
+    """Fold parentheses as they are, behind the name that stands before them."""
+    return F.concat(head, folded(F.concat(F.lit("("), inside, F.lit(")"))))
+
+
+def inside_out(
+    code: Column,
+    rewrite_flat: Callable[[Column], Column] = lambda flat: flat,
+    rewrite_call: Callable[[Column, Column], Column] = kept_call,
+) -> Column:
+    """Fold masked code from its innermost parentheses outwards, rewriting on the way.
+
+    ``rewrite_flat`` gets what each pair holds, and at last the whole. ``rewrite_call`` gets the
+    name before the pair and its rewritten content. Both must fold any parentheses that they write.
+    Code whose parentheses do not match is left as it is.
+    """
+
+    def fold_one(group: Column) -> Column:
+        inside = F.substring_index(F.substring_index(group, "(", -1), ")", 1)
+        head = F.substring_index(group, "(", 1)
+
+        def closed(flat: Column) -> Column:
+            return F.when(head == _WHOLE, flat).otherwise(rewrite_call(head, flat))
+
+        return let(let(inside, rewrite_flat), closed)
+
+    def fold_level(text: Column, _: Column) -> Column:
+        return F.when(text.contains("("), replace_all(text, _INNERMOST, fold_one)).otherwise(text)
+
+    def fold_all(once: Column) -> Column:
+        most_levels = F.length(once) - F.length(F.replace(once, F.lit("("), F.lit("")))
+        whole = F.concat(F.lit(f"{_WHOLE}("), once, F.lit(")"))
+        done = F.aggregate(F.sequence(F.lit(0), most_levels), whole, fold_level)
+        return let(done, lambda flat: F.when(flat.rlike("[()]"), once).otherwise(flat))
 
-def _balanced(depth: int) -> str:
-    return r"[^()]*+" if depth == 0 else rf"(?:[^()]++|\({_balanced(depth - 1)}\))*+"
+    return let(code, fold_all)
 
 
-# Parentheses with all that they hold, and one argument of a call. Deeper nesting does not match,
-# so such code stays as it is.
-GROUP = rf"\({_balanced(_MAX_NESTING)}\)"
-ARGUMENT = rf"(?:[^(),]++|{GROUP})++"
+def where_found(code: Column, sign: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Apply a costly rewrite only to code in which a simple pattern shows that it may be needed."""
+    return let(code, lambda once: F.when(once.rlike(sign), rewrite(once)).otherwise(once))
 
 
 def hidden_pieces(sql: Column | str) -> Column:

@@ -49,6 +49,13 @@ def by_model_role(name: Column, value: Callable[[Role], object], default: object
     return first_match(((name.startswith(r.model_prefix), value(r)) for r in ROLES), default)
 
 
+def materialization_of(name: Column, source_rows: Column) -> Column:
+    """Choose by role how each model is published, storing staging over a source that large."""
+    is_large_staging = name.startswith(STAGING.model_prefix) & (source_rows > VIEW_ROW_LIMIT)
+    by_role = by_model_role(name, lambda role: role.materialization)
+    return F.when(is_large_staging, "table").otherwise(by_role)
+
+
 def file_stem(file_path: Column) -> Column:
     """Give a file's lower-cased name without folder and last extension."""
     return F.regexp_replace(F.lower(F.substring_index(file_path, "/", -1)), r"\.[^.]*\z", "")

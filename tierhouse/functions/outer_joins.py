@@ -1,4 +1,4 @@
-"""Turning the legacy outer-join mark into explicit joins, in masked code.
+"""Turning the legacy outer-join mark into explicit joins, in flat masked code.
 
 ``FROM a, b WHERE a.x = b.x(+)`` becomes ``FROM a LEFT JOIN b ON a.x = b.x``. A clause is rewritten
 only if that certainly keeps its meaning; otherwise the marks stay for a person to see.
@@ -10,22 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import first_match, let
-from tierhouse.functions.masking import GROUP, SPACE
+from tierhouse.functions.masking import SPACE, in_folded_form, unfolded
 from tierhouse.functions.sql_text import last_word
 from tierhouse.functions.text import find_all, null_if_empty, replace_all, stripped
 
-MARK = "(+)"
+MARK = in_folded_form("(+)")
+CLAUSE_END = r"\b(?:GROUP|ORDER|HAVING|UNION|MINUS|EXCEPT|INTERSECT|CONNECT|START|FETCH)\b"
 
-_MARK = r"\s*+\(\+\)"
+_MARK = rf"\s*+{MARK}"
 _TABLE = r"[\w.${}]++\s++(?!WHERE\b)\w++"
-_CLAUSE_END = r"\b(?:GROUP|ORDER|HAVING|UNION|MINUS|INTERSECT|CONNECT|START|FETCH)\b"
 # The groups are the list of tables, any comments after it, and the WHERE condition.
 _COMMA_JOIN = (
     rf"(?i)\bFROM\s++({_TABLE}(?:\s*+,\s*+{_TABLE})++)"
-    rf"({SPACE})WHERE\b((?:(?!{_CLAUSE_END})[^();]|{GROUP})++)"
+    rf"({SPACE})WHERE\b((?:(?!{CLAUSE_END})[^;])++)"
 )
 _EQUALITY = r'\A(\w++)\.[\w"]++\s*+=\s*+(\w++)\.[\w"]++\z'
-_CONDITION = rf"(?i)(?:\A|\bAND\b)((?:(?!\bAND\b)[^()]|{GROUP})++)"
+_CONDITION = r"(?is)(?:\A|\bAND\b)((?:(?!\bAND\b).)++)"
 
 
 def with_explicit_joins(code: Column) -> Column:
@@ -38,7 +38,7 @@ def with_explicit_joins(code: Column) -> Column:
             F.transform(find_all(where, _CONDITION, 1), stripped).alias("conditions"),
         )
         joins = let(parts, lambda split: _joins(split["tables"], split["conditions"]))
-        splits_at_and = ~F.regexp_replace(where, GROUP, "").rlike(r"(?i)\b(?:OR|CASE)\b")
+        splits_at_and = ~where.rlike(r"(?i)\b(?:OR|CASE)\b")
         rewritten = F.concat(F.regexp_replace(comments, r"\s", ""), joins)
         return F.coalesce(F.when(clause.contains(MARK) & splits_at_and, rewritten), clause)
 
@@ -93,7 +93,7 @@ def _marked_alias(condition: Column) -> Column:
 def _can_move(condition: Column, order: Column) -> Column:
     """Say whether a condition is whole and needs no table that is joined after its own."""
     place = F.array_position(order, _marked_alias(condition))
-    aliases = find_all(F.upper(condition), r"(\w++)\.", 1)
+    aliases = find_all(F.upper(unfolded(condition)), r"(\w++)\.", 1)
     comes_last = F.forall(aliases, lambda alias: F.array_position(order, alias) <= place)
-    is_whole = ~condition.rlike(r"(?i)\b(?:BETWEEN|SELECT)\b") & condition.rlike("[=<>]")
+    is_whole = ~unfolded(condition).rlike(r"(?i)\b(?:BETWEEN|SELECT)\b") & condition.rlike("[=<>]")
     return ~condition.contains(MARK) | ((place > 0) & comes_last & is_whole)

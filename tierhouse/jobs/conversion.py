@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.lease.rules import code_tables
 from tierhouse.migration.estate import Estate
-from tierhouse.migration.generate import as_files, generate_models, generation_plan
-from tierhouse.migration.repository import ModelTree
+from tierhouse.migration.generate import as_files, defining_files, generate_models, generation_plan
+from tierhouse.migration.repository import TRIAL, ModelTree
 from tierhouse.migration.run import MigrationRun
-from tierhouse.migration.translate import translate_steps
-from tierhouse.plans.context import RunContext
+from tierhouse.migration.staging_build import StagingBuild, as_cells
+from tierhouse.migration.translate import WORKING_COLUMNS, translate_steps
+from tierhouse.migration.trial import trial_changes, trial_tree
+from tierhouse.migration.validation import find_problems, tree_verdicts
+from tierhouse.plans.context import FIRST_RUN, RunContext
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
+from tierhouse.sources.row_counts import counted_rows
 from tierhouse.sources.scratch import pinned
 from tierhouse.sources.text_files import write_text_files
 
@@ -21,7 +26,7 @@ def migration_translate_sql(
 ) -> DataFrame:
     """Translate every step's SQL into Spark SQL, and store it with what was done and is left."""
     estate = Estate.load(spark, data_dir)
-    translated = translate_steps(estate.steps(), estate.registry)
+    translated = translate_steps(pinned(estate.steps()), estate.registry).drop(*WORKING_COLUMNS)
     return Warehouse(spark, output_dir).write_report("translated_sql", translated)
 
 
@@ -42,12 +47,9 @@ def migration_generate_models(
     With ``models_dir`` they are also written there as files, ready for ``run_sql_project``.
     """
     estate = Estate.load(spark, data_dir)
-    models = generate_models(
-        pinned(estate.steps()),
-        estate.registry,
-        ModelTree.load(spark, data_dir).names("model"),
-        Extracts(spark, data_dir).read("catalog_columns"),
-    )
+    steps = pinned(estate.steps())
+    planned = defining_files(steps, ModelTree.load(spark, data_dir).names("model"))
+    models = generate_models(steps, planned, estate.registry, Extracts(spark, data_dir))
     models = Warehouse(spark, output_dir).write_report("generated_models", models)
     if models_dir:
         write_text_files(as_files(models), models_dir)
@@ -85,6 +87,48 @@ def migration_run(
     return _run(spark, data_dir, output_dir, definitions_dir, entity, run_id).summary()
 
 
+def migration_trial_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    definitions_dir: str | None = None,
+    entity: str | None = None,
+) -> DataFrame:
+    """Regenerate one entity's models, or all, in a trial copy and show what would change.
+
+    The trial tree and its validation are stored in the environment ``trial``. Production is only
+    read.
+    """
+    estate, extracts = Estate.load(spark, data_dir, definitions_dir), Extracts(spark, data_dir)
+    production, warehouse = ModelTree.load(spark, data_dir), Warehouse(spark, output_dir, TRIAL)
+    steps = pinned((estate.of_entity(entity) if entity else estate).steps())
+    models = generate_models(steps, defining_files(steps), estate.registry, extracts)
+    models = warehouse.report("models", "parquet").replace(models).read()
+    nodes = warehouse.report("tree", "parquet").replace(trial_tree(production, models)).read()
+    problems = find_problems(nodes, extracts.read("catalog_columns"))
+    warehouse.write_report("verdict", tree_verdicts(nodes, warehouse.write_report("problems", problems)))
+    return trial_changes(production, ModelTree(nodes), models, counted_rows(extracts))
+
+
+def migrated_staging_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    definitions_dir: str | None = None,
+    run: RunContext = FIRST_RUN,
+) -> DataFrame:
+    """Build the staging layer from the landed rows with the migrated models, and list its values.
+
+    The reports ``staging_build`` and ``validation`` say which models were skipped or failed, and
+    whose keys repeat or are missing.
+    """
+    extracts = Extracts(spark, data_dir)
+    code_tables(extracts).deploy_label_function()
+    extracts.read("exchange_rates").createOrReplaceTempView("exchange_rates")
+    estate = Estate.load(spark, data_dir, definitions_dir)
+    return as_cells(spark, StagingBuild(estate, extracts, Warehouse(spark, output_dir), run).build())
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import mapped
 from tierhouse.functions.dates import moment
 from tierhouse.migration import analysis, calls, tables, variables
 from tierhouse.migration.estate import Estate
@@ -138,9 +137,9 @@ def variable_kind_from_usage(
     """Learn from older files how each kind of variable is used, and judge those in newer files."""
     estate = Estate.load(spark, data_dir)
     files, is_new = estate.active_files(), F.col("modified_at") >= moment(predict_from)
-    kind = mapped(F.col("variable"), {v.name: v.kind for v in estate.registry.variables})
+    kinds = estate.registry.entries("variable").selectExpr("entry_name AS variable", "kind AS label")
     classifier = NaiveBayes(Warehouse(spark, output_dir).report("variable_kind_model", "parquet"))
-    labelled = variables.usage_features(files.where(~is_new)).withColumn("label", kind)
+    labelled = variables.usage_features(files.where(~is_new)).join(kinds, "variable")
     classifier.fit(labelled.dropna(subset="label"))
     examples = variables.usage_features(files.where(is_new))
     predictions = classifier.predict(examples, ["file_path", "variable"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import moment
 from tierhouse.lease.rules import CONTRACTS, CUSTOMERS, POSTINGS, code_tables
+from tierhouse.operators.joins import as_lookup, fresh_key
 from tierhouse.operators.lookups import FILTER_LANGUAGE, LABEL_LANGUAGE, decode, in_language
 from tierhouse.operators.modelling import attach
 from tierhouse.plans.context import RunContext
@@ -16,8 +17,8 @@ from tierhouse.plans.sql_model import sql_model
 from tierhouse.sources.extracts import CONTRACT_CODE_COLUMNS, Extracts
 
 _SEGMENT_IN_OWN_LANGUAGE = """
-    SELECT row_id, segment_id, language_id, enum_label(segment_id, language_id) AS segment
-    FROM {{ source('bronze', 'customer_extracts') }}
+    SELECT struct(segment_id, language_id) AS key, enum_label(segment_id, language_id) AS segment
+    FROM (SELECT DISTINCT segment_id, language_id FROM {{ source('bronze', 'customer_extracts') }})
 """
 
 
@@ -78,11 +79,18 @@ def enum_decode_wide(
 
 
 def enum_label_by_row_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each customer's segment in the customer's own language, by a call in SQL."""
+    """Label each customer's segment in the customer's own language, by a call in SQL.
+
+    The call is made once per pair of code and language in use, so it never meets a hot code. The
+    customers join those pairs, by a broadcast or by a shuffle whose hot keys Spark can split.
+    """
     extracts = Extracts(spark, data_dir)
     code_tables(extracts).deploy_label_function()
     model = sql_model("stg_customer_segments", _SEGMENT_IN_OWN_LANGUAGE)
-    return model.evaluate(extracts.read, RunContext())
+    labels = as_lookup(model.evaluate(extracts.read, RunContext()))
+    pair = ("segment_id", "language_id")
+    customers = extracts.read("customer_extracts").select("row_id", *pair, fresh_key(*pair))
+    return customers.join(labels, "key", "left").drop("key")
 
 
 def amount_by_translated_label(

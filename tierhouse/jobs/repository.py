@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.naming import VIEW_ROW_LIMIT
+from tierhouse.migration.docs_catalog import catalog_entries, catalog_lines
 from tierhouse.migration.lineage import cycles_with_breaks
 from tierhouse.migration.repository import PRODUCTION, TRIAL, ModelTree
 from tierhouse.migration.validation import (
@@ -29,6 +30,15 @@ def repo_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
     return inventory
 
 
+def warehouse_docs_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the data catalog of production, one entry per model or source, and list its columns."""
+    catalog = Extracts(spark, data_dir).read("catalog_columns")
+    entries = catalog_entries(ModelTree.load(spark, data_dir), catalog)
+    return catalog_lines(Warehouse(spark, output_dir).write_report("catalog", entries))
+
+
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each entity against the target that every model is documented and tested."""
     return ModelTree.load(spark, data_dir).coverage()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tierhouse.lease.rules import CODE_TABLES, SOURCE_SYSTEMS
+from tierhouse.migration.legacy_functions import deploy_built_ins
 from tierhouse.operators.lookups import CodeTables
 from tierhouse.operators.sql_functions import SqlFunction
 from tierhouse.plans.warehouse import Warehouse
@@ -24,7 +25,8 @@ PRESERVED_FUNCTIONS = (
 
 
 def deploy_functions(warehouse: Warehouse) -> None:
-    """Deploy the preserved functions, and the code lookup if its tables have been landed."""
+    """Deploy what migrated SQL calls, and the code lookup if its tables have been landed."""
+    deploy_built_ins(warehouse.spark)
     for function in PRESERVED_FUNCTIONS:
         function.deploy(warehouse.spark)
     names = [f"{SOURCE_SYSTEMS[table]}_{table.upper()}" for table in CODE_TABLES]

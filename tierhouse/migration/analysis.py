@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import evaluated_once, first_match
+from tierhouse.functions.columns import first_match
 from tierhouse.functions.sql_text import calls_in, code_of, join_count, variables_in, words_in
 from tierhouse.migration.tables import all_tables, table_names
-from tierhouse.migration.variables import unregistered
 from tierhouse.operators.similarity import similar_pairs
-from tierhouse.sources.registry import Registry
+from tierhouse.sources.registry import Registry, names_in
 from tierhouse.sources.scratch import pinned
 
 # A file with this many joins has to be looked at by a person before it is merged.
@@ -37,11 +36,11 @@ def analyse_files(files: DataFrame, steps: DataFrame, registry: Registry) -> Dat
         F.sum(F.size(calls_in(code, registry.table_prefixes))).alias("call_count"),
         all_tables(registry).alias("tables"),
     )
-    names = F.array_distinct(variables_in(F.coalesce("content", F.lit(""))))
-    from_content = files.select("file_path", evaluated_once(names).alias("names")).select(
+    named = registry.with_entries(files, ["file_path"], variable=variables_in("content"))
+    from_content = named.select(
         "file_path",
-        F.size("names").cast("bigint").alias("variable_count"),
-        unregistered(F.col("names"), registry).alias("unresolved_variables"),
+        F.size("variables").cast("bigint").alias("variable_count"),
+        names_in("variables", F.isnull).alias("unresolved_variables"),
     )
     needs_review = F.col("join_count") >= JOINS_NEEDING_REVIEW
     effort = sum(F.col(count) * points for count, points in EFFORT_POINTS.items())

@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import text_array
 from tierhouse.functions.naming import file_role, file_stem, model_name
 from tierhouse.functions.sql_text import variables_in
 from tierhouse.sources.definitions import (
@@ -19,6 +18,7 @@ from tierhouse.sources.definitions import (
 )
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.registry import Registry
+from tierhouse.sources.scratch import pinned
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Estate:
         if definitions_dir is None:
             definitions = extracts.read_for_parsing("etl_files")
         else:
-            definitions = read_definition_tree(spark, definitions_dir)
+            definitions = pinned(read_definition_tree(spark, definitions_dir))
         return cls(definitions, Registry(extracts.read("registry_entries")), layout)
 
     def of_entity(self, entity: str) -> Estate:
@@ -70,13 +70,14 @@ class Estate:
 
         A file that uses a deprecated variable talks to a system that has been switched off.
         """
-        deprecated = text_array(variable.name for variable in self.registry.of_kind("deprecated"))
+        deprecated = self.registry.entries("variable").where(F.col("kind") == "deprecated")
         stale = self._excluded().join(self.definitions, "file_path", "anti")
-        obsolete = self.active_files().select(
+        uses = self.active_files().select(
             "file_path",
             F.lit("uses_deprecated").alias("finding"),
-            F.explode(F.array_intersect(deprecated, variables_in("content"))).alias("variable"),
+            F.explode(F.array_distinct(variables_in("content"))).alias("variable"),
         )
+        obsolete = uses.join(deprecated, F.col("variable") == F.col("entry_name"), "semi")
         stale = stale.withColumn("finding", F.lit("no_such_file"))
         return obsolete.unionByName(stale, allowMissingColumns=True)
 

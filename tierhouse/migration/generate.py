@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import naming
-from tierhouse.functions.columns import first_match, names_where, text_array
+from tierhouse.functions.columns import evaluated_once, first_match, names_where
+from tierhouse.migration.legacy_functions import complete_functions
 from tierhouse.migration.model_bodies import loading_queries, with_bodies
 from tierhouse.migration.model_docs import column_types, with_documentation
+from tierhouse.migration.model_needs import column_needs, file_needs, largest_sources
 from tierhouse.migration.translate import translate_steps
 from tierhouse.operators.joins import as_lookup
+from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.registry import Registry
+from tierhouse.sources.row_counts import counted_rows
 from tierhouse.sources.scratch import pinned
 
-# Step types that only read, write, order or call; any other may change rows outside the SQL.
-NEUTRAL_STEP_TYPES = (
-    "TableInput TableOutput InsertUpdate SortRows SQL TRANS SPECIAL SUCCESS".split()
-)
-
 
 def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
     """Decide for each sound file with a role whether its model is to be created.
@@ -26,10 +25,7 @@ def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
     ``existing`` has one column, the names of the models already built. Of several files that
     would become the same model, the one with the smallest path creates it.
     """
-    name = naming.model_name(naming.file_stem(F.col("file_path")))
-    is_first_row_of_file = F.col("step_no") <= 1
-    sound = steps.where(~F.col("malformed") & is_first_row_of_file)
-    candidates = pinned(sound.select("file_path", name.alias("model_name")).dropna())
+    candidates = pinned(_model_files(steps))
     built = existing.toDF("model_name").withColumn("exists", F.lit(True))
     owners = candidates.groupBy("model_name").agg(F.min("file_path").alias("owner"))
     claims = as_lookup(owners.join(built, "model_name", "left"))
@@ -42,46 +38,66 @@ def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
+def defining_files(steps: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Give each ``model_name`` that is not ``existing`` the smallest ``file_path`` that makes it."""
+    files = _model_files(steps).groupBy("model_name").agg(F.min("file_path").alias("file_path"))
+    if existing is None:
+        return files
+    return files.join(existing.toDF("model_name"), "model_name", "anti")
+
+
 def generate_models(
     steps: DataFrame,
+    planned: DataFrame,
     registry: Registry,
-    existing: DataFrame,
-    catalog: DataFrame,
+    extracts: Extracts,
     translated: DataFrame | None = None,
 ) -> DataFrame:
-    """Write a body, documentation and tests for every model that the plan creates.
+    """Write a body, documentation and tests for each ``planned`` model from its file's steps.
 
-    The body is the query that fills the file's target, with its tables as ``ref`` and ``source``
-    tags and its load bounds behind ``is_incremental()``; deletes and merges around that query are
-    the materialization's work. ``review_reasons`` says what a person still has to settle, and
-    ``manual_steps`` which steps changed rows outside the SQL.
+    The body holds the queries that fill the file's target and the steps that work on their rows,
+    with tables as ``ref`` and ``source`` tags and load bounds behind ``is_incremental()``. Nothing
+    is left out silently: ``skipped_steps`` numbers the statements that the body does not carry
+    over, ``manual_steps`` names such steps of other types, and ``review_reasons`` sums up what a
+    person has to settle.
 
     ``steps`` is read several times. Without ``translated``, the planned files are translated here.
     """
-    planned = generation_plan(steps, existing).where(F.col("action") == "create").drop("action")
-    own_steps = steps.join(planned, "file_path", "semi")
+    own_steps, catalog = steps.join(planned, "file_path"), extracts.read("catalog_columns")
     if translated is None:
-        translated = translate_steps(own_steps, registry)
-    manual_type = F.when(~F.col("step_type").isin(NEUTRAL_STEP_TYPES), F.col("step_type"))
-    files = own_steps.groupBy("file_path", "entity").agg(
-        F.sort_array(F.collect_set(manual_type)).alias("manual_steps")
-    )
+        translated = pinned(translate_steps(own_steps, registry).drop("translated_sql"))
     drafts = pinned(
-        planned.join(files, "file_path")
-        .join(loading_queries(translated), "file_path", "left")
-        .join(column_types(catalog), "model_name", "left")
+        file_needs(own_steps, extracts.read_optional("step_settings"), registry)
+        .join(loading_queries(translated.join(planned, "file_path"), registry), "file_path", "left")
+        .join(column_needs(own_steps, catalog, registry), "file_path", "left")
+    )
+
+    reads = drafts.select("model_name", F.explode("sources"))
+    custom = F.explode(F.concat("preserved_functions", "unknown_functions")).alias("function_name")
+    undefined = (
+        drafts.select("model_name", custom)
+        .join(complete_functions(extracts.read_optional("function_bodies")), "function_name", "anti")
+        .groupBy("model_name")
+        .agg(F.sort_array(F.collect_set("function_name")).alias("undefined_functions"))
     )
+    for more in (undefined, largest_sources(reads, counted_rows(extracts)), column_types(catalog)):
+        drafts = drafts.join(more, "model_name", "left")
+    lists = [(name, kind) for name, kind in drafts.dtypes if kind.startswith("array")]
+    drafts = drafts.withColumns({name: F.coalesce(name, F.array().cast(t)) for name, t in lists})
+
     doubts = {
         "no_query": F.col("body").isNull(),
-        "several_queries": F.col("query_count") > 1,
+        "several_queries": F.size("loads") > 1,
+        "skipped_statement": F.size("skipped_steps") > 0,
         "no_key": F.col("unique_key").isNull(),
-        "repeated_column": F.size("columns") < F.size("column_names"),
-        "translation_blocked": F.col("status") == "blocked",
-        "translation_needs_review": F.col("status") == "needs_review",
+        "steps_on_unknown_fields": (F.size("column_names") == 0) & (F.size("row_steps") > 0),
+        "translation_blocked": F.size("open_variables") > 0,
+        "translation_needs_review": F.size("review_reasons") > 0,
     }
-    return with_documentation(with_bodies(drafts, registry)).select(
+    is_select = (F.size("sql_steps") == 1) & F.get("loads", 0)["is_select"].eqNullSafe(True)
+    return with_documentation(with_bodies(drafts)).select(
         "model_name",
-        "model_path",
+        naming.model_path(F.col("model_name")).alias("model_path"),
         "file_path",
         "entity",
         "materialization",
@@ -91,7 +107,15 @@ def generate_models(
         "columns",
         "tests",
         "properties_yaml",
-        F.coalesce("functions_to_deploy", text_array()).alias("functions_to_deploy"),
+        "sources",
+        "refs",
+        (is_select & ~F.col("reads_own_rows")).alias("is_plain_select"),
+        "column_types_needed",
+        "lacking_columns",
+        "functions_to_deploy",
+        F.array_union("preserved_functions", "unknown_functions").alias("custom_functions"),
+        "undefined_functions",
+        "skipped_steps",
         "manual_steps",
         names_where(doubts).alias("review_reasons"),
     )
@@ -117,3 +141,10 @@ def as_files(models: DataFrame) -> DataFrame:
     yaml_path = F.regexp_replace("model_path", r"sql\z", "yml")
     both = F.stack(F.lit(2), "model_path", "body", yaml_path, "properties_yaml")
     return models.where(F.col("body").isNotNull()).select(both.alias("path", "text"))
+
+
+def _model_files(steps: DataFrame) -> DataFrame:
+    name = naming.model_name(naming.file_stem(F.col("file_path")))
+    is_first_row_of_file = F.col("step_no") <= 1
+    sound = steps.where(~F.col("malformed") & is_first_row_of_file)
+    return sound.select("file_path", evaluated_once(name).alias("model_name")).dropna()

@@ -1,4 +1,4 @@
-"""The body of a generated model: the query that filled the legacy target, as a template."""
+"""The body of a generated model: the queries that filled the legacy target, as a template."""
 
 from __future__ import annotations
 
@@ -7,71 +7,131 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions import sql_text
-from tierhouse.functions.columns import evaluated_once, first_match
-from tierhouse.functions.masking import ARGUMENT, GROUP, SPACE, hidden_pieces, masked, unmasked
-from tierhouse.functions.naming import by_model_role
+from tierhouse.functions import dialect, sql_text
+from tierhouse.functions.columns import evaluated_once, first_match, let, text_array
+from tierhouse.functions.masking import (
+    GROUP,
+    MASKED_COMMENT,
+    SPACE,
+    folded,
+    inside_out,
+    unfolded,
+    unmasked,
+    where_found,
+)
+from tierhouse.functions.naming import materialization_of
 from tierhouse.functions.text import find_all, null_if_empty, replace_all, replace_known
+from tierhouse.migration.row_steps import query_with_fields, with_distinct_fields, with_row_steps
 from tierhouse.sources.registry import Registry
 
-_TARGET = r"[\w.${}]++"
+_TARGET = r"(?:[\w${}]++\.)*+(\w++)"
 _QUERY = rf"({SPACE}(?:SELECT|WITH)\b.*)"
+_WRITE = rf"(?is)\A{SPACE}(?:(?:INSERT|MERGE)\s++INTO|TRUNCATE\s++TABLE|DELETE\s++FROM)\s++{_TARGET}"
+_CLEAR = rf"(?is)\A{SPACE}(?:TRUNCATE\s++TABLE|DELETE\s++FROM)\s++{_TARGET}(?:\s++\w++)?{SPACE}\z"
 _INSERT = rf"(?is)\A{SPACE}INSERT\s++INTO\s++{_TARGET}"
 _INSERT_BY_NAME = rf"{_INSERT}\s*+\(([\w\s,]++)\){_QUERY}"
-_MERGE = rf"(?is)\A{SPACE}MERGE\s++INTO\s++{_TARGET}(?:\s++\w++)?\s++USING\s*+({GROUP})"
-_MERGE_KEY = rf"{_MERGE}\s*+\w++\s++ON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+\)"
-_SELECT_LIST = rf"(?i)\bSELECT\b((?:(?!\bFROM\b)[^()]|{GROUP})++)"
+_MERGE = rf"(?is)\A{SPACE}MERGE\s++INTO\s++{_TARGET}(?:\s++(?!USING\b)\w++)?\s++USING\s*+"
+_MERGE_KEY = r"(?i)\bON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+\)\s*+WHEN\s++(?:NOT|MATCHED)\b"
+_SELECT_LIST = r"(?is)\bSELECT\b(.*?)(?:\b(?:FROM|WHERE|UNION|EXCEPT|INTERSECT)\b|\z)"
+_ALL_OF_SUBQUERY = (
+    rf"(?i)\A\s*+(?:WITH\s++(\w++)\s++AS\s*+({GROUP})\s*+)?SELECT\s*+\*\s*+FROM\s*+(?:\1\b|({GROUP}))"
+    r"(?:\s++(?!WHERE\b|ORDER\b)\w++)?\s*+(?:\z|WHERE\b|ORDER\b)"
+)
+_FIELD_NAME = r'(?i)(?:\A|\.|[^-+*/|\s]\s)\s*+(?:"\d++_(\w++)"|(?!END\b|NULL\b)([a-z_]\w*+))\s*+\z'
 _KEY_NAME = r"(?:\A|_)(?:key|id)\z"
 
-# A load bound compares a column with the start date or with a subquery on the model itself.
-_OWN_MARK = rf"(?=\(\s*+SELECT\b(?:[^(){{]++|{GROUP})*+\{{\{{ this \}}\}}){GROUP}"
-_LOAD_BOUND = rf"(?i)[\w.`]++\s*+[<>]=?\s*+(?::load_from_date\b|{_OWN_MARK})"
-_IF_INCREMENTAL = "{% if is_incremental() %}$0{% else %}TRUE{% endif %}"
+_OPERAND = rf"""(?!(?:AND|OR|NOT|WHERE|ON|WHEN)\b)(?:[\w.:"']++(?:\s*+{GROUP})?+|{GROUP})"""
+_VALUE = rf"{_OPERAND}(?:\s*+[-+*/]\s*+{_OPERAND})*+"
+_COMPARISON = (
+    rf"(?i)(?<![^\s,/]){_VALUE}\s*+(?:[<>=!]++\s*+|BETWEEN\s++{_VALUE}\s++AND\s++){_VALUE}"
+)
+_OWN_MARK = r"(?is)\A[^{]*[<>]=?\s*+\(\s*+SELECT\b[^{]*+\{\{ this \}\}"
+_IF_INCREMENTAL = "{%% if is_incremental() %%}%s{%% else %%}TRUE{%% endif %%}"
 _PARAMETER = r"(?<![\w:]):([a-z_]\w*+)"
 _NEW_IDS = "%s > (SELECT COALESCE(MAX(%s), 0) FROM {{ this }})"
 
-# A run that sets no date bounds loads everything, and the merge by key does the rest.
+# A later run that sets no date bounds loads everything, and the merge by key does the rest.
 _WITH_DEFAULTS = {
     ":load_from_date": "{{ var('load_from_date', '0001-01-01') }}",
     ":load_until_date": "{{ var('load_until_date', '9999-12-31') }}",
 }
 
 
-def loading_queries(translated: DataFrame) -> DataFrame:
-    """Give each file its first ``query``, masked, out of a SELECT, an INSERT or a MERGE."""
-    statement = F.regexp_replace(masked("translated_sql"), rf";{SPACE}\z", "")
-    renamed = F.regexp_replace("code", _INSERT_BY_NAME, "SELECT $1 FROM ($2) AS renamed ($1)")
-    query = F.coalesce(
-        _group(F.col("code"), rf"(?is)\A{_QUERY}"),
-        _group(F.col("code"), _INSERT + _QUERY),
-        F.when(F.col("code").rlike(_INSERT_BY_NAME), renamed),
-        _group(_group(F.col("code"), _MERGE), r"(?s)\((.*)\)"),
+def loading_queries(translated: DataFrame, registry: Registry) -> DataFrame:
+    """Give each file the ``loads`` that fill its ``model_name``, and its ``skipped_steps``.
+
+    A load is an INSERT or MERGE into the model's table that no later step empties again; in a file
+    without one, each SELECT. Emptying the table first is the materialization's work. Every other
+    statement is skipped, and so must be settled by a person.
+    """
+    code, step_no = F.col("code"), F.col("step_no")
+    selected = _group(code, rf"(?is)\A{_QUERY}")
+    renamed = F.regexp_replace(code, _INSERT_BY_NAME, "SELECT $2 FROM ($3) AS renamed ($2)")
+    written = F.coalesce(
+        _group(code, _INSERT + _QUERY, 2),
+        F.when(code.rlike(_INSERT_BY_NAME), renamed),
+        F.when(code.rlike(_MERGE), _inside(_group(inside_out(code), f"{_MERGE}({GROUP})", 2))),
+    )
+    is_own = F.lower(F.regexp_extract(code, _WRITE, 1)) == F.col("model_name")
+    first_field = F.get("fields", 0)
+    key = F.coalesce(F.lower(_group(code, _MERGE_KEY)), F.when(first_field.rlike(_KEY_NAME), first_field))
+    template = _with_load_guards(_with_tags(F.col("query"), registry))
+    load = F.struct(
+        step_no,
+        selected.isNotNull().alias("is_select"),
+        unmasked(template, "pieces", dialect.converted).alias("sql"),
+        "fields",
+        "unique_key",
+    )
+    statements = (
+        translated.withColumn("code", evaluated_once(F.regexp_replace(code, rf";{SPACE}\z", "")))
+        .withColumn("query", evaluated_once(F.coalesce(selected, F.when(is_own, written))))
+        .withColumn("fields", evaluated_once(_output_fields(F.col("query"))))
+        .withColumn("unique_key", evaluated_once(key))
+        .withColumn("subqueries", evaluated_once(sql_text.subquery_names("query")))
+        .withColumn("load", evaluated_once(F.when(~F.col("query").contains(";"), load)))
     )
-    details = F.struct(
-        "query",
-        hidden_pieces("translated_sql").alias("pieces"),
-        F.lower(_group(F.col("code"), _MERGE_KEY, 2)).alias("merge_key"),
-        "status",
-        "functions_to_deploy",
+
+    def all_of(names: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(names)))).alias(names)
+
+    files = statements.groupBy("file_path").agg(
+        F.sort_array(F.collect_list("load")).alias("loads"),
+        F.collect_list(step_no).alias("sql_steps"),
+        F.collect_list(F.when(is_own & code.rlike(_CLEAR), step_no)).alias("clears"),
+        all_of("open_variables"),
+        all_of("review_reasons"),
+        all_of("functions_to_deploy"),
+        all_of("preserved_functions"),
+        all_of("unknown_functions"),
     )
+    last_clear = F.coalesce(F.array_max("clears"), F.lit(0))
+    writes = F.filter("loads", lambda one: ~one["is_select"])
+    lasting = F.filter(writes, lambda one: one["step_no"] > last_clear)
+    skipped = F.array_except("sql_steps", F.concat("loads.step_no", "clears"))
     return (
-        translated.withColumn("code", evaluated_once(statement))
-        .withColumn("query", evaluated_once(query))
-        .where(F.col("query").isNotNull())
-        .groupBy("file_path")
-        .agg(F.min_by(details, "step_no").alias("first"), F.count("*").alias("query_count"))
-        .select("file_path", "query_count", "first.*")
+        files.withColumn("loads", F.when(F.size(writes) > 0, lasting).otherwise(F.col("loads")))
+        .withColumn("skipped_steps", F.sort_array(skipped))
+        .drop("clears")
     )
 
 
-def with_bodies(drafts: DataFrame, registry: Registry) -> DataFrame:
-    """Add ``column_names``, ``unique_key``, ``materialization`` and ``body`` to loading queries.
+def with_bodies(drafts: DataFrame) -> DataFrame:
+    """Add ``column_names``, ``unique_key``, ``materialization`` and ``body`` to a file's loads.
 
-    The key is the one that the legacy job merged on, else a first column that is named like one.
+    The loads are stacked, and the file's ``row_steps`` applied to them. The key is the one that
+    the legacy job merged on, else a first column that is named like one.
     """
-    first_column = F.get("column_names", 0)
-    key = F.coalesce("merge_key", F.when(first_column.rlike(_KEY_NAME), first_column))
-    materialization = by_model_role(F.col("model_name"), lambda role: role.materialization)
+    first = F.get("loads", 0)
+    stacked = F.format_string("(\n%s\n)", F.array_join("loads.sql", "\n) UNION ALL (\n"))
+    sql = F.when(F.size("loads") > 1, stacked).otherwise(first["sql"])
+    query = query_with_fields(
+        F.aggregate("respelt_columns", sql, _respelt), F.coalesce(first["fields"], text_array())
+    )
+    named = let(query, lambda once: with_distinct_fields(once, F.size("respelt_columns") > 0))
+
+    key_is_gone = (F.size("query.fields") > 0) & ~F.array_contains("query.fields", first["unique_key"])
+    materialization = materialization_of(F.col("model_name"), F.col("source_rows"))
     key_setting = F.concat(F.lit("unique_key='"), "unique_key", F.lit("'"))
     settings = F.concat_ws(
         ", ",
@@ -79,31 +139,47 @@ def with_bodies(drafts: DataFrame, registry: Registry) -> DataFrame:
         F.when(materialization == "incremental", key_setting),
         F.format_string("tags=%s", F.to_json(F.array("entity"))),
     )
-    query = unmasked(_with_load_guards(_with_tags(F.col("query"), registry)), "pieces")
-    body = F.concat(F.lit("{{ config("), settings, F.lit(") }}\n\n"), query)
     return (
-        drafts.withColumn("column_names", evaluated_once(_output_columns(F.col("query"))))
-        .withColumns({"unique_key": key, "materialization": materialization})
-        .withColumn("subqueries", evaluated_once(sql_text.subquery_names("query")))
-        .withColumn("body", evaluated_once(body))
+        drafts.withColumn("query", evaluated_once(with_row_steps(named, F.col("row_steps"))))
+        .withColumn("column_names", F.col("query.fields"))
+        .withColumn("unique_key", F.when(~key_is_gone, first["unique_key"]))
+        .withColumn("materialization", materialization)
+        .withColumn("body", F.concat(F.lit("{{ config("), settings, F.lit(") }}\n\n"), "query.sql"))
     )
 
 
 def _group(text: Column, pattern: str, group: int = 1) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, group))
+    return let(F.regexp_extract(text, pattern, group), null_if_empty)
+
 
+def _inside(group: Column) -> Column:
+    return _group(unfolded(group), r"(?s)\((.*)\)")
 
-def _output_columns(query: Column) -> Column:
-    """Name the columns of the outermost select list; for ``SELECT *``, of the first one."""
 
-    def names(code: Column) -> Column:
-        items = find_all(F.regexp_extract(code, _SELECT_LIST, 1), ARGUMENT)
-        ends = F.transform(items, lambda item: F.regexp_extract(item, rf"\b(\w++){SPACE}\z", 1))
-        return F.filter(ends, lambda name: name.rlike(r"\A[a-z_]") & (name != "end"))
+def _respelt(sql: Column, column: Column) -> Column:
+    """Read a quoted column under the name that bronze stores it by."""
+    use = F.format_string(r"(?<![\w.])((?i:%s))\.`%s`", column["alias"], column["column_name"])
+    return F.regexp_replace(sql, use, F.format_string("$1.`%s`", column["stored_as"]))
 
-    plain = F.lower(F.translate(F.coalesce(query, F.lit("")), "`", ""))
-    outermost = names(F.regexp_replace(plain, GROUP, "()"))
-    return F.when(F.size(outermost) > 0, outermost).otherwise(names(plain))
+
+def _output_fields(query: Column) -> Column:
+    """Name a query's fields, or none if a ``*`` stands for more than one subquery's."""
+
+    def name(item: Column, place: Column) -> Column:
+        spelt = F.concat(*(F.regexp_extract(item, _FIELD_NAME, group) for group in (1, 2)))
+        return F.coalesce(F.nullif(F.lower(spelt), F.lit("")), F.format_string("field_%d", place + 1))
+
+    def fields(flat: Column) -> Column:
+        items = F.regexp_extract(flat, _SELECT_LIST, 1)
+        is_known = items.rlike(r"\S") & ~items.rlike(r"\*\s*+(?:,|\z)")
+        return F.when(is_known, F.transform(F.split(items, ","), name)).otherwise(text_array())
+
+    def innermost(flat: Column) -> Column:
+        subquery = F.concat(*(F.regexp_extract(flat, _ALL_OF_SUBQUERY, group) for group in (2, 3)))
+        return inside_out(_inside(subquery))
+
+    flat = inside_out(F.regexp_replace(query, MASKED_COMMENT, " "))
+    return let(where_found(flat, _ALL_OF_SUBQUERY, innermost), fields)
 
 
 def _with_tags(query: Column, registry: Registry) -> Column:
@@ -129,13 +205,29 @@ def _with_tags(query: Column, registry: Registry) -> Column:
 def _with_load_guards(query: Column) -> Column:
     """Let load bounds apply on incremental runs only, and write parameters as ``var``.
 
-    A free-form delta filter becomes a bound on the key, or lets all rows pass without one.
+    A bound compares with one of the statement's ``load_bounds`` or with a mark in the model's own
+    rows. A free-form delta filter becomes a bound on the key, or lets all rows pass without one.
     """
-    key_pattern = F.concat(F.lit(r"(?i)(?:\w+\.)?`?\b"), "unique_key", F.lit(r"\b`?"))
+    key_pattern = F.concat(F.lit(r"(?i)(?:\w+\.)?\b"), "unique_key", F.lit(r"\b"))
     key_in_query = F.regexp_substr("query", key_pattern)
     new_ids = F.format_string(_NEW_IDS, key_in_query, "unique_key")
     delta_filter = F.when(key_in_query.isNotNull(), new_ids).otherwise("TRUE")
-    query = F.replace(query, F.lit(":delta_filter"), delta_filter)
-    query = F.regexp_replace(query, _LOAD_BOUND, _IF_INCREMENTAL)
+
+    def guarded(comparison: Column) -> Column:
+        def unless_plain(text: Column) -> Column:
+            is_bound = F.arrays_overlap(find_all(text, _PARAMETER), "load_bounds") | text.rlike(_OWN_MARK)
+            guard = folded(F.format_string(_IF_INCREMENTAL, text))
+            return F.when(is_bound & ~text.contains("{%"), guard).otherwise(comparison)
+
+        return let(unfolded(comparison), unless_plain)
+
+    def with_guards(code: Column) -> Column:
+        def guard_flat(flat: Column) -> Column:
+            return where_found(flat, "(?i)[<>=]|BETWEEN", lambda f: replace_all(f, _COMPARISON, guarded))
+
+        return unfolded(inside_out(F.replace(code, F.lit(":delta_filter"), delta_filter), guard_flat))
+
+    has_bounds = (F.size("load_bounds") > 0) | F.lower("query").contains(F.col("model_name"))
+    query = let(query, lambda once: F.when(has_bounds, with_guards(once)).otherwise(once))
     query = replace_known(query, _PARAMETER, _WITH_DEFAULTS)
     return F.regexp_replace(query, _PARAMETER, "{{ var('$1') }}")

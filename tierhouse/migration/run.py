@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import first_match
 from tierhouse.migration.analysis import analyse_files
 from tierhouse.migration.estate import Estate
-from tierhouse.migration.generate import as_nodes, generate_models
+from tierhouse.migration.generate import as_nodes, defining_files, generate_models
 from tierhouse.migration.lineage import table_links
 from tierhouse.migration.repository import PRODUCTION, ModelTree
-from tierhouse.migration.tables import bronze_tables, table_names
+from tierhouse.migration.tables import table_names
 from tierhouse.migration.translate import translate_steps
-from tierhouse.migration.validation import find_problems
+from tierhouse.migration.validation import find_problems, repair
 from tierhouse.operators import graph
-from tierhouse.operators.joins import as_lookup, union_all
+from tierhouse.operators.joins import union_all
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.sources.extracts import Extracts
 
 log = logging.getLogger(__name__)
 
+_UNMET_NEEDS = {"missing_column": "lacking_columns", "undefined_function": "undefined_functions"}
+
 
 @dataclass(frozen=True)
 class MigrationRun:
@@ -67,21 +69,34 @@ class MigrationRun:
         """Give the new models with their bodies, documentation and tests."""
 
         def generate() -> DataFrame:
-            existing = self._production.names("model")
-            return generate_models(
-                self.parsed(), self.estate.registry, existing, self._catalog, self.translated()
-            )
+            steps, registry = self.parsed(), self.estate.registry
+            planned = defining_files(steps, self._production.names("model"))
+            return generate_models(steps, planned, registry, self.extracts, self.translated())
 
         return self._stage("models", generate)
 
+    def additions(self) -> DataFrame:
+        """Give the nodes to merge: the new models after repair, and the sources they declare."""
+
+        def fix() -> DataFrame:
+            existing = self._production.nodes.where(F.col("node_type") == "source")
+            tree = ModelTree(existing.unionByName(as_nodes(self.models(), PRODUCTION)))
+            return repair(tree).tree.nodes.join(existing, "node_name", "anti")
+
+        return self._stage("additions", fix)
+
     def model_problems(self) -> DataFrame:
-        """Give what would be wrong with the new models once they are added to production."""
+        """Give what would still be wrong with the new models once they are added to production."""
 
         def check() -> DataFrame:
-            models = self.models()
-            merged = self._production.nodes.unionByName(as_nodes(models, PRODUCTION))
-            owners = models.select(F.col("model_name").alias("model"), "entity")
-            return find_problems(merged, self._catalog).join(owners, "model")
+            models = self.models().withColumnRenamed("model_name", "model")
+            merged = self._production.nodes.unionByName(self.additions())
+            in_tree = find_problems(merged, self._catalog).drop("tree")
+            unmet = (
+                models.select("model", F.lit(problem), F.explode(names)).toDF(*in_tree.columns)
+                for problem, names in _UNMET_NEEDS.items()
+            )
+            return union_all([in_tree, *unmet]).join(models.select("model", "entity"), "model")
 
         return self._stage("model_problems", check)
 
@@ -116,11 +131,12 @@ def _levels_per_entity(files: DataFrame) -> DataFrame:
 def _verdicts(files: DataFrame, levels: DataFrame, catalog: DataFrame) -> DataFrame:
     source_tables = F.explode(table_names("tables", access="read", origin="external"))
     needed = files.select("entity", source_tables.alias("table_name")).distinct()
+    landed = catalog.where(F.col("layer") == "bronze")
     counts = _count_per_entity(
         file_count=files,
         malformed_files=files.where("malformed"),
         unresolved_variables=files.select("entity", F.explode("unresolved_variables")).distinct(),
-        missing_tables=needed.join(as_lookup(bronze_tables(catalog)), "table_name", "anti"),
+        missing_tables=needed.join(landed, "table_name", "anti"),
         blocked_tables=levels.where(F.col("level").isNull()),
     )
     obstacles = sum(F.col(name) for name in counts.columns if name not in ("entity", "file_count"))

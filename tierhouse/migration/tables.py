@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions import sql_text
@@ -23,13 +23,13 @@ def step_tables(registry: Registry) -> Column:
 
     def classify(table: Column) -> Column:
         variable, name = table["variable"], table["name"]
-        owners = [(variable == v.name, v) for v in schemas]
-        owners += [(name.startswith(prefix), v) for prefix, v in prefixes]
+        by_prefix = first_match((name.startswith(prefix), v.name) for prefix, v in prefixes)
+        owner = F.when(variable.isin([v.name for v in schemas]), variable).otherwise(by_prefix)
         return F.struct(
             table["access"].alias("access"),
             F.concat_ws("", mapped(variable, registry.source_prefixes), name).alias("table_name"),
-            first_match((fits, v.layer) for fits, v in owners).cast("string").alias("layer"),
-            first_match((fits, v.kind) for fits, v in owners).cast("string").alias("origin"),
+            mapped(owner, {v.name: v.layer for v in schemas}).alias("layer"),
+            mapped(owner, {v.name: v.kind for v in schemas}).alias("origin"),
         )
 
     output = F.struct(
@@ -103,7 +103,7 @@ def required_columns(steps: DataFrame, registry: Registry) -> DataFrame:
 
 
 def aliased_columns(statements: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
-    """Replace ``sql_text`` by each ``table_name`` and ``column_name`` that it reads by an alias.
+    """Replace ``sql_text`` by each ``table_name`` and ``column_name`` that it reads by an ``alias``.
 
     The other columns identify a statement. Only tables of the variables in ``prefixes`` count.
     """
@@ -129,7 +129,24 @@ def aliased_columns(statements: DataFrame, prefixes: Mapping[str, str]) -> DataF
         .groupBy(*key, "alias")
         .agg(F.collect_set("table").alias("tables"), F.collect_set("column").alias("columns"))
         .withColumn("table_name", F.explode("tables"))
-        .select(*key, "table_name", F.explode("columns").alias("column_name"))
+        .select(*key, "alias", "table_name", F.explode("columns").alias("column_name"))
+    )
+
+
+def bronze_columns(catalog: DataFrame) -> DataFrame:
+    """Give each distinct bronze column its ``ordinal``, ``data_type`` and ``stored_as`` name.
+
+    Spark cannot tell columns apart that differ only in case. The smallest spelling keeps its name,
+    and each other one is stored with a checksum of its spelling behind it.
+    """
+    name = F.col("column_name")
+    is_smallest = name == F.min(name).over(Window.partitionBy("table_name", F.upper(name)))
+    marked = F.format_string("%s_%08x", name, F.crc32(name))
+    return (
+        catalog.where(F.col("layer") == "bronze")
+        .groupBy("table_name", "column_name")
+        .agg(F.min("ordinal").alias("ordinal"), F.min("data_type").alias("data_type"))
+        .withColumn("stored_as", F.when(is_smallest, name).otherwise(marked))
     )
 
 
@@ -147,7 +164,7 @@ def missing_columns(required: DataFrame, catalog: DataFrame) -> DataFrame:
         .join(as_lookup(spellings), ["table_name", "folded"], "left")
         .where(is_absent | ~F.array_contains("spellings", F.col("column_name")))
         .select(
-            *required.columns,
+            *required.drop("alias").columns,
             F.when(is_absent, "missing").otherwise("wrong_case").alias("problem"),
             F.array_min("spellings").alias("stored_as"),
         )

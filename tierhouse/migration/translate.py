@@ -6,79 +6,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import dialect
-from tierhouse.functions.columns import evaluated_once, first_match, text_array
+from tierhouse.functions.columns import evaluated_once, first_match, let
 from tierhouse.functions.masking import hidden_pieces, masked, unmasked
-from tierhouse.functions.sql_text import COMMENTS, LITERAL, VARIABLE, WHOLE_LITERAL, variables_in
-from tierhouse.functions.text import any_of, find_all, replace_known
-from tierhouse.migration.calls import calls, labelled
+from tierhouse.functions.sql_text import (
+    COMMENTS,
+    LITERAL,
+    VARIABLE,
+    WHOLE_LITERAL,
+    calls_in,
+    code_of,
+    variables_in,
+)
+from tierhouse.functions.text import any_of, find_all, replace_all
 from tierhouse.migration.variables import substituted
-from tierhouse.sources.registry import Registry
-from tierhouse.sources.scratch import pinned
+from tierhouse.sources.registry import Registry, entry_of, names_in
 
 # Variables of these kinds differ from run to run, so they become named parameters.
 RUN_TIME_KINDS = ("incremental", "process_metadata")
 
+# Columns of a translation that only serve to generate models from it.
+WORKING_COLUMNS = ("code", "pieces", "load_bounds")
+
 _STEP = ["file_path", "step_no"]
 
 
 def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
-    """Translate each step that has SQL.
+    """Translate each step that has SQL. ``steps`` is read twice.
 
     Variables become physical names, values or named parameters such as ``:load_from_date``.
     Custom functions, and functions that nobody knows, are kept as written and listed. ``status``
     is ``blocked`` while a variable is open, ``needs_review`` if there is an unknown function or
     one of the ``review_reasons``, and otherwise ``translated``.
     """
-    statements = pinned(steps.select(*_STEP, "entity", "sql_text").dropna(subset="sql_text"))
-    bound = substituted(_with_parameters("sql_text", registry), registry)
+    called = F.array_distinct(calls_in(code_of("sql_text"), registry.table_prefixes))
+    statements = registry.with_entries(
+        steps.select(*_STEP, "entity", "sql_text").dropna(subset="sql_text"),
+        _STEP,
+        variable=variables_in("sql_text"),
+        function=called,
+    )
     found = find_all("sql", any_of(*COMMENTS, LITERAL, VARIABLE))
     outside_comments = F.array_join(F.filter(found, lambda text: text.rlike(r"\A['$]")), " ")
-    translated = (
-        statements.select(*_STEP, "entity", evaluated_once(bound).alias("sql"))
-        .withColumn("code", evaluated_once(masked("sql")))
-        .withColumn("pieces", evaluated_once(hidden_pieces("sql")))
-        .withColumn("new_code", evaluated_once(dialect.rewritten(F.col("code"))))
-        .select(
-            *_STEP,
-            "entity",
-            unmasked("new_code", "pieces", dialect.converted).alias("translated_sql"),
-            dialect.rules_applied(F.col("code")).alias("rules_applied"),
-            dialect.leftovers(F.col("new_code"), F.col("pieces")).alias("review_reasons"),
-            F.array_sort(F.array_distinct(variables_in(outside_comments))).alias("open_variables"),
-        )
-    )
-    functions = _custom_functions(statements, registry)
+    to_deploy = names_in("functions", lambda f: f["needs_deployment"] | (f["kind"] == "expanded"))
+    built_ins = find_all("code", r"\bLEGACY_[A-Z_]++(?=\()")
+    unknown = names_in("functions", lambda function: function["kind"].isNull())
+    bounds = names_in("variables", lambda variable: variable["kind"] == "incremental")
     status = [
         (F.size("open_variables") > 0, "blocked"),
         (F.size("review_reasons") + F.size("unknown_functions") > 0, "needs_review"),
     ]
+    translated = with_translation(statements, substituted(_with_parameters("sql_text"))).select(
+        *_STEP,
+        "entity",
+        unmasked("code", "pieces", dialect.converted).alias("translated_sql"),
+        dialect.rules_applied(F.col("legacy"), F.map_keys("functions")).alias("rules_applied"),
+        "review_reasons",
+        F.array_sort(F.array_distinct(variables_in(outside_comments))).alias("open_variables"),
+        names_in("functions", lambda f: f["kind"] == "preserved").alias("preserved_functions"),
+        F.sort_array(F.array_union(to_deploy, built_ins)).alias("functions_to_deploy"),
+        F.filter(unknown, lambda name: ~name.isin(*dialect.SIZED_TYPES)).alias("unknown_functions"),
+        "code",
+        "pieces",
+        F.transform(bounds, _parameter).alias("load_bounds"),
+    )
+    return translated.withColumn("status", first_match(status, "translated"))
+
+
+def with_translation(rows: DataFrame, sql: Column) -> DataFrame:
+    """Add the translated, masked ``code`` of legacy SQL, its ``pieces`` and ``review_reasons``."""
+    noted = F.col("noted")
     return (
-        translated.join(functions, _STEP, "left")
-        .withColumns({name: F.coalesce(name, text_array()) for name in functions.columns[2:]})
-        .withColumn("status", first_match(status, "translated"))
+        rows.withColumn("sql", evaluated_once(sql))
+        .withColumn("legacy", evaluated_once(masked("sql")))
+        .withColumn("pieces", evaluated_once(hidden_pieces("sql")))
+        .withColumn("noted", evaluated_once(dialect.rewritten(F.col("legacy"), F.col("pieces"))))
+        .withColumns({"code": dialect.settled(noted), "review_reasons": dialect.leftovers(noted)})
     )
 
 
-def _with_parameters(sql: str, registry: Registry) -> Column:
-    markers = {}
-    for variable in registry.of_kind(*RUN_TIME_KINDS):
-        marker = ":" + variable.name.lower().replace(".", "_")
-        markers[f"${{{variable.name}}}"] = markers[f"'${{{variable.name}}}'"] = marker
-    return replace_known(sql, any_of(*COMMENTS, WHOLE_LITERAL, VARIABLE), markers)
+def _parameter(name: Column) -> Column:
+    return F.concat(F.lit(":"), F.translate(F.lower(name), ".", "_"))
 
 
-def _custom_functions(statements: DataFrame, registry: Registry) -> DataFrame:
-    def names(condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, F.col("function_name"))))
+def _with_parameters(sql: str) -> Column:
+    """Write run-time variables as parameters. A literal that holds one is cut around it."""
 
-    kind = F.col("kind")
-    return (
-        labelled(calls(statements, registry), registry)
-        .where((kind != "standard") & ~F.col("function_name").isin(*dialect.SIZED_TYPES))
-        .groupBy(*_STEP)
-        .agg(
-            names(kind == "preserved").alias("preserved_functions"),
-            names(F.col("needs_deployment") | (kind == "expanded")).alias("functions_to_deploy"),
-            names(kind == "unknown").alias("unknown_functions"),
-        )
-    )
+    def put_in(text: Column, form: str) -> Column:
+        def parameter(mention: Column) -> Column:
+            name = F.regexp_extract(mention, VARIABLE, 1)
+            is_run_time = entry_of("variables", name)["kind"].isin(*RUN_TIME_KINDS)
+            return F.when(is_run_time, F.format_string(form, _parameter(name))).otherwise(mention)
+
+        return replace_all(text, VARIABLE, parameter)
+
+    def in_literal(literal: Column, cut: Column) -> Column:
+        chain = F.regexp_replace(cut, r"\A'' \|\| | \|\| ''\z", "")
+        joined = F.when(chain.contains("||"), F.format_string("(%s)", chain)).otherwise(chain)
+        return F.when(cut == literal, literal).otherwise(joined)
+
+    def rewrite(found: Column) -> Column:
+        literal = let(put_in(found, "' || %s || '"), lambda cut: in_literal(found, cut))
+        forms = [(found.startswith("$"), put_in(found, "%s")), (found.like("'%${%"), literal)]
+        return first_match(forms, found)
+
+    return replace_all(sql, any_of(*COMMENTS, WHOLE_LITERAL, VARIABLE), rewrite)

@@ -119,16 +119,18 @@ def repair(tree: ModelTree) -> Repair:
     return Repair(tree, union_all(applied).drop("tree"), find_problems(tree.nodes))
 
 
+def declarations(reads: DataFrame) -> DataFrame:
+    """Make a source node for each distinct pair of a table's name and a tree."""
+    settings = {"node_type": "source", "description": "Declared automatically because a model reads it."}
+    nodes = reads.toDF("node_name", "tree").distinct()
+    return nodes.withColumns({name: F.lit(value) for name, value in settings.items()})
+
+
 def _with_fixes(tree: ModelTree, fixes: DataFrame) -> ModelTree:
     corrected = (
         tree.nodes.join(fixes.select("node_name", "fixed_body"), "node_name", "left")
         .withColumn("body", F.coalesce("fixed_body", "body"))
         .drop("fixed_body")
     )
-    declarations = fixes.select(
-        F.explode("added_sources").alias("node_name"),
-        "tree",
-        F.lit("source").alias("node_type"),
-        F.lit("Declared automatically because a model reads it.").alias("description"),
-    ).distinct()
-    return ModelTree(pinned(corrected.unionByName(declarations, allowMissingColumns=True)))
+    declared = declarations(fixes.select(F.explode("added_sources"), "tree"))
+    return ModelTree(pinned(corrected.unionByName(declared, allowMissingColumns=True)))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import evaluated_once, mapped, text_array
+from tierhouse.functions.columns import evaluated_once, first_match, let
 from tierhouse.functions.sql_text import VARIABLE, variables_in
-from tierhouse.functions.text import find_all, replace_known
+from tierhouse.functions.text import find_all, replace_all
 from tierhouse.operators.joins import as_lookup
-from tierhouse.sources.registry import Registry
+from tierhouse.sources.registry import Registry, entry_of, names_in
+from tierhouse.sources.scratch import pinned
 
 # A variable's context is this many tokens on either side, within this many characters.
 CONTEXT_TOKENS, CONTEXT_CHARACTERS = 3, 32
 
+_NAMES_PER_BLOCK = 1_000
 _TOKEN = r"&[a-z]++;|[a-z]++|[0-9]++|[^\sa-z0-9]"
 
 
@@ -50,55 +52,70 @@ def resolve(uses: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def unregistered(names: Column, registry: Registry) -> Column:
-    """Keep the distinct names that the registry does not know, sorted."""
-    return F.array_sort(F.array_except(names, text_array(v.name for v in registry.variables)))
-
-
 def suggestions(files: DataFrame, registry: Registry, count: int = 3) -> DataFrame:
     """Rank the registered names nearest to each unknown variable.
 
     The score is 1 minus the edit distance over the longer length, ignoring case. The registered
-    names are constants, so each variable is scored within its own row.
+    names are searched in blocks, each of which hands on only its best few.
     """
-    unknown = F.explode(unregistered(variables_in("content"), registry)).alias("variable")
+    registered = registry.entries("variable").selectExpr("entry_name AS variable", "mapped_value")
+    blocks = registered.count() // _NAMES_PER_BLOCK + 1
+    block = F.pmod(F.hash("variable"), F.lit(blocks)).alias("block")
+    by_block = registered.groupBy(block).agg(F.collect_list(F.struct("*")).alias("known"))
 
-    def scored(name: Column) -> Column:
-        left, right = F.upper("variable"), F.upper(name)
+    def scored(known: Column) -> Column:
+        left, right = F.upper("variable"), F.upper(known["variable"])
         gap = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
-        return F.struct(gap.alias("gap"), name.alias("suggestion"))
+        return F.struct(gap.alias("gap"), known.alias("known"))
+
+    def best(matches: Column) -> Column:
+        return F.slice(F.sort_array(matches), 1, count)
 
-    ranked = F.sort_array(F.transform(text_array(v.name for v in registry.variables), scored))
     return (
-        files.select(unknown)
+        files.select(F.explode(variables_in("content")).alias("variable"))
         .distinct()
-        .select("variable", F.posexplode(F.slice(ranked, 1, count)).alias("index", "match"))
+        .join(registered, "variable", "anti")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(as_lookup(by_block), "block")
+        .groupBy("variable")
+        .agg(best(F.flatten(F.collect_list(best(F.transform("known", scored))))).alias("matches"))
+        .select("variable", F.posexplode("matches").alias("index", "match"))
         .select(
             "variable",
             (F.col("index") + 1).alias("suggestion_rank"),
-            "match.suggestion",
-            mapped(F.col("match.suggestion"), registry.values).alias("mapped_value"),
+            F.col("match.known.variable").alias("suggestion"),
+            "match.known.mapped_value",
             (1 - F.col("match.gap")).alias("score"),
         )
     )
 
 
-def substituted(sql: Column | str, registry: Registry) -> Column:
-    """Put in the value of every variable that has one, and bronze names for source tables."""
-    values = {f"${{{name}}}": value for name, value in registry.values.items()}
-    dotted = {f"{variable}.": f"{value}." for variable, value in values.items()}
-    bronze = {f"${{{name}}}.": f"BRONZE.{p}" for name, p in registry.source_prefixes.items()}
-    return replace_known(sql, rf"{VARIABLE}\.?", values | dotted | bronze)
+def substituted(sql: Column | str) -> Column:
+    """Put in the values of a row's ``variables``, and bronze names for source tables."""
+
+    def value(mention: Column) -> Column:
+        def of_entry(entry: Column) -> Column:
+            value, is_schema = entry["mapped_value"], mention.endswith(".")
+            in_bronze = F.concat(F.lit("BRONZE."), value, F.lit("_"))
+            forms = [
+                (is_schema & (entry["kind"] == "external"), in_bronze),
+                (is_schema, F.concat(value, F.lit("."))),
+            ]
+            return F.coalesce(first_match(forms, value), mention)
+
+        return let(entry_of("variables", F.regexp_extract(mention, VARIABLE, 1)), of_entry)
+
+    return replace_all(sql, rf"{VARIABLE}\.?", value)
 
 
 def substitute_in_steps(steps: DataFrame, registry: Registry) -> DataFrame:
     """Give each step's SQL with values put in, and the variables that stay open."""
-    still_open = F.array_except(variables_in("sql_text"), text_array(registry.values))
-    return steps.where(F.col("sql_text").isNotNull()).select(
-        "file_path",
-        "step_no",
-        substituted("sql_text", registry).alias("resolved_sql"),
-        F.array_sort(still_open).alias("open_variables"),
+    key = ["file_path", "step_no"]
+    statements = pinned(steps.select(*key, "sql_text").dropna(subset="sql_text"))
+    return registry.with_entries(statements, key, variable=variables_in("sql_text")).select(
+        *key,
+        substituted("sql_text").alias("resolved_sql"),
+        names_in("variables", lambda entry: entry["mapped_value"].isNull()).alias("open_variables"),
     )
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.lookup_joins import LOOKUP_VIEW
 from tierhouse.operators.joins import as_lookup
 from tierhouse.operators.sql_functions import SqlFunction
 
@@ -23,10 +24,10 @@ ENUM_LABEL = SqlFunction(
     name="enum_label",
     parameters="code BIGINT, language BIGINT",
     returns="STRING",
-    body="""coalesce(
-        (SELECT min(t.label) FROM enum_label_texts t
-         WHERE t.enum_id = code AND t.language_id = language),
-        (SELECT min(d.description) FROM enum_label_descriptions d WHERE d.enum_id = code))""",
+    body=f"""coalesce(
+        try_element_at(
+            (SELECT first(lookup_texts) FROM {LOOKUP_VIEW} WHERE lookup_code = code), language),
+        (SELECT first(lookup_description) FROM {LOOKUP_VIEW} WHERE lookup_code = code))""",
 )
 
 
@@ -103,14 +104,16 @@ class CodeTables:
     def deploy_label_function(self) -> None:
         """Let SQL call ``enum_label(code, language)``, with a language that may vary by row.
 
-        Catalyst turns each call into joins, so nothing is looked up row by row.
+        Catalyst turns each call into joins, so nothing is looked up row by row. The lookup behind
+        it has one row per code, and translated SQL joins that directly.
         """
-        texts = self.codes.join(self._texts_by_language(), "text_id").select(
-            "enum_id", "language_id", F.coalesce("direct_text", "parent_text").alias("label")
+        text = F.coalesce("direct_text", "parent_text")
+        by_language = F.map_from_entries(F.collect_list(F.struct("language_id", text)))
+        texts = self._texts_by_language().groupBy("text_id").agg(by_language.alias("lookup_texts"))
+        lookup = self.codes.join(texts, "text_id", "left").selectExpr(
+            "enum_id AS lookup_code", "lookup_texts", "description AS lookup_description"
         )
-        descriptions = self.codes.select("enum_id", "description")
-        as_lookup(texts).createOrReplaceTempView("enum_label_texts")
-        as_lookup(descriptions).createOrReplaceTempView("enum_label_descriptions")
+        as_lookup(lookup).createOrReplaceTempView(LOOKUP_VIEW)
         ENUM_LABEL.deploy(self.codes.sparkSession)
 
     def coverage(self) -> DataFrame:

@@ -36,8 +36,7 @@ def sql_model(name: str, body: str, **settings: object) -> Model:
 
     def build(tables: Mapping[str, DataFrame], run: RunContext, this: DataFrame | None):
         text = re.sub(_IF_INCREMENTAL, r"\2" if this is None else r"\1", body)
-        variables = {"run_id": run.run_id, "run_stamp": run.stamp, **run.variables}
-        query, frames, arguments = _bind(name, text, {**tables, "this": this}, variables)
+        query, frames, arguments = _bind(name, text, {**tables, "this": this}, run.parameters)
         spark = next(iter(frames.values())).sparkSession if frames else SparkSession.active()
         return spark.sql(query if frames else query.format(), arguments, **frames)
 

@@ -57,6 +57,19 @@ SCHEMAS = {
         "event_id bigint, entity string, run_id bigint, stage string, status string, "
         "logged_at timestamp_ntz, duration_s double, message string, cause string"
     ),
+    "bronze_rows": (
+        "row_id bigint, table_name string, "
+        "cells array<struct<column_name: string, cell_text: string>>"
+    ),
+    "step_settings": (
+        "file_path string, step_no int, operation string, field_a string, field_b string, "
+        "threshold int, result_field string"
+    ),
+    "function_bodies": (
+        "function_name string, parameters array<struct<name: string, data_type: string>>, "
+        "return_type string, body string"
+    ),
+    "exchange_rates": "currency string, rate decimal(18,6)",
 }
 
 # Spark does not cut a scan into pieces smaller than this (spark.sql.files.openCostInBytes).
@@ -91,6 +104,12 @@ class Extracts:
         path = self._path(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def read_optional(self, name: str) -> DataFrame:
+        """Read an extract that a job can do without: if it is not there, it has no rows."""
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Read several extracts, by name."""
         return {name: self.read(name) for name in dict.fromkeys(names)}

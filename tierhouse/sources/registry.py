@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.errors import ConfigurationError
+from tierhouse.functions.columns import text_array
 
-MAX_VARIABLES = 10_000
+SCHEMA_KINDS = ("external", "internal")
 
 
 @dataclass(frozen=True)
-class Variable:
-    """A registered ``${NAME}``.
+class SchemaVariable:
+    """A registered ``${NAME}`` that says where tables lie.
 
     An ``external`` variable is a source system, and its value the prefix of its bronze tables.
     An ``internal`` one is a silver or gold schema, recognised also by its tables' prefixes.
@@ -38,31 +39,46 @@ class Registry:
         """Return the entries of one type: ``variable``, ``function`` or ``exclusion``."""
         return self._entries.where(F.col("entry_type") == entry_type)
 
+    def with_entries(self, rows: DataFrame, key: Sequence[str], **mentions: Column) -> DataFrame:
+        """Look up the names that each row mentions, by a join. ``rows`` is read twice.
+
+        ``variable=names`` adds the map ``variables`` from each of those names to its entry, which
+        is null if it has none, and ``function=names`` likewise adds ``functions``.
+        """
+        names = (F.array_distinct(F.coalesce(some, text_array())) for some in mentions.values())
+        by_type = F.map_from_arrays(text_array(mentions), F.array(*names))
+        mentioned = rows.select(*key, F.explode(by_type).alias("entry_type", "names"))
+        mentioned = mentioned.withColumn("entry_name", F.explode_outer("names"))
+        entry = F.struct("kind", "mapped_value", "needs_deployment").alias("entry")
+        entries = self._entries.select("entry_type", "entry_name", entry)
+
+        def found(entry_type: str) -> Column:
+            is_wanted = (F.col("entry_type") == entry_type) & F.col("entry_name").isNotNull()
+            pairs = F.collect_set(F.when(is_wanted, F.struct("entry_name", "entry")))
+            return F.map_from_entries(pairs).alias(f"{entry_type}s")
+
+        looked_up = mentioned.join(entries, ["entry_type", "entry_name"], "left")
+        return rows.join(looked_up.groupBy(*key).agg(*map(found, mentions)), list(key), "left")
+
     @cached_property
-    def variables(self) -> list[Variable]:
-        """The variables in name order.
+    def schemas(self) -> list[SchemaVariable]:
+        """The variables that stand for a source system or a layer, in name order.
 
-        They are settings, kept by hand, and become constants in the plans. Exclusions and
-        functions grow with the estate, so those are only ever joined.
+        There is one per system, and they shape the searches for tables, so they become constants
+        in the plans. All other entries grow with the estate and are only ever joined.
         """
         columns = ("entry_name", "kind", "mapped_value", "layer", "table_prefixes")
-        rows = self.entries("variable").select(*columns).take(MAX_VARIABLES + 1)
-        if len(rows) > MAX_VARIABLES:
-            raise ConfigurationError(f"the registry holds more than {MAX_VARIABLES} variables")
-        variables = [
-            Variable(*values, tuple(prefix for prefix in prefixes or () if prefix is not None))
+        is_schema = F.col("kind").isin(*SCHEMA_KINDS) | (F.size("table_prefixes") > 0)
+        rows = self.entries("variable").where(is_schema).select(*columns).collect()
+        schemas = [
+            SchemaVariable(*values, tuple(p for p in prefixes or () if p is not None))
             for *values, prefixes in rows
         ]
-        return sorted(variables, key=lambda variable: variable.name)
+        return sorted(schemas, key=lambda variable: variable.name)
 
-    def of_kind(self, *kinds: str) -> list[Variable]:
-        """Return the variables of these kinds, in name order."""
-        return [variable for variable in self.variables if variable.kind in kinds]
-
-    @property
-    def values(self) -> dict[str, str]:
-        """The value of every variable that has one."""
-        return {v.name: v.mapped_value for v in self.variables if v.mapped_value is not None}
+    def of_kind(self, *kinds: str) -> list[SchemaVariable]:
+        """Return the ``external`` or ``internal`` variables, in name order."""
+        return [variable for variable in self.schemas if variable.kind in kinds]
 
     @property
     def source_prefixes(self) -> dict[str, str]:
@@ -73,9 +89,18 @@ class Registry:
     @property
     def table_prefixes(self) -> list[str]:
         """The prefixes by which a bare word in SQL is recognised as a table."""
-        return sorted({prefix for v in self.variables for prefix in v.table_prefixes})
+        return sorted({prefix for v in self.schemas for prefix in v.table_prefixes})
 
     def bronze_name(self, variable: str, table: str) -> str:
         """Name a source table in bronze. The prefix is looked up, as it may differ by system."""
-        prefix = self.values.get(variable)
-        return table.upper() if prefix is None else f"{prefix}_{table.upper()}"
+        return self.source_prefixes.get(variable, "") + table.upper()
+
+
+def entry_of(entries: str, name: Column) -> Column:
+    """Give a name's entry in a map that ``Registry.with_entries`` has added, or null."""
+    return F.try_element_at(F.col(entries), name)
+
+
+def names_in(entries: str, is_wanted: Callable[[Column], Column]) -> Column:
+    """List, sorted, the names in such a map whose entry is wanted."""
+    return F.sort_array(F.map_keys(F.map_filter(entries, lambda _, entry: is_wanted(entry))))

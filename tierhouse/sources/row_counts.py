@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import evaluated_once
+from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.feeds import read_lines
 
 HEADER = ("schema", "table", "row_count")
@@ -33,6 +34,13 @@ def parse_row_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def counted_rows(extracts: Extracts) -> DataFrame:
+    """Give each ``table_name`` in the landed count files its greatest count, as ``source_rows``."""
+    lines = extracts.read_optional("landed_lines").where(F.col("feed") == "table_counts")
+    by_table = parse_row_counts(lines).groupBy(F.col("bronze_table").alias("table_name"))
+    return by_table.agg(F.max("row_count").alias("source_rows"))
+
+
 def scan_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of count files into the greatest count per table. The files are optional."""
     return (
