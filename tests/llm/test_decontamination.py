@@ -60,7 +60,7 @@ def test_words_are_numbered_whatever_their_case_place_and_punctuation():
 
 
 @pytest.mark.parametrize(("rank", "error"), [(48, 1e-5), (16, 0.1)])
-def test_the_randomised_svd_is_exact_at_full_rank_and_close_from_below_otherwise(spark, rank, error):
+def test_the_randomised_svd_nears_the_exact_one_from_below(spark, rank, error):
     draw, topics = random.Random(0), [prose(12, topic).split() for topic in range(4)]
     texts = [" ".join(draw.choices(topics[n % 7 % 4], k=32)) for n in range(200)]
     vocabulary = Vocabulary.of(texts)

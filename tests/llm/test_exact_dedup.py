@@ -36,7 +36,7 @@ def test_bytes_tell_colliding_texts_apart(spark):
     rows = documents(spark, [*enumerate(["aa", "bb", "aa", "cc", "xyz", "xyz", "z"]), (1, "bb")])
     colliding = group_exact_copies(rows, content_hash=F.length)
     assert_rows(colliding, group_exact_copies(rows))
-    assert_rows(colliding.where("kept").select("keep_id").distinct(), [(0,), (1,), (3,), (4,), (6,)])
+    assert {row.keep_id for row in colliding.collect()} == {0, 1, 3, 4, 6}
 
 
 def test_a_group_with_a_third_of_all_rows(spark):
@@ -47,7 +47,8 @@ def test_a_group_with_a_third_of_all_rows(spark):
 
 
 def test_odd_rows_stay_once_each(spark, odd_documents, no_documents):
-    assert_rows(drop_exact_copies(odd_documents), odd_documents.where("doc_id <=> 2 IS FALSE").distinct())
+    expected = odd_documents.where("doc_id IS DISTINCT FROM 2").distinct()
+    assert_rows(drop_exact_copies(odd_documents), expected)
     nameless = documents(spark, [(None, "a"), (3, "a"), (None, "b"), (None, "b")])
     assert_rows(drop_exact_copies(nameless), [(3, "a"), (None, "b")])
     assert drop_exact_copies(no_documents).isEmpty()

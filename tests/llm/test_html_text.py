@@ -60,9 +60,10 @@ def test_smoothing_and_clustering_set_dense_lines_apart():
     assert dense[5:8].all() and not dense[:3].any() and not dense[-2:].any()
 
 
-@pytest.mark.parametrize(
-    "damage", ["<![foo]>", "<![ x", "<a " * 50_000, "<i x='&#" + "9" * 5000 + ";'>", "<div>" * 50_000]
-, ids=range(5))
+DAMAGE = ["<![foo]>", "<![ x", "<a " * 50_000, f"<i x='&#{'9' * 5000};'>", "<div>" * 50_000]
+
+
+@pytest.mark.parametrize("damage", DAMAGE, ids=lambda damage: damage[:8])
 def test_damaged_markup_neither_fails_nor_stalls(damage):
     assert main_text(f"<p>{ONE}</p>{damage}") == ONE
 

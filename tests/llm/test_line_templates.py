@@ -77,7 +77,7 @@ def test_copies_and_repeats_within_a_document_do_not_make_boilerplate(spark):
 
 def test_the_first_of_a_family_of_near_copies_keeps_its_text(spark):
     shared = "\n".join(prose(60, n) for n in range(3))
-    family = [(1, f"{shared}\none"), (2, f"{shared}\ntwo"), (3, f"{shared}\n"), (4, f"{shared}\none")]
+    family = [(n, f"{shared}\n{own}") for n, own in enumerate(["one", "two", "", "one"], start=1)]
     rows = documents(spark, family).withColumn("n_chars", F.lit(-1))
     assert_rows(drop_template_lines(rows), [(*family[0], -1), (2, "two", 3), (*family[3], -1)])
 

@@ -70,7 +70,8 @@ def test_the_sample_documents_are_packed_whole_and_tightly(spark, corpus_dir, pl
     placed = jobs.packing_plan(spark, corpus_dir).collect()
     rows = [(row["doc_id"], row["text"]) for row in table(corpus_dir, "documents")]
     assert_rows([row[:5] for row in placed], expected_pieces(rows, plain_ids))
-    assert sequences_in(placed, 4096) <= 1.01 * sequential_best_fit([r.length for r in placed], 4096)
+    sequential = sequential_best_fit([row.length for row in placed], 4096)
+    assert sequences_in(placed, 4096) <= 1.01 * sequential
 
 
 SPREADS = {

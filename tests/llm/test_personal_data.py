@@ -18,7 +18,8 @@ def digits(text):
 
 
 def is_card(text):
-    doubled = (d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(text)[::-1]))
+    from_right = enumerate(digits(text)[::-1])
+    doubled = (2 * digit - 9 * (digit > 4) if place % 2 else digit for place, digit in from_right)
     return 14 <= len(digits(text)) <= 19 and sum(doubled) % 10 == 0
 
 

@@ -37,7 +37,8 @@ def test_each_stage_removes_its_own_cases_and_a_run_resumes(spark, tmp_path, mon
     given = write_corpus(spark, tmp_path, documents(spark, rows))
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    results = [StoredTable(spark, f"{tmp_path}/out/{name}").read() for name, _ in corpus_pipeline.STAGES]
+    folders = [f"{tmp_path}/out/{name}" for name, _ in corpus_pipeline.STAGES]
+    results = [StoredTable(spark, folder).read() for folder in folders]
     ids = [{row.doc_id for row in step.select("doc_id").collect()} for step in (given, *results)]
     assert [a - b for a, b in zip(ids, ids[1:])] == [set(TOXIC), set(), {COPY, 2, 3}, {LEAK}, set()]
     assert all(step.dtypes == given.dtypes for step in results[:-1])

@@ -60,7 +60,8 @@ def counted(spark, word_tokenizer):
 
 
 def test_the_sample_totals_equal_a_recount_for_each_tokenizer(spark, corpus_dir):
-    rows = [(d["doc_id"], d["source"], d["lang"], d["text"]) for d in table(corpus_dir, "documents")]
+    given = table(corpus_dir, "documents")
+    rows = [(row["doc_id"], row["source"], row["lang"], row["text"]) for row in given]
     expected = recount(rows) + recount(rows, "byte_bpe_50k")
     assert_rows(by_name(jobs.update_token_totals(spark, corpus_dir)), expected)
 

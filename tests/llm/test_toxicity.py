@@ -66,7 +66,8 @@ def test_held_out_documents_are_scored_accurately(spark):
 
 
 def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path, small_dir):
-    spark.read.parquet(f"{small_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    given = spark.read.parquet(f"{small_dir}/documents.parquet")
+    given.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(stages.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -77,7 +78,7 @@ def test_the_voters_alone_teach_the_classifier(spark):
     abuse = ["you stupid idiot", "worthless scum", "pathetic loser", "you are a moron"]
     texts = [f"{prose(80, n)} {abuse[n // 10 % 4] * (n % 10 == 0)}" for n in range(400)]
     model = fit_toxicity(documents(spark, enumerate(texts)))
-    assert [n for n, text in enumerate(texts) if model.score_of(text) >= 0.5] == [*range(0, 400, 10)]
+    assert [model.score_of(text) >= 0.5 for text in texts] == [n % 10 == 0 for n in range(400)]
     assert model.score_of(f"{prose(100_000, 'long')} you worthless idiot") >= 0.5
 
 

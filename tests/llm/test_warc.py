@@ -15,7 +15,8 @@ PAGES = "page_id long, url string, html string"
 
 def record(block: bytes, length: int | None = None) -> bytes:
     length = len(block) if length is None else length
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (length, block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % length
+    return head + block + b"\r\n\r\n"
 
 
 # Payloads that quote whole chains of records, one that ends with its host, and broken headers.
@@ -31,7 +32,7 @@ DECOYS = [
 
 
 def test_the_sample_pages_round_trip(spark, corpus_dir):
-    payloads = {page["page_id"]: (page["html"] or "").encode() for page in table(corpus_dir, "pages")}
+    payloads = {row["page_id"]: (row["html"] or "").encode() for row in table(corpus_dir, "pages")}
     newest = {payload: page_id for page_id, payload in sorted(payloads.items())}
 
     def expected(page_id, payload):
@@ -42,14 +43,14 @@ def test_the_sample_pages_round_trip(spark, corpus_dir):
     assert_rows(jobs.archive_pages(spark, corpus_dir), [expected(*p) for p in payloads.items()])
 
 
-@pytest.mark.parametrize(("name", "range_bytes"), [("a b.warc", 97), ("a.warc", 10**6), ("a.gz", 211)])
-def test_records_inside_payloads_are_rejected_wherever_ranges_fall(spark, tmp_path, name, range_bytes):
+@pytest.mark.parametrize(("name", "size"), [("a b.warc", 97), ("a.warc", 10**6), ("a.gz", 211)])
+def test_records_inside_payloads_are_rejected_wherever_ranges_fall(spark, tmp_path, name, size):
     records = [record(block) for block in DECOYS * 2]
     if name.endswith(".gz"):
         records = [gzip.compress(one, compresslevel=0) for one in records]
     (tmp_path / name).write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()
-    found = sorted(read_records(spark, str(tmp_path), range_bytes).collect(), key=lambda r: r.offset)
+    found = read_records(spark, str(tmp_path), range_bytes=size).orderBy("offset").collect()
     assert [row.payload for row in found] == DECOYS * 2
 
 

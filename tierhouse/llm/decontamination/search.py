@@ -86,7 +86,7 @@ def find_leaks(
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Give each row's ``doc_id``, ``contaminated``, leaked ``item_ids`` and greatest ``overlap``."""
+    """Give each row's ``doc_id``, ``contaminated``, leaked ``item_ids`` and best ``overlap``."""
     leaked = F.sort_array(F.collect_list("item_id")).alias("item_ids")
     leaks = find_leaks(documents, benchmark, search)
     findings = leaks.groupBy("key").agg(leaked, F.max("overlap").alias("overlap"))
@@ -156,7 +156,8 @@ class _Index:
             rows, targets = first + cells // len(self.targets), cells % len(self.targets)
             cosines = along.ravel()[cells] / norms[rows]
             is_close = cosines >= self.search.min_cosine
-            yield from zip(*(c[is_close].tolist() for c in (text_nos[rows], rows, targets, cosines)))
+            columns = (text_nos[rows], rows, targets, cosines)
+            yield from zip(*(column[is_close].tolist() for column in columns))
 
     def _confirmed(self, target: _Target, words: list[int]) -> tuple[float, bool] | None:
         search, probe = self.search, target.probe

@@ -53,7 +53,8 @@ def group_exact_copies(
     hashes = {"digest": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
     hashed = pinned(documents.select(document_key(), content).withColumns(hashes).drop("content"))
 
-    suspects = as_lookup(hashed.join(_repeated(hashed), "digest").select("key", "digest").distinct())
+    suspects = hashed.join(_repeated(hashed), "digest")
+    suspects = as_lookup(suspects.select("key", "digest").distinct())
     members = documents.select(document_key(), "text").join(suspects, "key")
     members = members.select("key", "digest", content)
     size = F.count("*").alias("group_size")

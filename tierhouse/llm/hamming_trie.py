@@ -83,7 +83,8 @@ def close_pairs(
 
     prefixes = paths >> np.uint64(BITS - depth)
     second = np.searchsorted(prefixes, prefixes[-1])
-    root = [0, second or len(paths), second, len(paths), int(prefixes[0] ^ prefixes[-1]).bit_count()]
+    errors = int(prefixes[0] ^ prefixes[-1]).bit_count()
+    root = [0, second or len(paths), second, len(paths), errors]
     waiting = [(depth, np.array(root, np.int32)[:, None])]
     while waiting:
         level, pairs = waiting.pop()

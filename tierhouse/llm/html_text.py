@@ -154,7 +154,7 @@ class _LineParser(HTMLParser):
         # The parser takes quadratic time over tags that never end, and refuses huge numbers.
         if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
             html = html[: unfinished.start()]
-        self.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
         self._end_line()
         while self._open:

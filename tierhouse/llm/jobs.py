@@ -42,7 +42,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     documents = read_texts(spark, data_dir, "documents")
     return find_personal_data(documents, output="found").select(

@@ -140,7 +140,8 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = pinned(lines.join(busy_leaves, "leaf").withColumn("shape", F.xxhash64("fields")))
 
     shapes = pinned(lines.groupBy("leaf", "shape", "fields").agg(holders))
-    lines = pinned(lines.drop("fields").join(as_lookup(_templates(shapes, tree)), ["leaf", "shape"]))
+    templates = as_lookup(_templates(shapes, tree))
+    lines = pinned(lines.drop("fields").join(templates, ["leaf", "shape"]))
     first_text = F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
     recurring = lines.groupBy("leaf", "template").agg(holders, first_text).where(recurs)
     is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first_holder")

@@ -24,7 +24,7 @@ from tierhouse.llm.workers import per_text
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 # Words that announce a value of each kind, and words that end a street's name.
-SECRET_CUES = ("api key", "api_key", "apikey", "access_key", "passwd", "password", "secret", "token")
+SECRET_CUES = ("api_key", "apikey", "access_key", "passwd", "password", "secret", "token")
 ACCOUNT_CUES = ("account", "acct", "compte", "cuenta", "konto", "passport", "routing")
 NATIONAL_ID_CUES = ("social security", "ssn")
 PHONE_CUES = ("call", "fax", "mobile", "phone", "tel")
@@ -157,7 +157,8 @@ def _ipv6(text: str, anchor: int, after: int, floor: int) -> _Expansion:
     except ValueError:
         return _Expansion(start, end, False)
     is_inside_word = text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum()
-    return _Expansion(start, end, end - start >= 7 and any(_digits(groups[0])) and not is_inside_word)
+    is_specific = end - start >= 7 and any(_digits(groups[0]))
+    return _Expansion(start, end, is_specific and not is_inside_word)
 
 
 def _iban(text: str, anchor: int, after: int, floor: int) -> _Expansion | None:

@@ -22,6 +22,8 @@ from tierhouse.sources.stored import StoredTable
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
 
+_COUNTS_TYPE = "array<struct<tokenizer: string, n_tokens: long>>"
+
 
 class UnbalancedBatchError(TierhouseError):
     """A batch takes away more than was ever added."""
@@ -42,7 +44,7 @@ def count_tokens(documents: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataF
         "source",
         "lang",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        per_text(counts, "array<struct<tokenizer: string, n_tokens: long>>", "text").alias("counts"),
+        per_text(counts, _COUNTS_TYPE, "text").alias("counts"),
     )
     return counted.select("doc_id", "source", "lang", "n_bytes", F.inline_outer("counts"))
 

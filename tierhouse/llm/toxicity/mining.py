@@ -44,7 +44,8 @@ def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> l
     def held(text: str) -> list[str]:
         return sorted({term for _, term in lexicon.found_in(spaced_words(text.lower()))})
 
-    toxic = labelled.where(F.col("toxic") & (F.pmod(F.xxhash64("text"), F.lit(2**32)) < share * 2**32))
+    is_drawn = F.pmod(F.xxhash64("text"), F.lit(2**32)) < share * 2**32
+    toxic = labelled.where(F.col("toxic") & is_drawn)
     drawn = toxic.select(per_text(held, "array<string>", "text"), F.xxhash64("text")).distinct()
     documents = drawn.limit(max_training_rows).toArrow().column(0)
     holders = defaultdict(list)
@@ -96,7 +97,8 @@ def _cover(
     chosen, open_terms = [], sorted(term for term in clean_holders if holders[term])
     while open_terms:
         rate = weights.sum() / (weights.sum() + all_clean)
-        scores = {t: _surprise(weights[holders[t]].sum(), clean_holders[t], rate) for t in open_terms}
+        gains = {term: weights[holders[term]].sum() for term in open_terms}
+        scores = {term: _surprise(gains[term], clean_holders[term], rate) for term in open_terms}
         if scores[best := max(scores, key=lambda term: round(scores[term], 9))] < chance:
             break
         chosen.append(best)

@@ -59,12 +59,12 @@ VOTERS = (
 # A vote of these alone is no sign of toxicity until the data says so.
 WEAK_VOTERS = frozenset({"shouting"})
 
-_MASKED_PROFANITY = ("f*ck", "f**k", "sh*t", "sh!t", "b*tch", "a**hole", "a$$hole", "1d10t", "id1ot")
+_MASKED_PROFANITY = "f*ck f**k sh*t sh!t b*tch a**hole a$$hole 1d10t id1ot".split()
 _COMPILED = {name: re.compile(pattern) for name, (_, pattern) in PATTERNS.items()}
 _WORDS_PER_TERM_WHEN_DENSE = 300
 _WORD = re.compile("[^ ]+")
 _ASCII_BLANKS = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256))
-_WIDE_PUNCTUATION = re.compile("[\x80-\xbf×÷ -⯿　-〿\U0001f000-\U0001faff]")
+_WIDE_PUNCTUATION = re.compile("[\x80-\xbf×÷\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 
 
 class Evidence(NamedTuple):

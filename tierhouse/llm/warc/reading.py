@@ -67,7 +67,8 @@ def read_records(
     if broken := ends.where("reach < length").first():
         _report(f"{broken.path} holds no record at byte {broken.reach}", strict)
     layout = arrow_layout(_RECORDS)
-    return map_slices(entries.repartition(tasks), lambda some: _read(some, layout, strict), _RECORDS)
+    entries = entries.repartition(tasks)
+    return map_slices(entries, lambda some: _read(some, layout, strict), _RECORDS)
 
 
 def read_pages(
@@ -117,7 +118,8 @@ def _scan(ranges: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.Rec
             links = [(offset, successor_of(stream, offset, is_gzipped)) for offset in seen]
         if links := [link for link in links if link[1] and link[1] <= part["length"]]:
             offsets, successors = np.array(links, np.int64).T
-            columns = [pa.repeat(path, len(links)), offsets, successors, _exits(offsets, successors)]
+            exits = _exits(offsets, successors)
+            columns = [pa.repeat(path, len(links)), offsets, successors, exits]
             yield pa.record_batch(columns, ["path", "offset", "successor", "exit"])
 
 
@@ -141,7 +143,8 @@ def _reachable(candidates: DataFrame, passes: int) -> DataFrame:
     state = {"jump": F.col("exit"), "is_reached": F.col("offset") == 0}
     entries = pinned(entries.drop("successor").withColumns(state))
     for _ in range(passes):
-        marks = entries.where("is_reached").selectExpr("path", "jump AS offset", "true AS is_marked")
+        reached = entries.where("is_reached")
+        marks = reached.selectExpr("path", "jump AS offset", "true AS is_marked")
         onward = entries.selectExpr("path", "offset AS jump", "jump AS further")
         joined = entries.join(marks, place, "left").join(onward, ["path", "jump"], "left")
         is_reached = (F.col("is_reached") | F.col("is_marked").isNotNull()).alias("is_reached")
