@@ -115,9 +115,9 @@ _XML_ODDITIES = [
     " <?xml version='1.0'?><transformation/>",
     "\ufeff<?xml version='1.0'?><transformation><step/></transformation>",
     "<?xml version='1.0'?>\n<!-- <job> -->\n<!DOCTYPE job>\n<job a='>'/>\n<!-- end --><?pi?>\n",
-    """<!DOCTYPE job [<!ENTITY a "&b;'s"><!ENTITY b 'x &amp; y'><!ENTITY b "later">]><job><entries>"""
+    """<!DOCTYPE job [<!ENTITY a "&b;'s"><!ENTITY b 'x &amp; y'><!ENTITY b "z">]><job><entries>"""
     "<entry k='&a;'><name>&a;</name><sql><![CDATA[&a;]]></sql></entry></entries></job>",
-    '<!DOCTYPE job [<!ENTITY e "<entry><name>n</name></entry>">]><job><entries>&e;&e;</entries></job>',
+    '<!DOCTYPE job [<!ENTITY e "<entry><sql>n</sql></entry>">]><job><entries>&e;</entries></job>',
     '<!DOCTYPE job [<!ENTITY a "&b;"><!ENTITY b "&a;">]><job>&a;</job>',
     '<!DOCTYPE job [<!ENTITY a SYSTEM "file:///made/up">]><job>&a;</job>',
     "<job><step><name>no step</name></step><entries><entry/></entries><entries/>"

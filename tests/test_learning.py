@@ -85,8 +85,10 @@ def test_a_variable_is_judged_by_its_use_and_not_by_its_name(spark, tmp_path):
 
 
 def test_a_classifier_tells_any_number_of_labels_apart(spark, tmp_path):
-    examples = spark.range(1001).selectExpr("id", "string(id) AS label", "array('w' || id, 'a') AS features")
+    columns = ("id", "string(id) AS label", "array('w' || id, 'a') AS features")
+    examples = spark.range(1001).selectExpr(*columns)
     classifier = NaiveBayes(StoredTable(spark, str(tmp_path)))
     classifier.fit(examples)
     unseen_sets = examples.selectExpr("id", "array('w' || id, 'new') AS features")
-    assert_rows(classifier.predict(unseen_sets, ["id"]).drop("confidence"), examples.drop("features"))
+    predictions = classifier.predict(unseen_sets, ["id"])
+    assert_rows(predictions.drop("confidence"), examples.drop("features"))

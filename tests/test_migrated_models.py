@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import assert_rows, records
+from tests.support.fixtures import sample_dir
+from tests.support.legacy_run import LegacyRun
 from tests.support.made_up import REGISTRY, etl_files, job, step, transformation, write_extracts
 from tierhouse.jobs import conversion, definitions, labels
 from tierhouse.plans.context import RunContext
@@ -21,12 +23,12 @@ def insert(table, value):
 STATEMENTS = {
     "mas_two": (["DELETE FROM MAS_TWO", insert("MAS_TWO", 1), insert("MAS_TWO", 2)], [1, 2], []),
     "mas_after": (
-        [insert("MAS_AFTER", 1), "DELETE FROM MAS_AFTER WHERE id = 1", "UPDATE MAS_AFTER SET id = 2"],
+        [insert("MAS_AFTER", 1), "DELETE FROM MAS_AFTER WHERE id=1", "UPDATE MAS_AFTER SET id=2"],
         [1],
         [2, 3],
     ),
-    "mas_other": ([insert("MAS_LOG", 1), insert("MAS_OTHER", 2), "SELECT 3 FROM DUAL"], [2], [1, 3]),
-    "mas_void": ([insert("MAS_VOID", 1), "TRUNCATE TABLE MAS_VOID", insert("MAS_VOID", 2)], [2], [1]),
+    "mas_own": ([insert("MAS_LOG", 1), insert("MAS_OWN", 2), "SELECT 3 FROM DUAL"], [2], [1, 3]),
+    "mas_new": ([insert("MAS_NEW", 1), "TRUNCATE TABLE MAS_NEW", insert("MAS_NEW", 2)], [2], [1]),
     "mas_foreign": ([insert("MAS_LOG", 1)], None, [1]),
 }
 
@@ -67,10 +69,13 @@ def selecting(items, *kinds, where=""):
 
 STAGING_FILES = {
     "typed": selecting('t.amt AS upper_amt, t."amt", t.sold_dt, t.paid'),
-    "labels": selecting("ENUM_LABEL(t.code, 4) AS a, UPPER(DWH.SILVER.ENUM_LABEL(t.code + 1, 4)) AS b"),
+    "labels": selecting(
+        "ENUM_LABEL(t.code, 4) AS a, UPPER(DWH.SILVER.ENUM_LABEL(t.code + 1, 4)) AS b"
+    ),
     "custom": selecting("TWICE(t.amt) AS v", where="WHERE TRUNC(t.sold_dt) <= ${LOAD_UNTIL_DATE}"),
     "steps": selecting(
-        "t.amt, 0 AS amt, t.paid, t.code", "Calculator", "SelectValues", "Unique", *["SelectValues"] * 2
+        "t.amt, 0 AS amt, t.paid, t.code",
+        *"Calculator SelectValues Unique SelectValues SelectValues".split(),
     ),
     "filtered": selecting("t.amt, t.sold_dt", "FilterRows", "FilterRows", "SelectValues"),
     "overflow": selecting(f"t.code * {'9' * 38} AS v"),
@@ -139,7 +144,8 @@ def test_landed_cells_are_typed_and_columns_that_differ_in_case_stay_apart(stagi
             (None, -3, None, datetime(2024, 3, 1), None),
         ],
     )
-    cells = staging[2].where("model_name = 'stg_typed' AND row_key = 1").drop("model_name", "row_key")
+    cells = staging[2].where("model_name = 'stg_typed' AND row_key = 1")
+    cells = cells.drop("model_name", "row_key")
     assert_rows(
         cells.dropna(thresh=2).distinct(),
         [
@@ -196,19 +202,28 @@ def test_models_that_are_skipped_or_fail_are_reported_and_keys_are_tested(stagin
     assert_rows(tests.select("test_type", "status"), [("not_null", "fail"), ("unique", "pass")])
 
 
+@pytest.mark.parametrize("sample", ["sf0.1", "odd"])
+def test_the_sample_staging_layer_holds_what_the_legacy_files_load(spark, sample):
+    expected = list(LegacyRun(sample_dir(sample)).cells())
+    assert expected
+    assert_rows(conversion.migrated_staging_build(spark, sample_dir(sample)), expected)
+
+
 def test_a_trial_shows_what_would_change_and_sizes_staging_by_its_sources(spark, tmp_path):
     def reading(table):
         return transformation(step(f"SELECT t.id\nFROM ${{SRC_A_SCHEMA}}.{table} t"))
 
     old_body = "SELECT t.id\nFROM {{ source('bronze', 'SRC_A_EDGE') }} t\n\nWHERE 1 = 1"
     files = {f"a/adq_{name}.ktr": reading("HUGE") for name in ("grown", "fixed")}
+    unchanged = reading("EDGE")
+    overrides = {"grown": None, "fixed": "ephemeral", "same": None, "other": None}
     folder = write_extracts(
         tmp_path / "extracts",
-        etl_files=etl_files(files | {"b/adq_same.ktr": reading("EDGE"), "b/f_new.ktr": reading("EDGE")}),
+        etl_files=etl_files(files | dict.fromkeys(["b/adq_same.ktr", "b/f_new.ktr"], unchanged)),
         registry_entries=REGISTRY,
         repo_nodes=[
             (f"stg_{name}", "prod", "model", None, override, None, None, old_body)
-            for name, override in [("grown", None), ("fixed", "ephemeral"), ("same", None), ("other", None)]
+            for name, override in overrides.items()
         ],
         landed_lines=[
             ("f", n, "table_counts", datetime(2024, 1, 1), line)
@@ -220,7 +235,7 @@ def test_a_trial_shows_what_would_change_and_sizes_staging_by_its_sources(spark,
         changes.drop("trial_body"),
         [
             ("stg_grown", "rewired", ["SRC_A_HUGE"], ["SRC_A_EDGE"], "view", "table", 2, 2),
-            ("stg_fixed", "rewired", ["SRC_A_HUGE"], ["SRC_A_EDGE"], "ephemeral", "ephemeral", 2, 2),
+            ("stg_fixed", "rewired", ["SRC_A_HUGE"], ["SRC_A_EDGE"], *["ephemeral"] * 2, 2, 2),
             ("stg_same", "same_inputs", [], [], "view", "view", 1, 1),
             ("f_new", "added", ["SRC_A_EDGE"], [], None, "incremental", 3, 0),
         ],
@@ -236,7 +251,8 @@ def test_a_trial_covers_every_model_and_counts_its_lines(spark, data_dir):
         return Counter(filter(None, (body or "").split("\n")))
 
     nodes = records(data_dir, "repo_nodes")
-    bodies = {n["node_name"]: n["body"] for n in nodes if (n["tree"], n["node_type"]) == ("prod", "model")}
+    built = (node for node in nodes if (node["tree"], node["node_type"]) == ("prod", "model"))
+    bodies = {node["node_name"]: node["body"] for node in built}
     changes = conversion.migration_trial_run(spark, data_dir).collect()
     planned = conversion.migration_generation_plan(spark, data_dir).select("model_name").distinct()
     assert_rows([(row.model_name,) for row in changes], planned)

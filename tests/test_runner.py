@@ -96,7 +96,7 @@ def test_a_view_follows_its_source_and_a_table_does_not(spark, tmp_path):
         warehouse.publish(f"d_{mode}", source.read, mode)
     source.append(spark.range(3))
     assert (warehouse.ref("d_view").count(), warehouse.ref("d_table").count()) == (5, 2)
-    assert (spark.table("dev_gold_d_view").count(), spark.table("dev_gold_d_table").count()) == (5, 2)
+    assert [spark.table(f"dev_gold_d_{mode}").count() for mode in ("view", "table")] == [5, 2]
 
 
 def test_a_view_over_a_view_follows_the_source_until_it_is_withdrawn(spark, tmp_path):

@@ -125,11 +125,12 @@ def test_a_late_failure_moves_the_point_at_which_the_breaker_tripped(spark, tmp_
 
 
 @pytest.mark.parametrize("extract", ["posting_extracts", "migration_events"])
-def test_a_batch_reads_only_the_blocks_of_state_that_it_touches(spark, tmp_path, monkeypatch, extract):
+def test_a_batch_reads_only_its_own_blocks_of_state(spark, tmp_path, monkeypatch, extract):
     def row(block, day):
         if extract == "posting_extracts":
             return posting(block * IDS_PER_BLOCK, day, day)
-        return 100 * block + day, "e", block * IDS_PER_BLOCK, "parse", "failed", datetime(2024, 1, day)
+        run_id = block * IDS_PER_BLOCK
+        return run_id + day, "e", run_id, "parse", "failed", datetime(2024, 1, day)
 
     codes = code_tables(Extracts(spark, write_extracts(tmp_path / "codes")))
     streams = {

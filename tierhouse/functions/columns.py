@@ -34,7 +34,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*names).cast("array<string>"), "")
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column | str) -> Column:
     """Select a costly value so that later filters use it rather than compute it again.
 
     Catalyst copies a projected expression into each filter that mentions it, but it moves no

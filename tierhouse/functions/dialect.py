@@ -68,8 +68,8 @@ def _null_if_empty(text: str) -> str:
 
 
 # What a call becomes, by its name and the kinds of its arguments: ``date``, ``literal`` or ``any``,
-# or ``subquery`` if they hold one. A plain name fits any arguments. %1$s stands for all of them, and
-# %2$s to %4$s for the first three.
+# or ``subquery`` if they hold one. A plain name fits any arguments. %1$s stands for all of them,
+# and %2$s to %4$s for the first three.
 CALLS = {
     "NVL": "COALESCE(%1$s)",
     # One of these sorts puts nulls last and the other first.
@@ -293,7 +293,8 @@ def _by_rule(name: Column, arguments: Column, pieces: Column) -> Column:
         tagged = F.array(first, F.regexp_replace(second, r"'(?=\d)", "'format"))
         listed = F.array_join(F.when(is_format & (count == 2), tagged).otherwise(arguments), ", ")
         # Names of months and days take the case in which the format spells them.
-        case = first_match([(literal.rlike("MON|DY"), "UPPER(%s)"), (literal.rlike("mon|dy"), "LOWER(%s)")])
+        cases = {"MON|DY": "UPPER(%s)", "mon|dy": "LOWER(%s)"}
+        case = first_match((literal.rlike(spelling), call) for spelling, call in cases.items())
         cased = F.coalesce(F.when(is_format & (name == "TO_CHAR"), case), F.lit("%s"))
         text = F.printf(cased, F.printf(template, listed, first, second, third))
         return F.when(template.isNotNull(), folded(text))
@@ -318,7 +319,11 @@ def _with_day_arithmetic(flat: Column) -> Column:
 
         total = F.array_join(F.transform(terms, in_days), "")
         as_date = F.concat(folded(F.format_string("LEGACY_DATE(%s)", total)), F.lit(_DATE_NOTE))
-        forms = [(F.size(dates) == 0, total), (surplus == 0, folded(total)), (surplus == 1, as_date)]
+        forms = [
+            (F.size(dates) == 0, total),
+            (surplus == 0, folded(total)),
+            (surplus == 1, as_date),
+        ]
         return first_match(forms, folded(F.concat(F.lit("<?date_arithmetic?>"), total)))
 
     sums = replace_all(flat, _SUM, lambda found: let(find_all(found, _TERM), rewrite))
@@ -345,7 +350,10 @@ def _with_nulls_highest(window: Column) -> Column:
 
     def spelt_out(key: Column) -> Column:
         bare = F.regexp_replace(key, MASKED_COMMENT, " ")
-        places = [(bare.rlike(r"(?i)\bNULLS\b"), ""), (bare.rlike(r"(?i)\bDESC\b"), " NULLS FIRST ")]
+        places = [
+            (bare.rlike(r"(?i)\bNULLS\b"), ""),
+            (bare.rlike(r"(?i)\bDESC\b"), " NULLS FIRST "),
+        ]
         return F.concat(key, first_match(places, " NULLS LAST "))
 
     order = r"(?is)\bORDER\s++BY\b(?:(?!\b(?:ROWS|RANGE)\b).)++"

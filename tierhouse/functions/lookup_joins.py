@@ -54,7 +54,8 @@ def with_lookup_joins(flat: Column) -> Column:
 
             joins = F.transform(codes, lambda code, n: F.format_string(_JOIN, n + 1, code))
             listed = F.regexp_replace(tables, r"\s+\z", "")
-            return F.concat_ws("", replace_all(items, _CALL, label), listed, joins, F.lit("\n"), rest)
+            labelled = replace_all(items, _CALL, label)
+            return F.concat_ws("", labelled, listed, joins, F.lit("\n"), rest)
 
         codes = F.array_distinct(find_all(items, _CALL, 1))
         return F.when(query.rlike(_NO_PLACE_FOR_JOINS), query).otherwise(let(codes, joined))

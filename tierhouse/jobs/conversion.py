@@ -106,7 +106,8 @@ def migration_trial_run(
     models = warehouse.report("models", "parquet").replace(models).read()
     nodes = warehouse.report("tree", "parquet").replace(trial_tree(production, models)).read()
     problems = find_problems(nodes, extracts.read("catalog_columns"))
-    warehouse.write_report("verdict", tree_verdicts(nodes, warehouse.write_report("problems", problems)))
+    problems = warehouse.write_report("problems", problems)
+    warehouse.write_report("verdict", tree_verdicts(nodes, problems))
     return trial_changes(production, ModelTree(nodes), models, counted_rows(extracts))
 
 
@@ -126,7 +127,8 @@ def migrated_staging_build(
     code_tables(extracts).deploy_label_function()
     extracts.read("exchange_rates").createOrReplaceTempView("exchange_rates")
     estate = Estate.load(spark, data_dir, definitions_dir)
-    return as_cells(spark, StagingBuild(estate, extracts, Warehouse(spark, output_dir), run).build())
+    models = StagingBuild(estate, extracts, Warehouse(spark, output_dir), run).build()
+    return as_cells(spark, models)
 
 
 def _run(

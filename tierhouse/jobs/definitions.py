@@ -137,7 +137,8 @@ def variable_kind_from_usage(
     """Learn from older files how each kind of variable is used, and judge those in newer files."""
     estate = Estate.load(spark, data_dir)
     files, is_new = estate.active_files(), F.col("modified_at") >= moment(predict_from)
-    kinds = estate.registry.entries("variable").selectExpr("entry_name AS variable", "kind AS label")
+    kinds = estate.registry.entries("variable").select("entry_name", "kind")
+    kinds = kinds.toDF("variable", "label")
     classifier = NaiveBayes(Warehouse(spark, output_dir).report("variable_kind_model", "parquet"))
     labelled = variables.usage_features(files.where(~is_new)).join(kinds, "variable")
     classifier.fit(labelled.dropna(subset="label"))

@@ -39,7 +39,7 @@ def generation_plan(steps: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def defining_files(steps: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Give each ``model_name`` that is not ``existing`` the smallest ``file_path`` that makes it."""
+    """Give each ``model_name`` that is not ``existing`` the smallest ``file_path`` to make it."""
     files = _model_files(steps).groupBy("model_name").agg(F.min("file_path").alias("file_path"))
     if existing is None:
         return files
@@ -74,9 +74,10 @@ def generate_models(
 
     reads = drafts.select("model_name", F.explode("sources"))
     custom = F.explode(F.concat("preserved_functions", "unknown_functions")).alias("function_name")
+    functions = complete_functions(extracts.read_optional("function_bodies"))
     undefined = (
         drafts.select("model_name", custom)
-        .join(complete_functions(extracts.read_optional("function_bodies")), "function_name", "anti")
+        .join(functions, "function_name", "anti")
         .groupBy("model_name")
         .agg(F.sort_array(F.collect_set("function_name")).alias("undefined_functions"))
     )

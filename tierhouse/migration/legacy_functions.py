@@ -133,7 +133,7 @@ def _translated(bodies: DataFrame, run: RunContext) -> Iterator[SqlFunction]:
 
     legacy = F.aggregate("parameters", F.col("body"), with_date_shown)
     sql = unmasked("code", "pieces", dialect.converted)
-    functions = with_translation(bodies, legacy).select("function_name", "parameters", "return_type", sql)
+    functions = with_translation(bodies, legacy).select(*bodies.drop("body").columns, sql)
     for name, parameters, returns, body in functions.toLocalIterator():
         declared = ", ".join(f"{parameter} {exact(kind)}" for parameter, kind in parameters)
         body = body.replace(f":{dialect.RUN_START}", f"'{run.started_at}'")

@@ -112,21 +112,23 @@ def independent_groups(entities: DataFrame, usage: DataFrame, existing: DataFram
 
 def _order_within_a_row(files: DataFrame) -> DataFrame:
     def with_dependencies(file: Column) -> Column:
-        writers = F.filter("files", lambda other: F.arrays_overlap(other["outputs"], file["inputs"]))
+        writers = F.filter("files", lambda one: F.arrays_overlap(one["outputs"], file["inputs"]))
         return F.struct(file["file_path"].alias("path"), writers["file_path"].alias("depends_on"))
 
     def links(file: Column) -> Column:
         # All files follow a common start node, so that those without links are levelled too.
         before = F.array_append(file["depends_on"], "")
-        return F.transform(before, lambda src: F.struct(src.alias("src"), file["path"].alias("dst")))
+        dst = file["path"].alias("dst")
+        return F.transform(before, lambda src: F.struct(src.alias("src"), dst))
 
+    described = F.struct("file_path", "inputs", "outputs")
     levels = graph.levels_within(F.col("links"))
     ranked = F.sort_array(F.transform(levels, lambda one: F.struct(one["level"], one["node"])))
     ranked = ranked.cast("array<struct<level: int, file_path: string>>")
     has_cycle = F.col("ranked")[0]["level"].isNull()
     return (
         files.groupBy(fresh_key("entity"))
-        .agg(F.sort_array(F.collect_list(F.struct("file_path", "inputs", "outputs"))).alias("files"))
+        .agg(F.sort_array(F.collect_list(described)).alias("files"))
         .withColumn("files", evaluated_once(F.transform("files", with_dependencies)))
         .withColumn("links", evaluated_once(F.flatten(F.transform("files", links))))
         .withColumn("ranked", evaluated_once(F.filter(ranked, lambda one: one["file_path"] != "")))

@@ -26,7 +26,7 @@ from tierhouse.sources.registry import Registry
 
 _TARGET = r"(?:[\w${}]++\.)*+(\w++)"
 _QUERY = rf"({SPACE}(?:SELECT|WITH)\b.*)"
-_WRITE = rf"(?is)\A{SPACE}(?:(?:INSERT|MERGE)\s++INTO|TRUNCATE\s++TABLE|DELETE\s++FROM)\s++{_TARGET}"
+_WRITE = rf"(?is)\A{SPACE}(?:INSERT|MERGE|TRUNCATE|DELETE)\s++(?:INTO|TABLE|FROM)\s++{_TARGET}"
 _CLEAR = rf"(?is)\A{SPACE}(?:TRUNCATE\s++TABLE|DELETE\s++FROM)\s++{_TARGET}(?:\s++\w++)?{SPACE}\z"
 _INSERT = rf"(?is)\A{SPACE}INSERT\s++INTO\s++{_TARGET}"
 _INSERT_BY_NAME = rf"{_INSERT}\s*+\(([\w\s,]++)\){_QUERY}"
@@ -34,7 +34,8 @@ _MERGE = rf"(?is)\A{SPACE}MERGE\s++INTO\s++{_TARGET}(?:\s++(?!USING\b)\w++)?\s++
 _MERGE_KEY = r"(?i)\bON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+\)\s*+WHEN\s++(?:NOT|MATCHED)\b"
 _SELECT_LIST = r"(?is)\bSELECT\b(.*?)(?:\b(?:FROM|WHERE|UNION|EXCEPT|INTERSECT)\b|\z)"
 _ALL_OF_SUBQUERY = (
-    rf"(?i)\A\s*+(?:WITH\s++(\w++)\s++AS\s*+({GROUP})\s*+)?SELECT\s*+\*\s*+FROM\s*+(?:\1\b|({GROUP}))"
+    rf"(?i)\A\s*+(?:WITH\s++(\w++)\s++AS\s*+({GROUP})\s*+)?"
+    rf"SELECT\s*+\*\s*+FROM\s*+(?:\1\b|({GROUP}))"
     r"(?:\s++(?!WHERE\b|ORDER\b)\w++)?\s*+(?:\z|WHERE\b|ORDER\b)"
 )
 _FIELD_NAME = r'(?i)(?:\A|\.|[^-+*/|\s]\s)\s*+(?:"\d++_(\w++)"|(?!END\b|NULL\b)([a-z_]\w*+))\s*+\z'
@@ -42,6 +43,7 @@ _KEY_NAME = r"(?:\A|_)(?:key|id)\z"
 
 _OPERAND = rf"""(?!(?:AND|OR|NOT|WHERE|ON|WHEN)\b)(?:[\w.:"']++(?:\s*+{GROUP})?+|{GROUP})"""
 _VALUE = rf"{_OPERAND}(?:\s*+[-+*/]\s*+{_OPERAND})*+"
+_COMPARES = "(?i)[<>=]|BETWEEN"
 _COMPARISON = (
     rf"(?i)(?<![^\s,/]){_VALUE}\s*+(?:[<>=!]++\s*+|BETWEEN\s++{_VALUE}\s++AND\s++){_VALUE}"
 )
@@ -74,7 +76,8 @@ def loading_queries(translated: DataFrame, registry: Registry) -> DataFrame:
     )
     is_own = F.lower(F.regexp_extract(code, _WRITE, 1)) == F.col("model_name")
     first_field = F.get("fields", 0)
-    key = F.coalesce(F.lower(_group(code, _MERGE_KEY)), F.when(first_field.rlike(_KEY_NAME), first_field))
+    named_key = F.when(first_field.rlike(_KEY_NAME), first_field)
+    key = F.coalesce(F.lower(_group(code, _MERGE_KEY)), named_key)
     template = _with_load_guards(_with_tags(F.col("query"), registry))
     load = F.struct(
         step_no,
@@ -130,7 +133,8 @@ def with_bodies(drafts: DataFrame) -> DataFrame:
     )
     named = let(query, lambda once: with_distinct_fields(once, F.size("respelt_columns") > 0))
 
-    key_is_gone = (F.size("query.fields") > 0) & ~F.array_contains("query.fields", first["unique_key"])
+    fields = F.col("query.fields")
+    key_is_gone = (F.size(fields) > 0) & ~F.array_contains(fields, first["unique_key"])
     materialization = materialization_of(F.col("model_name"), F.col("source_rows"))
     key_setting = F.concat(F.lit("unique_key='"), "unique_key", F.lit("'"))
     settings = F.concat_ws(
@@ -167,7 +171,7 @@ def _output_fields(query: Column) -> Column:
 
     def name(item: Column, place: Column) -> Column:
         spelt = F.concat(*(F.regexp_extract(item, _FIELD_NAME, group) for group in (1, 2)))
-        return F.coalesce(F.nullif(F.lower(spelt), F.lit("")), F.format_string("field_%d", place + 1))
+        return F.coalesce(let(F.lower(spelt), null_if_empty), F.format_string("field_%d", place))
 
     def fields(flat: Column) -> Column:
         items = F.regexp_extract(flat, _SELECT_LIST, 1)
@@ -215,7 +219,8 @@ def _with_load_guards(query: Column) -> Column:
 
     def guarded(comparison: Column) -> Column:
         def unless_plain(text: Column) -> Column:
-            is_bound = F.arrays_overlap(find_all(text, _PARAMETER), "load_bounds") | text.rlike(_OWN_MARK)
+            has_bound = F.arrays_overlap(find_all(text, _PARAMETER), "load_bounds")
+            is_bound = has_bound | text.rlike(_OWN_MARK)
             guard = folded(F.format_string(_IF_INCREMENTAL, text))
             return F.when(is_bound & ~text.contains("{%"), guard).otherwise(comparison)
 
@@ -223,9 +228,10 @@ def _with_load_guards(query: Column) -> Column:
 
     def with_guards(code: Column) -> Column:
         def guard_flat(flat: Column) -> Column:
-            return where_found(flat, "(?i)[<>=]|BETWEEN", lambda f: replace_all(f, _COMPARISON, guarded))
+            return replace_all(flat, _COMPARISON, guarded)
 
-        return unfolded(inside_out(F.replace(code, F.lit(":delta_filter"), delta_filter), guard_flat))
+        code = F.replace(code, F.lit(":delta_filter"), delta_filter)
+        return unfolded(inside_out(code, lambda flat: where_found(flat, _COMPARES, guard_flat)))
 
     has_bounds = (F.size("load_bounds") > 0) | F.lower("query").contains(F.col("model_name"))
     query = let(query, lambda once: F.when(has_bounds, with_guards(once)).otherwise(once))

@@ -47,7 +47,7 @@ def query_with_fields(sql: Column, fields: Column) -> Column:
 
 
 def with_distinct_fields(query: Column, must_rename: Column) -> Column:
-    """Name the fields by their place, and keep only the first of each name, where that is needed."""
+    """Name the fields by their place and keep only the first of each name, if that is needed."""
     fields, distinct = query["fields"], F.array_distinct(query["fields"])
 
     def unique_name(name: Column, place: Column) -> Column:
@@ -55,7 +55,8 @@ def with_distinct_fields(query: Column, must_rename: Column) -> Column:
         return F.when(is_first, name).otherwise(F.format_string("repeated_%d", place + 1))
 
     names = _listed(F.transform(fields, unique_name))
-    sql = F.format_string("SELECT %s FROM (\n%s\n) AS named (%s)", _listed(distinct), query["sql"], names)
+    template = "SELECT %s FROM (\n%s\n) AS named (%s)"
+    sql = F.format_string(template, _listed(distinct), query["sql"], names)
     is_needed = (F.size(distinct) < F.size(fields)) | (must_rename & (F.size(fields) > 0))
     return F.when(is_needed, query_with_fields(sql, distinct)).otherwise(query)
 

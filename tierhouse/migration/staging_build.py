@@ -72,12 +72,14 @@ class StagingBuild:
         runnable = models.where(F.size("obstacles") == 0).collect()
         publish = inheritable_thread_target(spark)(lambda model: self._publish(model, landed))
         with ThreadPoolExecutor(self.threads) as pool:
-            errors = dict(zip((model.model_name for model in runnable), pool.map(publish, runnable)))
+            names = [model.model_name for model in runnable]
+            errors = dict(zip(names, pool.map(publish, runnable)))
 
         error = mapped(F.col("model_name"), {name: why for name, why in errors.items() if why})
         status = F.when(F.size("obstacles") > 0, "skipped").when(error.isNotNull(), "failed")
         outcomes = {"status": status.otherwise("built"), "error": error}
-        self.warehouse.write_report("staging_build", models.drop("body", "tables").withColumns(outcomes))
+        report = models.drop("body", "tables").withColumns(outcomes)
+        self.warehouse.write_report("staging_build", report)
         published = {name: self.warehouse.ref(name) for name, why in errors.items() if not why}
         write_validation(self.warehouse, key_tests(spark, published))
         return published
@@ -86,10 +88,11 @@ class StagingBuild:
         """Give each staging model its ``obstacles``, its body and the ``tables`` that it reads."""
         steps, registry = pinned(self.estate.steps()), self.estate.registry
         planned = defining_files(steps).where(F.col("model_name").startswith(STAGING.model_prefix))
-        models = pinned(generate_models(steps, planned, registry, self.extracts).drop("properties_yaml"))
+        models = generate_models(steps, planned, registry, self.extracts)
+        models = pinned(models.drop("description", "columns", "tests", "properties_yaml"))
 
         column = F.struct("ordinal", "column_name", "data_type", "stored_as")
-        catalog = self.extracts.read("catalog_columns").join(landed.table_names(), "table_name", "semi")
+        catalog = self.extracts.read("catalog_columns").join(landed.table_names(), "table_name")
         layouts = bronze_columns(catalog).groupBy("table_name")
         layouts = as_lookup(layouts.agg(F.sort_array(F.collect_list(column)).alias("columns")))
         tables = (
@@ -98,12 +101,14 @@ class StagingBuild:
             .groupBy("model_name")
             .agg(F.collect_list(F.struct("table_name", "columns")).alias("tables"))
         )
-        types = [row[0] for row in models.select(F.explode("column_types_needed")).distinct().collect()]
+        needed = models.select(F.explode("column_types_needed")).distinct()
+        types = [data_type for (data_type,) in needed.collect()]
+        input_count = F.size("sources") + F.size("refs")
         typed = text_array(filter(spark_type, types))
         obstacles = {
             "not_one_select": ~F.col("is_plain_select"),
             "not_translated": F.array_contains("review_reasons", "translation_needs_review"),
-            "table_not_landed": ~F.array_size("tables").eqNullSafe(F.size("sources") + F.size("refs")),
+            "table_not_landed": ~F.array_size("tables").eqNullSafe(input_count),
             "missing_column": F.size("lacking_columns") > 0,
             "untyped_column": F.size(F.array_except("column_types_needed", typed)) > 0,
             "manual_step": F.size("manual_steps") > 0,
@@ -113,14 +118,18 @@ class StagingBuild:
         return (
             models.join(tables, "model_name", "left")
             .join(self._unbound_variables(steps), "file_path", "left")
-            .select("model_name", "file_path", names_where(obstacles).alias("obstacles"), "body", "tables")
+            .withColumn("obstacles", names_where(obstacles))
+            .select("model_name", "file_path", "obstacles", "body", "tables")
         )
 
     def _unbound_variables(self, steps: DataFrame) -> DataFrame:
         """Count a file's variables that are not registered, or stand in SQL without any value."""
         registered = self.estate.registry.entries("variable")
-        valued = registered.where(F.col("mapped_value").isNotNull() | F.col("kind").isin(*RUN_TIME_KINDS))
-        searches = [(self.estate.active_files(), "content", registered), (steps, "sql_text", valued)]
+        has_value = F.col("mapped_value").isNotNull() | F.col("kind").isin(*RUN_TIME_KINDS)
+        searches = [
+            (self.estate.active_files(), "content", registered),
+            (steps, "sql_text", registered.where(has_value)),
+        ]
         unbound = union_all(
             rows.select("file_path", F.explode(variables_in(text)).alias("entry_name")).join(
                 known, "entry_name", "anti"
@@ -161,8 +170,9 @@ def key_tests(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame
         keys.groupBy("model", "key")
         .agg(F.sum(rows).alias("rows"))
         .groupBy("model")
-        .agg(F.lit(KEY).alias("column_name"), F.sum(rows).alias("row_count"), failures.alias("by_test"))
-        .select("model", "column_name", "row_count", F.explode("by_test").alias("test_type", "failures"))
+        .agg(F.sum(rows).alias("row_count"), failures.alias("by_test"))
+        .select("model", "row_count", F.explode("by_test").alias("test_type", "failures"))
+        .withColumn("column_name", F.lit(KEY))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )
 
@@ -185,7 +195,8 @@ def _key_of(rows: DataFrame) -> str:
 def _cell(field: T.StructField) -> str:
     is_number = isinstance(field.dataType, T.NumericType)
     is_time = isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    holds = {"DECIMAL(38,6)": is_number, "TIMESTAMP_NTZ": is_time, "STRING": not (is_number or is_time)}
+    is_text = not (is_number or is_time)
+    holds = {"DECIMAL(38,6)": is_number, "TIMESTAMP_NTZ": is_time, "STRING": is_text}
     value = f"`{field.name.replace('`', '``')}`"
-    values = (f"try_cast({value if is_own else 'NULL'} AS {kind})" for kind, is_own in holds.items())
+    values = (f"try_cast({value if holds[kind] else 'NULL'} AS {kind})" for kind in holds)
     return ", ".join([f"string(X'{field.name.upper().encode().hex()}')", *values])

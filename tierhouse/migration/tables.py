@@ -103,7 +103,7 @@ def required_columns(steps: DataFrame, registry: Registry) -> DataFrame:
 
 
 def aliased_columns(statements: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
-    """Replace ``sql_text`` by each ``table_name`` and ``column_name`` that it reads by an ``alias``.
+    """Replace ``sql_text`` by each ``alias``, ``table_name`` and ``column_name`` that it reads.
 
     The other columns identify a statement. Only tables of the variables in ``prefixes`` count.
     """

@@ -20,8 +20,10 @@ def trial_tree(production: ModelTree, models: DataFrame) -> DataFrame:
     A materialization that a person has set in production stays.
     """
     overrides = production.models.select("node_name", "materialized_as")
-    regenerated = as_nodes(models, TRIAL).drop("materialized_as").join(overrides, "node_name", "left")
-    copied = production.nodes.join(regenerated, "node_name", "anti").withColumn("tree", F.lit(TRIAL))
+    regenerated = as_nodes(models, TRIAL).drop("materialized_as")
+    regenerated = regenerated.join(overrides, "node_name", "left")
+    copied = production.nodes.withColumn("tree", F.lit(TRIAL))
+    copied = copied.join(regenerated, "node_name", "anti")
     declared = declarations(models.select(F.explode("sources"), F.lit(TRIAL)))
     declared = declared.join(production.nodes, "node_name", "anti")
     return copied.unionByName(regenerated).unionByName(declared, allowMissingColumns=True)

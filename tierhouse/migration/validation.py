@@ -121,7 +121,8 @@ def repair(tree: ModelTree) -> Repair:
 
 def declarations(reads: DataFrame) -> DataFrame:
     """Make a source node for each distinct pair of a table's name and a tree."""
-    settings = {"node_type": "source", "description": "Declared automatically because a model reads it."}
+    description = "Declared automatically because a model reads it."
+    settings = {"node_type": "source", "description": description}
     nodes = reads.toDF("node_name", "tree").distinct()
     return nodes.withColumns({name: F.lit(value) for name, value in settings.items()})
 

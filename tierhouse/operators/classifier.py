@@ -55,12 +55,13 @@ class NaiveBayes:
         odds = F.exp((F.col("score") - F.max("score").over(example)) / _SCALE)
         votes = F.col("odds") / F.sum("odds").over(example) + F.col("twins")
         best = F.min(F.when(F.col("votes").isNotNull(), F.struct(-F.col("votes"), "label")))
+        confidence = (F.max("votes") / F.sum("votes")).alias("confidence")
         return (
             scores.withColumn("score", score)
             .withColumn("odds", _scaled(odds))
             .withColumn("votes", _scaled(votes))
             .groupBy(*key)
-            .agg(best["label"].alias("label"), (F.max("votes") / F.sum("votes")).alias("confidence"))
+            .agg(best["label"].alias("label"), confidence)
         )
 
 
@@ -89,16 +90,16 @@ def _evidence(counts: DataFrame) -> DataFrame:
     rate = count / (size + 1) + unseen_rate
     if_present = _scaled(F.log(rate / (1 - rate) / unseen_rate))
     if_absent = _scaled(F.log1p(-rate) + unseen_rate)
-    if_all_unseen = _scaled(F.log(size) - F.nvl(features.agg(F.sum("overall")).scalar(), F.lit(0)) / (size + 1))
+    all_rates = features.agg(F.coalesce(F.sum("overall"), F.lit(0))).scalar()
+    if_all_unseen = _scaled(F.log(size) - all_rates / (size + 1)).alias("weight")
+    whole_sets = counts.where(feature.startswith(_WHOLE_SET))
     always = F.lit(_ALWAYS).alias("feature")
     parts = [
         pairs.select("feature", "label", if_present.alias("weight")),
         pairs.groupBy(always, "label").agg(F.sum(if_absent).alias("weight")),
-        sizes.select(
-            always, "label", if_all_unseen.alias("weight"), _scaled(-F.log1p(size)).alias("per_feature")
-        ),
+        sizes.select(always, "label", if_all_unseen, _scaled(-F.log1p(size)).alias("per_feature")),
         features.select("feature", F.lit(1).alias("is_known")),
-        counts.where(feature.startswith(_WHOLE_SET)).select("feature", "label", count.alias("twins")),
+        whole_sets.select("feature", "label", count.alias("twins")),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 

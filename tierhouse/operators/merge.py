@@ -62,7 +62,8 @@ def merge_distinct(table: StoredTable, changes: DataFrame, key: Sequence[str]) -
     else:
         moving = changes.select(table.partition_by)
         if table.partition_by not in key:
-            moving = moving.union(with_keys_in(table.read(), changes, key).select(table.partition_by))
+            replaced = with_keys_in(table.read(), changes, key)
+            moving = moving.union(replaced.select(table.partition_by))
         if touched := _partitions_of(moving, table):
             table.replace_partitions(upsert(table.read_partitions(touched), changes, key), touched)
 

@@ -179,7 +179,9 @@ def _with_own_entities(xml: Column) -> Column:
     def declared(declaration: Column) -> Column:
         name, *quoted = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 2, 3))
         text = F.concat(*quoted)
-        for_attributes = F.replace(F.replace(text, F.lit('"'), F.lit("&#34;")), F.lit("'"), F.lit("&#39;"))
+        for_attributes = text
+        for quote in "'\"":
+            for_attributes = F.replace(for_attributes, F.lit(quote), F.lit(f"&#{ord(quote)};"))
         text = F.when(text.contains("<"), text).otherwise(for_attributes)
         return F.struct(F.format_string("&%s;", name).alias("reference"), text.alias("text"))
 
@@ -194,10 +196,12 @@ def _with_own_entities(xml: Column) -> Column:
             fits = F.length(body) + added <= limit
             return F.when(fits, replace_all(body, _REFERENCE, text_of)).otherwise(body)
 
-        return F.concat(prolog, F.aggregate(entities, F.substr(xml, F.length(prolog) + 1), one_level))
+        after_prolog = F.substr(xml, F.length(prolog) + 1)
+        return F.concat(prolog, F.aggregate(entities, after_prolog, one_level))
 
     declarations = find_all(F.regexp_replace(prolog, f"(?s){_XML_COMMENT}", ""), _ENTITY)
-    return F.when(xml.contains("<!ENTITY"), let(F.transform(declarations, declared), expand)).otherwise(xml)
+    expanded = let(F.transform(declarations, declared), expand)
+    return F.when(xml.contains("<!ENTITY"), expanded).otherwise(xml)
 
 
 def _without_lookalikes(xml: Column, layout: XmlLayout) -> Column:

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import evaluated_once
 from tierhouse.sources.stored import StoredTable
 
+_PLAIN_TYPES = {"FLOAT": "decimal(24,6)", "DATE": "timestamp_ntz", "BOOLEAN": "boolean"}
 _NOTATIONS = {
     "string": "(?s).+",
     "boolean": "true|false",
@@ -22,10 +24,11 @@ def spark_type(legacy_type: str | None, min_places: int = 0) -> str | None:
     if number := re.fullmatch(r"NUMBER\((\d+),(\d+)\)", legacy_type or ""):
         digits = int(number[1]) - int(number[2])
         places = max(int(number[2]), min(min_places, 38 - digits))
-        return f"decimal({digits + places},{places})" if digits >= 0 < digits + places <= 38 else None
+        fits = digits >= 0 and 0 < digits + places <= 38
+        return f"decimal({digits + places},{places})" if fits else None
     if re.fullmatch(r"VARCHAR\(\d+\)", legacy_type or ""):
         return "string"
-    return {"FLOAT": "decimal(24,6)", "DATE": "timestamp_ntz", "BOOLEAN": "boolean"}.get(legacy_type)
+    return _PLAIN_TYPES.get(legacy_type)
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ class LandedRows:
 
     def land(self, rows: DataFrame) -> None:
         """Store each row's ``cells`` as a map. Of several cells with one name, the first counts."""
-        names = F.col("cells.column_name")
-        firsts = F.filter("cells", lambda cell, n: F.array_position(names, cell["column_name"]) == n + 1)
+        rows, names = rows.withColumn("names", evaluated_once("cells.column_name")), F.col("names")
+        firsts = F.filter("cells", lambda _, n: F.array_position(names, F.get(names, n)) == n + 1)
         self.store.replace(rows.select("table_name", F.map_from_entries(firsts).alias("cells")))
 
     def table_names(self) -> DataFrame:
@@ -62,5 +65,5 @@ def _typed_cell(column: Row) -> str:
     else:
         notation = _NOTATIONS[data_type]
     cell = f"try_element_at(cells, string(X'{column.column_name.encode().hex()}'))"
-    value = rf"CASE WHEN {cell} RLIKE r'\A(?:{notation})\z' THEN try_cast({cell} AS {data_type}) END"
+    value = rf"IF({cell} RLIKE r'\A(?:{notation})\z', try_cast({cell} AS {data_type}), NULL)"
     return f"{value} AS `{column.stored_as.replace('`', '``')}`"

@@ -81,7 +81,7 @@ class StoredTable:
         return self._read(commit.folders, StructType.fromJson(commit.schema))
 
     def read_partitions(self, values: Collection[str | None]) -> DataFrame:
-        """Return the rows of the partitions with these values, without listing any other's files."""
+        """Return the rows of the partitions with these values, without listing any other files."""
         commit, wanted = self.last_commit(), {value or None for value in values}
         if commit.schema is None:
             raise MissingTableError(f"no table has been stored at {self.path}")

@@ -17,7 +17,7 @@ from tierhouse.sources.files import qualified
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the ``path``, ``modified_at`` and ``text`` of every file in the subfolders of ``folder``.
+    """Give the ``path``, ``modified_at`` and ``text`` of every file in a folder's subfolders.
 
     Subfolders are listed in parallel, and their files are dealt out again to be read.
     """
