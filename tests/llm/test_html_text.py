@@ -34,6 +34,8 @@ LAYOUTS = {
     "own_header": "<article>"
     + ARTICLE.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>By Ann</p></header>")
     + "</article>",
+    "named_header": "<div class=post>"
+    + ARTICLE.replace("<h1>Title</h1>", "<div class=post-header><h1>Title</h1>By Ann</div><div>"),
     "sections": "<div><section>" + ARTICLE.replace("<h2>", "</section><section><h2>") + "</div>",
 }
 
@@ -54,6 +56,17 @@ def test_a_short_article_beats_a_long_advert():
     assert main_text(page) == "Hi\nHi"
 
 
+def test_the_headlined_text_beats_longer_unmarked_comments():
+    comments = f"<div>{f'<p>{TWO}</p>' * 3}</div>"
+    page = f"<title>News | Site</title><div><h2>News</h2><p>{OTHER}</p></div>{comments}"
+    assert main_text(page) == f"News\n{OTHER}"
+
+
+def test_paragraphs_in_wrappers_of_their_own_stay_together():
+    wrapped = "".join(f"<div class=c{n}>{text}</div>" for n, text in enumerate([ONE, TWO, "End."]))
+    assert main_text(f"{MENU}<div><h1>Title</h1>{wrapped}</div>") == f"Title\n{ONE}\n{TWO}\nEnd."
+
+
 def test_smoothing_and_clustering_set_dense_lines_apart():
     ratios = np.array([2.0, 3, 2, 2, 2, 200, 1, 300, 2, 2, 3, 2])
     dense = upper_cluster(np.log1p(smoothed(ratios, 1.0)))

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,6 +46,12 @@ FURNITURE_WORDS = set(
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# What a line outside the dense cluster counts for, and how much more a region does that is marked
+# as an article or has a main heading, and one whose heading opens the page's title.
+_SPARSE_WEIGHT, _HEADED_WEIGHT, _HEADLINED_WEIGHT = 0.2, 3, 30
+
+_LONGEST_BYLINE = 80
+_WHOLE_PAGE = ("", "html", "body")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -65,13 +72,14 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, output: str = "text"
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Give the article of one page."""
-    lines = _LineParser().lines_of(html)
+    parser = _LineParser()
+    lines = parser.lines_of(html)
     ratios = np.array([line.ratio for line in lines])
     if not ratios.any():
         return ""
     dense = upper_cluster(np.log1p(smoothed(ratios, sigma))) & (ratios > 0)
     dense[ratios.argmax()] = True
-    return "\n".join(line.text for line in _region(lines, dense.tolist()))
+    return "\n".join(line.text for line in _region(lines, dense.tolist(), parser.title))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -122,7 +130,7 @@ class _Line:
         """Whether the markup sets the line apart. An article's header keeps its headings."""
         if self.block.tag in HEADINGS and (outer := self.block.container.parent):
             header = self.block.container
-            if outer.article and (header.tag == "header" or "header" in header.classes):
+            if outer.tag not in _WHOLE_PAGE and (header.tag == "header" or "header" in header.classes):
                 return outer.is_furniture
         return self.block.is_furniture
 
@@ -149,6 +157,7 @@ class _LineParser(HTMLParser):
         self._lines: list[_Line] = []
         self._parts: list[str] = []
         self._tags = self._linked_chars = 0
+        self.title = ""
 
     def lines_of(self, html: str) -> list[_Line]:
         # The parser takes quadratic time over tags that never end, and refuses huge numbers.
@@ -185,7 +194,9 @@ class _LineParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if self._open[-1].tag == "title":
+            self.title = self.title or " ".join(data.split())
+        elif not self._open[-1].is_unseen:
             self._parts.append(data)
             if self._open_tags["a"]:
                 self._linked_chars += len(" ".join(data.split()))
@@ -254,39 +265,61 @@ def _hides(attributes: dict[str, str | None]) -> bool:
     return "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))
 
 
-def _region(lines: list[_Line], dense: list[bool]) -> list[_Line]:
+def _region(lines: list[_Line], dense: list[bool], title: str) -> list[_Line]:
     """Give the lines of the element with the most dense text, and of its like-made siblings."""
-    weights: Counter[_Element] = Counter()
+    weights, with_dense_lines, headlined = Counter(), set(), set()
     for line, is_dense in zip(lines, dense):
-        weights[line.block.article or line.block.container] += is_dense * len(line.text)
-    best = max(weights, key=lambda element: _standing(element, weights[element], lines))
-    if best.tag in ("", "html", "body"):
+        element = line.block.article or line.block.container
+        if line.block.tag in HEADINGS and title.startswith(line.text):
+            headlined.add(element)
+            element.holds_title = True
+        if line.ratio:
+            share = 1 if is_dense else _SPARSE_WEIGHT
+            weights[element] += 0 if line.block.tag in HEADINGS else share * len(line.text)
+        if is_dense:
+            with_dense_lines.add(element)
+
+    def standing(element: _Element) -> tuple[bool, float]:
+        """An article with a main heading wins even over longer text beside it."""
+        factor = _HEADED_WEIGHT if element.holds_title or element.article else 1
+        factor = _HEADLINED_WEIGHT if element in headlined else factor
+        return element.holds_title and element.article is element, factor * weights[element]
+
+    best = max(weights, key=standing)
+    if best.tag in _WHOLE_PAGE:
         first, end = _dense_stretch(lines, dense, best)
     else:
-        parts = [part for part in weights if _continues(part, best, weights[part] > 0)]
+        parts = [part for part in weights if _continues(part, best, part in with_dense_lines)]
         first, end = min(part.first for part in parts), max(part.end for part in parts)
+    region = lines[first:end]
     if not best.holds_title:
-        while first and lines[first - 1].block.tag in HEADINGS and lines[first - 1].ratio:
-            first -= 1
-    return [line for line in lines[first:end] if not line.is_furniture and not line.is_menu]
+        region = _headings_above(lines[(best.parent or best).first : first]) + region
+    return [line for line in region if not line.is_furniture and not line.is_menu]
+
 
+def _headings_above(lines: list[_Line]) -> list[_Line]:
+    """Give the headings at the end of some lines, passing over a byline but no menu or prose."""
+    nearest = takewhile(_may_head_a_text, reversed(lines))
+    return [line for line in nearest if line.block.tag in HEADINGS and line.ratio][::-1]
 
-def _standing(element: _Element, weight: int, lines: list[_Line]) -> tuple[bool, int]:
-    """Rank a region. An article with the page's title wins even over longer text beside it."""
-    if element.holds_title and element.article is element:
-        return any(line.ratio for line in lines[element.first : element.end]), weight
-    return False, weight * (3 if element.holds_title or element.article else 1)
+
+def _may_head_a_text(line: _Line) -> bool:
+    return line.block.tag in HEADINGS or not (line.is_menu or len(line.text) > _LONGEST_BYLINE)
 
 
 def _continues(part: _Element, best: _Element, is_dense: bool) -> bool:
     """Say whether ``part`` is a section of the same text as ``best``."""
     if part is best:
         return True
-    is_alike = (part.parent, part.tag, part.classes) == (best.parent, best.tag, best.classes)
-    is_paragraph = best.end - best.first == 1 and best.parent.tag not in ("", "html", "body")
+    if (part.parent, part.tag) != (best.parent, best.tag):
+        return False
+    if best.end - best.first == part.end - part.first == 1 and best.parent.tag not in _WHOLE_PAGE:
+        return True
+    if part.classes != best.classes:
+        return False
     if best.holds_title and best.tag != "section":
-        return is_alike and is_dense and bool(best.classes)
-    return is_alike and (is_dense or is_paragraph or bool(best.classes))
+        return is_dense and bool(best.classes)
+    return is_dense or bool(best.classes)
 
 
 def _dense_stretch(lines: list[_Line], dense: list[bool], body: _Element) -> tuple[int, int]:
