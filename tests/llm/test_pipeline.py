@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tierhouse.cli import jobs_of, main
 from tierhouse.llm import jobs
+from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tierhouse.sources.stored import StoredTable
 
 FOOTER, ITEM = "Subscribe to our made-up newsletter", prose(40, "item")
@@ -57,3 +58,17 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path, no_documents):
 def test_corpus_jobs_run_from_the_command_line(spark, small_dir):
     arguments = ["--fail-if", "group_size > 1", "exact_copies", "--data-dir", small_dir]
     assert main(arguments, jobs_of(jobs)) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.exact_copies, jobs.near_copies, jobs.texts_without_boilerplate, jobs.archive_pages]
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, small_dir, configure, job
+):
+    expected = job(spark, small_dir).collect()
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = job(spark, small_dir)
+    assert "Broadcast" not in plan_of(result)
+    assert_rows(result, expected)

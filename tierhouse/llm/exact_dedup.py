@@ -53,8 +53,9 @@ def group_exact_copies(
     hashes = {"digest": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
     hashed = pinned(documents.select(document_key(), content).withColumns(hashes).drop("content"))
 
+    # Grouping by the key alone lets Spark split a hot digest in the join before it.
     suspects = hashed.join(_repeated(hashed), "digest")
-    suspects = as_lookup(suspects.select("key", "digest").distinct())
+    suspects = as_lookup(suspects.select("key", "digest").dropDuplicates(["key"]))
     members = documents.select(document_key(), "text").join(suspects, "key")
     members = members.select("key", "digest", content)
     size = F.count("*").alias("group_size")
@@ -65,9 +66,10 @@ def group_exact_copies(
     by_hash = as_lookup(groups.drop("content").join(collisions, "digest", "anti"))
     assigned = hashed.join(by_hash, "digest", "left")
     if not collisions.isEmpty():
-        by_bytes = members.join(collisions, "digest").distinct().join(groups, ["digest", "content"])
+        by_bytes = members.join(collisions, "digest").join(groups, ["digest", "content"])
+        by_bytes = by_bytes.drop("digest", "content").distinct()
         assigned = assigned.join(collisions, "digest", "anti").unionByName(
-            hashed.join(by_bytes.drop("digest", "content"), "key")
+            hashed.join(by_bytes, "key")
         )
 
     keep_id = F.coalesce("keep_id", "key.doc_id")
