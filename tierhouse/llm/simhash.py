@@ -61,19 +61,23 @@ def group_near_copies(
     signed = pinned(documents.select(document_key(), signature.alias("fingerprint")))
 
     rank = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")
-    distinct = pinned(signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    tally = [F.min(rank).alias("rank"), F.count("*").alias("rows")]
+    distinct = pinned(signed.groupBy("fingerprint").agg(*tally))
     values = distinct.selectExpr("fingerprint AS value", "fingerprint AS node")
     linked = connected_components(spanning_links(values, max_distance, values_per_task))
 
     placed = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # Most documents are alone in their component, and need no entry in the lookups.
+    placed = placed.where("rows > 1 OR component IS NOT NULL")
     placed = pinned(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     keepers = as_lookup(placed.groupBy("component").agg(F.min("rank")["key"].alias("keeper")))
     by_fingerprint = as_lookup(placed.join(keepers, "component").select("fingerprint", "keeper"))
-    return signed.join(by_fingerprint, "fingerprint").select(
+    keeper = F.coalesce("keeper", "key")
+    return signed.join(by_fingerprint, "fingerprint", "left").select(
         "key",
         "fingerprint",
-        F.col("keeper.doc_id").alias("component_id"),
-        (F.col("key") == F.col("keeper")).alias("kept"),
+        keeper["doc_id"].alias("component_id"),
+        (F.col("key") == keeper).alias("kept"),
     )
 
 
