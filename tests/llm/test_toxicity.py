@@ -51,7 +51,7 @@ def test_mining_finds_the_stem_and_not_the_words_beside_it(spark):
     clean = [(prose(30, n), False) for n in range(300)]
     toxic = [(f"{prose(30, -n)} xorq{prose(1, n)}", True) for n in range(1, 30)]
     labelled = spark.createDataFrame(clean + toxic + toxic[:1] * 15, "text string, toxic boolean")
-    assert mine_terms(labelled, max_terms=500, max_training_rows=1000) == ["xor*"]
+    assert mine_terms(labelled, max_terms=500, max_training_rows=1000) == ["xorq*"]
 
 
 def test_held_out_documents_are_scored_accurately(spark):

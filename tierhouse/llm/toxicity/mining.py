@@ -53,9 +53,8 @@ def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> l
         for term in terms.as_py():
             holders[term].append(number)
     weights = np.ones(len(documents))
-    for term in seeds:
-        weights[holders[term]] *= _WEIGHT_ONCE_EXPLAINED
-        clean_holders.pop(term, None)
+    for term in sorted(seeds & holders.keys()):
+        _explain(term, weights, holders)
     chance = math.log(counts.count()) + 1
     return _cover(weights, holders, clean_holders, everything.clean * share, chance)
 
@@ -99,19 +98,25 @@ def _cover(
         rate = weights.sum() / (weights.sum() + all_clean)
         gains = {term: weights[holders[term]].sum() for term in open_terms}
         scores = {term: _surprise(gains[term], clean_holders[term], rate) for term in open_terms}
-        if scores[best := max(scores, key=lambda term: round(scores[term], 9))] < chance:
+        # Of stems that do equally well, the longest is the least likely to catch other words.
+        best = max(scores, key=lambda term: (round(scores[term], 9), len(term.rstrip("*"))))
+        if scores[best] < chance:
             break
         chosen.append(best)
-        weights[holders[best]] *= _WEIGHT_ONCE_EXPLAINED
-        # A longer or shorter form of the same word earns nothing from the same documents.
-        explained = set(holders[best])
-        for term in open_terms:
-            if fnmatchcase(term, best) or fnmatchcase(best, term):
-                holders[term] = [number for number in holders[term] if number not in explained]
+        _explain(best, weights, holders)
         open_terms = [term for term in open_terms if holders[term]]
     return chosen
 
 
+def _explain(term: str, weights: np.ndarray, holders: dict[str, list[int]]) -> None:
+    """Lighten a term's documents, and deny them to longer and shorter forms of the same word."""
+    explained = set(holders[term])
+    weights[holders[term]] *= _WEIGHT_ONCE_EXPLAINED
+    for other, numbers in holders.items():
+        if fnmatchcase(other, term) or fnmatchcase(term, other):
+            holders[other] = [number for number in numbers if number not in explained]
+
+
 def _surprise(toxic: float, clean: float, rate: float) -> float:
     """Give the log-likelihood ratio of a term's own toxic rate against the general, lower one."""
     own = toxic / (toxic + clean)
