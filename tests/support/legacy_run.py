@@ -11,7 +11,6 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-import duckdb
 import pyarrow as pa
 
 from tests.support.brute_force import VARIABLE, WORD, BruteForce

@@ -11,8 +11,8 @@ from tierhouse.migration.legacy_functions import complete_functions
 from tierhouse.migration.model_bodies import loading_queries, with_bodies
 from tierhouse.migration.model_docs import column_types, with_documentation
 from tierhouse.migration.model_needs import column_needs, file_needs, largest_sources
-from tierhouse.migration.translate import translate_steps
-from tierhouse.operators.joins import as_lookup
+from tierhouse.migration.translate import REPORT_COLUMNS, translate_steps
+from tierhouse.operators.joins import as_lookup, spread_by
 from tierhouse.sources.extracts import Extracts
 from tierhouse.sources.registry import Registry
 from tierhouse.sources.row_counts import counted_rows
@@ -63,12 +63,14 @@ def generate_models(
 
     ``steps`` is read several times. Without ``translated``, the planned files are translated here.
     """
-    own_steps, catalog = steps.join(planned, "file_path"), extracts.read("catalog_columns")
+    planned, catalog = spread_by(planned, "file_path"), extracts.read("catalog_columns")
+    own_steps = spread_by(steps, "file_path").join(planned, "file_path")
     if translated is None:
-        translated = pinned(translate_steps(own_steps, registry).drop("translated_sql"))
+        translated = pinned(translate_steps(own_steps, registry).drop(*REPORT_COLUMNS))
+    statements = spread_by(translated, "file_path").join(planned, "file_path")
     drafts = pinned(
         file_needs(own_steps, extracts.read_optional("step_settings"), registry)
-        .join(loading_queries(translated.join(planned, "file_path"), registry), "file_path", "left")
+        .join(loading_queries(statements, registry), "file_path", "left")
         .join(column_needs(own_steps, catalog, registry), "file_path", "left")
     )
 
@@ -81,6 +83,7 @@ def generate_models(
         .groupBy("model_name")
         .agg(F.sort_array(F.collect_set("function_name")).alias("undefined_functions"))
     )
+    drafts = spread_by(drafts, "model_name")
     for more in (undefined, largest_sources(reads, counted_rows(extracts)), column_types(catalog)):
         drafts = drafts.join(more, "model_name", "left")
     lists = [(name, kind) for name, kind in drafts.dtypes if kind.startswith("array")]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +63,19 @@ class MigrationRun:
         )
 
     def translated(self) -> DataFrame:
-        """Give every step's SQL in the warehouse's dialect."""
-        registry = self.estate.registry
-        return self._stage("translated", lambda: translate_steps(self.parsed(), registry))
+        """Give the SQL of the files that become new models, in the warehouse's dialect."""
+
+        def translate() -> DataFrame:
+            steps = self.parsed().join(self._planned(), "file_path", "semi")
+            return translate_steps(steps, self.estate.registry)
+
+        return self._stage("translated", translate)
 
     def models(self) -> DataFrame:
         """Give the new models with their bodies, documentation and tests."""
 
         def generate() -> DataFrame:
-            steps, registry = self.parsed(), self.estate.registry
-            planned = defining_files(steps, self._production.names("model"))
+            steps, planned, registry = self.parsed(), self._planned(), self.estate.registry
             return generate_models(steps, planned, registry, self.extracts, self.translated())
 
         return self._stage("models", generate)
@@ -102,9 +107,20 @@ class MigrationRun:
 
     def summary(self) -> DataFrame:
         """Give each entity its new models' counts, and whether they can be merged."""
-        return self._stage(
-            "summary", lambda: _outcomes(self.validation(), self.models(), self.model_problems())
-        )
+
+        def sum_up() -> DataFrame:
+            # After parsing, the analysis and the conversion need nothing from each other.
+            self.parsed()
+            analyse = inheritable_thread_target(self.extracts.spark)(self.validation)
+            with ThreadPoolExecutor(1) as pool:
+                verdicts = pool.submit(analyse)
+                problems = self.model_problems()
+            return _outcomes(verdicts.result(), self.models(), problems)
+
+        return self._stage("summary", sum_up)
+
+    def _planned(self) -> DataFrame:
+        return defining_files(self.parsed(), self._production.names("model"))
 
     @property
     def _catalog(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from tierhouse.sources.registry import Registry, entry_of, names_in
 # Variables of these kinds differ from run to run, so they become named parameters.
 RUN_TIME_KINDS = ("incremental", "process_metadata")
 
-# Columns of a translation that only serve to generate models from it.
+# Columns of a translation that are only for people, and those that only serve to generate models.
+REPORT_COLUMNS = ("translated_sql", "rules_applied")
 WORKING_COLUMNS = ("code", "pieces", "load_bounds")
 
 _STEP = ["file_path", "step_no"]
@@ -79,11 +82,17 @@ def with_translation(rows: DataFrame, sql: Column) -> DataFrame:
         rows.withColumn("sql", evaluated_once(sql))
         .withColumn("legacy", evaluated_once(masked("sql")))
         .withColumn("pieces", evaluated_once(hidden_pieces("sql")))
-        .withColumn("noted", evaluated_once(dialect.rewritten(F.col("legacy"), F.col("pieces"))))
+        .withColumn("noted", evaluated_once(_rewritten()))
         .withColumns({"code": dialect.settled(noted), "review_reasons": dialect.leftovers(noted)})
     )
 
 
+@cache
+def _rewritten() -> Column:
+    """The dialect's rules are thousands of calls to the JVM, so they are put together once."""
+    return dialect.rewritten(F.col("legacy"), F.col("pieces"))
+
+
 def _parameter(name: Column) -> Column:
     return F.concat(F.lit(":"), F.translate(F.lower(name), ".", "_"))
 

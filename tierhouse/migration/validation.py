@@ -18,8 +18,8 @@ from tierhouse.functions.templates import (
 )
 from tierhouse.functions.text import stripped
 from tierhouse.migration.repository import ModelTree
-from tierhouse.migration.tables import aliased_columns, bronze_tables, missing_columns
-from tierhouse.operators.joins import as_lookup, union_all
+from tierhouse.migration.tables import aliased_columns, missing_columns
+from tierhouse.operators.joins import union_all
 from tierhouse.sources.scratch import pinned
 
 MAX_FIX_ATTEMPTS = 2
@@ -54,9 +54,9 @@ def find_problems(nodes: DataFrame, catalog: DataFrame | None = None) -> DataFra
         .join(settled, settled.columns, "anti")
     )
     if catalog is not None:
-        landed = bronze_tables(catalog).select(F.lit("absent_table"), "table_name")
-        key = ["problem", "target_name"]
-        problems = problems.join(as_lookup(landed.toDF(*key)), key, "anti")
+        landed = catalog.where(F.col("layer") == "bronze")
+        landed = landed.selectExpr("'absent_table' AS problem", "table_name AS target_name")
+        problems = problems.join(landed, landed.columns, "anti")
     return problems.select("tree", F.col("node_name").alias("model"), "problem", "target_name")
 
 

@@ -67,9 +67,9 @@ def levels_by_group(edges: DataFrame, group: str, limit: int = SMALL_GROUP_EDGES
     """Give ``group``, ``node`` and ``level``, where each group's edges are a graph of their own.
 
     Most such graphs are tiny, and take one shuffle instead of a loop. The groups are counted
-    first, and those with more than ``limit`` edges go through ``levels``.
+    first, and those with more than ``limit`` edges go through ``levels``. ``edges`` is read twice.
     """
-    edges = pinned(edges.select(group, "src", "dst"))
+    edges = edges.select(group, "src", "dst")
     large = as_lookup(edges.groupBy(group).count().where(F.col("count") > limit))
     found = (
         edges.join(large, group, "anti")

@@ -32,6 +32,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if files.size_in_bytes(spark, folder) <= limit else lookup
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by a join's key ahead of costly work on few bytes, such as rewriting text.
+
+    Adaptive execution goes by bytes and would gather it all in one task. The join reuses this
+    partitioning, so it costs no further shuffle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def fresh_key(*columns: str) -> Column:
     """Pack a join's columns into the struct ``key``, to group by right after that join.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import text_array
+from tierhouse.operators.joins import spread_by
 
 SCHEMA_KINDS = ("external", "internal")
 
@@ -58,7 +59,8 @@ class Registry:
             return F.map_from_entries(pairs).alias(f"{entry_type}s")
 
         looked_up = mentioned.join(entries, ["entry_type", "entry_name"], "left")
-        return rows.join(looked_up.groupBy(*key).agg(*map(found, mentions)), list(key), "left")
+        maps = spread_by(looked_up, *key).groupBy(*key).agg(*map(found, mentions))
+        return spread_by(rows, *key).join(maps, list(key), "left")
 
     @cached_property
     def schemas(self) -> list[SchemaVariable]:
