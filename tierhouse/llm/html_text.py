@@ -129,8 +129,8 @@ class _Line:
     def is_furniture(self) -> bool:
         """Whether the markup sets the line apart. An article's header keeps its headings."""
         if self.block.tag in HEADINGS and (outer := self.block.container.parent):
-            header = self.block.container
-            if outer.tag not in _WHOLE_PAGE and (header.tag == "header" or "header" in header.classes):
+            is_in_header = "header" in self.block.container.tag + self.block.container.classes
+            if is_in_header and outer.tag not in _WHOLE_PAGE:
                 return outer.is_furniture
         return self.block.is_furniture
 
