@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.workers import ship_code
+from tierhouse.llm.workers import prepare_workers
 from tierhouse.operators.graph.edges import rows_from
 from tierhouse.operators.joins import as_lookup, union_all
 from tierhouse.sources.scratch import pinned
@@ -36,7 +36,7 @@ def spanning_links(values: DataFrame, max_distance: int, values_per_task: int) -
     The links (``src``, ``dst``) connect exactly what all close pairs would connect, but each task
     reduces its own to a forest, so that a dense cluster gives few.
     """
-    ship_code(values.sparkSession)
+    prepare_workers(values.sparkSession)
     value = F.col("value")
     swapped = F.shiftleft(value, HALF).bitwiseOR(F.shiftrightunsigned(value, HALF))
     leaves = rows_from(values, ("trie", "path", "node"), (0, value, "node"), (1, swapped, "node"))

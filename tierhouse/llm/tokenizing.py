@@ -34,7 +34,7 @@ _WORDWISE_NORMALISERS = [
 ]
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _CLOSING_MARKS = b'.,;:!?")*#$%&'
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 
 Encode = Callable[[str], bytes]
 

@@ -18,7 +18,7 @@ from tierhouse.sources.scratch import pinned
 
 _FEWEST_DOCUMENTS = 3
 _WEIGHT_ONCE_EXPLAINED = 0.25
-_TERMS_HELD_BY_A_TASK = 400_000
+_TERMS_HELD_BY_A_TASK = 250_000
 
 
 def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> list[str]:

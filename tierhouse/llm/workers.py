@@ -20,14 +20,22 @@ from tierhouse.sources.scratch import new_folder
 # Python objects take many times the room of Arrow's, so only this much is converted at a time.
 SLICE_BYTES = 512 * 1024
 
+# Spark's own default lets both sides of every task hold some 64 MB, several times over.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
 _applications_with_code: set[str] = set()
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let the executors import this library without having it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_code:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this library, and ask for small batches unless a size has been set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.sparkContext.applicationId not in _applications_with_code:
+        _ship_code(spark)
+        _applications_with_code.add(spark.sparkContext.applicationId)
+
+
+def _ship_code(spark: SparkSession) -> None:
     package, content = Path(tierhouse.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
@@ -40,8 +48,7 @@ def ship_code(spark: SparkSession) -> None:
     finally:
         stream.close()
     system.deleteOnExit(location)
-    context.addPyFile(path)
-    _applications_with_code.add(context.applicationId)
+    spark.sparkContext.addPyFile(path)
 
 
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
@@ -71,7 +78,7 @@ def arrow_layout(schema: str) -> pa.Schema:
 
 def per_text(function: Callable[[str], object], returns: str, text: Column | str) -> Column:
     """Make a column of what ``function`` returns for each whole text, null being empty."""
-    ship_code(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -88,7 +95,7 @@ def map_slices(
     schema: str,
 ) -> DataFrame:
     """Pass each partition through ``function`` as a series of small, non-empty batches."""
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(part for batch in batches for part in slices(batch) if len(part))
