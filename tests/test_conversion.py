@@ -125,6 +125,10 @@ VALUES = {
     "TRUNC(at_dt + 60, 'Q')": datetime(2023, 4, 1),
     "TRUNC(NVL(NULL, at_dt), 'YYYY')": datetime(2023, 1, 1),
     "TRUNC(SYSDATE) - TRUNC(at_dt) + 1": 341,
+    "(SELECT MAX(u.at_dt) FROM times u) - 7": datetime(2023, 2, 21, 18, 30),
+    "(SELECT COUNT(*) FROM times u WHERE SYSDATE > u.at_dt) + 1": 2,
+    "(CASE WHEN 1 = 1 THEN at_dt END) + 1": datetime(2023, 3, 1, 18, 30),
+    "MAX(at_dt) OVER () - NVL2(1, at_dt - 2, at_dt) + NVL2(at_dt, 1, 0)": 3,
     "SYSDATE - 1": datetime(2024, 2, 2, 4, 5, 6),
     "1 / 24 + at_dt - -2": datetime(2023, 3, 2, 19, 30),
     "(at_dt - TRUNC(at_dt)) * 48 BETWEEN 36.999999 AND 37.000001": True,

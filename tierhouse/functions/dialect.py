@@ -114,9 +114,10 @@ DOUBTFUL_CALLS = {
     "TO_TIMESTAMP": "unknown_format",
 }
 
-# Calls that give a date, and those that give one if an argument is one. "" is plain parentheses.
+# Calls that give a date always, if any argument is one, or if the last is. "" is plain parentheses.
 _GIVE_DATES = ("ADD_MONTHS", "LAST_DAY", "TO_DATE", "TO_TIMESTAMP")
-_PASS_DATES_ON = ("", "COALESCE", "GREATEST", "LEAST", "MAX", "MIN", "NULLIF", "NVL", "TRUNC")
+_PASS_DATES_ON = ("", *"COALESCE GREATEST LAG LEAD LEAST MAX MIN NULLIF NVL TRUNC".split())
+_PASS_LAST_DATE_ON = ("DECODE", "NVL2")
 
 _ELEMENT = f"(?i)(?:{'|'.join(DATE_FORMAT_ELEMENTS)})"
 _DATE_FORMAT = rf"\A'(?:{_ELEMENT}|[-/.,:_ ])++'\z"
@@ -130,7 +131,10 @@ _OPERAND = (
     rf"(?:\s*+OVER\s*+{GROUP})?+"
 )
 _DATE_NAME = r"(?:_DT|_AT|_TS|(?<![A-Z])DATE|(?<![A-Z])TIMESTAMP)"
-_IS_DATE = rf"""(?i)(?:{_DATE_NOTE}|{_DATE_NAME}(?:"|\s*+'\d++')?){SPACE}\z"""
+_DATE = rf"""(?:{_DATE_NOTE}(?:\s*+OVER\s*+{GROUP})?|{_DATE_NAME}(?:"|\s*+'\d++')?){SPACE}"""
+_IS_DATE = rf"(?i){_DATE}\z"
+_NO_SINGLE_VALUE = r"(?i)[=<>]|\b(?:BETWEEN|SELECT)\b"
+_YIELDS_DATE = rf"(?i)\ASELECT\s++\S*{_DATE}FROM\b|{_DATE}(?:ELSE\s++NULL\s++)?END\z"
 _SUM = rf"(?i)(?<![^\s,=<>|/]){_OPERAND}(?:\s*+[-+*/]\s*+-?{_OPERAND})++"
 _TERM = r"(?:[-+]\s*+-?)?(?:[*/]\s*+-|[^-+])++"
 _BEFORE_EXPRESSION = r"\A|[,=<>]|\b(?:SELECT|DISTINCT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE|LIKE)\s"
@@ -258,16 +262,25 @@ def _call(head: Column, inside: Column, pieces: Column) -> Column:
             (name == "OVER", kept_call(head, _with_nulls_highest(inside))),
         ]
         ruled = F.coalesce(_by_rule(name, arguments, pieces), kept_call(head, inside))
-        gives_date = (
-            name.isin(*_GIVE_DATES)
-            | (name.isin(*_PASS_DATES_ON) & F.exists(arguments, lambda a: a.rlike(_IS_DATE)))
-            | inside.rlike(r"TIMESTAMP_NTZ\s*+\z")
-        )
-        return F.concat_ws("", first_match(special, ruled), F.when(gives_date, _DATE_NOTE))
+        note = F.when(_gives_date(name, arguments), _DATE_NOTE)
+        return F.concat_ws("", first_match(special, ruled), note)
 
     return let(F.struct(name.alias("name"), arguments.alias("arguments")), rewrite)
 
 
+def _gives_date(name: Column, arguments: Column) -> Column:
+    def is_date(value: Column) -> Column:
+        return (value.rlike(_IS_DATE) & ~value.rlike(_NO_SINGLE_VALUE)) | value.rlike(_YIELDS_DATE)
+
+    last = F.element_at(arguments, -1)
+    return (
+        name.isin(*_GIVE_DATES)
+        | (name.isin(*_PASS_DATES_ON) & F.exists(arguments, is_date))
+        | (name.isin(*_PASS_LAST_DATE_ON) & is_date(last))
+        | ((name == "CAST") & last.endswith("TIMESTAMP_NTZ"))
+    )
+
+
 def _first(arguments: Column, count: int) -> list[Column]:
     return [F.get(arguments, place) for place in range(count)]
 
