@@ -9,7 +9,7 @@ from tests.support.compare import assert_rows, bag, plan_of
 from tests.support.made_up import write_rows
 from tierhouse.jobs import definitions, incremental, labels, lineage, quality
 from tierhouse.migration.history import exhausted_retries
-from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, with_keys_in
+from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, with_keys_in
 from tierhouse.operators.modelling import attach
 from tierhouse.sources import scratch
 from tierhouse.sources.extracts import Extracts
@@ -68,6 +68,13 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_stored_table_over_the_limit_is_not_copied(spark, small_dir, configure):
+    configure(BROADCAST_LIMIT_SETTING, "100")
+    keys = Extracts(spark, small_dir).read("posting_extracts").select("posting_id")
+    assert as_lookup(keys).inputFiles() == keys.inputFiles()
+    assert as_lookup(keys.distinct()).inputFiles() != keys.inputFiles()
+
+
 def test_delta_filters_reach_the_scan(spark, small_dir):
     delta = incremental.delta_by_id(spark, small_dir)
     delta.collect()

@@ -23,12 +23,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     The rows are computed once and written uncompressed, so their size is measured rather than
     estimated. Up to the limit they are broadcast, and the left side is not shuffled at all.
     Beyond it the join shuffles, and adaptive execution splits the hot key over many tasks: it
-    can do that against a written table, but not against an aggregate on the join key.
+    can do that against a written table, but not against an aggregate on the join key. Columns of
+    a stored table that is too large anyway are not copied.
     """
     spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if _stored_bytes(rows) > limit:
+        return rows
     folder = write_intermediate(rows, **_UNCOMPRESSED)
     lookup = spark.read.schema(rows.schema).parquet(folder)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(lookup) if files.size_in_bytes(spark, folder) <= limit else lookup
 
 
@@ -76,3 +79,12 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """Give the size on disk of rows that are just some columns of a table, and 0 for any others."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    if source.nodeName() != "LogicalRelation" or not plan.outputSet().subsetOf(source.outputSet()):
+        return 0
+    return int(str(plan.stats().sizeInBytes()))
