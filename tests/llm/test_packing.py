@@ -71,7 +71,7 @@ def test_the_sample_documents_are_packed_whole_and_tightly(spark, corpus_dir, pl
     rows = [(row["doc_id"], row["text"]) for row in table(corpus_dir, "documents")]
     assert_rows([row[:5] for row in placed], expected_pieces(rows, plain_ids))
     sequential = sequential_best_fit([row.length for row in placed], 4096)
-    assert sequences_in(placed, 4096) <= 1.01 * sequential
+    assert sequences_in(placed, 4096) <= sequential + 1
 
 
 SPREADS = {

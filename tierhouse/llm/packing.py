@@ -81,6 +81,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         waiting = outcome.where(~is_gap | is_usable).select(
             "is_gap", "size", "id", F.when(~is_gap, F.col("piece")).alias("piece")
         )
+        resting = sweep.rows.where(F.col("size").between(sweep.shortest, sweep.resting_size))
+        waiting = waiting.union(resting.select(*waiting.columns))
         if waiting.where(~is_gap).isEmpty():
             break
     return union_all(placed).select("piece.*", F.col("id").alias("sequence_id"), "offset")
@@ -147,6 +149,17 @@ class _Sweep:
     def shortest(self) -> int:
         return int(self.size[~self.is_gap].min())
 
+    @property
+    def resting_size(self) -> int:
+        """The size up to which rows sit this pass out.
+
+        While long pieces wait, only those near the longest are placed. A much shorter one would
+        take a gap that a long piece fills better one pass later.
+        """
+        if 4 * self.longest <= self.capacity:
+            return 0
+        return min(self.longest, self.capacity // 2) * 3 // 4
+
     @property
     def new_sequences(self) -> int:
         """The sequences that must be opened however well the pieces are fitted.
@@ -171,9 +184,11 @@ class _Sweep:
         runs = {name: getattr(self, name) for name in ("part", "size", "is_gap", "first")}
         carried = pa.table({**runs, "step": step, "carry": after - step * self.count})
         before = F.col("carry") + (F.col("position") - F.col("first")) * F.col("step")
-        rows = self.rows.join(
-            F.broadcast(spark.createDataFrame(carried)), ["part", "size", "is_gap"]
-        ).select("is_gap", "size", "id", "piece", "step", before.alias("before"))
+        rows = (
+            self.rows.where(F.col("size") > self.resting_size)
+            .join(F.broadcast(spark.createDataFrame(carried)), ["part", "size", "is_gap"])
+            .select("is_gap", "size", "id", "piece", "step", before.alias("before"))
+        )
         new = spark.range(self.new_sequences).select(
             F.lit(True).alias("is_gap"),
             F.lit(self.capacity).alias("size"),
@@ -182,7 +197,7 @@ class _Sweep:
             (F.col("id") * new_seats).alias("before"),
         )
         # Seats that lie deeper than any piece reaches are not spelt out.
-        deepest = int(after[~self.is_gap].min()) + 1
+        deepest = int(after[~self.is_gap & (self.size > self.resting_size)].min()) + 1
         top = F.col("before") + F.greatest("step", F.lit(0))
         lowest = F.least(top, F.greatest(F.col("before") + 1, F.lit(deepest)))
         return rows.unionByName(new, allowMissingColumns=True).select(
