@@ -143,9 +143,10 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     templates = as_lookup(_templates(shapes, tree))
     lines = pinned(lines.drop("fields").join(templates, ["leaf", "shape"]))
     first_text = F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
-    recurring = lines.groupBy("leaf", "template").agg(holders, first_text).where(recurs)
+    texts = lines.groupBy("leaf", "template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    recurring = texts.groupBy("leaf", "template").agg(F.count("*").alias("holders"), first_text)
     is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first_holder")
-    found = lines.join(as_lookup(recurring), ["leaf", "template"])
+    found = lines.join(as_lookup(recurring.where(recurs)), ["leaf", "template"])
     return found.select("doc_id", "text_hash", "line_no", "line_bytes", is_first).distinct()
 
 
