@@ -67,6 +67,10 @@ def test_paragraphs_in_wrappers_of_their_own_stay_together():
     assert main_text(f"{MENU}<div><h1>Title</h1>{wrapped}</div>") == f"Title\n{ONE}\n{TWO}\nEnd."
 
 
+def test_a_page_whose_only_dense_line_is_a_stray_heading_gives_its_own_text():
+    assert main_text(f"word<div><h2>{OTHER}</h2></div>") == "word"
+
+
 def test_smoothing_and_clustering_set_dense_lines_apart():
     ratios = np.array([2.0, 3, 2, 2, 2, 200, 1, 300, 2, 2, 3, 2])
     dense = upper_cluster(np.log1p(smoothed(ratios, 1.0)))

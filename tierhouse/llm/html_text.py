@@ -324,9 +324,6 @@ def _continues(part: _Element, best: _Element, is_dense: bool) -> bool:
 
 def _dense_stretch(lines: list[_Line], dense: list[bool], body: _Element) -> tuple[int, int]:
     """Span the dense lines and the prose of a page that wraps its article in nothing."""
-    inside = [
-        number
-        for number, (line, is_dense) in enumerate(zip(lines, dense))
-        if line.block.container is body and (is_dense or (line.block.tag in PROSE and line.ratio))
-    ]
+    own = [n for n, line in enumerate(lines) if line.block.container is body and line.ratio]
+    inside = [n for n in own if dense[n] or lines[n].block.tag in PROSE] or own
     return inside[0], inside[-1] + 1

@@ -8,7 +8,7 @@ which every range works out for itself from one carried number per size, and a p
 row before it at the same height. The gaps are then shortened, and the rest is sorted again.
 
 Sequences are opened only when a lower bound proves that they are needed. The number of passes
-depends on the spread of the lengths (about ten for web text), not on the number of documents.
+depends mostly on the spread of the lengths: about ten for web text, whatever its amount.
 """
 
 from __future__ import annotations
