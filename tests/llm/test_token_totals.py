@@ -108,3 +108,10 @@ def test_a_piece_model_is_loaded_and_other_files_are_refused(spark):
     assert Tokenizer.load(spark, "piece_bpe_32k.model").encode("Hi é") == packed_ids(ids)
     with pytest.raises(ConfigurationError):
         Tokenizer.load(spark, "README.md")
+
+
+def test_runs_of_white_space_of_any_length_are_tokenized_exactly(spark):
+    by_ranks, by_merges = (Tokenizer.load(spark, f"byte_bpe_50k.{e}") for e in ("tiktoken", "json"))
+    for length in (1, 2, 3, *range(2047, 2052), 4097, 4098, 1_100_000):
+        for text in ("a" + "\n" * length + "b", "\n" * length):
+            assert by_ranks.encode(text) == by_merges.encode(text)

@@ -27,6 +27,10 @@ ID_BYTES = 4
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Two ways to match the same white space. The first keeps a way back for every character, and
+# overflows the matcher's stack at a million of them.
+_BLANKS, _BLANKS_IN_STRIDES = r"\s+(?!\S)", r"\s(?:\s{2048})*\s{0,2047}(?!\S)"
+
 _WORDWISE_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -121,9 +125,8 @@ def _from_definition(content: bytes) -> Encode:
 def _from_ranks(content: bytes) -> Encode:
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    pattern = BYTE_LEVEL_PATTERN.replace(_BLANKS, _BLANKS_IN_STRIDES)
+    encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: packed_ids(encoding.encode_ordinary(text))
 
 
