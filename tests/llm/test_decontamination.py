@@ -121,3 +121,15 @@ def test_odd_rows_and_odd_items(spark, odd_documents, no_documents):
     assert_rows(drop_contaminated(odd_documents, benchmark), clean)
     assert_rows(drop_contaminated(odd_documents, benchmark.limit(0)), odd_documents)
     assert flag_contaminated(no_documents, benchmark).isEmpty()
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    def signs(count, seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=count)))
+
+    item = f"{signs(20, 'question')}x2{signs(20, 'answer')}"
+    changed = "".join("の" if n % 5 == 4 else sign for n, sign in enumerate(item))
+    texts = [signs(300, n) + held + signs(99, n + 99) for n, held in enumerate([item, changed])]
+    rows = documents(spark, enumerate([*texts, *(signs(400, n) for n in range(2, 50))]))
+    leaks = find_leaks(rows, spark.createDataFrame([(7, item)], ITEMS))
+    assert_rows(leaks.select("key.doc_id", "item_id"), [(0, 7), (1, 7)])

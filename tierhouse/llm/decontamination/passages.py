@@ -1,7 +1,8 @@
 """Texts as passages of word numbers, made for many texts at once.
 
-A word is a run of letters and digits, in any case. Only the benchmark's words get a number of
-their own, since no other word can make a passage resemble one of its items.
+A word is a run of letters and digits, in any case, or one sign of a script that is written without
+spaces. Only the benchmark's words get a number of their own, since no other word can make a
+passage resemble one of its items.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ import pandas as pd
 PASSAGE_WORDS = 32
 OTHER_WORD = 0
 
+# The first and last code points of the scripts that are written without spaces.
+UNSPACED_SCRIPTS = {
+    "Thai and Lao": (0x0E00, 0x0EFF),
+    "Myanmar": (0x1000, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "Kana": (0x3040, 0x30FF),
+    "Han": (0x3400, 0x9FFF),
+}
+
+_FIRST_UNSPACED = min(UNSPACED_SCRIPTS.values())[0]
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -65,14 +76,25 @@ def _hash_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Give a polynomial hash of every word, and the number of words before each text and in all."""
     encoded = [f" {text}".encode("utf-16-le") for text in (*texts, "")]
     letters = _folding().take(np.frombuffer(b"".join(encoded), "<u2"))
-    is_letter = letters != 0
-    starts = np.flatnonzero(is_letter[1:] > is_letter[:-1]) + 1
+    starts = _word_starts(letters)
     powers, inverse_powers = _powers(max(len(letters).bit_length(), 20))
     sums = np.add.reduceat(letters * powers[: len(letters)], starts)
     text_starts = np.cumsum([0, *(len(text) // 2 for text in encoded[:-1])])
     return sums * inverse_powers[starts], np.searchsorted(starts, text_starts)
 
 
+def _word_starts(letters: np.ndarray) -> np.ndarray:
+    """Find where words begin among letters and zeros, of which the first and last are zeros."""
+    is_letter = letters != 0
+    is_before_word = is_letter[1:] > is_letter[:-1]
+    rare = np.flatnonzero(letters >= _FIRST_UNSPACED)
+    for first, last in UNSPACED_SCRIPTS.values():
+        signs = rare[(letters[rare] >= first) & (letters[rare] <= last)]
+        is_before_word[signs - 1] = True
+        is_before_word[signs] = is_letter[signs + 1]
+    return np.flatnonzero(is_before_word) + 1
+
+
 @cache
 def _folding() -> np.ndarray:
     """Map each UTF-16 unit to its lower case, or to zero if it is no letter or digit."""
