@@ -36,6 +36,10 @@ LAYOUTS = {
     + "</article>",
     "named_header": "<div class=post>"
     + ARTICLE.replace("<h1>Title</h1>", "<div class=post-header><h1>Title</h1>By Ann</div><div>"),
+    "described": f"<article class='post has-comments category-social tag-ads'>{ARTICLE}</article>"
+    f"<div id=comments>{f'<p>{OTHER}</p>' * 30}</div>",
+    "announced": f"<main>{ARTICLE}<section><h2>3 Comments</h2>{f'<p>{OTHER}</p>' * 3}</section>"
+    f"<div><h3>Related articles</h3><p>{OTHER}</p></div></main>",
     "sections": "<div><section>" + ARTICLE.replace("<h2>", "</section><section><h2>") + "</div>",
 }
 
@@ -51,6 +55,11 @@ def test_references_are_decoded_and_white_space_is_folded():
     assert main_text(page) == "café & bold link <p>"
 
 
+def test_an_article_may_itself_be_about_comments():
+    page = f"<article><h1>Comments</h1><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></article>"
+    assert main_text(page) == f"Comments\n{ONE}\nComments\n{TWO}"
+
+
 def test_a_short_article_beats_a_long_advert():
     page = f"<div class=ad>{ONE}</div><article><h1>Hi</h1><p><b>Hi<br></article><div>{TWO}</div>"
     assert main_text(page) == "Hi\nHi"

@@ -45,6 +45,14 @@ FURNITURE_WORDS = set(
     "pager pagination popup promo recommended related replies reply search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# After one of these, a name tells what an element has or is about, as in "has-comments".
+QUALIFYING_WORDS = set("category has no tag with without".split())
+# Headings that open a box of reader comments or of links to other articles.
+FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader )?(?:comments?|commentaires?|comentarios?|kommentare?)(?: \(\d+\))?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
+    re.IGNORECASE,
+)
 
 # What a line outside the dense cluster counts for, and how much more a region does that is marked
 # as an article or has a main heading, and one whose heading opens the page's title.
@@ -246,6 +254,11 @@ class _LineParser(HTMLParser):
 
     def _settle_furniture(self) -> None:
         """Pass the mark on to what an element holds, unless that is the title and most text."""
+        for number, line in enumerate(self._lines):
+            box = line.block.container
+            if line.block.tag in HEADINGS and box.first == number and not box.holds_title:
+                is_announced = box.tag not in _WHOLE_PAGE and FURNITURE_HEADING.fullmatch(line.text)
+                box.is_furniture |= bool(is_announced)
         chars = np.cumsum([0, *(len(line.text) for line in self._lines)])
         for block in self._blocks:
             if block.holds_title and 2 * (chars[block.end] - chars[block.first]) > chars[-1]:
@@ -254,9 +267,14 @@ class _LineParser(HTMLParser):
 
 
 def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    names = (value for name in ("class", "id", "role") if (value := attributes.get(name)))
-    words = (word.lower() for value in names for word in _NAME_WORDS.findall(value))
-    return bool(attributes) and not FURNITURE_WORDS.isdisjoint(words)
+    values = (value for name in ("class", "id", "role") if (value := attributes.get(name)))
+    return bool(attributes) and any(map(_is_furniture_name, " ".join(values).split()))
+
+
+def _is_furniture_name(name: str) -> bool:
+    words = map(str.lower, _NAME_WORDS.findall(name))
+    own_words = takewhile(lambda word: word not in QUALIFYING_WORDS, words)
+    return not FURNITURE_WORDS.isdisjoint(own_words)
 
 
 def _hides(attributes: dict[str, str | None]) -> bool:
