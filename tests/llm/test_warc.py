@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.compare import assert_rows
 from tierhouse.llm import jobs
 from tierhouse.llm.warc import DamagedArchiveError, read_pages, read_records, write_pages
+from tierhouse.llm.warc.archives import write_archive
+from tierhouse.llm.warc.messages import Message
 
 PAGES = "page_id long, url string, html string"
 
@@ -88,3 +91,67 @@ def test_odd_pages_round_trip(spark, tmp_path):
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     write_pages(spark.createDataFrame([], PAGES), f"{tmp_path}/pages")
     assert read_pages(spark, f"{tmp_path}/pages").isEmpty()
+
+
+@pytest.mark.parametrize(("compress", "unpack"), [(True, gzip.decompress), (False, bytes)])
+def test_archives_can_be_read_in_sequence_by_other_tools(spark, tmp_path, compress, unpack):
+    rows, folder = [(n, "u", prose(50, n)) for n in range(3)], tmp_path / "a b%é"
+    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
+    write_pages(pages, str(folder), compress=compress)
+    (archive,) = folder.glob("*.warc.gz" if compress else "*.warc")
+
+    rest, types = unpack(archive.read_bytes()), []
+    while rest:
+        head, rest = rest.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        types.append(fields["WARC-Type"])
+        rest = rest[int(fields["Content-Length"]) + 4 :]
+    assert types == ["warcinfo", "response", "response", "response"]
+    assert_rows(read_pages(spark, str(folder)).select("page_id", "url", "content"), rows)
+    with pytest.raises(FileExistsError):
+        write_pages(pages, str(folder))
+
+
+def test_lost_and_repeated_attempts_leave_one_whole_archive(spark, tmp_path):
+    def interrupted():
+        yield record(b"half")[:-9]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        write_archive(tmp_path.as_uri(), "part.warc", interrupted())
+    for _ in range(2):
+        write_archive(tmp_path.as_uri(), "part.warc", [record(b"whole")])
+    assert_rows(read_records(spark, str(tmp_path)).select("payload"), [(b"whole",)])
+
+
+@pytest.mark.parametrize(
+    ("header", "body", "text"),
+    [
+        ("Transfer-Encoding: chunked", b"2\r\nab\r\n3;x=y\r\n\r\nc\r\n0\r\n\r\n", "ab\r\nc"),
+        ("Transfer-Encoding: chunked", b"<p>joined before", "<p>joined before"),
+        ("Content-Encoding: GZIP", gzip.compress("é".encode(), mtime=0), "é"),
+        ("Content-Encoding: deflate", zlib.compress(b"bare", wbits=-15), "bare"),
+        ("Content-Encoding: br", b"\x0b\x00", None),
+        ("Content-Type: text/html; charset=ISO-8859-1", b"\x93caf\xe9\x94", "“café”"),
+        ("Content-Type: a/b; charset=hex", b"<meta charset=sjis>\x93\xfa", "<meta charset=sjis>日"),
+        ("Content-Type: text/html; charset=utf-8", "é".encode("utf-16"), "é"),
+        ("Content-Type: text/html; charset=utf-8", b"a\xff", "a�"),
+        ("Server: any", b"caf\xe9", "café"),
+        ("Server: any", b"", ""),
+    ],
+)
+def test_a_body_is_read_as_a_browser_reads_it(header, body, text):
+    message = Message.parse(f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + body)
+    assert message.as_utf8() == (None if text is None else text.encode())
+
+
+def test_a_crawled_page_is_decoded_and_its_payload_is_not(spark, tmp_path):
+    payload = gzip.compress("привет".encode("koi8-r"))
+    response = (
+        b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"
+        b"Content-Type: text/html; charset=koi8-r\r\n\r\n%x\r\n%b\r\n0\r\n\r\n"
+    ) % (len(payload), payload)
+    crawled = record(response).replace(b"resource", b"response\r\nContent-Type: application/http")
+    (tmp_path / "crawl.warc").write_bytes(crawled)
+    assert_rows(read_pages(spark, str(tmp_path)).select("content"), [("привет",)])
+    assert_rows(read_records(spark, str(tmp_path)).select("payload"), [(payload,)])

@@ -9,17 +9,16 @@ passes is the logarithm of the ranges in a file. Only then are payloads read.
 
 from __future__ import annotations
 
-import io
 import logging
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.llm.warc.archives import open_archive
 from tierhouse.llm.warc.records import (
     GZIP_MAGIC,
     PAGE_ID_FIELD,
@@ -35,7 +34,6 @@ from tierhouse.sources.scratch import pinned
 RANGE_BYTES = 8 * 1024 * 1024
 
 _TASK_BYTES = 64 * 1024 * 1024
-_BUFFER_BYTES = 1024 * 1024
 _CANDIDATES = "path string, offset long, successor long, exit long"
 _RECORDS = "path string, offset long, fields map<string, string>, payload binary"
 
@@ -43,14 +41,19 @@ _log = logging.getLogger(__name__)
 
 
 def read_records(
-    spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    range_bytes: int = RANGE_BYTES,
+    strict: bool = True,
+    as_utf8: bool = False,
 ) -> DataFrame:
     """Give the ``path``, ``offset``, header ``fields`` and ``payload`` of every record.
 
     ``path`` is a file or a folder, in a store that Arrow can open. Files named ``*.gz`` hold one
     gzip member per record. Records may be longer than a range, and empty files have none. Where a
     chain breaks off, DamagedArchiveError is raised; unless ``strict``, the break is logged and
-    the records before it are returned.
+    the records before it are returned. With ``as_utf8``, payloads are decompressed and converted
+    from their character set, and are null if they are compressed other than by gzip or deflate.
     """
     listed = spark.read.format("binaryFile").load(path).where("length > 0")
     archives = listed.select(F.col("_metadata.file_path").alias("path"), "length")
@@ -68,7 +71,7 @@ def read_records(
         _report(f"{broken.path} holds no record at byte {broken.reach}", strict)
     layout = arrow_layout(_RECORDS)
     entries = entries.repartition(tasks)
-    return map_slices(entries, lambda some: _read(some, layout, strict), _RECORDS)
+    return map_slices(entries, lambda some: _read(some, layout, strict, as_utf8), _RECORDS)
 
 
 def read_pages(
@@ -76,13 +79,13 @@ def read_pages(
 ) -> DataFrame:
     """Give the ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``content`` of each page.
 
-    ``content`` is the payload as text, or any expression over the binary ``payload``. A revisit
+    ``content`` is the decoded text, or any expression over the binary ``payload``. A revisit
     gets the content of the response that it refers to, and that response's page id; both are null
     if the archives lack it. Records of other types are left out.
     """
-    fields = F.col("fields")
-    content = F.make_valid_utf8(F.col("payload").cast("string")) if content is None else content
-    records = read_records(spark, path, range_bytes).select(
+    fields, is_text = F.col("fields"), content is None
+    content = F.col("payload").cast("string") if is_text else content
+    records = read_records(spark, path, range_bytes, as_utf8=is_text).select(
         fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
         fields["warc-target-uri"].alias("url"),
         fields["warc-type"].alias("record_type"),
@@ -101,17 +104,12 @@ def read_pages(
     return pages.select("page_id", "url", "record_type", "refers_to", "content")
 
 
-def _open(path: str) -> io.BufferedReader:
-    system, location = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-    return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)
-
-
 def _scan(ranges: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     """Propose the records that seem to begin in each range."""
     for part in (part for batch in ranges for part in batch.to_pylist()):
         path, start, is_gzipped = part["path"], part["start"], part["path"].endswith(".gz")
         magic = GZIP_MAGIC if is_gzipped else PLAIN_MAGIC
-        with _open(path) as stream:
+        with open_archive(path) as stream:
             stream.seek(start)
             found = re.finditer(re.escape(magic), stream.read(range_bytes + len(magic) - 1))
             seen = [start + match.start() for match in found]
@@ -154,19 +152,21 @@ def _reachable(candidates: DataFrame, passes: int) -> DataFrame:
 
 
 def _read(
-    entries: Iterator[pa.RecordBatch], layout: pa.Schema, strict: bool
+    entries: Iterator[pa.RecordBatch], layout: pa.Schema, strict: bool, as_utf8: bool
 ) -> Iterator[pa.RecordBatch]:
     """Read the records from each verified entry to its exit."""
     for entry in (entry for batch in entries for entry in batch.to_pylist()):
-        path, rows, sent = entry["path"], [], entry["offset"]
-        with _open(path) as stream:
+        path, rows, held = entry["path"], [], 0
+        with open_archive(path) as stream:
             stream.seek(entry["offset"])
             while (offset := stream.tell()) < entry["exit"]:
-                if offset - sent > SLICE_BYTES:
+                if held > SLICE_BYTES:
                     yield batch_of(rows, layout)
-                    rows, sent = [], offset
+                    rows, held = [], 0
                 if record := read_record(stream, path.endswith(".gz")):
-                    rows.append((path, offset, record.fields, record.payload))
+                    payload = record.message.as_utf8() if as_utf8 else record.message.payload
+                    rows.append((path, offset, record.fields, payload))
+                    held += max(len(payload or b""), stream.tell() - offset)
                 else:
                     _report(f"the record at byte {offset} of {path} has no proper end", strict)
         yield batch_of(rows, layout)

@@ -7,6 +7,7 @@ import zlib
 from typing import BinaryIO, NamedTuple
 
 from tierhouse.errors import TierhouseError
+from tierhouse.llm.warc.messages import Message
 
 PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -30,11 +31,11 @@ class Record(NamedTuple):
     block: bytes
 
     @property
-    def payload(self) -> bytes:
-        """The block without the headers of the HTTP message, if it holds one."""
+    def message(self) -> Message:
+        """The HTTP message in the block. Any other block is a payload as it stands."""
         if self.fields.get("content-type", "").startswith("application/http"):
-            return self.block.partition(BLANK_LINE)[2]
-        return self.block
+            return Message.parse(self.block)
+        return Message(self.fields, self.block)
 
 
 def successor_of(stream: BinaryIO, offset: int, is_gzipped: bool) -> int | None:

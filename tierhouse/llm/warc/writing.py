@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
+import gzip
+import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import document_key, whole_text
+from tierhouse.llm.warc.archives import write_archive
 from tierhouse.llm.warc.records import BLANK_LINE, PAGE_ID_FIELD
+from tierhouse.llm.workers import map_slices
 from tierhouse.operators.joins import as_lookup
+from tierhouse.sources import files
 from tierhouse.sources.scratch import pinned
 
 # The format's name for a revisit whose payload equals that of another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_GZIP_LEVEL = 3
+
 
 def write_pages(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 1000,
     captured_at: datetime | None = None,
+    compress: bool = True,
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and whole ``html`` to archives in a new folder.
 
     Of the pages with one payload of ``min_revisit_bytes`` or more, that with the largest id is a
-    response and the others are revisits of it. Spark's own writer commits the files, so a task
-    that is run again leaves no second copy.
+    response and the others are revisits of it. Each partition becomes one ``.warc.gz`` file with a
+    gzip member per record, or without ``compress`` a ``.warc`` file. A task that is run again
+    replaces its own file, and ``_SUCCESS`` marks a finished folder.
 
     Null html is an empty payload, a null url is written as ``about:blank``, and white space in a
     url is percent-encoded. A null id ranks lowest and is left out of its record. A repeated row
-    repeats its record. Further columns are ignored, and an empty table gives an empty archive.
+    repeats its record. Further columns are ignored, and an empty table gives no archive.
     """
+    if files.exists(pages.sparkSession, folder):
+        raise FileExistsError(folder)
     rows = pages.select(document_key("page_id", "html"), "url", whole_text("html").alias("html"))
     large = rows.where(F.octet_length("html") >= min_revisit_bytes)
     digests = pinned(large.select("key", F.unhex(F.sha2("html", 256)).alias("digest")))
@@ -41,11 +56,47 @@ def write_pages(
     revisits = digests.join(originals, "digest").where(~is_original).select("key", "original")
 
     rows = rows.join(as_lookup(revisits.distinct()), "key", "left")
-    records = rows.select(_record(captured_at or datetime.now(UTC)))
-    records.write.text(folder, compression="none", lineSep=BLANK_LINE.decode())
+    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    records = rows.select(_record(date).cast("binary").alias("record"))
+    _write_archives(records, folder, date, compress)
+
+
+def _write_archives(records: DataFrame, folder: str, date: str, compress: bool) -> None:
+    """Stream each partition that has records into a file of its own."""
+    system, location = files.locate(records.sparkSession, folder)
+    system.mkdirs(location)
+    uri = system.makeQualified(location).toUri().toString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelt = (record for batch in batches for record in batch.column(0).to_pylist())
+        if first := next(spelt, None):
+            name = f"part-{TaskContext.get().partitionId():05}.warc{'.gz' if compress else ''}"
+            parts = (record + BLANK_LINE for record in chain([_opening(name, date), first], spelt))
+            if compress:
+                parts = (gzip.compress(part, _GZIP_LEVEL, mtime=0) for part in parts)
+            write_archive(uri, name, parts)
+            yield pa.record_batch({"name": [name]})
+
+    map_slices(records, write, "name string").write.format("noop").mode("append").save()
+    files.create_text(records.sparkSession, f"{folder}/_SUCCESS", "")
+
+
+def _opening(name: str, date: str) -> bytes:
+    """Spell out the record with which an archive describes itself."""
+    block = "software: tierhouse\r\nformat: WARC File Format 1.1\r\n"
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": date,
+        "WARC-Filename": name,
+        "Content-Type": "application/warc-fields",
+        "Content-Length": len(block),
+    }
+    lines = (f"{field}: {value}" for field, value in fields.items())
+    return "\r\n".join(["WARC/1.1", *lines, "", block]).encode()
 
 
-def _record(captured_at: datetime) -> Column:
+def _record(date: str) -> Column:
     """Spell out a row's record, up to the blank lines that end it."""
     is_revisit = F.col("original").isNotNull()
     http_head = _head(
@@ -59,7 +110,7 @@ def _record(captured_at: datetime) -> Column:
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("key.doc_id"),
-        "WARC-Date": f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
+        "WARC-Date": date,
         "WARC-Target-URI": url,
         PAGE_ID_FIELD: F.col("key.doc_id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("html")),
