@@ -25,9 +25,12 @@ def plain_stripping(texts):
         cuts = [count * n // max(width, 1) for n in range(width + 1)]
         return tuple((leaf, n, *tokens[cuts[n] : cuts[n + 1]]) for n in range(width))
 
+    def recurs(cell):
+        return support[cell] >= (2 if cell[0][0] > 50 else 3)
+
     def template(shape):
         needed = max(math.ceil(0.7 * len(shape)), min(len(shape), 4))
-        ranked = sorted((c for c in shape if support[c] >= 3), key=lambda c: -support[c])
+        ranked = sorted(filter(recurs, shape), key=lambda c: -support[c])
         return frozenset(ranked[:needed]) if len(ranked) >= needed else None
 
     shapes = {text: [cells(line) for line in text.split("\n")] for text in texts.values() if text}
@@ -44,6 +47,10 @@ def plain_stripping(texts):
         first = {n for n in gone if held[n][0] == text}
         if 2 * sum(len(lines[n].encode()) for n in first) > len((text or "").encode()):
             gone -= first
+        second = (n for n, others in enumerate(held) if others[1:] == [text])
+        quoted = {n for n in second if len(lines[n].encode().split()) > 50}
+        if 2 * sum(len(lines[n].encode()) for n in quoted) <= len((text or "").encode()):
+            gone |= quoted
         yield doc_id, text and "\n".join(x for n, x in enumerate(lines) if n not in gone), len(gone)
 
 
@@ -82,6 +89,16 @@ def test_the_first_of_a_family_of_near_copies_keeps_its_text(spark):
     assert_rows(drop_template_lines(rows), [(*family[0], -1), (2, "two", 3), (*family[3], -1)])
 
 
+def test_a_passage_in_two_documents_stays_in_the_first_and_near_copies_stay_whole(spark):
+    passage, shorter, article = prose(51, "passage"), prose(50, "shorter"), prose(200, "article")
+    rows = [(n, f"{prose(99, n)}\n{passage}\n{shorter}") for n in (1, 2)]
+    pair = [(3, f"{article}\none"), (4, f"{article}\ntwo")]
+    assert_rows(
+        drop_template_lines(documents(spark, rows + pair)),
+        [rows[0], (2, f"{prose(99, 2)}\n{shorter}"), *pair],
+    )
+
+
 def test_a_very_common_line_goes_even_from_a_very_long_document(spark):
     rows = [(n, f"{prose(20, n)}\nAll rights reserved") for n in range(500)]
     rows += [(500, "All rights reserved\n" * 50_000 + "end")] * 2

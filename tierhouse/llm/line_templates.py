@@ -8,7 +8,8 @@ are parsed the same way (after He and others, "Drain", 2017):
 3. In the leaf, the line's most common fields are its constants and the others are generalised.
    This takes counts in place of comparisons between lines, so it depends on no order, and a leaf
    is never gathered in one task.
-4. Lines are dropped if their template recurs across documents.
+4. Lines are dropped if their template recurs across documents. A whole passage does not recur by
+   chance, so it needs fewer documents than a short line.
 
 Everything here is DataFrame operations.
 """
@@ -29,6 +30,8 @@ _SIGN_OF_VALUE = "[0-9@/]"
 _VALUE_TOKEN = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]|https?://)\S*"
 # Fewer shared tokens than this are chance, so such short lines must be equal throughout.
 _FEWEST_CONSTANTS = 4
+# A leaf, and the number of texts from which its lines recur.
+_LEAF = ["leaf", "min_holders"]
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,9 @@ class TemplateTree:
             line of no more tokens than that, each token is a field.
         similarity: The share of a line's fields that stay constant in its template.
         min_documents: A template recurs if so many documents with different texts hold it.
+        passage_tokens: A longer line is a passage. If fewer than ``min_documents`` share it, it
+            stays in the first and goes from the others. A document that is mostly such passages
+            is a near copy, and keeps them so that it can be recognised as one.
         spare_originals: A document that is the first to hold most of its text keeps that text.
             Otherwise a family of near copies would erase itself.
     """
@@ -50,6 +56,7 @@ class TemplateTree:
     similarity: float = 0.7
     min_documents: int = 3
     spare_originals: bool = True
+    passage_tokens: int = 50
 
 
 def strip_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -62,18 +69,23 @@ def strip_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     struct ``row`` whatever their names, and an empty table gives an empty result.
     """
     lines = pinned(_parsed_lines(documents, tree))
-    boilerplate = _recurring_lines(lines, tree)
-    is_first = F.col("is_first_holder")
-    findings = boilerplate.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
-        F.collect_list("line_no").alias("recurring"),
+    is_first, is_boilerplate = F.col("is_first_holder"), F.col("is_boilerplate")
+    recurring = _recurring_lines(lines, tree).where(is_boilerplate | ~is_first)
+    findings = recurring.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
+        F.collect_list(F.when(is_boilerplate, F.col("line_no"))).alias("recurring"),
         F.collect_list(F.when(is_first, F.col("line_no"))).alias("first_held"),
         F.sum(F.when(is_first, F.col("line_bytes"))).alias("first_held_bytes"),
+        F.collect_list(F.when(~is_boilerplate, F.col("line_no"))).alias("quoted"),
+        F.sum(F.when(~is_boilerplate, F.col("line_bytes"))).alias("quoted_bytes"),
     )
 
-    is_original = F.col("first_held_bytes") * 2 > F.octet_length("row.text")
-    dropped = F.when(
+    half, no_lines = F.octet_length("row.text") / 2, F.array().cast("array<int>")
+    is_original = F.col("first_held_bytes") > half
+    boilerplate = F.when(
         is_original & F.lit(tree.spare_originals), F.array_except("recurring", "first_held")
-    ).otherwise(F.coalesce("recurring", F.array().cast("array<int>")))
+    ).otherwise(F.coalesce("recurring", no_lines))
+    quoted = F.when(F.col("quoted_bytes") <= half, F.col("quoted")).otherwise(no_lines)
+    dropped = F.concat(boilerplate, quoted)
     judged = with_findings(documents, findings).select(
         "row", dropped.alias("dropped"), F.split(whole_text("row.text"), "\n").alias("lines")
     )
@@ -117,6 +129,7 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     is_mostly_values = F.size(F.array_remove(tokens, _WILDCARD)) * 2 < count
     leading = F.slice(tokens, 1, tree.leading_tokens)
     width = F.least(count, F.lit(tree.fields))
+    min_holders = F.least(F.when(count > tree.passage_tokens, 2), F.lit(tree.min_documents))
 
     def field(number: int) -> Column:
         start, end = ((count.cast("long") * n / width).cast("int") for n in (number, number + 1))
@@ -128,6 +141,7 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
         "line_no",
         F.octet_length(line).alias("line_bytes"),
         F.xxhash64(count, leading, F.when(is_mostly_values, line)).alias("leaf"),
+        min_holders.alias("min_holders"),
         F.slice(F.array(*map(field, range(tree.fields))), 1, width).alias("fields"),
     )
 
@@ -135,19 +149,21 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each line whose template recurs, once, and whether its document is the first holder."""
     holders = F.count_distinct("text_hash").alias("holders")
-    recurs = F.col("holders") >= tree.min_documents
-    busy_leaves = as_lookup(lines.groupBy("leaf").agg(holders).where(recurs).select("leaf"))
+    recurs = F.col("holders") >= F.col("min_holders")
+    busy_leaves = as_lookup(lines.groupBy(*_LEAF).agg(holders).where(recurs).select("leaf"))
     lines = pinned(lines.join(busy_leaves, "leaf").withColumn("shape", F.xxhash64("fields")))
 
-    shapes = pinned(lines.groupBy("leaf", "shape", "fields").agg(holders))
+    shapes = pinned(lines.groupBy(*_LEAF, "shape", "fields").agg(holders))
     templates = as_lookup(_templates(shapes, tree))
     lines = pinned(lines.drop("fields").join(templates, ["leaf", "shape"]))
     first_text = F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
-    texts = lines.groupBy("leaf", "template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-    recurring = texts.groupBy("leaf", "template").agg(F.count("*").alias("holders"), first_text)
+    texts = lines.groupBy(*_LEAF, "template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    recurring = texts.groupBy(*_LEAF, "template").agg(F.count("*").alias("holders"), first_text)
     is_first = (F.col("text_hash") == F.col("first_text")).alias("is_first_holder")
+    is_boilerplate = (F.col("holders") >= tree.min_documents).alias("is_boilerplate")
     found = lines.join(as_lookup(recurring.where(recurs)), ["leaf", "template"])
-    return found.select("doc_id", "text_hash", "line_no", "line_bytes", is_first).distinct()
+    found = found.select("doc_id", "text_hash", "line_no", "line_bytes", is_first, is_boilerplate)
+    return found.distinct()
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -155,15 +171,15 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     width = F.size("fields")
     needed = F.greatest(F.ceil(width * tree.similarity), F.least(width, F.lit(_FEWEST_CONSTANTS)))
     cells = shapes.select(
-        "leaf",
+        *_LEAF,
         "shape",
         "holders",
         needed.cast("int").alias("needed"),
         F.posexplode("fields").alias("position", "field"),
     )
     cell = ["leaf", "position", "field"]
-    support = cells.groupBy(*cell).agg(F.sum("holders").alias("support"))
-    common = as_lookup(support.where(F.col("support") >= tree.min_documents))
+    support = cells.groupBy(*cell, "min_holders").agg(F.sum("holders").alias("support"))
+    common = as_lookup(support.where("support >= min_holders").drop("min_holders"))
 
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "position", "field")))
     lines = cells.join(common, cell).groupBy("leaf", "shape", "needed").agg(ranked.alias("ranked"))
