@@ -159,6 +159,28 @@ def test_landed_cells_are_typed_and_columns_that_differ_in_case_stay_apart(stagi
     )
 
 
+def test_the_catalog_decides_what_is_a_date_where_names_mislead(spark, tmp_path):
+    columns = {"ROW_KEY": "FLOAT", "OPENED": "DATE", "closed": "DATE", "SOLD_AT": "NUMBER(5,2)"}
+    cells = ("1", "2024-01-31 06:00:00", "2024-02-02 18:00:00", "9.50")
+    query = selecting(
+        't."closed" - t.opened AS days, NVL(T.CLOSED, t.opened) + 0.25 AS due, '
+        "TRUNC(t.opened) AS midnight, t.sold_at + 1 AS price, t.opened, 't.opened' AS spelt"
+    )
+    extracts = write_extracts(
+        tmp_path / "extracts",
+        etl_files=etl_files({"e/adq_terms.ktr": query}),
+        registry_entries=REGISTRY,
+        catalog_columns=[("SRC_A_T", "bronze", name, 1, kind) for name, kind in columns.items()],
+        bronze_rows=[(1, "SRC_A_T", list(zip(columns, cells)))],
+    )
+    conversion.migrated_staging_build(spark, extracts, f"{tmp_path}/warehouse")
+    due, midnight, opened = datetime(2024, 2, 3), datetime(2024, 1, 31), datetime(2024, 1, 31, 6)
+    assert_rows(
+        Warehouse(spark, f"{tmp_path}/warehouse").ref("stg_terms"),
+        [(1, Decimal("2.5"), due, midnight, Decimal("10.5"), opened, "t.opened")],
+    )
+
+
 def test_lookup_calls_become_joins_that_agree_with_the_shared_lookup(spark, staging):
     extracts, warehouse, _ = staging
     models = conversion.migration_generate_models(spark, extracts)

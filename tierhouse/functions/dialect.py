@@ -5,8 +5,9 @@ and counts in days, empty text is null, and GREATEST and LEAST do not skip nulls
 rewritten to built-in functions or renamed to one of the ``LEGACY_`` functions, which are deployed
 beside the models. Custom functions are never touched.
 
-No column types are known here. A value is a date if a date function gives it or its name says so.
-What no rule can settle stays as written and is named by ``leftovers``, so that a person sees it.
+A value is a date if a date function gives it or its name says so, unless ``with_types_noted`` has
+said otherwise. What no rule can settle stays as written and is named by ``leftovers``, so that a
+person sees it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tierhouse.functions.masking import (
     where_found,
 )
 from tierhouse.functions.outer_joins import MARK, with_explicit_joins
+from tierhouse.functions.sql_text import qualified_columns_in
 from tierhouse.functions.text import find_all, replace_all, stripped
 
 # Elements of a legacy date format with Spark's letters for them; of two alike, the longer first.
@@ -124,7 +126,8 @@ _DATE_FORMAT = rf"\A'(?:{_ELEMENT}|[-/.,:_ ])++'\z"
 _DATE_UNIT = r"(?i)\A'(?:DD|MM|MON|MONTH|Q|YY|YYYY|YEAR|IW|HH|HH24|MI)'\z"
 _LITERAL = rf"\A{SPACE}'(\d++)'{SPACE}\z"
 
-_DATE_NOTE = NOTES[0]
+_DATE_NOTE, _NO_DATE_NOTE = NOTES[0], NOTES[4]
+_QUALIFIED_COLUMN = r'(?<![\w."])\w++\.(?:\w++|"\w++")(?!\s*+[(.])'
 _OPERAND = (
     r"(?!(?:CASE|END|INTERVAL|SELECT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE)\b)"
     rf"""(?:(?:(?:DATE|TIMESTAMP)\s*+)?'\w++'|[\w.:"]++(?:\s*+{GROUP})?+|{GROUP})"""
@@ -185,6 +188,22 @@ LEFTOVERS = (
 _LEFTOVER_TEXTS = {"outer_join_mark": "(+)", "null_in_concatenation": "||", "sequence": ".NEXTVAL"}
 
 
+def is_named_as_date(name: Column) -> Column:
+    """Say whether the rules take a column of this name for a date."""
+    return name.rlike(rf"(?i){_DATE_NAME}\z")
+
+
+def with_types_noted(code: Column, is_date: Column) -> Column:
+    """Tell the rules which columns of masked code are dates, by a map of ``ALIAS.column``."""
+
+    def noted(use: Column) -> Column:
+        found = F.get(qualified_columns_in(F.regexp_replace(use, r'"\d++_', '"')), 0)
+        known = F.try_element_at(is_date, F.concat_ws(".", found["alias"], found["column"]))
+        return F.concat_ws("", use, F.when(known, _DATE_NOTE).when(~known, _NO_DATE_NOTE))
+
+    return F.when(is_date.isNull(), code).otherwise(replace_all(code, _QUALIFIED_COLUMN, noted))
+
+
 def rewritten(code: Column, pieces: Column) -> Column:
     """Apply all rules to masked code. Doubts stand in it as ``<?reason?>`` until ``settled``."""
     for rule in RULES:

@@ -66,7 +66,7 @@ def generate_models(
     planned, catalog = spread_by(planned, "file_path"), extracts.read("catalog_columns")
     own_steps = spread_by(steps, "file_path").join(planned, "file_path")
     if translated is None:
-        translated = pinned(translate_steps(own_steps, registry).drop(*REPORT_COLUMNS))
+        translated = pinned(translate_steps(own_steps, registry, catalog).drop(*REPORT_COLUMNS))
     statements = spread_by(translated, "file_path").join(planned, "file_path")
     drafts = pinned(
         file_needs(own_steps, extracts.read_optional("step_settings"), registry)

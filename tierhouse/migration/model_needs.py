@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import evaluated_once
 from tierhouse.functions.sql_text import code_of, words_in
 from tierhouse.migration.row_steps import ROW_STEP_TYPES, SETTINGS, is_set
-from tierhouse.migration.tables import bronze_columns, required_columns, step_tables, table_names
-from tierhouse.operators.joins import as_lookup
+from tierhouse.migration.tables import required_columns, resolved_columns, step_tables, table_names
 from tierhouse.sources.registry import Registry
 
 # Step types that only read, write, order or call; any other may change rows outside the SQL.
@@ -63,30 +60,16 @@ def file_needs(steps: DataFrame, settings: DataFrame, registry: Registry) -> Dat
 def column_needs(steps: DataFrame, catalog: DataFrame, registry: Registry) -> DataFrame:
     """Resolve the source columns that each file names against the tables that are in bronze.
 
-    A column is the one spelt so, else the smallest that differs only in case. Gives the
-    ``lacking_columns``, the ``column_types_needed``, and the ``respelt_columns`` that bronze
-    stores under another name.
+    Gives the ``lacking_columns``, the ``column_types_needed``, and the ``respelt_columns`` that
+    bronze stores under another name.
     """
-    spelling = F.struct("column_name", "data_type", "stored_as")
-    tables = bronze_columns(catalog).groupBy("table_name")
-    tables = as_lookup(tables.agg(F.sort_array(F.collect_list(spelling)).alias("stored")))
-
-    def first_stored(fits: Callable[[Column], Column]) -> Column:
-        return F.get(F.filter("stored", lambda column: fits(column["column_name"])), 0)
-
     name, found = F.col("column_name"), F.col("found")
-    resolved = F.coalesce(
-        first_stored(lambda stored: stored == name),
-        first_stored(lambda stored: F.upper(stored) == F.upper(name)),
-    )
     lacking = F.when(found.isNull(), F.concat_ws(".", "table_name", name))
     data_type = F.when(found.isNotNull(), F.coalesce("found.data_type", F.lit("unknown")))
     is_respelt = found["stored_as"] != found["column_name"]
     respelt = F.when(is_respelt, F.struct("alias", "column_name", "found.stored_as"))
     return (
-        required_columns(steps, registry)
-        .join(tables, "table_name")
-        .withColumn("found", evaluated_once(resolved))
+        resolved_columns(required_columns(steps, registry), catalog)
         .groupBy("file_path")
         .agg(
             F.sort_array(F.collect_set(lacking)).alias("lacking_columns"),

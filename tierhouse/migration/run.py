@@ -67,7 +67,7 @@ class MigrationRun:
 
         def translate() -> DataFrame:
             steps = self.parsed().join(self._planned(), "file_path", "semi")
-            return translate_steps(steps, self.estate.registry)
+            return translate_steps(steps, self.estate.registry, self._catalog)
 
         return self._stage("translated", translate)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,9 +97,14 @@ def missing_sources(references: DataFrame, declared: DataFrame, catalog: DataFra
 
 def required_columns(steps: DataFrame, registry: Registry) -> DataFrame:
     """Give the columns that each file takes from source tables through an alias, with repeats."""
+    return step_columns(steps, registry).drop("step_no")
+
+
+def step_columns(steps: DataFrame, registry: Registry) -> DataFrame:
+    """Give the columns that each step takes from source tables through an alias."""
     prefixes = {v.name: "" for v in registry.of_kind("external")} | registry.source_prefixes
     statements = steps.select("file_path", "step_no", "sql_text")
-    return aliased_columns(statements, prefixes).drop("step_no")
+    return aliased_columns(statements, prefixes)
 
 
 def aliased_columns(statements: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
@@ -150,6 +155,26 @@ def bronze_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
+def resolved_columns(required: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Keep the columns required of tables in bronze, with the column ``found`` there, or null.
+
+    That is the one spelt so, else the smallest that differs only in case.
+    """
+    spelling = F.struct("column_name", "data_type", "stored_as")
+    tables = bronze_columns(catalog).groupBy("table_name")
+    tables = as_lookup(tables.agg(F.sort_array(F.collect_list(spelling)).alias("stored")))
+
+    def first_stored(fits: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter("stored", lambda column: fits(column["column_name"])), 0)
+
+    name = F.col("column_name")
+    resolved = F.coalesce(
+        first_stored(lambda stored: stored == name),
+        first_stored(lambda stored: F.upper(stored) == F.upper(name)),
+    )
+    return required.join(tables, "table_name").withColumn("found", evaluated_once(resolved))
+
+
 def missing_columns(required: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the required columns that a landed table lacks, or has only in another case."""
     spellings = (

@@ -20,6 +20,7 @@ from tierhouse.functions.sql_text import (
     variables_in,
 )
 from tierhouse.functions.text import any_of, find_all, replace_all
+from tierhouse.migration.tables import resolved_columns, step_columns
 from tierhouse.migration.variables import substituted
 from tierhouse.sources.registry import Registry, entry_of, names_in
 
@@ -33,13 +34,17 @@ WORKING_COLUMNS = ("code", "pieces", "load_bounds")
 _STEP = ["file_path", "step_no"]
 
 
-def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
-    """Translate each step that has SQL. ``steps`` is read twice.
+def translate_steps(
+    steps: DataFrame, registry: Registry, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Translate each step that has SQL. ``steps`` is read several times.
 
     Variables become physical names, values or named parameters such as ``:load_from_date``.
     Custom functions, and functions that nobody knows, are kept as written and listed. ``status``
     is ``blocked`` while a variable is open, ``needs_review`` if there is an unknown function or
     one of the ``review_reasons``, and otherwise ``translated``.
+
+    The ``catalog`` of columns tells which source columns are dates. Without it their names do.
     """
     called = F.array_distinct(calls_in(code_of("sql_text"), registry.table_prefixes))
     statements = registry.with_entries(
@@ -58,7 +63,11 @@ def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
         (F.size("open_variables") > 0, "blocked"),
         (F.size("review_reasons") + F.size("unknown_functions") > 0, "needs_review"),
     ]
-    translated = with_translation(statements, substituted(_with_parameters("sql_text"))).select(
+    sql, is_date = substituted(_with_parameters("sql_text")), None
+    if catalog is not None and _has_misleading_names(catalog):
+        statements = statements.join(_date_columns(steps, catalog, registry), _STEP, "left")
+        is_date = F.col("is_date")
+    translated = with_translation(statements, sql, is_date).select(
         *_STEP,
         "entity",
         unmasked("code", "pieces", dialect.converted).alias("translated_sql"),
@@ -75,12 +84,13 @@ def translate_steps(steps: DataFrame, registry: Registry) -> DataFrame:
     return translated.withColumn("status", first_match(status, "translated"))
 
 
-def with_translation(rows: DataFrame, sql: Column) -> DataFrame:
+def with_translation(rows: DataFrame, sql: Column, is_date: Column | None = None) -> DataFrame:
     """Add the translated, masked ``code`` of legacy SQL, its ``pieces`` and ``review_reasons``."""
+    legacy = masked("sql") if is_date is None else dialect.with_types_noted(masked("sql"), is_date)
     noted = F.col("noted")
     return (
         rows.withColumn("sql", evaluated_once(sql))
-        .withColumn("legacy", evaluated_once(masked("sql")))
+        .withColumn("legacy", evaluated_once(legacy))
         .withColumn("pieces", evaluated_once(hidden_pieces("sql")))
         .withColumn("noted", evaluated_once(_rewritten()))
         .withColumns({"code": dialect.settled(noted), "review_reasons": dialect.leftovers(noted)})
@@ -93,6 +103,30 @@ def _rewritten() -> Column:
     return dialect.rewritten(F.col("legacy"), F.col("pieces"))
 
 
+def _is_date_type(data_type: str) -> Column:
+    return F.col(data_type).rlike("(?i)^(?:DATE|TIMESTAMP)")
+
+
+def _has_misleading_names(catalog: DataFrame) -> bool:
+    """Say whether types need looking up at all: most estates name their dates consistently."""
+    misleads = _is_date_type("data_type") != dialect.is_named_as_date(F.col("column_name"))
+    return not catalog.where((F.col("layer") == "bronze") & misleads).isEmpty()
+
+
+def _date_columns(steps: DataFrame, catalog: DataFrame, registry: Registry) -> DataFrame:
+    """Map each step's ``ALIAS.column`` to whether it ``is_date``, where its tables agree."""
+    use = F.concat_ws(".", "alias", "column_name").alias("use")
+    return (
+        resolved_columns(step_columns(steps, registry), catalog)
+        .groupBy(*_STEP, use)
+        .agg(F.collect_set(_is_date_type("found.data_type")).alias("answers"))
+        .where(F.size("answers") == 1)
+        .groupBy(*_STEP)
+        .agg(F.collect_list(F.struct("use", F.get("answers", 0))).alias("uses"))
+        .select(*_STEP, F.map_from_entries("uses").alias("is_date"))
+    )
+
+
 def _parameter(name: Column) -> Column:
     return F.concat(F.lit(":"), F.translate(F.lower(name), ".", "_"))
 
