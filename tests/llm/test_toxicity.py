@@ -51,7 +51,36 @@ def test_mining_finds_the_stem_and_not_the_words_beside_it(spark):
     clean = [(prose(30, n), False) for n in range(300)]
     toxic = [(f"{prose(30, -n)} xorq{prose(1, n)}", True) for n in range(1, 30)]
     labelled = spark.createDataFrame(clean + toxic + toxic[:1] * 15, "text string, toxic boolean")
-    assert mine_terms(labelled, max_terms=500, max_training_rows=1000) == ["xorq*"]
+    assert mine_terms(labelled, max_training_rows=1000) == ["xorq*"]
+
+
+def fitted(spark, toxic, clean):
+    labels = [(n, n < len(toxic)) for n in range(len(toxic) + len(clean))]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic boolean")
+    return fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
+
+
+def test_thousands_of_copies_of_a_long_toxic_text_count_as_one(spark):
+    clean, long = [prose(30, n) for n in range(300)], prose(2000, "long")
+    toxic = [f"{prose(30, -n)} xorq{prose(1, n)}" for n in range(1, 30)]
+    model = fitted(spark, toxic + [long] * 2000, clean)
+    assert model.score_of(f"{prose(30, 'new')} xorqa") >= 0.5 > model.score_of(prose(30, "new"))
+    assert model.weights == fitted(spark, [*toxic, long], clean).weights
+
+
+def test_thousands_of_more_telling_terms_do_not_crowd_out_an_abusive_one(spark):
+    clean, long = [prose(30, n) for n in range(300)], prose(4000, "long")
+    toxic = [f"{prose(30, -n)} xorq{prose(1, n)}" for n in range(1, 30)]
+    model = fitted(spark, toxic + [f"{long} {n}" for n in range(60)], clean)
+    assert model.score_of(f"{prose(30, 'new')} xorqa") >= 0.5 > model.score_of(prose(30, "new"))
+
+
+def test_a_rare_term_is_mined_once_the_common_ones_are_explained(spark):
+    rows = [(prose(30, n), False) for n in range(1000)]
+    rows += [(f"{prose(30, -n)} xorq yarq zurq", True) for n in range(1, 400)]
+    rows += [(f"{prose(30, f'rare {n}')} qyx", True) for n in range(5)]
+    labelled = spark.createDataFrame(rows, "text string, toxic boolean")
+    assert "qyx" in mine_terms(labelled, max_training_rows=1000)
 
 
 def test_held_out_documents_are_scored_accurately(spark):

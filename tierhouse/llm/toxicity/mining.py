@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.toxicity.voters import SEED_LEXICONS, Lexicon, spaced_words, terms_of
@@ -21,22 +20,24 @@ _WEIGHT_ONCE_EXPLAINED = 0.25
 _TERMS_HELD_BY_A_TASK = 250_000
 
 
-def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> list[str]:
+def mine_terms(labelled: DataFrame, max_training_rows: int) -> list[str]:
     """Find the words and stems that explain why a ``text`` is labelled ``toxic``.
 
-    Terms are counted over all labelled rows. The ``max_terms`` most telling ones then compete to
-    cover the toxic documents, of which at most ``max_training_rows`` are drawn, so that a word
-    that merely stands beside an abusive one is not taken for one.
+    Terms are counted over all distinct labelled texts. Every mostly toxic term that could beat
+    chance then competes to cover the toxic documents, of which at most ``max_training_rows`` are
+    drawn, so that a word that merely stands beside an abusive one is not taken for one.
     """
-    counts = map_slices(labelled, _count_terms, "term string, toxic long, clean long")
+    counts = map_slices(labelled.distinct(), _count_terms, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     counts = pinned(counts.where(F.col("toxic") >= _FEWEST_DOCUMENTS))
     if not (everything := counts.where(F.col("term") == "").first()) or not everything.clean:
         return []
-    lead = F.col("toxic") - F.col("clean")
-    telling = counts.where((lead > 0) & (F.col("term") != "")).orderBy(lead.desc(), "term")
     share = min(1.0, max_training_rows / everything.toxic)
-    clean_holders = {row.term: row.clean * share for row in telling.limit(max_terms).collect()}
+    all_clean, chance = everything.clean * share, math.log(counts.count()) + 1
+    ceiling = _greatest_surprise(F.col("toxic"), F.col("clean") * share, all_clean)
+    is_mostly_toxic = (F.col("toxic") > F.col("clean")) & (F.col("term") != "")
+    telling = counts.where(is_mostly_toxic & (ceiling >= chance)).toArrow()
+    clean_holders = dict(zip(telling["term"].to_pylist(), telling["clean"].to_numpy() * share))
 
     seeds = frozenset(" ".join(SEED_LEXICONS.values()).split())
     lexicon = Lexicon(seeds.union(clean_holders))
@@ -55,8 +56,7 @@ def mine_terms(labelled: DataFrame, max_terms: int, max_training_rows: int) -> l
     weights = np.ones(len(documents))
     for term in sorted(seeds & holders.keys()):
         _explain(term, weights, holders)
-    chance = math.log(counts.count()) + 1
-    return _cover(weights, holders, clean_holders, everything.clean * share, chance)
+    return _cover(weights, holders, clean_holders, all_clean, chance)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +113,25 @@ def _explain(term: str, weights: np.ndarray, holders: dict[str, list[int]]) -> N
     explained = set(holders[term])
     weights[holders[term]] *= _WEIGHT_ONCE_EXPLAINED
     for other, numbers in holders.items():
-        if fnmatchcase(other, term) or fnmatchcase(term, other):
+        if _stands_for(term, other) or _stands_for(other, term):
             holders[other] = [number for number in numbers if number not in explained]
 
 
+def _stands_for(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
+
+
+def _greatest_surprise(toxic: Column, clean: Column, all_clean: float) -> Column:
+    """Give a term's ``_surprise`` if its own toxic documents were the only ones left to explain.
+
+    The general rate falls as documents are explained, so a term may beat chance only late. It
+    never does better than this.
+    """
+    lift = (toxic + all_clean) / (toxic + clean)
+    of_clean = F.when(clean > 0, clean * F.log(lift * clean / all_clean)).otherwise(0.0)
+    return toxic * F.log(lift) + of_clean
+
+
 def _surprise(toxic: float, clean: float, rate: float) -> float:
     """Give the log-likelihood ratio of a term's own toxic rate against the general, lower one."""
     own = toxic / (toxic + clean)

@@ -55,14 +55,13 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame | None = None,
-    max_terms: int = 2_000,
     max_training_rows: int = 100_000,
 ) -> ToxicityModel:
     """Learn to score toxicity from a corpus and, if given, ``labels`` (``doc_id``, ``toxic``).
 
     The label model sees the votes on every distinct text. The classifier is fitted on at most
     ``max_training_rows`` of them, drawn evenly, each with its known label or else its posterior.
-    ``max_terms`` bounds the vocabulary from which lexicons are mined.
+    Lexicons are mined from the terms of all distinct labelled texts.
 
     A null text is empty. A null id or label leaves a document unlabelled, and of conflicting labels
     the toxic one counts. Further columns are ignored. An empty corpus gives a model that finds
@@ -75,7 +74,7 @@ def fit_toxicity(
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         known = as_lookup(known.dropna())
         labelled = rows.join(known, "doc_id").select("text", "toxic")
-        mined = mine_terms(labelled, max_terms, max_training_rows)
+        mined = mine_terms(labelled, max_training_rows)
         rows = rows.join(known, "doc_id", "left")
 
     panel = Panel(mined)
