@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tests.support.fixtures import sample_dir
 from tierhouse.llm import jobs
 from tierhouse.llm.decontamination import (
     LeakSearch,
+    anchors,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
@@ -96,6 +98,43 @@ def test_paraphrases_of_the_sample_items_are_recalled(spark):
     assert np.mean([(n, item_id) in found for n, (item_id, _) in enumerate(items)]) >= 0.95
 
 
+@pytest.mark.parametrize("hits_at_a_time", [7, 10_000])
+def test_anchors_lead_to_every_stretch_that_meets_a_clue(monkeypatch, hits_at_a_time):
+    monkeypatch.setattr(anchors, "_HITS_AT_A_TIME", hits_at_a_time)
+    draw = random.Random(0)
+    for _ in range(100):
+        phrases = [draw.choices(range(1, 12), k=draw.randint(1, 20)) for _ in range(4)]
+        clues = [anchors.Clue(p, draw.randint(1, len(p)), len(p) * 3 // 2) for p in phrases]
+        words = draw.choices(range(14), k=draw.randint(0, 80))
+        index = anchors.Anchors.of(clues, np.arange(14))
+        found = set(index.found_in(np.array(words, np.intp)))
+        for n, clue in enumerate(clues):
+            for start in range(len(words)):
+                end = start + clue.reach
+                if (Counter(words[start:end]) & Counter(clue.words)).total() >= clue.needed:
+                    assert any((n, place) in found for place in range(start, end))
+
+
+@pytest.mark.parametrize(
+    ("length", "kept", "answer_words"), [(6, 6, 0), (20, 12, 0), (30, 12, 1), (30, 12, 5)]
+)
+def test_repetitive_text_hides_no_leak_at_the_limits(spark, length, kept, answer_words):
+    def unique(label, count):
+        return " ".join(f"{label}x{place}" for place in range(count))
+
+    items = [(n, unique(f"q{n}", length), unique(f"a{n}", answer_words or 5)) for n in range(300)]
+
+    def host(n, count):
+        words, junk = items[n][1].split(), items[n - 1][1].split()[:2]
+        answer = items[n][2].split()[:answer_words]
+        return " ".join([*junk * (40 + n), *words[:count], "qq", *answer, *junk * 40])
+
+    rows = [(n, host(n, kept if n < 100 else kept - 1)) for n in range(120)]
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    leaks = find_leaks(documents(spark, rows), benchmark)
+    assert_rows(leaks.select("key.doc_id", "item_id"), [(n, n) for n in range(100)])
+
+
 def test_order_and_answers_decide_between_candidates(spark):
     question = prose(30, "question")
     loose = " ".join(word if n % 2 else "qq" for n, word in enumerate(question.split()))

@@ -2,8 +2,9 @@
 
 Corpus and benchmark are cut into passages and weighted by TF-IDF. A randomised SVD over all of
 them gives a latent space, in which every stretch of every document is compared with the benchmark
-by cosine. Candidates are then confirmed by their longest common subsequence of words, and by
-whether they give the item's answer.
+by cosine. The text around an item can hide it there, so every stretch that holds enough of an
+item's words to be a leak is a candidate too. Candidates are then confirmed by their longest common
+subsequence of words, and by whether they give the item's answer.
 """
 
 from tierhouse.llm.decontamination.search import (

@@ -13,6 +13,7 @@ class Probe:
     """Some words of an item, prepared for the bit-parallel longest common subsequence."""
 
     def __init__(self, words: Sequence[int]) -> None:
+        self.words = words
         self.length = len(words)
         self.reach = int(_STRETCH * len(words))
         self._places: dict[int, int] = {}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import document_key, whole_text, with_findings
 from tierhouse.llm.decontamination.alignment import Probe, holds_phrase
+from tierhouse.llm.decontamination.anchors import Anchors, Clue
 from tierhouse.llm.decontamination.latent import LatentSpace, project
 from tierhouse.llm.decontamination.passages import OTHER_WORD, PASSAGE_WORDS, Passages, Vocabulary
 from tierhouse.llm.workers import arrow_layout, batch_of, decoded, map_slices
@@ -27,6 +28,8 @@ _LEAKS = (
 )
 _ANSWER_CUE = re.compile(r"\b(?:answer|solution)\s*(?::|is\b)", re.IGNORECASE)
 _CLOSING_WORDS = 5
+# A shorter answer stands in too many places to lead to its item.
+_TELLING_ANSWER_WORDS = 4
 _WINDOWS_AT_A_TIME = 512
 
 
@@ -38,7 +41,8 @@ class LeakSearch:
         rank: The dimensions of the latent space.
         min_cosine: A candidate is a window of a document this close to a passage of an item.
         min_coverage: It must also reach this share of the passage's length in that direction. A
-            window with one rare word of an item points the right way, but not far.
+            window with one rare word of an item points the right way, but not far. Neither limit
+            can lose a leak: a window with enough of the item's words is a candidate anyway.
         min_overlap: A leak repeats this share of the item's words, in order. Of a long item, any
             three consecutive passages are enough.
         min_overlap_with_answer: The lower share that suffices if the item's answer stands there.
@@ -57,6 +61,11 @@ class LeakSearch:
     min_item_words: int = 5
     block_bytes: int = 1_000_000
 
+    def words_needed(self, length: int, has_answer: bool) -> int:
+        """Say how many of ``length`` words a leak repeats."""
+        share = self.min_overlap_with_answer if has_answer else self.min_overlap
+        return min(max(math.ceil(share * length), self.min_common_words, 1), length)
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
@@ -114,6 +123,20 @@ class _Target(NamedTuple):
     probe: Probe
     answer: list[int]
 
+    @property
+    def extent(self) -> tuple[int, int]:
+        """How many words are read before and after the start of a window to confirm it."""
+        margin = self.probe.reach - len(self.words)
+        return margin, 2 * PASSAGE_WORDS + margin + len(self.answer)
+
+    def clues(self, search: LeakSearch) -> list[Clue]:
+        """Give clues of which every leak meets at least one."""
+        probe, answer = self.probe, self.answer
+        alone, answered = (search.words_needed(probe.length, has) for has in (False, True))
+        if answered >= alone or len(answer) < _TELLING_ANSWER_WORDS:
+            return [Clue(probe.words, min(alone, answered), probe.reach)]
+        return [Clue(probe.words, alone, probe.reach), Clue(answer, len(answer), len(answer))]
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -125,6 +148,8 @@ class _Index:
     word_vectors: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
+    anchors: Anchors
+    target_of_clue: Sequence[int]
 
     def leaks_in(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """Confirm the candidates among a batch's texts."""
@@ -133,18 +158,19 @@ class _Index:
         best: dict[tuple, tuple] = {}
         for text_no, row, target_no, cosine in self.candidates(passages):
             target = self.targets[target_no]
-            margin = target.probe.reach - len(target.words)
-            start = max(row * PASSAGE_WORDS - margin, bounds[text_no])
-            end = min((row + 2) * PASSAGE_WORDS + margin + len(target.answer), bounds[text_no + 1])
+            before, after = target.extent
+            start = max(row * PASSAGE_WORDS - before, bounds[text_no])
+            end = min(row * PASSAGE_WORDS + after, bounds[text_no + 1])
             if match := self._confirmed(target, words[start:end].tolist()):
                 pair = text_no, target.item_id
                 best[pair] = max(best.get(pair, ()), (*match, cosine))
         return ((batch["key"][n].as_py(), item, *match) for (n, item), match in best.items())
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """Give the text, row, target and cosine wherever a window comes close to a target.
+        """Give the text, row, target and cosine wherever a window may hold a target.
 
         A window is a passage and the next, so a verbatim target lies wholly inside some window.
+        It is given if it comes close to the target, and if it meets one of the target's clues.
         """
         windows = project(passages.words, self.word_vectors)
         text_nos = np.repeat(np.arange(len(passages.bounds) - 1), np.diff(passages.bounds))
@@ -158,13 +184,27 @@ class _Index:
             is_close = cosines >= self.search.min_cosine
             columns = (text_nos[rows], rows, targets, cosines)
             yield from zip(*(column[is_close].tolist() for column in columns))
+        for row, target_no in self._anchored(passages, text_nos):
+            cosine = windows[row] @ self.directions[target_no] / (norms[row] or 1)
+            yield int(text_nos[row]), row, target_no, float(cosine)
+
+    def _anchored(self, passages: Passages, text_nos: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Give the row and target of each window in whose extent a clue is met."""
+        last_clue, next_row = None, 0
+        for clue_no, place in self.anchors.found_in(passages.words.ravel()):
+            target_no, text_no = self.target_of_clue[clue_no], text_nos[place // PASSAGE_WORDS]
+            before, after = self.targets[target_no].extent
+            start = max((place - after) // PASSAGE_WORDS + 1, passages.bounds[text_no])
+            end = min((place + before) // PASSAGE_WORDS + 1, passages.bounds[text_no + 1])
+            if clue_no == last_clue:
+                start = max(start, next_row)
+            yield from ((row, target_no) for row in range(start, end))
+            last_clue, next_row = clue_no, end
 
     def _confirmed(self, target: _Target, words: list[int]) -> tuple[float, bool] | None:
         search, probe = self.search, target.probe
         has_answer = holds_phrase(words, target.answer)
-        share = search.min_overlap_with_answer if has_answer else search.min_overlap
-        needed = min(max(math.ceil(share * probe.length), search.min_common_words), probe.length)
-        common = probe.common_words(words, needed)
+        common = probe.common_words(words, search.words_needed(probe.length, has_answer))
         return (common / probe.length, has_answer) if common else None
 
 
@@ -176,10 +216,13 @@ def _search(texts: DataFrame, items: Sequence[Row], search: LeakSearch) -> DataF
         return texts.sparkSession.createDataFrame([], _LEAKS)
     padding = [OTHER_WORD] * PASSAGE_WORDS
     passages = np.array([(target.words + padding)[:PASSAGE_WORDS] for target in targets])
-    word_vectors = LatentSpace.fit(texts, vocabulary, passages, search.rank).word_vectors
+    space = LatentSpace.fit(texts, vocabulary, passages, search.rank)
+    word_vectors = space.word_vectors
     places = project(passages, word_vectors)
     lengths = np.maximum(np.linalg.norm(places, axis=1), np.finfo(np.float32).tiny)
-    index = _Index(search, vocabulary, targets, word_vectors, places / lengths[:, None], lengths)
+    owners, clues = zip(*((n, clue) for n, t in enumerate(targets) for clue in t.clues(search)))
+    directions, anchors = places / lengths[:, None], Anchors.of(clues, space.idf)
+    index = _Index(search, vocabulary, targets, word_vectors, directions, lengths, anchors, owners)
     layout = arrow_layout(_LEAKS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
