@@ -4,6 +4,7 @@ import math
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, table
@@ -20,10 +21,9 @@ def plain_stripping(texts):
     def cells(line):
         raw = re.findall(r"\S+", line, re.ASCII)
         tokens = ["<*>" if re.search("[0-9@]|^https?://", token) else token for token in raw]
-        count, width = len(tokens), min(len(tokens), 16)
+        count = len(tokens)
         leaf = (count, *tokens[:2], line if 2 * tokens.count("<*>") > count else None)
-        cuts = [count * n // max(width, 1) for n in range(width + 1)]
-        return tuple((leaf, n, *tokens[cuts[n] : cuts[n + 1]]) for n in range(width))
+        return tuple((leaf, n, token) for n, token in enumerate(tokens))
 
     def recurs(cell):
         return support[cell] >= (2 if cell[0][0] > 50 else 3)
@@ -77,6 +77,18 @@ def test_variable_fields_are_generalised_and_the_rest_stays(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("length", "variables", "dropped"), [(60, 5, 1), (60, 18, 1), (60, 19, 0), (1000, 100, 1)]
+)
+def test_a_long_notice_is_compared_token_by_token(spark, length, variables, dropped):
+    places = {2 + (length - 2) * n // variables for n in range(variables)}
+    words = prose(length, "notice").split()
+    notices = [" ".join(name if n in places else w for n, w in enumerate(words)) for name in NAMES]
+    rows = [(n, f"{prose(2 * length, n)}\n{notice}") for n, notice in enumerate(notices)]
+    stripped = strip_template_lines(documents(spark, rows))
+    assert_rows(stripped.select("row.doc_id", "n_dropped"), [(n, dropped) for n in range(5)])
+
+
 def test_copies_and_repeats_within_a_document_do_not_make_boilerplate(spark):
     rows = documents(spark, [(n, "the same line\n" * 5) for n in range(9)])
     assert_rows(drop_template_lines(rows, TemplateTree(spare_originals=False)), rows)

@@ -5,7 +5,7 @@ are parsed the same way (after He and others, "Drain", 2017):
 
 1. Tokens that are plainly values (with a digit or an at-sign, or a URL) become a wildcard.
 2. A line descends the tree by its token count and then by its leading tokens, to a leaf.
-3. In the leaf, the line's most common fields are its constants and the others are generalised.
+3. In the leaf, the line's most common tokens are its constants and the others are generalised.
    This takes counts in place of comparisons between lines, so it depends on no order, and a leaf
    is never gathered in one task.
 4. Lines are dropped if their template recurs across documents. A whole passage does not recur by
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import document_key, whole_text, with_findings
@@ -40,9 +40,7 @@ class TemplateTree:
 
     Attributes:
         leading_tokens: The levels of the tree below the token count.
-        fields: A line is compared in this many fields, which together cover all its tokens. In a
-            line of no more tokens than that, each token is a field.
-        similarity: The share of a line's fields that stay constant in its template.
+        similarity: The share of a line's tokens that stay constant in its template.
         min_documents: A template recurs if so many documents with different texts hold it.
         passage_tokens: A longer line is a passage. If fewer than ``min_documents`` share it, it
             stays in the first and goes from the others. A document that is mostly such passages
@@ -52,7 +50,6 @@ class TemplateTree:
     """
 
     leading_tokens: int = 2
-    fields: int = 16
     similarity: float = 0.7
     min_documents: int = 3
     spare_originals: bool = True
@@ -68,7 +65,8 @@ def strip_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     null before all, with ties settled by the texts' hashes. The input's columns are kept in the
     struct ``row`` whatever their names, and an empty table gives an empty result.
     """
-    lines = pinned(_parsed_lines(documents, tree))
+    # Parsed twice and not stored, so that only the tokens of busy leaves are ever written.
+    lines = _parsed_lines(documents, tree)
     is_first, is_boilerplate = F.col("is_first_holder"), F.col("is_boilerplate")
     recurring = _recurring_lines(lines, tree).where(is_boilerplate | ~is_first)
     findings = recurring.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
@@ -115,7 +113,7 @@ def drop_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree(
 
 
 def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Give each line's ``leaf`` and the hashes of its ``fields``. No text goes any further."""
+    """Give each line's ``leaf`` and its ``fields``, a hash per token. No text goes further."""
     line, tokens, count = F.col("line"), F.col("tokens"), F.size("tokens")
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = documents.select(document_key(), "text").select("key.*", numbered)
@@ -128,13 +126,8 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     # A row of figures has no template. It gets a leaf that only its exact repeats reach.
     is_mostly_values = F.size(F.array_remove(tokens, _WILDCARD)) * 2 < count
     leading = F.slice(tokens, 1, tree.leading_tokens)
-    width = F.least(count, F.lit(tree.fields))
     min_holders = F.least(F.when(count > tree.passage_tokens, 2), F.lit(tree.min_documents))
 
-    def field(number: int) -> Column:
-        start, end = ((count.cast("long") * n / width).cast("int") for n in (number, number + 1))
-        return F.hash(F.slice(tokens, start + 1, end - start))
-
     return lines.select(
         "doc_id",
         "text_hash",
@@ -142,7 +135,7 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
         F.octet_length(line).alias("line_bytes"),
         F.xxhash64(count, leading, F.when(is_mostly_values, line)).alias("leaf"),
         min_holders.alias("min_holders"),
-        F.slice(F.array(*map(field, range(tree.fields))), 1, width).alias("fields"),
+        F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
     )
 
 
