@@ -1,5 +1,6 @@
 """Column expressions, one rule at a time."""
 
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions import naming, sql_text, templates
 from tierhouse.functions.casts import strict_cast
 from tierhouse.functions.dates import moment, months_later
-from tierhouse.functions.masking import hidden_pieces, masked, unmasked
-from tierhouse.functions.text import replace_known
+from tierhouse.functions.masking import hidden_pieces, in_folded_form, inside_out, masked, unmasked
+from tierhouse.functions.text import replace_all, replace_known
 
 
 @pytest.fixture
@@ -82,3 +83,26 @@ def test_template_comments_hide_inputs_but_sql_comments_do_not(value_of):
 def test_a_file_name_decides_the_model_and_its_place(value_of, file_path, model_path):
     name = naming.model_name(naming.file_stem(F.lit(file_path)))
     assert value_of(naming.model_path(name)) == model_path
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [("ab-a", "a0b1-a2"), ("\x1fa\x1f$1b", "\x1fa0\x1f$1b1"), ("-", "-"), ("", ""), (None, None)],
+)
+def test_every_match_is_replaced_whatever_else_the_text_holds(value_of, text, expected):
+    numbered = replace_all(F.lit(text).cast("string"), "[ab]", lambda m, n: F.concat_ws("", m, n))
+    assert value_of(numbered) == expected
+
+
+@pytest.mark.parametrize("code", ["((a)(b))((c(d)))", "(a)((((((b))))))((((((c))))))(d)"])
+def test_parentheses_are_folded_to_their_full_depth(value_of, code):
+    assert value_of(inside_out(F.lit(code))) == in_folded_form(code)
+
+
+def test_folding_takes_a_pass_per_level_and_not_per_call(spark):
+    calls = 200_000
+    code = F.repeat(F.lit("f(x), "), F.col("id").cast("int"))
+    wide = spark.range(calls, calls + 1, numPartitions=1).select(inside_out(code))
+    started = time.monotonic()
+    is_folded = wide.first()[0] == f"f{in_folded_form('(x)')}, " * calls
+    assert is_folded and time.monotonic() - started < 30

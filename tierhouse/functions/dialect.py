@@ -33,7 +33,7 @@ from tierhouse.functions.masking import (
 )
 from tierhouse.functions.outer_joins import MARK, with_explicit_joins
 from tierhouse.functions.sql_text import qualified_columns_in
-from tierhouse.functions.text import find_all, replace_all, stripped
+from tierhouse.functions.text import any_of, find_all, replace_all, stripped
 
 # Elements of a legacy date format with Spark's letters for them; of two alike, the longer first.
 DATE_FORMAT_ELEMENTS = {
@@ -116,6 +116,12 @@ DOUBTFUL_CALLS = {
     "TO_TIMESTAMP": "unknown_format",
 }
 
+_TEMPLATES = {
+    **{key: f"{key.split()[0]}(<?{why}?>%1$s)" for key, why in DOUBTFUL_CALLS.items()},
+    **CALLS,
+    "TO_CHAR any literal": "DATE_FORMAT(%1$s)",
+}
+
 # Calls that give a date always, if any argument is one, or if the last is. "" is plain parentheses.
 _GIVE_DATES = ("ADD_MONTHS", "LAST_DAY", "TO_DATE", "TO_TIMESTAMP")
 _PASS_DATES_ON = ("", *"COALESCE GREATEST LAG LEAD LEAST MAX MIN NULLIF NVL TRUNC".split())
@@ -129,7 +135,7 @@ _LITERAL = rf"\A{SPACE}'(\d++)'{SPACE}\z"
 _DATE_NOTE, _NO_DATE_NOTE = NOTES[0], NOTES[4]
 _QUALIFIED_COLUMN = r'(?<![\w."])\w++\.(?:\w++|"\w++")(?!\s*+[(.])'
 _OPERAND = (
-    r"(?!(?:CASE|END|INTERVAL|SELECT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE)\b)"
+    r"(?!\s)(?!(?:CASE|END|INTERVAL|SELECT|WHERE|AND|OR|ON|BY|WHEN|THEN|ELSE)\b)"
     rf"""(?:(?:(?:DATE|TIMESTAMP)\s*+)?'\w++'|[\w.:"]++(?:\s*+{GROUP})?+|{GROUP})"""
     rf"(?:\s*+OVER\s*+{GROUP})?+"
 )
@@ -149,6 +155,8 @@ _TEXT_CHAIN = (
 # Spark takes deployed functions everywhere but in a query's own ORDER BY.
 _SORTS_BY_FUNCTION = rf"(?is)\A(?>.*?\bSELECT\b).*?\bORDER\s++BY\b(?=.*{in_folded_form('LEGACY_')})"
 _DOUBT = r"<\?(\w++)\?>"
+# What one of the rules for operators and clauses needs to see. Most parentheses hold none of it.
+_OPERATOR_OR_CLAUSE = "(?i)" + any_of(MARK, "-", r"\+", r"\|\|", "ORDER", lookup_joins.CALL_NOTE)
 
 
 @dataclass(frozen=True)
@@ -212,8 +220,15 @@ def rewritten(code: Column, pieces: Column) -> Column:
     def null_if_empty(literal: Column) -> Column:
         return F.when(_literal_in(literal, pieces) == "''", "NULL").otherwise(literal)
 
-    code = replace_all(code, r"'\d++'", null_if_empty)
-    done = inside_out(code, _rewritten_flat, lambda head, inside: _call(head, inside, pieces))
+    def with_nulls(once: Column) -> Column:
+        replaced = replace_all(once, r"'\d++'", null_if_empty)
+        return F.when(F.array_contains(pieces, "''"), replaced).otherwise(once)
+
+    done = inside_out(
+        let(code, with_nulls),
+        lambda flat: F.when(flat.rlike(_OPERATOR_OR_CLAUSE), _rewritten_flat(flat)).otherwise(flat),
+        lambda head, inside: _call(head, inside, pieces),
+    )
     doubted = F.regexp_replace(done, "[()]", "<?unbalanced?>$0")
     return unfolded(lookup_joins.with_plain_calls(doubted))
 
@@ -265,7 +280,9 @@ def _with_doubtful_sorts(flat: Column) -> Column:
 
 def _literal_in(argument: Column, pieces: Column) -> Column:
     """Give the literal that an argument consists of, quotes included, or null."""
-    return F.get(pieces, F.regexp_extract(argument, _LITERAL, 1).try_cast("int"))
+    # A cast that fails costs an exception, so it is only tried on a literal's number.
+    number = F.when(argument.rlike(_LITERAL), F.regexp_extract(argument, _LITERAL, 1))
+    return F.get(pieces, number.try_cast("int"))
 
 
 def _call(head: Column, inside: Column, pieces: Column) -> Column:
@@ -273,8 +290,7 @@ def _call(head: Column, inside: Column, pieces: Column) -> Column:
     name = F.upper(F.regexp_replace(head, r"(?i)\A(?:SELECT|WHERE|AND|OR|WHEN|THEN|ELSE)\b|\s", ""))
     arguments = F.transform(F.split(inside, ","), stripped)
 
-    def rewrite(call: Column) -> Column:
-        name, arguments = call["name"], call["arguments"]
+    def rewrite(name: Column, arguments: Column) -> Column:
         is_lookup = F.substring_index(name, ".", -1) == lookup_joins.LOOKUP_FUNCTION
         special = [
             (is_lookup & (F.size(arguments) == 2), lookup_joins.noted_call(*_first(arguments, 2))),
@@ -284,7 +300,14 @@ def _call(head: Column, inside: Column, pieces: Column) -> Column:
         note = F.when(_gives_date(name, arguments), _DATE_NOTE)
         return F.concat_ws("", first_match(special, ruled), note)
 
-    return let(F.struct(name.alias("name"), arguments.alias("arguments")), rewrite)
+    def if_known(name: Column) -> Column:
+        of_dates = (*_GIVE_DATES, *_PASS_DATES_ON, *_PASS_LAST_DATE_ON, "CAST")
+        is_known = name.isin(*_names_taking(""), *of_dates, "OVER")
+        is_known |= name.endswith(lookup_joins.LOOKUP_FUNCTION)
+        ruled = let(arguments, lambda once: rewrite(name, once))
+        return F.when(is_known, ruled).otherwise(kept_call(head, inside))
+
+    return let(name, if_known)
 
 
 def _gives_date(name: Column, arguments: Column) -> Column:
@@ -310,16 +333,17 @@ def _by_rule(name: Column, arguments: Column, pieces: Column) -> Column:
     literal, count = _literal_in(second, pieces), F.size(arguments)
     is_format = name.startswith("TO_") & literal.rlike(_DATE_FORMAT)
     is_unit = ~name.startswith("TO_") & literal.rlike(_DATE_UNIT)
+    fits = {
+        " date": (count == 1) & first.rlike(_IS_DATE),
+        " any literal": (count == 2) & (is_format | is_unit),
+        " subquery": unfolded(F.array_join(arguments, "")).rlike(r"(?i)\bSELECT\b"),
+    }
     kinds = [
-        F.when((count == 1) & first.rlike(_IS_DATE), " date"),
-        F.when((count == 2) & (is_format | is_unit), " any literal"),
-        F.when(unfolded(F.array_join(arguments, "")).rlike(r"(?i)\bSELECT\b"), " subquery"),
-        F.repeat(F.lit(" any"), count),
+        *(F.when(name.isin(_names_taking(kind)) & fit, kind) for kind, fit in fits.items()),
+        F.when(name.isin(_names_taking(" any")), F.repeat(F.lit(" any"), count)),
         F.lit(""),
     ]
-    doubts = {key: f"{key.split()[0]}(<?{why}?>%1$s)" for key, why in DOUBTFUL_CALLS.items()}
-    templates = doubts | CALLS | {"TO_CHAR any literal": "DATE_FORMAT(%1$s)"}
-    fitting = F.transform(F.array(*kinds), lambda kind: mapped(F.concat(name, kind), templates))
+    fitting = F.transform(F.array(*kinds), lambda kind: mapped(F.concat(name, kind), _TEMPLATES))
 
     def write(template: Column) -> Column:
         tagged = F.array(first, F.regexp_replace(second, r"'(?=\d)", "'format"))
@@ -331,8 +355,13 @@ def _by_rule(name: Column, arguments: Column, pieces: Column) -> Column:
         text = F.printf(cased, F.printf(template, listed, first, second, third))
         return F.when(template.isNotNull(), folded(text))
 
-    names = sorted({signature.split()[0] for signature in templates})
-    return F.when(name.isin(names), let(F.get(F.filter(fitting, F.isnotnull), 0), write))
+    most_specific = F.get(F.filter(fitting, F.isnotnull), 0)
+    return F.when(name.isin(_names_taking("")), let(most_specific, write))
+
+
+def _names_taking(kinds: str) -> list[str]:
+    """List the functions that have a template for arguments which end in these kinds."""
+    return sorted({signature.split()[0] for signature in _TEMPLATES if signature.endswith(kinds)})
 
 
 def _with_day_arithmetic(flat: Column) -> Column:

@@ -37,7 +37,11 @@ NOTES = "".join(chr(_FOLDED_BLOCK + number) for number in range(ord("\t")))
 GROUP = "[\ue000-\ue07f][^\\x00-\\x7f]*+"
 # The whole code is handled as the last call, to a function of this name.
 _WHOLE = ":whole:"
-_INNERMOST = r"(?:(?<![\w.:])[\w.:]++\s*+)?\([^()]*+\)"
+_PAIR = r"\([^()]*+\)"
+_INNERMOST_CALL = rf"(?:(?<![\w.:])[\w.:]++\s*+)?{_PAIR}"
+# Much faster to find, and enough where the name before a pair makes no difference.
+_INNERMOST_PAIR = any_of(_PAIR, rf"{_WHOLE}(?<![\w.:]{_WHOLE}){_PAIR}")
+_SIDE_BY_SIDE = "|".join(r"\)" * depth + r"\(" * depth for depth in (1, 2, 3, 4))
 
 
 def in_folded_form(text: str) -> str:
@@ -71,6 +75,7 @@ def inside_out(
     name before the pair and its rewritten content. Both must fold any parentheses that they write.
     Code whose parentheses do not match is left as it is.
     """
+    innermost = _INNERMOST_PAIR if rewrite_call is kept_call else _INNERMOST_CALL
 
     def fold_one(group: Column) -> Column:
         inside = F.substring_index(F.substring_index(group, "(", -1), ")", 1)
@@ -82,12 +87,11 @@ def inside_out(
         return let(let(inside, rewrite_flat), closed)
 
     def fold_level(text: Column, _: Column) -> Column:
-        return F.when(text.contains("("), replace_all(text, _INNERMOST, fold_one)).otherwise(text)
+        return F.when(text.contains("("), replace_all(text, innermost, fold_one)).otherwise(text)
 
     def fold_all(once: Column) -> Column:
-        most_levels = F.length(once) - F.length(F.replace(once, F.lit("("), F.lit("")))
         whole = F.concat(F.lit(f"{_WHOLE}("), once, F.lit(")"))
-        done = F.aggregate(F.sequence(F.lit(0), most_levels), whole, fold_level)
+        done = F.aggregate(F.sequence(F.lit(0), _most_levels(once)), whole, fold_level)
         return let(done, lambda flat: F.when(flat.rlike("[()]"), once).otherwise(flat))
 
     return let(code, fold_all)
@@ -129,3 +133,9 @@ def unmasked(
         return convert(stand_in, F.get(pieces, F.regexp_extract(stand_in, r"\d+", 0).cast("int")))
 
     return F.btrim(replace_all(code, _STAND_IN, original), F.lit(" \t\r\n"))
+
+
+def _most_levels(code: Column) -> Column:
+    """Bound how deep code is nested. Pairs side by side fold together, and count once."""
+    signs = F.regexp_replace(code, r"[^()]++", "")
+    return F.regexp_count(F.regexp_replace(signs, _SIDE_BY_SIDE, ""), F.lit(r"\("))

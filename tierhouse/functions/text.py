@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable, Mapping
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import let, mapped
 
+# A control character that marks where a text is to be cut.
+_CUT = "\x1f"
+
 
 def null_if_empty(text: Column) -> Column:
     """Turn empty text into null."""
@@ -53,13 +57,28 @@ def replace_all(text: Column | str, pattern: str, replace: Callable[..., Column]
 
     Inserted text is taken literally and is not searched again. No match may be empty.
     """
+    takes_index = len(inspect.signature(replace).parameters) == 2
 
-    def replaced(once: Column) -> Column:
-        return weave(once, pattern, F.transform(find_all(once, pattern), replace))
+    def replaced(part: Column, place: Column) -> Column:
+        new = replace(part, F.shiftright(place, 1)) if takes_index else replace(part)
+        return F.when(place.bitwiseAND(1) == 0, part).otherwise(new)
 
-    return let(text, replaced)
+    parts = let(text, lambda once: _cut_at_matches(once, pattern))
+    return F.array_join(F.transform(parts, replaced), "")
 
 
 def replace_known(text: Column | str, pattern: str, replacements: Mapping[str, str]) -> Column:
     """Replace the matches that are keys of ``replacements``, and leave the others."""
     return replace_all(text, pattern, lambda found: F.coalesce(mapped(found, replacements), found))
+
+
+def _cut_at_matches(text: Column, pattern: str) -> Column:
+    """Cut text into parts of which every second one is a match.
+
+    ``split`` compiles its pattern for every value, so the matches are marked in a single search
+    and the text is split at the marks. Only text that holds the mark itself is searched twice.
+    """
+    marked = F.regexp_replace(text, pattern, f"{_CUT}$0{_CUT}")
+    pairs = F.zip_with(F.split(text, pattern), find_all(text, pattern), lambda a, b: F.array(a, b))
+    interleaved = F.filter(F.flatten(pairs), F.isnotnull)
+    return F.when(text.contains(_CUT), interleaved).otherwise(F.split(marked, _CUT))

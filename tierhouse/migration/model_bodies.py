@@ -32,16 +32,21 @@ _INSERT = rf"(?is)\A{SPACE}INSERT\s++INTO\s++{_TARGET}"
 _INSERT_BY_NAME = rf"{_INSERT}\s*+\(([\w\s,]++)\){_QUERY}"
 _MERGE = rf"(?is)\A{SPACE}MERGE\s++INTO\s++{_TARGET}(?:\s++(?!USING\b)\w++)?\s++USING\s*+"
 _MERGE_KEY = r"(?i)\bON\s*+\(\s*+\w++\.(\w++)\s*+=\s*+[\w.]++\s*+\)\s*+WHEN\s++(?:NOT|MATCHED)\b"
-_SELECT_LIST = r"(?is)\bSELECT\b(.*?)(?:\b(?:FROM|WHERE|UNION|EXCEPT|INTERSECT)\b|\z)"
+# Only the first letters of the keywords that end the list are looked at closely.
+_SELECT_LIST = r"(?is)\bSELECT\b((?:[^EFIUW]++|(?!\b(?:FROM|WHERE|UNION|EXCEPT|INTERSECT)\b).)*+)"
 _ALL_OF_SUBQUERY = (
     rf"(?i)\A\s*+(?:WITH\s++(\w++)\s++AS\s*+({GROUP})\s*+)?"
     rf"SELECT\s*+\*\s*+FROM\s*+(?:\1\b|({GROUP}))"
     r"(?:\s++(?!WHERE\b|ORDER\b)\w++)?\s*+(?:\z|WHERE\b|ORDER\b)"
 )
-_FIELD_NAME = r'(?i)(?:\A|\.|[^-+*/|\s]\s)\s*+(?:"\d++_(\w++)"|(?!END\b|NULL\b)([a-z_]\w*+))\s*+\z'
+# The name that a select item ends in, quoted or bare. It is read backwards, which needs no search.
+_REVERSED_FIELD_NAME = (
+    r'(?i)\A\s*+(?:"(?=\w+_\d++")|(?!(?:DNE|LLUN)(?!\w))(?=\w++(?<!\d)(?!")))'
+    r'(\w+(?=_\d++")|\w++)(?:_\d++")?+(?:\s*+(?:\z|\.)|\s++[^-+*/|])'
+)
 _KEY_NAME = r"(?:\A|_)(?:key|id)\z"
 
-_OPERAND = rf"""(?!(?:AND|OR|NOT|WHERE|ON|WHEN)\b)(?:[\w.:"']++(?:\s*+{GROUP})?+|{GROUP})"""
+_OPERAND = rf"""(?!\s)(?!(?:AND|OR|NOT|WHERE|ON|WHEN)\b)(?:[\w.:"']++(?:\s*+{GROUP})?+|{GROUP})"""
 _VALUE = rf"{_OPERAND}(?:\s*+[-+*/]\s*+{_OPERAND})*+"
 _COMPARES = "(?i)[<>=]|BETWEEN"
 _COMPARISON = (
@@ -170,11 +175,10 @@ def _output_fields(query: Column) -> Column:
     """Name a query's fields, or none if a ``*`` stands for more than one subquery's."""
 
     def name(item: Column, place: Column) -> Column:
-        spelt = F.concat(*(F.regexp_extract(item, _FIELD_NAME, group) for group in (1, 2)))
+        spelt = F.reverse(F.regexp_extract(F.reverse(item), _REVERSED_FIELD_NAME, 1))
         return F.coalesce(let(F.lower(spelt), null_if_empty), F.format_string("field_%d", place))
 
-    def fields(flat: Column) -> Column:
-        items = F.regexp_extract(flat, _SELECT_LIST, 1)
+    def fields(items: Column) -> Column:
         is_known = items.rlike(r"\S") & ~items.rlike(r"\*\s*+(?:,|\z)")
         return F.when(is_known, F.transform(F.split(items, ","), name)).otherwise(text_array())
 
@@ -183,7 +187,8 @@ def _output_fields(query: Column) -> Column:
         return inside_out(_inside(subquery))
 
     flat = inside_out(F.regexp_replace(query, MASKED_COMMENT, " "))
-    return let(where_found(flat, _ALL_OF_SUBQUERY, innermost), fields)
+    flat = where_found(flat, _ALL_OF_SUBQUERY, innermost)
+    return let(F.regexp_extract(flat, _SELECT_LIST, 1), fields)
 
 
 def _with_tags(query: Column, registry: Registry) -> Column:
@@ -233,7 +238,10 @@ def _with_load_guards(query: Column) -> Column:
         code = F.replace(code, F.lit(":delta_filter"), delta_filter)
         return unfolded(inside_out(code, lambda flat: where_found(flat, _COMPARES, guard_flat)))
 
-    has_bounds = (F.size("load_bounds") > 0) | F.lower("query").contains(F.col("model_name"))
-    query = let(query, lambda once: F.when(has_bounds, with_guards(once)).otherwise(once))
-    query = replace_known(query, _PARAMETER, _WITH_DEFAULTS)
+    def if_bounded(code: Column) -> Column:
+        names_itself = F.lower("query").contains(F.col("model_name"))
+        has_mark = names_itself & code.rlike(r"(?i)\{\{ this \}\}|:delta_filter")
+        return F.when((F.size("load_bounds") > 0) | has_mark, with_guards(code)).otherwise(code)
+
+    query = replace_known(let(query, if_bounded), _PARAMETER, _WITH_DEFAULTS)
     return F.regexp_replace(query, _PARAMETER, "{{ var('$1') }}")
