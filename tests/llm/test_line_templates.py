@@ -1,6 +1,7 @@
 """Recurring templates go and prose stays. The notices and names are made up."""
 
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from tests.llm.support import documents, prose, table
 from tests.support.compare import assert_rows, plan_of
 from tierhouse.llm import jobs
 from tierhouse.llm.line_templates import TemplateTree, drop_template_lines, strip_template_lines
+from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING
 
 NAMES = "Ann Bo Cy Di Ed".split()
 
@@ -121,6 +123,38 @@ def test_a_very_common_line_goes_even_from_a_very_long_document(spark):
     )
 
 
+@pytest.mark.parametrize("count", [300, 2500])
+def test_a_leaf_of_any_size_agrees_with_the_plain_restatement(spark, count):
+    chance = random.Random(count)
+    notices = [prose(10, name).split() for name in NAMES[:3]]
+
+    def variant():
+        words = list(chance.choice(notices))
+        for place in chance.sample(range(10), chance.randrange(7)):
+            words[place] = "".join(chance.choices("abcdefghijklmnop", k=chance.randint(1, 4)))
+        return chance.choice(["Please note ", " Please\tnote  "]) + " ".join(words)
+
+    texts = {n: f"{prose(30, n)}\n{variant()}" for n in range(count)}
+    expected = list(plain_stripping(texts))
+    assert {dropped for _, _, dropped in expected} == {0, 1}
+    stripped = strip_template_lines(documents(spark, list(texts.items())))
+    assert_rows(stripped.select("row.doc_id", "text", "n_dropped"), expected)
+
+
+def test_lines_that_share_a_leaf_by_chance_are_not_shuffled_token_by_token(spark, configure):
+    def bytes_shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, f"{prose(2, n % 50)} {prose(400, f'line {n}')}") for n in range(1000)]
+    before = bytes_shuffled()
+    assert_rows(drop_template_lines(documents(spark, rows)), rows)
+    assert 0 < bytes_shuffled() - before < 3 * sum(len(text) for _, text in rows)
+
+
 def test_odd_rows_pass_unchanged(odd_documents, no_documents):
     kept = drop_template_lines(odd_documents)
     assert kept.dtypes == odd_documents.dtypes

@@ -6,8 +6,8 @@ are parsed the same way (after He and others, "Drain", 2017):
 1. Tokens that are plainly values (with a digit or an at-sign, or a URL) become a wildcard.
 2. A line descends the tree by its token count and then by its leading tokens, to a leaf.
 3. In the leaf, the line's most common tokens are its constants and the others are generalised.
-   This takes counts in place of comparisons between lines, so it depends on no order, and a leaf
-   is never gathered in one task.
+   This takes counts in place of comparisons between lines, so it depends on no order. A small leaf
+   is counted in the task that its lines are sent to, and a crowded one across all tasks.
 4. Lines are dropped if their template recurs across documents. A whole passage does not recur by
    chance, so it needs fewer documents than a short line.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import document_key, whole_text, with_findings
@@ -32,6 +32,11 @@ _VALUE_TOKEN = r"(?<!\S)(?:[^\s0-9@]*+[0-9@]|https?://)\S*"
 _FEWEST_CONSTANTS = 4
 # A leaf, and the number of texts from which its lines recur.
 _LEAF = ["leaf", "min_holders"]
+# A token in its place. The field comes first, as it decides most comparisons in a sort.
+_CELL = ["field", "position", "leaf"]
+# A leaf with more lines or tokens is too crowded for one task. The results do not depend on these.
+_SMALL_LEAF_LINES = 2_000
+_SMALL_LEAF_TOKENS = 500_000
 
 
 @dataclass(frozen=True)
@@ -120,11 +125,15 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     masked = F.when(
         line.rlike(_SIGN_OF_VALUE), F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD)
     ).otherwise(line)
-    split = F.array_remove(F.split(masked, r"\s+"), "")
+    # Most lines have single spaces between their tokens, and need no regular expression to split.
+    is_uneven = line.rlike(r"[\t\x0B\f\r]") | F.concat(F.lit(" "), line, F.lit(" ")).contains("  ")
+    split = F.when(is_uneven, F.array_remove(F.split(masked, r"\s+"), ""))
+    split = split.otherwise(F.split(masked, " "))
     lines = lines.where(line.rlike(r"\S")).withColumn("tokens", split)
 
     # A row of figures has no template. It gets a leaf that only its exact repeats reach.
-    is_mostly_values = F.size(F.array_remove(tokens, _WILDCARD)) * 2 < count
+    has_values = F.array_contains(tokens, _WILDCARD)
+    is_mostly_values = has_values & (F.size(F.array_remove(tokens, _WILDCARD)) * 2 < count)
     leading = F.slice(tokens, 1, tree.leading_tokens)
     min_holders = F.least(F.when(count > tree.passage_tokens, 2), F.lit(tree.min_documents))
 
@@ -135,6 +144,7 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
         F.octet_length(line).alias("line_bytes"),
         F.xxhash64(count, leading, F.when(is_mostly_values, line)).alias("leaf"),
         min_holders.alias("min_holders"),
+        count.alias("n_tokens"),
         F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
     )
 
@@ -143,12 +153,16 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each line whose template recurs, once, and whether its document is the first holder."""
     holders = F.count_distinct("text_hash").alias("holders")
     recurs = F.col("holders") >= F.col("min_holders")
-    busy_leaves = as_lookup(lines.groupBy(*_LEAF).agg(holders).where(recurs).select("leaf"))
+    is_crowded = (F.count("*") > _SMALL_LEAF_LINES) | (F.sum("n_tokens") > _SMALL_LEAF_TOKENS)
+    leaves = lines.groupBy(*_LEAF).agg(holders, is_crowded.alias("is_crowded"))
+    busy_leaves = as_lookup(leaves.where(recurs).select("leaf", "is_crowded"))
     lines = pinned(lines.join(busy_leaves, "leaf").withColumn("shape", F.xxhash64("fields")))
 
-    shapes = pinned(lines.groupBy(*_LEAF, "shape", "fields").agg(holders))
-    templates = as_lookup(_templates(shapes, tree))
-    lines = pinned(lines.drop("fields").join(templates, ["leaf", "shape"]))
+    templates = _templates(_common_in_small_leaves(lines.where("NOT is_crowded")), tree)
+    if not (crowded := lines.where("is_crowded")).isEmpty():
+        templates = templates.unionByName(_templates(_common_in_crowded_leaves(crowded), tree))
+    lines = lines.drop("fields", "n_tokens", "is_crowded")
+    lines = pinned(lines.join(as_lookup(templates), ["leaf", "shape"]))
     first_text = F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
     texts = lines.groupBy(*_LEAF, "template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     recurring = texts.groupBy(*_LEAF, "template").agg(F.count("*").alias("holders"), first_text)
@@ -159,23 +173,72 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return found.distinct()
 
 
+def _common_in_small_leaves(lines: DataFrame) -> DataFrame:
+    """Give each distinct line its ``common`` cells, in a single shuffle of whole lines.
+
+    In a large corpus most lines share a leaf by chance, and a shuffled row per token would take
+    many times the room of their text. Every group here lies within a leaf, so no cell is shuffled.
+    """
+    cell = F.posexplode("fields").alias("position", "field")
+    return (
+        _shapes(lines.repartition("leaf"))
+        .select(*_LEAF, "shape", "n_tokens", "holders", cell)
+        .withColumn("support", F.sum("holders").over(Window.partitionBy(*_CELL)))
+        .where("support >= min_holders")
+        .groupBy("shape", "leaf", "n_tokens")
+        .agg(_common_cells().alias("common"))
+    )
+
+
+def _common_in_crowded_leaves(lines: DataFrame) -> DataFrame:
+    """Give each distinct line its ``common`` cells, without gathering a leaf in one task.
+
+    The lines of a crowd are mostly alike, so only cells that differ from its most held line become
+    rows. A cell of that usual line has the support of all lines that do not differ there.
+    """
+    shapes, weight = pinned(_shapes(lines)), F.sum("holders")
+    most_held = F.max(F.struct("holders", "fields"))["fields"].alias("usual")
+    leaves = shapes.groupBy(*_LEAF).agg(most_held, weight.alias("total"))
+
+    def is_in(fields: str, cell: Column) -> Column:
+        return F.get(fields, cell["position"]) == cell["field"]
+
+    cells = F.transform("fields", lambda f, n: F.struct(n.alias("position"), f.alias("field")))
+    differing = F.inline(F.filter(cells, lambda cell: ~is_in("usual", cell)))
+    variants = shapes.join(as_lookup(leaves), _LEAF).select(*_LEAF, "shape", "holders", differing)
+    support = variants.groupBy(*_CELL, "min_holders").agg(weight.alias("support"))
+    recurring = as_lookup(support.where("support >= min_holders").drop("min_holders"))
+    own = variants.join(recurring, _CELL).groupBy("shape", "leaf").agg(_common_cells().alias("own"))
+
+    dissent = variants.groupBy("leaf", "position").agg(weight.alias("dissent"))
+    usual = (
+        leaves.select(*_LEAF, "total", F.posexplode("usual").alias("position", "field"))
+        .join(dissent, ["leaf", "position"], "left")
+        .withColumn("support", F.col("total") - F.coalesce("dissent", F.lit(0)))
+        .groupBy("leaf")
+        .agg(_common_cells().alias("usual"))
+    )
+    shared = F.filter("usual", lambda cell: is_in("fields", cell))
+    shapes = shapes.join(own, ["shape", "leaf"], "left").join(as_lookup(usual), "leaf")
+    return shapes.withColumn("common", F.concat(shared, F.coalesce("own", F.array())))
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Give each distinct line of a leaf, with the number of texts that are its ``holders``."""
+    holders = F.count_distinct("text_hash").alias("holders")
+    return lines.groupBy(*_LEAF, "shape", "n_tokens", "fields").agg(holders)
+
+
+def _common_cells() -> Column:
+    """Collect the cells with enough ``support``, as structs that sort the most common first."""
+    cell = F.struct((-F.col("support")).alias("rank"), "position", "field")
+    return F.collect_list(F.when(F.col("support") >= F.col("min_holders"), cell))
+
+
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Name the ``template`` of each distinct line that has enough recurring fields for one."""
-    width = F.size("fields")
+    """Name the ``template`` of each distinct line that has enough ``common`` cells for one."""
+    width = F.col("n_tokens")
     needed = F.greatest(F.ceil(width * tree.similarity), F.least(width, F.lit(_FEWEST_CONSTANTS)))
-    cells = shapes.select(
-        *_LEAF,
-        "shape",
-        "holders",
-        needed.cast("int").alias("needed"),
-        F.posexplode("fields").alias("position", "field"),
-    )
-    cell = ["leaf", "position", "field"]
-    support = cells.groupBy(*cell, "min_holders").agg(F.sum("holders").alias("support"))
-    common = as_lookup(support.where("support >= min_holders").drop("min_holders"))
-
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "position", "field")))
-    lines = cells.join(common, cell).groupBy("leaf", "shape", "needed").agg(ranked.alias("ranked"))
-    constants = F.slice("ranked", 1, F.col("needed"))
-    complete = lines.where(F.size("ranked") >= F.col("needed"))
+    constants = F.slice(F.sort_array("common"), 1, needed.cast("int"))
+    complete = shapes.where(F.size("common") >= needed)
     return complete.select("leaf", "shape", F.xxhash64(constants).alias("template"))
