@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tierhouse.errors import ConfigurationError
 from tierhouse.jobs import quality
 from tierhouse.operators import checks
@@ -40,6 +40,38 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark):
     assert_rows(checks.verdict(report), [(1, 2, 2, 1, "failed")])
 
 
+@pytest.mark.parametrize("key", [["id"], ["id", "part"]])
+def test_a_primary_key_is_tested_in_one_scan(spark, tmp_path, key):
+    spark.range(10).selectExpr("id", "id % 2 AS part").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t")
+    report = checks.run_suite({"t": rows}, {"t": checks.primary_key(*key)})
+    assert plan_of(report).count("FileScan") == 1
+    assert_rows(report.select("row_count", "status"), [(10, "pass")] * (1 + len(key)))
+
+
+NAN = float("nan")
+ODD_KEYS = [(1, 1.0), (1, 2.0), *[(2, 1.0)] * 3, *[(None, 1.0), (3, None), (4, NAN)] * 2]
+
+
+@pytest.mark.parametrize(
+    ("rows", "key", "failures"),
+    [
+        (ODD_KEYS, ["id"], [4, 2]),
+        (ODD_KEYS, ["part"], [1, 2]),
+        (ODD_KEYS, ["id", "part"], [1, 2, 2]),
+        ([(None, None)] * 2, ["id", "part"], [0, 2, 2]),
+        ([], ["id"], [0, 0]),
+    ],
+)
+def test_a_primary_key_counts_repeats_and_nulls_as_its_single_checks_do(spark, rows, key, failures):
+    tables = {"t": spark.createDataFrame(rows, "id long, part double")}
+    suite = checks.primary_key(*key)
+    report = checks.run_suite(tables, {"t": suite}).collect()
+    assert [line.failures for line in report] == failures
+    assert {line.row_count for line in report} == {len(rows)}
+    assert report == [checks.run_suite(tables, {"t": [check]}).first() for check in suite]
+
+
 def test_the_suite_can_come_from_a_file(spark, small_dir, tmp_path):
     suite_file = tmp_path / "suite.json"
     suite_file.write_text(json.dumps({"enum_codes": [{"test": "unique", "column": "enum_id"}]}))

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
@@ -98,9 +98,12 @@ class Unique(Check):
             .select(F.concat_ws("|", *self.key).alias("key_value"), "row_count", "distinct_rows")
         )
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """Give each value of the key, null included, with its number of rows in ``_n``."""
+        return rows.groupBy(*self.key).agg(F.count("*").alias("_n"))
+
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        counts = rows.select(*self.key).dropna().groupBy(*self.key).agg(F.count("*").alias("_n"))
-        return counts.agg(F.count_if(F.col("_n") > 1))
+        return self.tally(rows.select(*self.key).dropna()).agg(F.count_if(F.col("_n") > 1))
 
 
 @dataclass(frozen=True)
@@ -220,20 +223,51 @@ def _resolved(check: Check, rows: DataFrame, tables: Tables) -> Column | DataFra
 
 def _counts(model: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
     """Count a model's rows and its checks' failures, as named values in the column ``count``."""
+    rows, row_checks, apart = tables[model], [], {}
     in_one_scan = [_named(model, F.count("*"))]
     for check in {repr(check): check for check in checks}.values():
         try:
-            failures = _resolved(check, tables[model], tables)
+            failures = _resolved(check, rows, tables)
         except (AnalysisException, MissingTableError) as error:
             log.error("%s cannot run on %s: %s", check, model, error)
             continue
         if isinstance(failures, DataFrame):
-            yield failures.toDF("n").select(_named(f"{model} {check}", F.col("n")))
+            apart[f"{model} {check}"] = failures
         else:
+            row_checks.append(check)
             in_one_scan.append(_named(f"{model} {check}", failures))
-    scanned = tables[model].agg(F.array(*in_one_scan).alias("counts"))
+
+    # If the scan would only test a primary key for nulls, the key's own tally can stand in for it.
+    unique, *not_null = primary_key(*(check.column for check in row_checks))
+    if row_checks == not_null and f"{model} {unique}" in apart:
+        del apart[f"{model} {unique}"]
+        rows = unique.tally(rows)
+        in_one_scan = _primary_key_counts(model, unique, rows)
+
+    for name, failures in apart.items():
+        yield failures.toDF("n").select(_named(name, F.col("n")))
+    scanned = rows.agg(F.array(*in_one_scan).alias("counts"))
     yield scanned.select(F.explode("counts").alias("count"))
 
 
+def _primary_key_counts(model: str, unique: Unique, tally: DataFrame) -> list[Column]:
+    """Aggregate a key's tally to the model's rows, its repeated keys and each column's nulls."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    # Like ``dropna`` in ``Unique``, this takes NaN for a missing value.
+    has_values = (
+        F.col(name).isNotNull() & (~F.isnan(name) if kind in ("float", "double") else True)
+        for name, (_, kind) in zip(unique.key, tally.dtypes)
+    )
+    is_repeated = reduce(and_, has_values) & (F.col("_n") > 1)
+    return [
+        _named(model, rows_where(F.lit(True))),
+        _named(f"{model} {unique}", F.count_if(is_repeated)),
+        *(_named(f"{model} {NotNull(c)}", rows_where(F.col(c).isNull())) for c in unique.key),
+    ]
+
+
 def _named(name: str, count: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), count.cast("bigint").alias("value")).alias("count")
