@@ -1,5 +1,7 @@
 """The label model, lexicon mining and held-out accuracy. The abusive texts are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from tests.support.fixtures import sample_dir
 from tierhouse.llm import jobs, stages
 from tierhouse.llm.toxicity import fit_toxicity
 from tierhouse.llm.toxicity.label_model import LabelModel
-from tierhouse.llm.toxicity.mining import mine_terms
-from tierhouse.llm.toxicity.voters import VOTERS, Panel
+from tierhouse.llm.toxicity.mining import mine_terms, term_counts
+from tierhouse.llm.toxicity.voters import STEM_LENGTHS, VOTERS, Panel, spaced_words, terms_of
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
@@ -54,6 +56,32 @@ def test_mining_finds_the_stem_and_not_the_words_beside_it(spark):
     assert mine_terms(labelled, max_training_rows=1000) == ["xorq*"]
 
 
+def test_a_text_gives_only_the_stems_that_its_words_share():
+    terms = terms_of("Grumbo, grumba, GRUMBA! grum wonderful")
+    assert sorted(terms) == sorted("grum grumba grumbo wonderful gru* gru* grum* grumb*".split())
+
+
+ODD_TEXTS = [None, "", " \n", "gru grum grumb grumba grumbazzle grumbazzles g*u", "İİİİx 𝒶𝒷𝒸𝒹 𝒶𝒷𝒸é"]
+
+
+def counted_one_by_one(rows):
+    counts = {True: Counter(), False: Counter()}
+    for text, is_toxic in set(rows):
+        words = set(spaced_words((text or "").lower()).split())
+        stems = {f"{word[:n]}*" for word in words for n in STEM_LENGTHS if len(word) > n}
+        counts[bool(is_toxic)].update({"", *words, *stems})
+    return [(term, n, counts[False][term]) for term, n in counts[True].items() if n >= 3]
+
+
+def test_each_distinct_text_counts_once_for_each_of_its_words_and_stems(spark):
+    texts = [*ODD_TEXTS, *(f"{ODD_TEXTS[n % 5]} {prose(200, n)}" for n in range(60))]
+    rows = [(text, n % 3 > 0) for n, text in enumerate(texts)]
+    rows += rows[:20] * 2 + [(text, label) for text in texts[:9] for label in (True, False, None)]
+    labelled = spark.createDataFrame(rows, "text string, toxic boolean")
+    assert_rows(term_counts(labelled), counted_one_by_one(rows))
+    assert term_counts(labelled.limit(0)).isEmpty()
+
+
 def fitted(spark, toxic, clean):
     labels = [(n, n < len(toxic)) for n in range(len(toxic) + len(clean))]
     labels = spark.createDataFrame(labels, "doc_id long, toxic boolean")

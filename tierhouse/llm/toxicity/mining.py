toxicity_scores (op3): add word stems after the words are summed

Symptom: Mining the lexicon shuffled almost as many bytes of term counts as of labelled text, because every task sent up to six stems for each word it met.
Evidence: On 0.51 GB the counting stage wrote 9,639,111 rows and 166 MB of the job's 358 MB of shuffle, and was its slowest stage.
Fix: Tasks send words, and only the stems that two words of one text share; Spark derives every stem's exact count from the summed words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 428 -> 399 s, shuffle 0.36 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 2694 -> 2393 s, shuffle 3.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 36.36 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 169 -> 154 MB; with hot keys, at 0.6 GB of input CPU 268 -> 258 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 76 -> 70 MB.

@@ -11,7 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.toxicity.voters import SEED_LEXICONS, Lexicon, spaced_words, terms_of
+from tierhouse.llm.toxicity.voters import (
+    SEED_LEXICONS,
+    STEM_LENGTHS,
+    Lexicon,
+    spaced_words,
+    terms_of,
+)
 from tierhouse.llm.workers import decoded, map_slices, per_text
 from tierhouse.sources.scratch import pinned
 
@@ -27,9 +33,7 @@ def mine_terms(labelled: DataFrame, max_training_rows: int) -> list[str]:
     chance then competes to cover the toxic documents, of which at most ``max_training_rows`` are
     drawn, so that a word that merely stands beside an abusive one is not taken for one.
     """
-    counts = map_slices(labelled.distinct(), _count_terms, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    counts = pinned(counts.where(F.col("toxic") >= _FEWEST_DOCUMENTS))
+    counts = pinned(term_counts(labelled))
     if not (everything := counts.where(F.col("term") == "").first()) or not everything.clean:
         return []
     share = min(1.0, max_training_rows / everything.toxic)
@@ -59,8 +63,33 @@ def mine_terms(labelled: DataFrame, max_training_rows: int) -> list[str]:
     return _cover(weights, holders, clean_holders, all_clean, chance)
 
 
+def term_counts(labelled: DataFrame) -> DataFrame:
+    """Count the distinct ``toxic`` and ``clean`` texts that hold each ``term``.
+
+    Terms of too few toxic texts are left out, and the empty term stands for all texts. Stems are
+    added once the words are summed, so that no task sends the stems of every word that it meets.
+    """
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    is_frequent = F.col("toxic") >= _FEWEST_DOCUMENTS
+    counts = map_slices(labelled.distinct(), _count_terms, "term string, toxic long, clean long")
+    counts = counts.groupBy("term").agg(*sums)
+
+    # A word counts for itself and its stems, while a stem's own row takes away the double counts.
+    term, is_word = F.col("term"), ~F.col("term").endswith("*")
+    itself, sign = F.when(is_frequent | ~is_word, term), F.when(is_word, 1).otherwise(-1)
+    stems = [
+        F.when(is_word & (F.length(term) > n), F.concat(term.substr(1, n), F.lit("*")))
+        for n in STEM_LENGTHS
+    ]
+    parts = counts.select(
+        F.explode(F.array(itself, *stems)).alias("counted_for"),
+        *((sign * F.col(name)).alias(name) for name in ("toxic", "clean")),
+    )
+    return parts.dropna().groupBy(F.col("counted_for").alias("term")).agg(*sums).where(is_frequent)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's toxic and clean documents by term. The empty term stands for them all."""
+    """Count ``terms_of`` a task's toxic and clean documents, and the empty term once for each."""
     toxic, clean = Counter(), Counter()
 
     def flush() -> Iterator[pa.RecordBatch]:

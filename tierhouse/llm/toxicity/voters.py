@@ -9,6 +9,7 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -82,11 +83,19 @@ def spaced_words(text: str) -> str:
     return spaced if spaced.isascii() else _WIDE_PUNCTUATION.sub(" ", spaced)
 
 
-def terms_of(text: str) -> set[str]:
-    """Give every word and stem of a text that a mined lexicon might list."""
-    words = set(spaced_words(text.lower()).split())
-    stems = {word[:n] for n in STEM_LENGTHS for word in words if len(word) > n}
-    return words.union([stem + "*" for stem in stems])
+def terms_of(text: str) -> list[str]:
+    """Give a text's different words, and a stem once for each word beyond the first that has it.
+
+    So the texts that hold a stem are the sum of those that hold its words, less its own count.
+    """
+    words, shared = sorted(set(spaced_words(text.lower()).split())), []
+    # In sorted order, the words with one stem follow each other.
+    for word, following in pairwise(words):
+        for n in STEM_LENGTHS:
+            if len(word) <= n or word[:n] != following[:n]:
+                break
+            shared.append(word[:n] + "*")
+    return words + shared
 
 
 @dataclass(frozen=True)
