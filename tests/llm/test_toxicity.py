@@ -14,6 +14,7 @@ from tierhouse.llm.toxicity import fit_toxicity
 from tierhouse.llm.toxicity.label_model import LabelModel
 from tierhouse.llm.toxicity.mining import mine_terms, term_counts
 from tierhouse.llm.toxicity.voters import STEM_LENGTHS, VOTERS, Panel, spaced_words, terms_of
+from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
@@ -73,7 +74,9 @@ def counted_one_by_one(rows):
     return [(term, n, counts[False][term]) for term, n in counts[True].items() if n >= 3]
 
 
-def test_each_distinct_text_counts_once_for_each_of_its_words_and_stems(spark):
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_each_distinct_text_counts_once_for_each_of_its_words_and_stems(spark, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     texts = [*ODD_TEXTS, *(f"{ODD_TEXTS[n % 5]} {prose(200, n)}" for n in range(60))]
     rows = [(text, n % 3 > 0) for n, text in enumerate(texts)]
     rows += rows[:20] * 2 + [(text, label) for text in texts[:9] for label in (True, False, None)]
@@ -82,6 +85,31 @@ def test_each_distinct_text_counts_once_for_each_of_its_words_and_stems(spark):
     assert term_counts(labelled.limit(0)).isEmpty()
 
 
+def test_different_texts_with_one_hash_all_count(spark):
+    rows = [(prose(200, n % 40), n % 4 > 0) for n in range(60)]
+    labelled = spark.createDataFrame(rows, "text string, toxic boolean")
+    assert_rows(term_counts(labelled.withColumn("text_hash", F.lit(7))), counted_one_by_one(rows))
+
+
+def shuffled_texts(rows):
+    """Run a plan, and count the rows that pass through its shuffles with a text."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node
+        if node.nodeName() == "Exchange" and "text" in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
+def test_only_texts_with_copies_are_shuffled_to_count_terms(spark):
+    rows = [(prose(30, n), n % 2 == 0) for n in [*range(500), *[0, 1] * 100]]
+    labelled = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(3)
+    assert 2 <= shuffled_texts(term_counts(labelled)) <= 2 * 3
+
+
 def fitted(spark, toxic, clean):
     labels = [(n, n < len(toxic)) for n in range(len(toxic) + len(clean))]
     labels = spark.createDataFrame(labels, "doc_id long, toxic boolean")

toxicity_scores (op3): shuffle only labelled texts that may be copies

Symptom: Every labelled text was shuffled in full just to drop the few that are copies of another.
Evidence: On 0.51 GB that stage wrote 81,207 texts and 179 MB of the job's 319 MB of shuffle, although only 1,649 text hashes occur more than once.
Fix: Find the recurring hashes first and compare only their texts; the rest are counted where they are read. The hashes are broadcast only within the measured 32 MB limit, and beyond it the plain distinct runs as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 428 -> 399 s, shuffle 0.36 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 2694 -> 2393 s, shuffle 3.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 36.36 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 169 -> 154 MB; with hot keys, at 0.6 GB of input CPU 268 -> 258 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 76 -> 70 MB.

@@ -35,6 +35,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if files.size_in_bytes(spark, folder) <= limit else lookup
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Say whether what ``as_lookup`` returned was small enough to be broadcast."""
+    return lookup._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+
+
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by a join's key ahead of costly work on few bytes, such as rewriting text.
 
