@@ -6,15 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, prose, table
+from tests.llm.support import documents, odd_rows, prose, table
 from tests.support.compare import assert_rows
 from tests.support.fixtures import sample_dir
 from tierhouse.llm import jobs, stages
-from tierhouse.llm.toxicity import fit_toxicity
+from tierhouse.llm.toxicity import fit_toxicity, scoring
 from tierhouse.llm.toxicity.label_model import LabelModel
 from tierhouse.llm.toxicity.mining import mine_terms, term_counts
 from tierhouse.llm.toxicity.voters import STEM_LENGTHS, VOTERS, Panel, spaced_words, terms_of
 from tierhouse.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from tierhouse.sources.scratch import pinned
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
@@ -116,6 +117,25 @@ def fitted(spark, toxic, clean):
     return fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
 
 
+def test_texts_are_examined_before_a_join_to_many_labels(spark, configure, monkeypatch):
+    toxic = [(n, f"{prose(30, n)} xorq{prose(1, n)}") for n in range(100, 120)]
+    rows = documents(spark, [*odd_rows(), *toxic, *((n, prose(30, n)) for n in range(200, 400))])
+    known = [(None, True), (1, None), (5, False), (5, True), (6, False)]
+    known += [(n, n < 200) for n in range(100, 350)]
+    labels = spark.createDataFrame(known, "doc_id long, toxic boolean")
+    expected, examined = fit_toxicity(rows, labels).weights, []
+
+    def noting(frame):
+        examined.append(frame)
+        return pinned(frame)
+
+    monkeypatch.setattr(scoring, "pinned", noting)
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert fit_toxicity(rows, labels).weights == expected
+    assert shuffled_texts(*examined) == 0
+
+
 def test_thousands_of_copies_of_a_long_toxic_text_count_as_one(spark):
     clean, long = [prose(30, n) for n in range(300)], prose(2000, "long")
     toxic = [f"{prose(30, -n)} xorq{prose(1, n)}" for n in range(1, 30)]

toxicity_scores (op3): join the labels after the texts are examined

Symptom: Once the labels are too many to broadcast, every text in the corpus was shuffled only to pick up its label before the voters read it.
Evidence: On 0.51 GB, with the broadcast limit lowered to 100 KB to stand for such a label table, that join wrote 565 MB of the job's 1,877 MB of shuffle.
Fix: Examine the texts where they are read and join the labels to the small evidence rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 428 -> 399 s, shuffle 0.36 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 2694 -> 2393 s, shuffle 3.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 36.36 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 169 -> 154 MB; with hot keys, at 0.6 GB of input CPU 268 -> 258 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 76 -> 70 MB.

@@ -69,18 +69,20 @@ def fit_toxicity(
     """
     rows, mined = documents.select("doc_id", whole_text().alias("text")), []
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    if labels is None:
-        rows = rows.withColumn("toxic", F.lit(None).cast("boolean"))
-    else:
+    if labels is not None:
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         known = as_lookup(known.dropna())
         labelled = rows.join(known, "doc_id").select("text", "text_hash", "toxic")
         mined = mine_terms(labelled, max_training_rows)
-        rows = rows.join(known, "doc_id", "left")
 
     panel = Panel(mined)
     evidence = per_text(panel.examine, _EVIDENCE_TYPE, "text").alias("evidence")
-    examined = rows.select("text_hash", "toxic", evidence)
+    examined = rows.select("doc_id", "text_hash", evidence)
+    if labels is None:
+        examined = examined.withColumn("toxic", F.lit(None).cast("boolean"))
+    else:
+        # Labels that are too many to broadcast then shuffle only the evidence, not the texts.
+        examined = examined.join(known, "doc_id", "left")
     examined = pinned(examined.select("text_hash", "toxic", "evidence.*").distinct())
 
     # At most three rows for each combination of votes, whatever the size of the corpus.
